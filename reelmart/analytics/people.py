@@ -29,9 +29,9 @@ def real_people(star: Star, *roles: str) -> DataFrame:
 
 
 def real_credits(star: Star, *roles: str) -> DataFrame:
-    """The credits of ``real_people``."""
+    """The credits of ``real_people``, each once: counting crews and shared films needs true sets."""
     credits = star.credits.where(F.col("credit_role").isin(*roles)) if roles else star.credits
-    return lookup(credits, real_people(star, *roles).select(PERSON), PERSON, "left_semi")
+    return lookup(credits, real_people(star, *roles).select(PERSON), PERSON, "left_semi").distinct()
 
 
 def top_people(star: Star, n: int = RANKING_LENGTH) -> DataFrame:

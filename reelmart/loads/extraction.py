@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
@@ -37,19 +37,26 @@ TITLES_TO_RETRY = TableSpec("titles_to_retry", dict(title="string", attempts="bi
 
 
 def title_requests(
-    reports: DataFrame, allowance: int = DEFAULT_ALLOWANCE, constants: Mapping[str, str] | None = None
+    reports: DataFrame,
+    allowance: int = DEFAULT_ALLOWANCE,
+    constants: Mapping[str, str] | None = None,
+    order: Sequence[str] = ("row_no",),
 ) -> DataFrame:
-    """One request per reported title, numbered by first appearance, with ``constants`` among its parameters."""
+    """One request per reported title, with ``constants`` among its parameters.
+
+    Titles are numbered by their first appearance along ``order``, which ends in ``row_no``.
+    """
     constants = {name: value for name, value in (constants or {}).items() if name != TITLE_PARAMETER}
     if KEY_PARAMETER in map(str.lower, constants):
         raise ValueError("requests are stored, so the service key must not be among their parameters")
-    titles = reports.where("title IS NOT NULL").groupBy("title").agg(F.expr("min(row_no) AS first_row_no"))
+    titles = first_per_key(reports.where("title IS NOT NULL").select("title", *order), ["title"], order)
     fixed = (F.lit(str(part)) for pair in constants.items() for part in pair)
-    return number_rows(titles, ["first_row_no", "title"], "request_no").withColumns(
-        {
-            "in_first_run": F.col("request_no") <= allowance,
-            "parameters": F.create_map(*fixed, F.lit(TITLE_PARAMETER), "title"),
-        }
+    return number_rows(titles, [*order, "title"], "request_no").select(
+        "title",
+        "request_no",
+        F.col("row_no").alias("first_row_no"),
+        (F.col("request_no") <= allowance).alias("in_first_run"),
+        F.create_map(*fixed, F.lit(TITLE_PARAMETER), "title").alias("parameters"),
     )
 
 

@@ -3,7 +3,7 @@
 from reelmart.plans.common_sql import DATED_FACTS, DOCUMENTS, GENRE_LINKS, GROSS, REAL_PEOPLE, newest_documents
 
 _DECIMAL = "[0-9]+(?:[.][0-9]+)?"
-_CREDITS = f"credits AS (FROM stored_credits JOIN {REAL_PEOPLE} USING (credit_role, person_id))"
+_CREDITS = f"credits AS (SELECT DISTINCT * FROM stored_credits JOIN {REAL_PEOPLE} USING (credit_role, person_id))"
 
 _FILM_DAYS = f"""
     days AS (
@@ -113,7 +113,7 @@ FIT_REVENUE_DECAY = f"""
     FROM points GROUP BY movie_id HAVING count(*) >= 14"""
 
 TOP_PEOPLE_BY_REVENUE = f"""
-    WITH {_CREDITS}
+    WITH credits AS (FROM stored_credits JOIN {REAL_PEOPLE} USING (credit_role, person_id))
     SELECT credit_role,
            (row_number() OVER (PARTITION BY credit_role ORDER BY sum(revenue) DESC, person_name, person_id))::INT AS rank_no,
            person_id, person_name, sum(revenue)::BIGINT AS total_revenue, count(DISTINCT movie_id) AS films

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.functions.json_bodies import inspect_body
-from reelmart.operators.ordering import number_rows
+from reelmart.operators.ordering import first_per_key, number_rows
 from reelmart.runtime import materialize
 from reelmart.sources.film_service import KEY_PARAMETER, TITLE_PARAMETER, Answer
 from reelmart.sources.folders import Folder

@@ -12,7 +12,7 @@ from reelmart.analytics.rankings import film_year_totals
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import rank_within
 from reelmart.runtime import checkpoint
-from reelmart.warehouse import Star
+from reelmart.star import Star
 
 OPENING_WEEK_DAYS = 7
 # Takings that fall more slowly than this per day, on a log scale, have no half-life.

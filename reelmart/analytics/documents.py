@@ -10,7 +10,7 @@ from reelmart.functions.text import is_placeholder, title_key
 from reelmart.operators.components import linked_clusters
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import last_per_key, number_rows, number_within
-from reelmart.warehouse import Star
+from reelmart.star import Star
 
 # A change in any of these starts a new version of a film.
 VERSIONED_ATTRIBUTES = ("title", "rated", "released", "runtime", "genre")

@@ -16,7 +16,7 @@ from reelmart.functions.text import PLACEHOLDERS, clean_name, is_placeholder, sp
 from reelmart.functions.values import parse_minutes
 from reelmart.operators.ordering import last_per_key
 from reelmart.runtime import in_parallel, materialize
-from reelmart.warehouse import Star
+from reelmart.star import Star
 
 # Every row is scored, but rows whose id is a multiple of this are kept out of training to test the model.
 HOLD_OUT_EVERY = 5

@@ -12,11 +12,12 @@ from reelmart.analytics.rankings import RANKING_LENGTH, film_totals
 from reelmart.functions.text import clean_name, is_placeholder
 from reelmart.operators import networks
 from reelmart.operators.components import linked_clusters
+from reelmart.operators.distances import hops_from
 from reelmart.operators.joins import lookup, measured
 from reelmart.operators.ordering import top_n
 from reelmart.operators.similarity import similar_sets
 from reelmart.runtime import in_parallel, materialize
-from reelmart.warehouse import Star
+from reelmart.star import Star
 
 # Each role numbers its people on its own.
 PERSON = ["credit_role", "person_id"]
@@ -137,6 +138,6 @@ def actor_separation(star: Star) -> DataFrame:
     """How many shared films lie between the busiest actor and each other one, and through whom."""
     actors, casts = _actors_and_casts(star)
     busiest = casts.select("node").union(actors).groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
-    return actors.join(networks.hops_from(busiest, casts), "node", "left").selectExpr(
+    return actors.join(hops_from(busiest, casts), "node", "left").selectExpr(
         "node AS person_id", "hops AS degrees", "via AS via_person_id"
     )

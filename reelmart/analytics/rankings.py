@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.days import in_year
 from reelmart.operators.ordering import number_within, top_n
-from reelmart.warehouse import Star
+from reelmart.star import Star
 
 # The filter choice that keeps everything.
 ALL = "All"
@@ -20,7 +19,7 @@ RANKING_LENGTH = 10
 
 def film_totals(star: Star, year: int | str = ALL) -> DataFrame:
     """``revenue`` per ``movie_id`` over the calendar days of one year or all."""
-    facts = star.facts if year == ALL else star.facts.where(in_year(int(year)))
+    facts = star.facts if year == ALL else star.facts_of_year(int(year))
     return star.dated(facts).groupBy("movie_id").agg(F.expr("sum(revenue) AS revenue"))
 
 

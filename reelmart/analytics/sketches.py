@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.tables import Table, TableSpec
+from reelmart.schema import TableSpec
+from reelmart.sources.tables import Table
 
 TITLE_SKETCHES = TableSpec("title_sketches", dict(distributor="string", report_year="int", sketch="binary"))
 

@@ -5,29 +5,24 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATORS = (",", ";", "\t", "|")
 
+# A separator, written as @, and the quoted or plain field after it, directly behind the previous match.
+_FIELD = r'\G@("(?:[^"]++|"")*+"|[^"@]*+)'
+
 
 def split_fields(line: Column, separator: Column) -> Column:
-    """The fields of an RFC 4180 line, still in their quotes; null if the quoting is broken."""
-    fields = F.when(separator.isNull(), None)
-    is_plain = ~line.contains('"')
-    for known in SEPARATORS:
-        mark = re.escape(known)
-        # Most lines have no quotes and need no pattern.
-        field = rf'\G{mark}("(?:[^"]++|"")*+"|[^"{mark}]*+)'
-        found = F.regexp_extract_all(F.concat(separator, line), F.lit(field))
-        whole = F.when(F.array_join(found, known) == line, found)
-        fields = fields.when(separator == known, F.when(is_plain, F.split(line, mark)).otherwise(whole))
-    return fields
-
-
-def field_value(field: Column) -> Column:
-    """A field without its quotes. An empty field is null, quoted or not."""
+    """The unquoted fields of an RFC 4180 line; null if the quoting is broken or there is no separator."""
+    mark = F.concat(F.lit("\\"), separator)
+    found = F.regexp_extract_all(F.concat(separator, line), F.replace(F.lit(_FIELD), F.lit("@"), mark))
+    covers_line = F.call_function("array_join", found, separator) == line
+    # Most lines have no quotes and need no pattern.
+    return F.when(~line.contains('"'), F.split(line, mark)).when(covers_line, F.transform(found, _unquoted))
+
+
+def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -28,9 +28,14 @@ def clean_name(text: Column | str) -> Column:
     return trim_spaces(without_dots(text))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower each letter by itself. Spark's ``lower`` alone makes İ two characters and has a final form of Σ."""
+    return F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
+
+
 def title_key(title: Column | str) -> Column:
     """The form in which spellings of a title that differ in dots, outer spaces or case are equal."""
-    return F.lower(clean_name(title))
+    return lower_case(clean_name(title))
 
 
 def split_list(text: Column | str, separator: str = ",") -> Column:

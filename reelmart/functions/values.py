@@ -15,20 +15,22 @@ _YEAR = r"(?!0000)[0-9]{4}"
 
 
 def _part(text: Column | str, pattern: str, group: int = 1) -> Column:
-    """A group of ``pattern`` if that covers the whole text, else the empty string."""
-    return F.regexp_extract(text, rf"(?s)\A{pattern}\z", group)
+    """A group of ``pattern`` if that covers the whole text, else null."""
+    # A miss must not be the empty string: casting that costs an exception for every row.
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?s)\A{pattern}\z"), group), 0)
 
 
 def _finite(digits: Column) -> Column:
     return F.nullif(digits.try_cast("double"), F.lit(float("inf")))
 
 
-def parse_uuid(text: Column) -> Column:
+def parse_uuid(text: Column | str) -> Column:
     """A hyphenated UUID, in lower case."""
-    return F.when(text.rlike(r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"), F.lower(text))
+    return F.lower(_part(text, r"(\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12})"))
 
 
 def parse_integer(text: Column | str, kind: str, signed: bool = False) -> Column:
+    """Digits as the SQL type ``kind``; with ``signed`` they may follow a minus."""
     return _part(text, "(-?[0-9]+)" if signed else "([0-9]+)").try_cast(kind)
 
 
@@ -65,7 +67,8 @@ def parse_iso_day(text: Column | str) -> Column:
 def parse_written_day(text: Column | str) -> Column:
     """A real day written as "07 Mar 2014" or "7 Mar 2014"."""
     day, month, year = (_part(text, f"([0-9]{{1,2}}) ([A-Za-z]{{3}}) ({_YEAR})", group) for group in (1, 2, 3))
-    return F.concat_ws("-", year, F.find_in_set(month, F.lit(",".join(MONTHS))), day).try_cast("date")
+    month_no = F.find_in_set(month, F.lit(",".join(MONTHS)))
+    return F.concat(year, F.lit("-"), month_no, F.lit("-"), day).try_cast("date")
 
 
 def parse_score(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from reelmart.loads.dimensions import list_pieces, load_films, load_member_lists
 from reelmart.model import MemberList
 from reelmart.operators.joins import lookup
 from reelmart.runtime import in_parallel
-from reelmart.sources.tables import TableSpec
+from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
 
 

@@ -6,21 +6,21 @@ build, a refresh and a restart after a failure are all the same call.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.loads import dimensions, responses, revenue_files
-from reelmart.loads.bridges import load_bridge
+from reelmart import model
+from reelmart.loads import bridges, dimensions, facts, responses, revenue_files
 from reelmart.loads.checks import delivery_checks
-from reelmart.loads.facts import feed_as_staged, load_facts
-from reelmart.model import MEMBER_LISTS, STG_MOVIES, STG_REVENUES, MemberList
 from reelmart.operators.constraints import enforce
-from reelmart.runtime import in_parallel, materialize, short_lived_scratch
+from reelmart.runtime import in_parallel, short_lived_scratch
+from reelmart.schema import TableSpec
 from reelmart.sources.landing import read_lines, read_responses
+from reelmart.sources.tables import Delivery
 from reelmart.warehouse import Warehouse
 
 
@@ -28,19 +28,25 @@ from reelmart.warehouse import Warehouse
 class BuildOptions:
     """How a delivery is loaded.
 
-    ``delivery`` names it: its rejects are then added to the quarantine once, however often it is
-    run, instead of replacing those of the last run. ``strict`` fails on anything that would be
-    quarantined or counted once, before any table changes. ``forgiving_titles`` matches reports to
-    films by title key. ``lists`` are the member lists to load. ``stop_after`` ends the run early.
+    ``delivery`` is a name for exactly this input. A restart then skips the steps that are finished,
+    and the rejects are added to the quarantine once instead of replacing those of the last run.
+    ``strict`` fails on bad lines, unknown document keys, missing values and repeated keys before
+    any table changes. ``forgiving_titles`` matches reports to films by title key. ``lists`` are the
+    member lists to load. ``stop_after`` ends the run early.
     """
 
     delivery: str | None = None
     strict: bool = False
     forgiving_titles: bool = False
-    lists: Sequence[MemberList] = MEMBER_LISTS
+    lists: Sequence[model.MemberList] = model.MEMBER_LISTS
     stop_after: Literal["staging", "dimensions"] | None = None
 
 
+class _Step(NamedTuple):
+    run: Callable[[], Any]
+    writes: Sequence[TableSpec]
+
+
 def build_from_files(
     spark: SparkSession,
     csv_folder: str,
@@ -49,72 +55,83 @@ def build_from_files(
     options: BuildOptions = BuildOptions(),
 ) -> Warehouse:
     """Load landed revenue CSV files and film service responses into a new or existing warehouse."""
-    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse = _open(spark, warehouse_folder, options)
     answers = read_responses(spark, responses_folder)
-    with short_lived_scratch():
-        lines, bodies = in_parallel(
-            spark,
-            lambda: materialize(revenue_files.parse_lines(read_lines(spark, csv_folder))),
-            lambda: materialize(responses.parse_responses(answers)),
-        )
-        if options.strict:
-            documents = responses.staged_as_documents(responses.accepted_documents(bodies))
-            checks = delivery_checks(revenue_files.good_lines(lines), documents, warehouse.facts)
-            enforce(checks | revenue_files.line_checks(lines) | responses.drift_checks(responses.key_drift(answers)))
-        warehouse.create_tables()
-        in_parallel(
-            spark,
-            partial(revenue_files.write_staged_lines, warehouse, lines, options.delivery),
-            partial(responses.write_staged_responses, warehouse, bodies, options.delivery),
-        )
-    return load_from_staging(warehouse, options)
+    if options.strict and not warehouse.has_loaded(model.STG_REVENUES):
+        with short_lived_scratch():
+            _check_files(warehouse, read_lines(spark, csv_folder), answers)
+    stage_reports = _Step(
+        lambda: revenue_files.stage_lines(warehouse, read_lines(spark, csv_folder)),
+        [model.STG_REVENUES, revenue_files.REJECTED_LINES],
+    )
+    stage_documents = _Step(
+        lambda: responses.stage_responses(warehouse, answers), [model.STG_MOVIES, responses.REJECTED_RESPONSES]
+    )
+    return _build(warehouse, [stage_reports, stage_documents], options)
 
 
 def build_from_feeds(
     reports: DataFrame, documents: DataFrame, warehouse_folder: str, options: BuildOptions = BuildOptions()
 ) -> Warehouse:
     """Load typed reports and parsed documents into a new or existing warehouse."""
-    warehouse = Warehouse(reports.sparkSession, warehouse_folder)
-    if options.strict:
+    warehouse = _open(reports.sparkSession, warehouse_folder, options)
+    if options.strict and not warehouse.has_loaded(model.STG_REVENUES):
         enforce(delivery_checks(reports, documents, warehouse.facts))
-    warehouse.create_tables()
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(STG_REVENUES).replace(feed_as_staged(reports)),
-        lambda: warehouse.table(STG_MOVIES).replace(responses.documents_as_staged(documents)),
-    )
-    return load_from_staging(warehouse, options)
-
-
-def load_fact_dimensions(
-    warehouse: Warehouse, reports: DataFrame, documents: DataFrame, delivery: str | None = None
-) -> None:
-    """Load the three dimensions that the fact refers to."""
-    in_parallel(
-        warehouse.spark,
-        partial(dimensions.load_calendar, warehouse),
-        partial(dimensions.load_distributors, warehouse, reports),
-        partial(dimensions.load_films, warehouse, documents, delivery),
-    )
+    staged = {
+        model.STG_REVENUES: facts.feed_as_staged(reports),
+        model.STG_MOVIES: responses.documents_as_staged(documents),
+    }
+    staging = [_Step(partial(warehouse.replace, spec, rows), [spec]) for spec, rows in staged.items()]
+    return _build(warehouse, staging, options)
+
+
+def _open(spark: SparkSession, folder: str, options: BuildOptions) -> Warehouse:
+    return Warehouse(spark, folder).for_delivery(Delivery(options.delivery) if options.delivery else None)
 
 
-def load_from_staging(warehouse: Warehouse, options: BuildOptions = BuildOptions()) -> Warehouse:
-    """Bring the star up to date with its staging tables. Tables that don't depend on each other load together."""
-    if options.stop_after == "staging":
-        return warehouse
-    reports = warehouse.read(STG_REVENUES)
-    documents = responses.staged_as_documents(warehouse.read(STG_MOVIES))
-    in_parallel(
-        warehouse.spark,
-        partial(load_fact_dimensions, warehouse, reports, documents, options.delivery),
-        partial(dimensions.load_member_lists, warehouse, documents, options.lists),
+def _check_files(warehouse: Warehouse, lines: DataFrame, answers: DataFrame) -> None:
+    parsed = revenue_files.parse_lines(lines)
+    documents = responses.staged_as_documents(responses.accepted_documents(responses.parse_responses(answers)))
+    enforce(
+        revenue_files.line_checks(parsed)
+        | responses.drift_checks(responses.key_drift(answers))
+        | delivery_checks(revenue_files.good_lines(parsed), documents, warehouse.facts)
     )
-    if options.stop_after == "dimensions":
-        return warehouse
+
+
+def _build(warehouse: Warehouse, staging: Sequence[_Step], options: BuildOptions) -> Warehouse:
+    warehouse.create_tables()
+    _run_unfinished(warehouse, staging)
+    if options.stop_after != "staging":
+        reports = warehouse.read(model.STG_REVENUES)
+        documents = responses.staged_as_documents(warehouse.read(model.STG_MOVIES))
+        _run_unfinished(warehouse, _dimension_steps(warehouse, reports, documents, options))
+        if options.stop_after != "dimensions":
+            _run_unfinished(warehouse, _fact_and_bridge_steps(warehouse, reports, documents, options))
+    return warehouse.for_delivery(None)
+
+
+def _dimension_steps(
+    warehouse: Warehouse, reports: DataFrame, documents: DataFrame, options: BuildOptions
+) -> list[_Step]:
+    return [
+        _Step(partial(dimensions.load_calendar, warehouse), [model.DIM_DATE]),
+        _Step(partial(dimensions.load_distributors, warehouse, reports), [model.DIM_DISTRIBUTION]),
+        _Step(partial(dimensions.load_films, warehouse, documents), [model.DIM_MOVIES, dimensions.UNTITLED_DOCUMENTS]),
+        *(_Step(partial(dimensions.load_members, warehouse, documents, one), [one.dimension]) for one in options.lists),
+    ]
+
+
+def _fact_and_bridge_steps(
+    warehouse: Warehouse, reports: DataFrame, documents: DataFrame, options: BuildOptions
+) -> list[_Step]:
+    load_facts = partial(facts.load_facts, warehouse, reports, options.forgiving_titles)
+    return [
+        _Step(load_facts, [model.FACT_REVENUE, facts.REJECTED_REPORTS]),
+        *(_Step(partial(bridges.load_bridge, warehouse, documents, one), [one.bridge]) for one in options.lists),
+    ]
+
+
+def _run_unfinished(warehouse: Warehouse, steps: Sequence[_Step]) -> None:
     with short_lived_scratch():
-        in_parallel(
-            warehouse.spark,
-            partial(load_facts, warehouse, reports, options.delivery, options.forgiving_titles),
-            *(partial(load_bridge, warehouse, documents, members) for members in options.lists),
-        )
-    return warehouse
+        in_parallel(warehouse.spark, *(step.run for step in steps if not warehouse.has_loaded(*step.writes)))

@@ -10,8 +10,9 @@ from reelmart.model import MEMBER_LISTS
 from reelmart.operators.constraints import enforce, missing_values, orphans
 from reelmart.operators.joins import relevant_to
 from reelmart.operators.reshape import union_all
-from reelmart.sources.tables import Table, TableSpec
-from reelmart.warehouse import Star
+from reelmart.schema import TableSpec
+from reelmart.sources.tables import Table
+from reelmart.star import Star
 
 REQUIRED_IN_REPORTS = ("id", "report_date", "title", "revenue", "distributor")
 REQUIRED_IN_DOCUMENTS = ("title",)

@@ -16,7 +16,7 @@ from reelmart.operators.joins import relevant_to
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.reshape import union_all
 from reelmart.runtime import in_parallel
-from reelmart.sources.tables import TableSpec
+from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
 
 UNTITLED_DOCUMENTS = TableSpec("untitled_documents", dict(doc_no="bigint", **dict.fromkeys(FILM_ATTRIBUTES, "string")))
@@ -36,9 +36,8 @@ def unknown_members(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_new_keys(members: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Give ``members`` the keys after the highest in ``stored``, in code point order with nulls last."""
-    numbered = number_rows(members, [F.asc_nulls_last(name) for name in order], key)
-    highest = stored.selectExpr(f"coalesce(max(`{key}`), 0)").scalar()
-    return numbered.withColumn(key, F.col(key) + highest)
+    highest = stored.select(key).orderBy(F.desc(key)).first()
+    return number_rows(members, [F.asc_nulls_last(name) for name in order], key, highest[0] + 1 if highest else 1)
 
 
 def append_members(warehouse: Warehouse, dimension: TableSpec, candidates: DataFrame) -> DataFrame:
@@ -58,13 +57,13 @@ def described_films(documents: DataFrame) -> DataFrame:
     return documents.where("title IS NOT NULL").withColumn("title", without_dots("title")).select(*FILM_ATTRIBUTES)
 
 
-def load_films(warehouse: Warehouse, documents: DataFrame, delivery: str | None = None) -> DataFrame:
+def load_films(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Append new films and new versions of known ones. Documents without a title are quarantined."""
     untitled = documents.where("title IS NULL").select(*UNTITLED_DOCUMENTS.columns)
     appended, _ = in_parallel(
         warehouse.spark,
         lambda: append_members(warehouse, DIM_MOVIES, described_films(documents)),
-        lambda: warehouse.quarantine(UNTITLED_DOCUMENTS, untitled, delivery),
+        lambda: warehouse.quarantine(UNTITLED_DOCUMENTS, untitled),
     )
     return appended
 
@@ -91,23 +90,33 @@ def load_members_by_year(warehouse: Warehouse, documents: DataFrame, members: Me
     years = [year for (year,) in documents.select(F.year("fetched_at")).distinct().collect()]
     added = [members.dimension.empty(warehouse.spark).withColumn("load_year", F.lit(0))]
     for year in sorted(years):
-        in_year = f"fetched_at BETWEEN TIMESTAMP_NTZ'{year:04}-01-01' AND TIMESTAMP_NTZ'{year:04}-12-31 23:59:59.999999'"
-        added.append(load_members(warehouse, documents.where(in_year), members).withColumn("load_year", F.lit(year)))
+        first, last = f"TIMESTAMP_NTZ'{year:04}-01-01'", f"TIMESTAMP_NTZ'{year:04}-12-31 23:59:59.999999'"
+        delivery = documents.where(f"fetched_at BETWEEN {first} AND {last}")
+        added.append(load_members(warehouse, delivery, members).withColumn("load_year", F.lit(year)))
     return union_all(added)
 
 
 def load_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
     """Fill the calendar if it is empty. Widening a filled one is the job of ``extend_calendar``."""
     if warehouse.calendar.isEmpty():
-        warehouse.table(DIM_DATE).replace(calendar(warehouse.spark, first, last))
+        warehouse.replace(DIM_DATE, calendar(warehouse.spark, first, last))
+
+
+def load_fact_dimensions(warehouse: Warehouse, reports: DataFrame, documents: DataFrame) -> None:
+    """Load the three dimensions that the fact refers to."""
+    in_parallel(
+        warehouse.spark,
+        partial(load_calendar, warehouse),
+        partial(load_distributors, warehouse, reports),
+        partial(load_films, warehouse, documents),
+    )
 
 
 def extend_calendar(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """Append the days that make the calendar one unbroken range covering every report, and return them."""
     known = warehouse.calendar
-    first, last = known.select("full_date").union(reports.select("report_date")).selectExpr(
-        "min(full_date)", "max(full_date)"
-    ).first()
+    days = known.select("full_date").union(reports.select("report_date"))
+    first, last = days.selectExpr("min(full_date)", "max(full_date)").first()
     if first is None:
         return known
     return warehouse.append(DIM_DATE, calendar(warehouse.spark, first, last).join(known, "date_id", "left_anti"))

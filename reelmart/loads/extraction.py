@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelmart.feeds import FILM_RESPONSES
 from reelmart.functions.json_bodies import inspect_body
 from reelmart.operators.ordering import first_per_key, number_rows
 from reelmart.runtime import materialize
+from reelmart.schema import TableSpec
 from reelmart.sources.film_service import KEY_PARAMETER, TITLE_PARAMETER, Answer
 from reelmart.sources.folders import Folder
 from reelmart.sources.landing import land_responses, read_responses
-from reelmart.sources.snapshot import FILM_RESPONSES
-from reelmart.sources.tables import Table, TableSpec
+from reelmart.sources.tables import Table
 
 # How many titles one run asks for unless told otherwise.
 DEFAULT_ALLOWANCE = 5

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import title_key
 from reelmart.loads.dimensions import described_films
 from reelmart.model import FACT_REVENUE, REPORT_ORDER, STG_REVENUES
-from reelmart.operators.joins import lookup, measured, relevant_to
-from reelmart.runtime import materialize
-from reelmart.sources.tables import TableSpec
-from reelmart.warehouse import Star, Warehouse
+from reelmart.operators.joins import hot_keys, lookup, measured, relevant_to, salted_join
+from reelmart.operators.ordering import first_per_key, mark_first
+from reelmart.runtime import materialize, short_lived_scratch
+from reelmart.schema import TableSpec
+from reelmart.star import Star
+from reelmart.warehouse import Warehouse
 
 REJECTED_REPORTS = TableSpec("rejected_reports", dict(**STG_REVENUES.columns, reason="string"))
 
@@ -25,7 +27,13 @@ _DEFECT = """
          WHEN distribution_id IS NULL THEN 'no_distributor'
          WHEN movie_id IS NULL THEN 'no_film' END
 """
-_FACT_VALUES = tuple(name for name in FACT_REVENUE.columns if name not in FACT_REVENUE.key)
+_REASON = """
+    CASE WHEN is_stored AND id IS NOT NULL THEN 'already_stored'
+         WHEN defect IS NOT NULL THEN defect
+         WHEN NOT is_first THEN 'repeated_id' END
+"""
+# Rejects that a later film or a wider calendar can still let in.
+_MAY_RECOVER = "reason IN ('no_film', 'no_date')"
 
 
 class KeyTables(NamedTuple):
@@ -38,14 +46,19 @@ class KeyTables(NamedTuple):
     @classmethod
     def of(cls, star: Star) -> KeyTables:
         """The keys of a star as it is. Of rows that share a name or title, the newest is taken."""
+        distributors = star.distributors.groupBy(F.expr("distributor_name AS distributor"))
         return cls(
-            day_keys(star),
-            star.distributors.groupBy(F.expr("distributor_name AS distributor")).agg(
-                F.expr("max(distribution_id) AS distribution_id")
-            ),
+            star.calendar.selectExpr("full_date AS report_date", "date_id"),
+            distributors.agg(F.expr("max(distribution_id) AS distribution_id")),
             star.films.groupBy("title").agg(F.expr("max(movie_id) AS movie_id")),
         )
 
+    def forgiving(self, reports: DataFrame) -> KeyTables:
+        """Let the titles of ``reports`` find a film whatever their dots, outer spaces or case."""
+        titles = reports.select("title").distinct().withColumn("title_key", title_key("title"))
+        newest = self.films.groupBy(title_key("title").alias("title_key")).agg(F.expr("max(movie_id) AS movie_id"))
+        return self._replace(films=measured(titles.join(newest, "title_key").drop("title_key")))
+
     def resolve(self, reports: DataFrame) -> DataFrame:
         """Add the three keys, null where unknown, and the report's ``defect``."""
         keyed = lookup(reports, self.days, "report_date", "left")
@@ -54,75 +67,82 @@ class KeyTables(NamedTuple):
         return keyed.withColumn("defect", F.expr(_DEFECT))
 
 
-class Screening(NamedTuple):
-    """A delivery split in two. Copies of one row count as one report."""
+def feed_as_staged(reports: DataFrame) -> DataFrame:
+    """Reports of the typed feed, which has row numbers but no files, in the shape of the staging table."""
+    return reports.withColumn("source_file", F.lit("")).select(*STG_REVENUES.columns)
 
-    new_facts: DataFrame
-    rejects: DataFrame
 
+def judge_reports(reports: DataFrame, keys: KeyTables, stored_facts: DataFrame) -> DataFrame:
+    """Every staged report with its keys and the ``reason`` why it is no new fact, null if it is one.
 
-def day_keys(star: Star) -> DataFrame:
-    return star.calendar.selectExpr("full_date AS report_date", "date_id")
+    The first sound report of each id that isn't stored yet is a new fact. Copies of a row count once.
+    One shuffle by id serves both the choice among repeats and the comparison with the stored ids.
+    """
+    # Reports without an id are rejected wherever they end up, so their row numbers may spread them out.
+    reports = reports.selectExpr("*", "coalesce(id, string(row_no)) AS revenue_id")
+    key = ["revenue_id"]
+    hot = hot_keys(reports, key)
+    keyed = keys.resolve(reports).selectExpr("*", "defect IS NOT NULL AS is_defective")
+    marked = mark_first(keyed, key, ["is_defective", *REPORT_ORDER], hot)
+    stored_ids = relevant_to(stored_facts.selectExpr("revenue_id", "true AS is_stored"), reports, key)
+    judged = salted_join(marked, stored_ids, key, hot, "left").withColumn("reason", F.expr(_REASON))
+    return judged.select(*REJECTED_REPORTS.columns, "movie_id", "date_id", "distribution_id")
 
 
-def feed_as_staged(reports: DataFrame) -> DataFrame:
-    """Reports of the typed feed, which has row numbers but no files, in the shape of the staging table."""
-    return reports.withColumn("source_file", F.lit("")).select(*STG_REVENUES.columns)
+def accepted(judged: DataFrame, *extra: str) -> DataFrame:
+    """The new facts among judged reports."""
+    return judged.where("reason IS NULL").withColumnRenamed("id", "revenue_id").select(*FACT_REVENUE.columns, *extra)
 
 
-def forgiving_film_keys(reports: DataFrame, films: DataFrame) -> DataFrame:
-    """``movie_id`` for each reported ``title`` that matches a film but for dots, outer spaces or case."""
-    titles = reports.select("title").distinct().withColumn("title_key", title_key("title"))
-    newest = films.groupBy(title_key("title").alias("title_key")).agg(F.expr("max(movie_id) AS movie_id"))
-    return measured(titles.join(newest, "title_key").drop("title_key"))
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL").select(*REJECTED_REPORTS.columns)
 
 
-def screen_reports(reports: DataFrame, keys: KeyTables, stored_facts: DataFrame) -> Screening:
-    """Decide for every staged report whether it becomes a fact: the first sound one of each new id does.
+def load_facts(warehouse: Warehouse, reports: DataFrame, forgiving_titles: bool = False) -> DataFrame:
+    """Append staged reports to the fact, quarantine the rest, and return them all as judged.
 
-    The verdict per id is computed once, so the stored ids are read once for both halves. New facts
-    keep the ``title`` they were reported under.
+    The dimensions must be loaded already. Titles match exactly unless ``forgiving_titles`` is set.
+    Since the film dimension drops dots, exact matching never finds a dotted title.
     """
-    keyed = keys.resolve(reports)
-    place = F.struct(*REPORT_ORDER)
-    sound = F.when(F.isnull("defect"), F.struct(place.alias("place"), *_FACT_VALUES, "title"))
-    firsts = keyed.where("id IS NOT NULL").groupBy("id").agg(F.min(sound).alias("first"))
-    stored_ids = relevant_to(stored_facts.selectExpr("revenue_id AS id", "true AS is_stored"), reports, ["id"])
-    verdicts = materialize(firsts.join(stored_ids, "id", "left").where("is_stored OR first IS NOT NULL"))
-
-    new_facts = verdicts.where("is_stored IS NULL").selectExpr("id AS revenue_id", "first.*").drop("place")
-    outcomes = verdicts.selectExpr("id", "is_stored", "first.place AS first_place")
-    reason = F.when(F.col("is_stored"), "already_stored").otherwise(
-        F.coalesce("defect", F.when(place != F.col("first_place"), "repeated_id"))
-    )
-    judged = lookup(keyed, outcomes, "id", "left", keys_from=reports).withColumn("reason", reason)
-    return Screening(new_facts, judged.where("reason IS NOT NULL").select(*REJECTED_REPORTS.columns).distinct())
+    judged = _judge_against(warehouse, reports, forgiving_titles)
+    # Rejects go first: once the facts are in, a retry would see the whole delivery as already stored.
+    warehouse.quarantine(REJECTED_REPORTS, rejected(judged))
+    warehouse.append(FACT_REVENUE, accepted(judged))
+    return judged
 
 
-def load_facts(
-    warehouse: Warehouse, reports: DataFrame, delivery: str | None = None, forgiving_titles: bool = False
-) -> Screening:
-    """Append staged reports to the fact and quarantine the rest. The dimensions must be loaded already.
+def retry_quarantine(warehouse: Warehouse, forgiving_titles: bool = False) -> DataFrame:
+    """Load the quarantined reports whose film or day has arrived since, and return the new facts.
 
-    Titles match exactly unless ``forgiving_titles`` is set. Since the film dimension drops dots,
-    exact matching never finds a dotted title.
+    Staging holds one delivery only, so without this a report that came before its film would be lost.
     """
-    keys = KeyTables.of(warehouse)
-    if forgiving_titles:
-        keys = keys._replace(films=forgiving_film_keys(reports, warehouse.films))
-    screening = screen_reports(reports, keys, warehouse.facts)
-    # Rejects go first: once the facts are in, a retry would see the whole delivery as already stored.
-    warehouse.quarantine(REJECTED_REPORTS, screening.rejects, delivery)
-    warehouse.append(FACT_REVENUE, screening.new_facts.drop("title"))
-    return screening
+    with short_lived_scratch():
+        waiting = warehouse.read(REJECTED_REPORTS).where(_MAY_RECOVER).drop("reason")
+        judged = _judge_against(warehouse, waiting, forgiving_titles)
+        # Facts go first: a stop in between then leaves a report in both tables rather than in neither.
+        recovered = warehouse.append(FACT_REVENUE, accepted(judged))
+        warehouse.rewrite(REJECTED_REPORTS, lambda rows: rows.where(f"NOT {_MAY_RECOVER}").union(rejected(judged)))
+    return recovered
+
+
+def _judge_against(star: Star, reports: DataFrame, forgiving_titles: bool) -> DataFrame:
+    keys = KeyTables.of(star)
+    return materialize(judge_reports(reports, keys.forgiving(reports) if forgiving_titles else keys, star.facts))
+
+
+def preview_facts(star: Star, reports: DataFrame) -> DataFrame:
+    """The facts that staged reports would add to a star whose dimensions stay as they are."""
+    sound = KeyTables.of(star).resolve(reports).where("defect IS NULL").withColumnRenamed("id", "revenue_id")
+    firsts = first_per_key(sound.select(*FACT_REVENUE.columns, *REPORT_ORDER), ["revenue_id"], REPORT_ORDER)
+    return firsts.join(star.facts, "revenue_id", "left_anti").drop(*REPORT_ORDER)
 
 
 def preview_rejects(star: Star, reports: DataFrame, documents: DataFrame) -> DataFrame:
-    """The staged reports that loading a delivery would reject, found without loading anything."""
+    """The staged reports that loading a delivery, with its new films and distributors, would reject."""
     titles = star.films.select("title").union(described_films(documents).select("title"))
     keys = KeyTables(
-        day_keys(star),
+        star.calendar.selectExpr("full_date AS report_date", "date_id"),
         measured(reports.select("distributor").distinct()).withColumn("distribution_id", F.lit(0)),
         titles.distinct().withColumn("movie_id", F.lit(0)),
     )
-    return screen_reports(reports, keys, star.facts).rejects
+    return rejected(judge_reports(reports, keys, star.facts))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics.documents import VERSIONED_ATTRIBUTES, attribute_history
 from reelmart.analytics.rankings import all_rankings, genre_year_totals
-from reelmart.functions.days import in_year
 from reelmart.operators.joins import lookup, measured
-from reelmart.sources.tables import Partitioning, Table, TableSpec
-from reelmart.warehouse import Star
+from reelmart.schema import Partitioning, TableSpec
+from reelmart.sources.tables import Delivery, Table
+from reelmart.star import Star
 
 GENRE_YEAR_REVENUE = TableSpec(
     "genre_year_revenue",
@@ -59,24 +59,24 @@ WIDE_REVENUE = TableSpec(
 )
 
 
-def add_to_genre_year_mart(mart: Table, star: Star, facts: DataFrame, delivery: str) -> DataFrame:
+def add_to_genre_year_mart(mart: Table, star: Star, facts: DataFrame, delivery: Delivery) -> DataFrame:
     """Add one delivery's facts to the totals, without reading earlier facts, and return the mart.
 
     ``revenue_before`` and ``revenue_added`` show the last change. A delivery counts once, however
     often it is applied.
     """
-    held = mart.read().selectExpr("genre_name", "revenue_year", "total_revenue AS before", "0L AS added")
-    added = genre_year_totals(star, facts).selectExpr("genre_name", "revenue_year", "0L", "revenue")
-    merged = (
-        held.union(added)
-        .groupBy("genre_name", "revenue_year")
-        .agg(
+    added = genre_year_totals(star, facts).selectExpr("genre_name", "revenue_year", "0L AS before", "revenue AS added")
+
+    def merged(held: DataFrame) -> DataFrame:
+        both = added.union(held.selectExpr("genre_name", "revenue_year", "total_revenue", "0L"))
+        return both.groupBy("genre_name", "revenue_year").agg(
             F.expr("sum(before) AS revenue_before"),
             F.expr("sum(added) AS revenue_added"),
             F.expr("sum(before + added) AS total_revenue"),
         )
-    )
-    return mart.replace(merged, delivery)
+
+    mart.rewrite(merged, delivery=delivery)
+    return mart.read()
 
 
 def publish_rankings(table: Table, star: Star) -> DataFrame:
@@ -104,7 +104,7 @@ def wide_revenue(star: Star, year: int | None = None) -> DataFrame:
         )
         .where("title IS NOT NULL")
     )
-    facts = star.facts if year is None else star.facts.where(in_year(year))
+    facts = star.facts if year is None else star.facts_of_year(year)
     wide = lookup(star.dated(facts), star.distributors, "distribution_id", keys_from=facts)
     return lookup(wide, measured(films), "movie_id", keys_from=facts).select(*WIDE_REVENUE.columns)
 
@@ -114,5 +114,5 @@ def export_wide_revenue(export: Table, star: Star, year: int | None = None) -> D
     if year is None:
         export.replace(wide_revenue(star))
     else:
-        export.rewrite([year], lambda _: wide_revenue(star, year))
+        export.rewrite(lambda _: wide_revenue(star, year), [year])
     return export.read().withColumn("revenue_year", F.year("full_date"))

@@ -13,7 +13,7 @@ from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES
 from reelmart.operators.joins import lookup, relevant_to
 from reelmart.operators.ordering import last_per_key
 from reelmart.runtime import materialize
-from reelmart.sources.tables import TableSpec
+from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
 
 FILM_IDENTITY = ("title", "release_year")
@@ -35,12 +35,7 @@ def apply_changes(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) ->
     def merged(rows: DataFrame) -> DataFrame:
         return rows.join(outgoing, list(spec.key), "left_anti").unionByName(incoming)
 
-    table = warehouse.table(spec)
-    if spec.partitioning:
-        touched = outgoing.selectExpr(spec.partitioning.expression).distinct().collect()
-        table.rewrite([partition for (partition,) in touched], merged)
-    else:
-        table.replace(merged(table.read()))
+    warehouse.rewrite(spec, merged, spec.partitioning and spec.partitioning.values_in(outgoing))
     return changes
 
 

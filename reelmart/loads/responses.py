@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.feeds import FILM_RESPONSES
 from reelmart.functions.json_bodies import body_leaves, body_values, inspect_body
 from reelmart.model import DOCUMENT_KEYS, STAGED_RATINGS, STG_MOVIES
 from reelmart.operators.constraints import enforce
 from reelmart.operators.reshape import align, flatten
-from reelmart.runtime import in_parallel, materialize
-from reelmart.sources.snapshot import FILM_RESPONSES
-from reelmart.sources.tables import TableSpec
+from reelmart.runtime import in_parallel, materialize, short_lived_scratch
+from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
 
 _JUDGED_COLUMNS = dict(**FILM_RESPONSES.columns, outcome="string", error_text="string")
@@ -53,7 +53,7 @@ def triage(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     judged = materialize(_judge(responses, inspect_body("body_text")).drop("body"))
     accepted, rejected = in_parallel(
         warehouse.spark,
-        lambda: warehouse.table(ACCEPTED_RESPONSES).replace(judged.where("outcome = 'accepted'")),
+        lambda: warehouse.replace(ACCEPTED_RESPONSES, judged.where("outcome = 'accepted'")),
         lambda: warehouse.quarantine(REJECTED_RESPONSES, judged.where("outcome != 'accepted'")),
     )
     return accepted.union(rejected)
@@ -73,22 +73,22 @@ def accepted_documents(parsed: DataFrame) -> DataFrame:
     return align(parsed.where("outcome = 'accepted'"), STG_MOVIES.columns, extras="drop")
 
 
-def write_staged_responses(warehouse: Warehouse, parsed: DataFrame, delivery: str | None = None) -> DataFrame:
-    """Replace the staging table with the accepted responses, quarantine the rest, and return the table."""
-    rejected = parsed.where("outcome != 'accepted'").select(*REJECTED_RESPONSES.columns)
-    staged, _ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(STG_MOVIES).replace(accepted_documents(parsed)),
-        lambda: warehouse.quarantine(REJECTED_RESPONSES, rejected, delivery),
-    )
-    return staged
-
-
 def stage_responses(warehouse: Warehouse, responses: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse and stage ``responses``. With ``strict``, an unknown key fails the load before staging changes."""
-    if strict:
-        enforce(drift_checks(key_drift(responses)))
-    return write_staged_responses(warehouse, materialize(parse_responses(responses)))
+    """Replace the staging table with the accepted responses, quarantine the rest, and return the table.
+
+    With ``strict``, a key that staging has no column for fails the load before staging changes.
+    """
+    with short_lived_scratch():
+        if strict:
+            enforce(drift_checks(key_drift(responses)))
+        parsed = materialize(parse_responses(responses))
+        rejected = parsed.where("outcome != 'accepted'").select(*REJECTED_RESPONSES.columns)
+        staged, _ = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.replace(STG_MOVIES, accepted_documents(parsed)),
+            lambda: warehouse.quarantine(REJECTED_RESPONSES, rejected),
+        )
+    return staged
 
 
 def documents_as_staged(documents: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.csv_fields import SEPARATORS, field_value, split_fields
+from reelmart.functions.csv_fields import SEPARATORS, split_fields
 from reelmart.functions.values import parse_integer, parse_iso_day, parse_uuid
 from reelmart.model import REPORT_COLUMNS, STG_REVENUES
 from reelmart.operators.constraints import enforce
 from reelmart.operators.joins import lookup, measured
-from reelmart.runtime import in_parallel, materialize
-from reelmart.sources.tables import TableSpec
+from reelmart.runtime import in_parallel, materialize, short_lived_scratch
+from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
 
 # The header that makes a file readable, with any one of the separators between the names.
@@ -21,6 +21,16 @@ REJECTED_LINES = TableSpec(
     "rejected_lines", dict(file_name="string", line_no="bigint", reason="string", line_text="string")
 )
 
+_REASON = f"""
+    CASE WHEN line_no = 1 THEN 'header'
+         WHEN separator IS NULL THEN 'bad_header'
+         WHEN array_size(fields) IS DISTINCT FROM {len(HEADER)} THEN 'bad_shape'
+         WHEN id IS NULL AND id_text IS NOT NULL THEN 'bad_id'
+         WHEN report_date IS NULL AND date_text IS NOT NULL THEN 'bad_date'
+         WHEN revenue IS NULL AND revenue_text IS NOT NULL THEN 'bad_revenue'
+         WHEN theaters IS NULL AND theaters_text IS NOT NULL THEN 'bad_theaters' END
+"""
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every line (``file_name``, ``line_no``, ``line_text``) or give the ``reason`` why not.
@@ -28,30 +38,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Each file's separator comes from its first line. That line stays in the result with the reason
     ``header``, so that files without records are still seen. Only rejects keep their text.
     """
-    headers = lines.where((F.col("line_no") == 1) & F.col("line_text").isin(*(mark.join(HEADER) for mark in SEPARATORS)))
-    separators = headers.select("file_name", F.substring("line_text", len(HEADER[0]) + 1, 1).alias("separator"))
-    lines = lookup(lines, measured(separators), "file_name", "left")
-
-    # Exploding a one-element array keeps later filters from repeating the split for each field they test.
-    lines = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text"), F.col("separator")))))
-    texts = {name: field_value(F.get("fields", position)) for position, name in enumerate(REPORT_COLUMNS)}
+    headers = lines.where("line_no = 1").where(F.col("line_text").isin(*(mark.join(HEADER) for mark in SEPARATORS)))
+    separators = headers.selectExpr("file_name", f"substr(line_text, {len(HEADER[0]) + 1}, 1) AS separator")
+    fields = split_fields(F.col("line_text"), F.col("separator"))
+    texts = (f"nullif(get(fields, {position}), '') AS {name}_text" for position, name in enumerate(HEADER))
     typed = {
-        **texts,
-        "id": parse_uuid(texts["id"]),
-        "report_date": parse_iso_day(texts["report_date"]),
-        "revenue": parse_integer(texts["revenue"], "bigint", signed=True),
-        "theaters": parse_integer(texts["theaters"], "int", signed=True),
+        "id": parse_uuid("id_text"),
+        "report_date": parse_iso_day("date_text"),
+        "title": F.col("title_text"),
+        "revenue": parse_integer("revenue_text", "bigint", signed=True),
+        "theaters": parse_integer("theaters_text", "int", signed=True),
+        "distributor": F.col("distributor_text"),
     }
-    reason = (
-        F.when(F.expr("line_no = 1"), "header")
-        .when(F.expr("separator IS NULL"), "bad_header")
-        .when(F.expr(f"fields IS NULL OR array_size(fields) != {len(HEADER)}"), "bad_shape")
-    )
-    for name, label in dict(id="id", report_date="date", revenue="revenue", theaters="theaters").items():
-        reason = reason.when(texts[name].isNotNull() & F.isnull(name), f"bad_{label}")
     return (
-        lines.withColumns(typed)
-        .withColumn("reason", reason)
+        lookup(lines, measured(separators), "file_name", "left")
+        # Exploding a one-element array keeps later filters from repeating the split for each field they test.
+        .withColumn("fields", F.explode(F.array(fields)))
+        .selectExpr("*", *texts)
+        .withColumns(typed)
+        .withColumn("reason", F.expr(_REASON))
         .selectExpr(
             "file_name",
             "line_no",
@@ -77,19 +82,18 @@ def line_checks(parsed: DataFrame) -> dict[str, DataFrame]:
     return {"CSV lines that cannot be staged": bad_lines(parsed)}
 
 
-def write_staged_lines(warehouse: Warehouse, parsed: DataFrame, delivery: str | None = None) -> DataFrame:
-    """Replace the staging table with the good lines, quarantine the rest, and return the table."""
-    staged, _ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(STG_REVENUES).replace(good_lines(parsed)),
-        lambda: warehouse.quarantine(REJECTED_LINES, bad_lines(parsed), delivery),
-    )
-    return staged
-
-
 def stage_lines(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse and stage ``lines``. With ``strict``, one bad line fails the load before staging changes."""
-    parsed = materialize(parse_lines(lines))
-    if strict:
-        enforce(line_checks(parsed))
-    return write_staged_lines(warehouse, parsed)
+    """Replace the staging table with the good lines, quarantine the rest, and return the table.
+
+    With ``strict``, one bad line fails the load before staging changes.
+    """
+    with short_lived_scratch():
+        parsed = materialize(parse_lines(lines))
+        if strict:
+            enforce(line_checks(parsed))
+        staged, _ = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.replace(STG_REVENUES, good_lines(parsed)),
+            lambda: warehouse.quarantine(REJECTED_LINES, bad_lines(parsed)),
+        )
+    return staged

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from reelmart.sources.tables import Partitioning, TableSpec
+from reelmart.schema import Partitioning, TableSpec
 
 # The six values of a revenue report.
 REPORT_COLUMNS = dict(

@@ -43,7 +43,7 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
 def enforce(checks: Mapping[str, DataFrame]) -> None:
     """Raise if any check, given as a description and its offending rows, finds something.
 
-    All checks run as one query, which returns a count and one example for each broken rule.
+    All checks run as one query. The error gives a count and one example for each broken rule.
     """
     if not checks:
         return
@@ -51,9 +51,10 @@ def enforce(checks: Mapping[str, DataFrame]) -> None:
         rows.selectExpr(f"{number} AS rule_no", "to_json(struct(*)) AS example")
         for number, rows in enumerate(checks.values())
     )
-    broken = sorted(found.groupBy("rule_no").agg(F.count("*"), F.min("example")).collect())
-    if broken:
+    # Sorted, the first finding takes one pass; unsorted, Spark would probe ever more partitions for it.
+    if found.select("rule_no").orderBy("rule_no").take(1):
         rules = list(checks)
+        broken = sorted(found.groupBy("rule_no").agg(F.count("*"), F.min("example")).collect())
         raise ConstraintViolation(
             "; ".join(f"{rules[number]}: {count} found, such as {example}" for number, count, example in broken)
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.runtime import materialize
@@ -62,6 +62,12 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [key for key, count in candidates if count >= floor]
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among the ``hot`` ones of ``rows``. It may be asked of another table too."""
+    # An int and a bigint of equal value hash differently, so every table uses the types of ``rows``.
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on)).isin(*hot)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], how: JoinKind = "inner"
 ) -> DataFrame:
@@ -72,8 +78,7 @@ def salted_join(
     if not hot:
         return rows.join(table, list(on), how)
     salts = 4 * _shuffle_partitions(rows)
-    # Both sides hash the key as the same type; an int and a bigint of equal value hash differently.
-    is_hot = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on)).isin(*hot)
+    is_hot = has_hot_key(rows, on, hot)
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -88,7 +93,7 @@ def relevant_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     keys = rows.select(*on)
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    wanted = keys.select(F.struct(*on).alias("_key"))
+    wanted = keys.distinct().select(F.struct(*on).alias("_key"))
     return table.join(F.broadcast(wanted), F.struct(*on) == F.col("_key"), "left_semi")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import hot_keys, lookup, measured, salted_join
-from reelmart.operators.ordering import last_per_key
-from reelmart.operators.reshape import union_all
 from reelmart.runtime import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+# Groups with more members than this are never listed once per member.
+LARGE_GROUP = 50
 
 
 def with_group_sizes(memberships: DataFrame) -> DataFrame:
@@ -50,33 +50,28 @@ def pagerank(nodes: DataFrame, sized: DataFrame, iterations: int = 20, damping:
     return nodes.join(scores, "node", "left").fillna({"score": unlinked_score})
 
 
-def neighbour_counts(sized: DataFrame) -> DataFrame:
+def neighbour_counts(sized: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
     """The exact number of distinct ``neighbours`` of each linked node.
 
-    A node's largest group counts by its size and is never listed, so a giant group yields no pairs.
-    Only members of its smaller groups are looked at, to find those that the largest one lacks.
+    A node's largest group, its ``home``, counts by its size and is never listed. Nodes that are in
+    the same large groups form a ``circle``, and what those groups add to the home is found once for
+    the whole circle. Only what its small groups add to both is found for each node.
     """
-    homes = measured(last_per_key(sized, ["node"], ["size", "group"]).toDF("node", "home_size", "home"))
-    visits = lookup(sized, homes, "node").where("group != home")
-    met = lookup(sized.selectExpr("group", "node AS other"), visits.select("group", "node", "home"), "group")
-    strangers = met.select("node", "home", "other").distinct().join(
-        sized.selectExpr("group AS home", "node AS other"), ["home", "other"], "left_anti"
-    )
-    counts = homes.selectExpr("node", "home_size - 1 AS found").union(strangers.selectExpr("node", "1"))
-    return counts.groupBy("node").agg(F.expr("sum(found) AS neighbours"))
-
-
-def hops_from(start: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Breadth-first search: the least ``hops`` from a ``start`` node to each node that can be reached.
-
-    ``via`` is the lowest neighbour that is one hop closer.
-    """
-    levels = [materialize(start.selectExpr("node", "0 AS hops", "bigint(NULL) AS via"))]
-    while not levels[-1].isEmpty():
-        entered = lookup(memberships, levels[-1].select("node"), "node", "left_semi")
-        groups = measured(entered.groupBy("group").agg(F.expr("min(node) AS via")))
-        reached = lookup(memberships, groups, "group").groupBy("node").agg(F.expr("min(via) AS via"))
-        # Neighbours of a level lie in that level, the one before or the one after.
-        new = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
-    return union_all(levels)
+    in_large = f"FILTER (WHERE size > {large_group:d})"
+    fingerprint = f"struct(bit_xor(xxhash64(group)) {in_large}, bit_xor(xxhash64(group, 1)) {in_large})"
+    summary = sized.groupBy("node").agg(F.expr("max(struct(size, group)) AS top"), F.expr(f"{fingerprint} AS circle"))
+    homes = materialize(summary.selectExpr("node", "top.group AS home", "top.size AS home_size", "circle"))
+    visits = measured(lookup(sized, homes.drop("home_size"), "node").where("group != home"))
+
+    def met_outside_home(visitors: DataFrame) -> DataFrame:
+        met = lookup(sized.selectExpr("group", "node AS other"), visitors, "group").drop("group").distinct()
+        residents = sized.selectExpr("group AS home", "node AS other")
+        return lookup(materialize(met), residents, ["home", "other"], "left_anti")
+
+    by_circle = measured(met_outside_home(visits.where(F.col("size") > large_group).drop("node", "size").distinct()))
+    by_node = met_outside_home(visits.where(F.col("size") <= large_group).drop("size"))
+    strangers = lookup(by_node, by_circle, ["circle", "other"], "left_anti")
+
+    circles = by_circle.groupBy("circle").agg(F.expr("count(*) AS added"))
+    known = lookup(homes, circles, "circle", "left").selectExpr("node", "home_size - 1 + coalesce(added, 0) AS found")
+    return known.union(strangers.selectExpr("node", "1")).groupBy("node").agg(F.expr("sum(found) AS neighbours"))

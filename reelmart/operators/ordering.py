@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import has_hot_key, lookup, measured
 from reelmart.runtime import checkpoint
 
 Order = Sequence[Column | str]
@@ -17,8 +17,8 @@ Order = Sequence[Column | str]
 POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add ``name``: 1, 2, 3 and so on along ``order``, which must not tie.
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Add ``name``, counting up from ``start`` along ``order``, which must not tie.
 
     The rows are sorted across all tasks, each task counts its own rows, and the counts of the tasks
     before it are added. The checkpoint pins the numbers, so losing an executor cannot change them.
@@ -27,8 +27,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     partitions = placed.rdd.getNumPartitions()
     partition = f"shiftright(`{name}`, {POSITION_BITS})"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if partitions > 1 else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(partitions - 1)), initial=1)
-    shifts = ", ".join(f"{start - (index << POSITION_BITS)}L" for index, start in enumerate(starts))
+    firsts = accumulate((sizes.get(index, 0) for index in range(partitions - 1)), initial=start)
+    shifts = ", ".join(f"{first - (index << POSITION_BITS)}L" for index, first in enumerate(firsts))
     return placed.withColumn(name, F.expr(f"`{name}` + array({shifts})[int({partition})]"))
 
 
@@ -67,6 +67,23 @@ def top_n(rows: DataFrame, order: Order, n: int, group: Sequence[str] = ()) -> D
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
+def mark_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
+    """Add ``is_first``, true for each key's lowest row by ``order``. Rows that tie are copies and count once.
+
+    Ordinary keys pass through a window. The ``hot`` ones stay spread over the tasks and are compared
+    with their key's lowest row, of which there are as few as there are hot keys. Keys must not be null.
+    """
+    along = Window.partitionBy(*key).orderBy(*order)
+    is_hot = has_hot_key(rows, key, hot) if hot else F.lit(False)
+    numbered = rows.where(~is_hot).withColumns({"_number": F.row_number().over(along), "_rank": F.rank().over(along)})
+    marked = numbered.where("_number = _rank").selectExpr(*rows.columns, "_number = 1 AS is_first")
+    if not hot:
+        return marked
+    lowest = rows.where(is_hot).groupBy(*key).agg(F.min(F.struct(*order)).alias("_lowest"))
+    spread = rows.where(is_hot).dropDuplicates([*key, *order]).join(F.broadcast(lowest), list(key))
+    return marked.union(spread.select(*rows.columns, F.struct(*order) == F.col("_lowest")))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's lowest row by ``order``. An aggregate, so a hot key shrinks before the shuffle."""
     return _one_per_key(rows, key, order, F.min)

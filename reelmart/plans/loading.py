@@ -13,7 +13,7 @@ from reelmart import model
 from reelmart.analytics import rankings
 from reelmart.functions.text import PLACEHOLDERS
 from reelmart.loads import bridges, dimensions, facts
-from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files, load_fact_dimensions
+from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files
 from reelmart.model import CREDIT_LISTS, GENRES, MemberList
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import union_all
@@ -144,7 +144,7 @@ def load_revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.copy(FACT_TABLES)
     fact = warehouse.table(model.FACT_REVENUE)
     version = fact.version
-    load_fact_dimensions(warehouse, data.reports, data.documents)
+    dimensions.load_fact_dimensions(warehouse, data.reports, data.documents)
     facts.load_facts(warehouse, facts.feed_as_staged(data.reports))
     return with_distributor_names(warehouse, fact.appended_since(version))
 
@@ -153,10 +153,10 @@ def load_fact_normalized_titles(spark: SparkSession, data_dir: str) -> DataFrame
     """The fact load with forgiving titles. ``recovered`` marks the facts that exact matching would lose."""
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(FACT_TABLES)
-    load_fact_dimensions(warehouse, data.reports, data.documents)
-    appended = facts.load_facts(warehouse, facts.feed_as_staged(data.reports), forgiving_titles=True).new_facts
+    dimensions.load_fact_dimensions(warehouse, data.reports, data.documents)
+    judged = facts.load_facts(warehouse, facts.feed_as_staged(data.reports), forgiving_titles=True)
     exact = warehouse.films.select("title").distinct().withColumn("recovered", F.lit(False))
-    marked = lookup(appended, exact, "title", "left").fillna({"recovered": True})
+    marked = lookup(facts.accepted(judged, "title"), exact, "title", "left").fillna({"recovered": True})
     return with_distributor_names(warehouse, marked, "recovered")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.loads import facts, marts, merges
 from reelmart.model import DIM_DATE, DIM_DISTRIBUTION, DIM_MOVIES, FACT_REVENUE, GENRES
 from reelmart.sources.snapshot import Snapshot
+from reelmart.sources.tables import Delivery
 
 
 def upsert_revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,9 @@ def refresh_genre_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored facts per genre and year, then add the feed's new facts to those totals."""
     data = Snapshot(spark, data_dir)
     mart = data.copy().table(marts.GENRE_YEAR_REVENUE)
-    marts.add_to_genre_year_mart(mart, data, data.facts, delivery="stored")
-    new_facts = facts.screen_reports(facts.feed_as_staged(data.reports), facts.KeyTables.of(data), data.facts).new_facts
-    return marts.add_to_genre_year_mart(mart, data, new_facts, delivery="feed")
+    marts.add_to_genre_year_mart(mart, data, data.facts, Delivery("stored"))
+    new_facts = facts.preview_facts(data, facts.feed_as_staged(data.reports))
+    return marts.add_to_genre_year_mart(mart, data, new_facts, Delivery("feed"))
 
 
 def export_wide_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the maintenance jobs, stated in DuckDB SQL."""
 
-from reelmart.plans.common_sql import DATE_ID, DATED_FACTS, DOCUMENTS, GENRE_LINKS, IN_CALENDAR, clean, newest_documents
+from reelmart.plans.common_sql import DATED_FACTS, DATE_ID, DOCUMENTS, GENRE_LINKS, IN_CALENDAR, clean, newest_documents
 
 _STORED_KEYS = """
     JOIN (SELECT title, max(movie_id) AS movie_id FROM stored_films GROUP BY ALL) USING (title)

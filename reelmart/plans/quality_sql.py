@@ -1,5 +1,6 @@
 """The results of the quality checks, stated in DuckDB SQL."""
 
+from reelmart.feeds import DOCUMENT_TEXTS
 from reelmart.plans.common_sql import (
     CALENDAR,
     DESCRIBED_FILMS,
@@ -11,7 +12,6 @@ from reelmart.plans.common_sql import (
     key_of,
     newest_documents,
 )
-from reelmart.sources.snapshot import DOCUMENT_TEXTS
 
 _KNOWN_KEYS = f"""
     known AS (SELECT {key_of("title")} AS known_key FROM film_documents WHERE title IS NOT NULL

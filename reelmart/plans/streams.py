@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.feeds import FILM_DOCUMENTS, REVENUE_REPORTS
 from reelmart.loads.dimensions import load_films
 from reelmart.model import DIM_DATE, FACT_REVENUE, MEMBER_LISTS
 from reelmart.plans.loading import FACT_TABLES, stack_lists, with_distributor_names
 from reelmart.runtime import in_parallel, scratch_folder
-from reelmart.sources.replay import archived_name, deliveries, land_csv_files, land_rows
-from reelmart.sources.snapshot import FILM_DOCUMENTS, REVENUE_REPORTS, Snapshot
-from reelmart.sources.tables import TableSpec
+from reelmart.schema import TableSpec
+from reelmart.sources.replay import deliveries, land_csv_files, land_rows, with_archived_names
+from reelmart.sources.snapshot import Snapshot
 from reelmart.streaming import loads, totals, waiting_reports
 from reelmart.streaming.batches import read_feed
 
 PARTS = 2
 
 
-def _replay(rows: DataFrame, feed: TableSpec, order: str, parts: int, job: Callable[[DataFrame], StreamingQuery]) -> None:
+def _replay(
+    rows: DataFrame, feed: TableSpec, order: str, parts: int, job: Callable[[DataFrame], StreamingQuery]
+) -> None:
     folder = scratch_folder(rows.sparkSession, feed.name)
     for part in deliveries(rows, F.col(order), parts):
         land_rows(part, folder)
@@ -40,7 +43,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str, parts: int = PARTS) -
     for part in deliveries(data.csv_lines, F.hash("file_name"), parts):
         land_csv_files(part, folder)
         loads.stage_landing_files(warehouse, folder).awaitTermination()
-    by_file = warehouse.read(loads.LANDING_LEDGER).groupBy(archived_name("file_name").alias("file_name"), "readable")
+    by_file = with_archived_names(warehouse.read(loads.LANDING_LEDGER), data.csv_lines).groupBy("file_name", "readable")
     return by_file.agg(*(F.sum(name).alias(name) for name in ("staged_lines", "rejected_lines", "staged_revenue")))
 
 

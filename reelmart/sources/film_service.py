@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
@@ -39,9 +40,16 @@ class FilmService:
             return None, None
 
     def _get(self, address: str) -> Answer:
+        deadline = time.monotonic() + self.timeout_seconds
         try:
             answer = urlopen(address, timeout=self.timeout_seconds)
         except HTTPError as failure:
             answer = failure
+        # The socket's timeout starts anew with every packet, so a trickling body needs a limit of its own.
+        body = bytearray()
         with answer:
-            return answer.status, answer.read().decode(errors="replace")
+            while chunk := answer.read1():
+                if time.monotonic() > deadline:
+                    raise TimeoutError("the body took too long")
+                body += chunk
+        return answer.status, body.decode(errors="replace")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reelmart.feeds import FILM_RESPONSES
 from reelmart.operators.joins import lookup, measured
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.reshape import align
 from reelmart.runtime import materialize
-from reelmart.sources.snapshot import FILM_RESPONSES
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

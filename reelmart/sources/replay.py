@@ -7,7 +7,14 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 1_000_000
+from reelmart.operators.reshape import union_all
+
+LINES_PER_PIECE = 100_000
+
+# A folder name that any file system takes, that sorts like the archive and that leads back to it.
+_PIECE_NAME = """
+    concat_ws('-', regexp_replace(left(file_name, 100), '[^A-Za-z0-9.]', '_'), md5(file_name), lpad(piece_no, 10, '0'))
+"""
 
 
 def deliveries(rows: DataFrame, order: Column, count: int) -> Iterator[DataFrame]:
@@ -34,20 +41,17 @@ def land_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
     A long file lands as several pieces, each under the file's header, so no task writes all of it.
     Files get a byte order mark and CRLF, the two things a reader strips, so every line reads back as it was.
     """
-    piece = F.concat_ws("-", F.hex("file_name"), F.floor(F.col("line_no") / lines_per_piece))
-    pieces = lines.withColumn("piece", piece)
-    header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    listed = pieces.groupBy("file_name", "piece").agg(header.alias("header"))
-    headers = listed.selectExpr(
-        "piece",
-        "CAST(NULL AS bigint) AS line_no",
-        "concat_ws('', '\N{BYTE ORDER MARK}', max(header) OVER (PARTITION BY file_name)) AS line_text",
-    )
-    records = pieces.where("line_no != 1").select("piece", "line_no", "line_text")
-    files = headers.union(records).repartition("piece").sortWithinPartitions("piece", "line_no").drop("line_no")
-    files.write.mode("append").partitionBy("piece").text(folder, lineSep="\r\n")
-
-
-def archived_name(landed_path: str) -> Column:
-    """The ``file_name`` that a file written by ``land_csv_files`` had in the archive."""
-    return F.unhex(F.regexp_extract(landed_path, r"/piece=(\p{XDigit}*)-[^/]*/[^/]*\z", 1)).cast("string")
+    pieces = lines.selectExpr("file_name", f"line_no div {lines_per_piece:d} AS piece_no", "line_no", "line_text")
+    first_lines = lines.where("line_no = 1").select("file_name", "line_text")
+    headers = pieces.select("file_name", "piece_no").distinct().join(first_lines, "file_name", "left")
+    headers = headers.withColumn("line_text", F.concat_ws("", F.lit("\N{BYTE ORDER MARK}"), "line_text"))
+    files = union_all([pieces.where("line_no != 1"), headers]).withColumn("piece", F.expr(_PIECE_NAME))
+    in_order = files.repartition("piece").sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
+    in_order.select("piece", "line_text").write.mode("append").partitionBy("piece").text(folder, lineSep="\r\n")
+
+
+def with_archived_names(landed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn ``file_name`` from the path of a landed piece back into the name that its file has in ``lines``."""
+    names = lines.select("file_name").distinct().withColumn("digest", F.md5("file_name"))
+    digest = F.regexp_extract("file_name", r"-(\p{XDigit}{32})-[^/]{10}/[^/]*\z", 1)
+    return names.join(landed.withColumn("digest", digest).drop("file_name"), "digest").drop("digest")

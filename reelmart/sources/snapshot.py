@@ -9,36 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import model
+from reelmart.feeds import CSV_LINES, FILM_DOCUMENTS, FILM_RESPONSES, REVENUE_REPORTS
 from reelmart.functions.days import calendar
 from reelmart.runtime import in_parallel, scratch_folder
-from reelmart.sources.tables import TableSpec
-from reelmart.warehouse import Star, Warehouse
-
-REVENUE_REPORTS = TableSpec(
-    "revenue_reports", dict(row_no="bigint", **model.REPORT_COLUMNS, received_at="timestamp_ntz")
-)
-
-DOCUMENT_TEXTS = (
-    "title release_year rated released runtime genre director writer actors plot languages country awards poster "
-    "metascore imdb_rating imdb_votes imdb_id film_type dvd box_office production website response"
-).split()
-
-FILM_DOCUMENTS = TableSpec(
-    "film_documents",
-    dict(
-        doc_no="bigint",
-        fetched_at="timestamp_ntz",
-        **dict.fromkeys(DOCUMENT_TEXTS, "string"),
-        ratings="array<struct<rating_source: string, rating_value: string>>",
-    ),
-)
-
-CSV_LINES = TableSpec("revenue_csv_lines", dict(file_name="string", line_no="bigint", line_text="string"))
-
-FILM_RESPONSES = TableSpec(
-    "film_responses",
-    dict(response_id="bigint", fetched_at="timestamp_ntz", asked_title="string", status_code="int", body_text="string"),
-)
+from reelmart.schema import TableSpec
+from reelmart.star import Star
+from reelmart.warehouse import Warehouse
 
 STORED_PEOPLE = TableSpec("stored_people", dict(person_id="bigint", person_name="string", credit_role="string"))
 STORED_CREDITS = TableSpec("stored_credits", dict(movie_id="bigint", person_id="bigint", credit_role="string"))
@@ -105,7 +81,7 @@ class Snapshot(Star):
             if spec.name in STORED_AS:
                 warehouse.table(spec).adopt(self._path(spec))
             else:
-                warehouse.table(spec).replace(self.read(spec))
+                warehouse.replace(spec, self.read(spec))
 
         in_parallel(self.spark, *(partial(copy_table, spec) for spec in specs))
         return warehouse

@@ -10,47 +10,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.reshape import align
+from reelmart.schema import TableSpec
 from reelmart.sources.folders import Folder
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Spreads a table over folders ``name=value``. ``expression`` is SQL that gives an integer."""
-
-    name: str
-    expression: str
-
-
-@dataclass(frozen=True, eq=False)
-class TableSpec:
-    """A table's columns (name to SQL type) and the rules that its rows must keep.
-
-    ``key`` and ``unique`` each name columns that identify a row. ``required`` columns, like the
-    key, are never null. The table carries the key of each of its ``parents`` under the same name.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    key: tuple[str, ...] = ()
-    unique: tuple[str, ...] = ()
-    required: tuple[str, ...] = ()
-    parents: tuple[TableSpec, ...] = ()
-    partitioning: Partitioning | None = None
-
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+class Delivery(NamedTuple):
+    """Names one fixed piece of input. A source that delivers in sequence, like a stream, counts up ``number``."""
 
-    def empty(self, spark: SparkSession) -> DataFrame:
-        """No rows, in a form that lets the optimizer drop joins against it."""
-        return align(spark.range(0).limit(0), self.columns, extras="drop")
+    source: str
+    number: int = 0
 
 
 @dataclass(frozen=True)
@@ -59,7 +35,10 @@ class _Version:
     schema: str = ""
     adopted: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    deliveries: list[str] = field(default_factory=list)
+    deliveries: dict[str, int] = field(default_factory=dict)
+
+    def holds(self, delivery: Delivery | None) -> bool:
+        return delivery is not None and self.deliveries.get(delivery.source, -1) >= delivery.number
 
 
 class Table:
@@ -74,56 +53,58 @@ class Table:
         self.path = path.rstrip("/")
         self.spec = spec
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._last_seen = _Version()
 
     @property
     def version(self) -> int:
         """How many writes have been published; 0 if the table doesn't exist."""
-        numbers = (name.removesuffix(".json") for name in self._versions.names())
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        return self._current().number
 
     def create(self) -> None:
         """Record the table and its schema, unless it exists."""
         if not self.version:
-            self._publish(_Version(), [], [])
+            self._publish(_Version())
 
     def adopt(self, path: str) -> None:
         """Start as a copy of existing Parquet data without moving it. The source is never changed."""
-        self._publish(_Version(), [path], [])
+        self._publish(_Version(adopted=[path]))
 
-    def has_delivery(self, delivery: str) -> bool:
-        return delivery in self._load().deliveries
+    def holds(self, delivery: Delivery | None) -> bool:
+        return self._current().holds(delivery)
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows as they are now; later writes don't show in the returned frame."""
-        current = self._load()
-        if partitions is None:
-            return self._scan(current.folders, current.adopted)
-        wanted = list(partitions)
-        rows = self._scan(self._within(current.folders, wanted), current.adopted)
-        return rows.where(F.expr(self.spec.partitioning.expression).isin(wanted))
+        current = self._current()
+        return self._scan(current.folders, current.adopted)
+
+    def read_partitions(self, partitions: list[int]) -> DataFrame:
+        """The rows of some partitions, without opening the folders of the others."""
+        current = self._current()
+        rows = self._scan(self._within(current.folders, partitions), current.adopted)
+        return rows.where(F.expr(self.spec.partitioning.expression).isin(partitions))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that appends have added after ``version``."""
         known = set(self._load(version).folders)
-        return self._scan([folder for folder in self._load().folders if folder not in known])
+        return self._scan([folder for folder in self._current().folders if folder not in known])
 
     def paths(self) -> list[str]:
         """The Parquet folders in use, for other tools to read."""
-        current = self._load()
+        current = self._current()
         return current.adopted + [f"{self.path}/{folder}" for folder in current.folders]
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention job to clear while no load runs."""
-        in_use = {folder.split("/")[0] for folder in self._load().folders}
+        in_use = {folder.split("/")[0] for folder in self._current().folders}
         written = (name for name in Folder(self.spark, self.path).names() if name.startswith("write-"))
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
     def append(
-        self, rows: DataFrame, delivery: str | None = None, check: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame, delivery: Delivery | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Add rows and return them as stored. ``check`` sees them first and may raise to keep them out."""
-        current = self._load()
-        if delivery in current.deliveries:
+        current = self._current()
+        if current.holds(delivery):
             return self._scan([])
         folders = self._write(rows)
         added = self._scan(folders)
@@ -132,30 +113,36 @@ class Table:
         elif check:
             check(added)
         if folders or delivery:
-            self._publish(current, current.adopted, current.folders + folders, delivery)
+            self._publish(replace(current, folders=current.folders + folders), delivery)
         return added
 
-    def replace(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return it. ``rows`` may be derived from the table itself."""
-        current = self._load()
-        if delivery in current.deliveries:
-            return self.read()
-        folders = self._write(rows)
-        self._publish(current, [], folders, delivery)
-        return self._scan(folders)
-
-    def rewrite(self, partitions: Iterable[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Swap the folders that may hold ``partitions`` for ``change`` of all the rows in them."""
-        current = self._load()
-        touched = self._within(current.folders, partitions)
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return it. The table then holds no earlier delivery."""
+        current = self._current()
+        if not current.holds(delivery):
+            self._publish(_Version(current.number, folders=self._write(rows)), delivery)
+        return self.read()
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: list[int] | None = None,
+        delivery: Delivery | None = None,
+    ) -> None:
+        """Swap the rows for ``change`` of them: all, or only those in the folders that may hold ``partitions``."""
+        current = self._current()
+        if current.holds(delivery):
+            return
+        touched = current.folders if partitions is None else self._within(current.folders, partitions)
         written = self._write(change(self._scan(touched, current.adopted)))
-        self._publish(current, [], sorted(set(current.folders) - set(touched)) + written)
+        untouched = sorted(set(current.folders) - set(touched))
+        self._publish(replace(current, adopted=[], folders=untouched + written), delivery)
 
     def compact(self) -> None:
         """Gather the files of many small appends into few large ones."""
-        self.replace(self.read().hint("rebalance"))
+        self.rewrite(lambda rows: rows.hint("rebalance"))
 
-    def _within(self, folders: list[str], partitions: Iterable[int]) -> list[str]:
+    def _within(self, folders: list[str], partitions: list[int]) -> list[str]:
         endings = tuple(f"/{self.spec.partitioning.name}={value}" for value in partitions)
         return [folder for folder in folders if folder.endswith(endings)]
 
@@ -176,16 +163,27 @@ class Table:
         rows.write.partitionBy(layout.name).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names() if name.startswith(layout.name)]
 
-    def _load(self, number: int | None = None) -> _Version:
-        number = self.version if number is None else number
+    def _current(self) -> _Version:
+        seen = self._last_seen
+        if not seen.number or self._versions.has(_file_name(seen.number + 1)):
+            numbers = (name.removesuffix(".json") for name in self._versions.names())
+            seen = self._last_seen = self._load(max((int(text) for text in numbers if text.isdigit()), default=0))
+        return seen
+
+    def _load(self, number: int) -> _Version:
         if not number:
             return _Version()
-        version = _Version(**json.loads(self._versions.read_text(f"{number:010}.json")))
+        version = _Version(**json.loads(self._versions.read_text(_file_name(number))))
         if version.schema != self.spec.ddl:
             raise ValueError(f"{self.path} holds ({version.schema}), not ({self.spec.ddl})")
         return version
 
-    def _publish(self, previous: _Version, adopted: list[str], folders: list[str], delivery: str | None = None) -> None:
-        deliveries = previous.deliveries + ([delivery] if delivery else [])
-        version = _Version(previous.number + 1, self.spec.ddl, adopted, folders, deliveries)
-        self._versions.publish_text(f"{version.number:010}.json", json.dumps(asdict(version), indent=1))
+    def _publish(self, changed: _Version, delivery: Delivery | None = None) -> None:
+        deliveries = changed.deliveries | ({delivery.source: delivery.number} if delivery else {})
+        version = replace(changed, number=changed.number + 1, schema=self.spec.ddl, deliveries=deliveries)
+        self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version), indent=1))
+        self._last_seen = version
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010}.json"

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.ordering import first_per_key
 from reelmart.runtime import short_lived_scratch
-from reelmart.sources.tables import TableSpec
+from reelmart.schema import TableSpec
+from reelmart.sources.tables import Delivery
 from reelmart.warehouse import Warehouse
 
 
@@ -35,18 +36,18 @@ def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[Warehouse, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and a delivery name that is the same if the batch is retried.
+    """Call ``handle`` with each batch and the warehouse bound to it, so a retried batch writes nothing twice.
 
     Progress is kept inside the warehouse, so starting again resumes. The query looks for new files
     every ``interval`` (such as "1 minute"), or without one takes what has landed and ends.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
         with short_lived_scratch():
-            handle(batch, f"{name}-{batch_id}")
+            handle(warehouse.for_delivery(Delivery(f"stream {name}", batch_no)), batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -14,8 +14,8 @@ from reelmart.loads.facts import feed_as_staged, load_facts
 from reelmart.loads.revenue_files import REJECTED_LINES, bad_lines, good_lines, parse_lines
 from reelmart.model import MEMBER_LISTS, STG_REVENUES, MemberList
 from reelmart.runtime import in_parallel, materialize
+from reelmart.schema import TableSpec
 from reelmart.sources.landing import number_lines, scan_lines
-from reelmart.sources.tables import TableSpec
 from reelmart.streaming.batches import start
 from reelmart.warehouse import Warehouse
 
@@ -29,19 +29,18 @@ LANDING_LEDGER = TableSpec(
 
 def stage_landing_files(warehouse: Warehouse, csv_folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each CSV file to staging once as it lands, quarantine its bad lines and enter it in the ledger."""
+    return start(scan_lines(warehouse.spark.readStream, csv_folder), warehouse, "csv_landing", _stage_files, interval)
 
-    def handle(batch: DataFrame, delivery: str) -> None:
-        parsed = materialize(parse_lines(number_lines(batch)))
-        ledger = parsed.groupBy("file_name", "readable").agg(
-            F.expr("count_if(reason IS NULL) AS staged_lines"),
-            F.expr("count_if(reason != 'header') AS rejected_lines"),
-            F.expr("coalesce(sum(IF(reason IS NULL, revenue, NULL)), 0) AS staged_revenue"),
-        )
-        outputs = {STG_REVENUES: good_lines(parsed), REJECTED_LINES: bad_lines(parsed), LANDING_LEDGER: ledger}
-        appends = (partial(warehouse.table(spec).append, rows, delivery) for spec, rows in outputs.items())
-        in_parallel(warehouse.spark, *appends)
 
-    return start(scan_lines(warehouse.spark.readStream, csv_folder), warehouse, "csv_landing", handle, interval)
+def _stage_files(warehouse: Warehouse, scanned: DataFrame) -> None:
+    parsed = materialize(parse_lines(number_lines(scanned)))
+    ledger = parsed.groupBy("file_name", "readable").agg(
+        F.expr("count_if(reason IS NULL) AS staged_lines"),
+        F.expr("count_if(reason != 'header') AS rejected_lines"),
+        F.expr("coalesce(sum(IF(reason IS NULL, revenue, NULL)), 0) AS staged_revenue"),
+    )
+    outputs = {STG_REVENUES: good_lines(parsed), REJECTED_LINES: bad_lines(parsed), LANDING_LEDGER: ledger}
+    in_parallel(warehouse.spark, *(partial(warehouse.append, spec, rows) for spec, rows in outputs.items()))
 
 
 def load_arriving_reports(warehouse: Warehouse, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -49,21 +48,17 @@ def load_arriving_reports(warehouse: Warehouse, reports: DataFrame, interval: st
 
     The fact itself remembers which ids it has, so the stream keeps no state and no report is too late.
     """
+    return start(feed_as_staged(reports), warehouse, "fact_load", _load_reports, interval)
 
-    def handle(batch: DataFrame, delivery: str) -> None:
-        load_distributors(warehouse, batch)
-        load_facts(warehouse, batch, delivery)
 
-    return start(feed_as_staged(reports), warehouse, "fact_load", handle, interval)
+def _load_reports(warehouse: Warehouse, reports: DataFrame) -> None:
+    load_distributors(warehouse, reports)
+    load_facts(warehouse, reports)
 
 
 def load_arriving_members(
     warehouse: Warehouse, documents: DataFrame, lists: Sequence[MemberList] = MEMBER_LISTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Grow the member dimensions from a stream of documents. A retried batch finds its members known."""
-
-    def handle(batch: DataFrame, delivery: str) -> None:
-        load_member_lists(warehouse, batch, lists)
-
-    columns = [members.column for members in lists]
-    return start(documents.select(*columns), warehouse, "member_dimensions", handle, interval)
+    """Grow the member dimensions from a stream of documents."""
+    texts = documents.select(*(members.column for members in lists))
+    return start(texts, warehouse, "member_dimensions", partial(load_member_lists, lists=lists), interval)

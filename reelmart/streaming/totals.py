@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,8 @@ from reelmart.analytics.rankings import RANKING_LENGTH
 from reelmart.functions.days import week_start
 from reelmart.operators.joins import relevant_to
 from reelmart.operators.ordering import last_per_key, top_n
-from reelmart.sources.tables import TableSpec
+from reelmart.runtime import materialize
+from reelmart.schema import TableSpec
 from reelmart.streaming.batches import first_arrivals, start
 from reelmart.warehouse import Warehouse
 
@@ -21,11 +24,11 @@ DAILY_TOTALS = TableSpec(
     "daily_totals", dict(report_date="date", distributor="string", **dict.fromkeys(_MEASURES, "bigint"))
 )
 
-# Every figure that was ever counted (sign 1) or withdrawn again (sign -1), with the delivery that did it.
+# Every figure that was ever counted (sign 1) or withdrawn again (sign -1), with the batch that did it.
 FIGURE_JOURNAL = TableSpec(
     "figure_journal",
     dict(
-        id="string", row_no="bigint", week_start="date", title="string", revenue="bigint", sign="int", delivery="string"
+        id="string", row_no="bigint", week_start="date", title="string", revenue="bigint", sign="int", batch_no="bigint"
     ),
 )
 WEEKLY_TOP_TITLES = TableSpec(
@@ -38,50 +41,51 @@ def keep_daily_totals(warehouse: Warehouse, reports: DataFrame, interval: str |
     late = f"datediff(date(received_at), report_date) > {LATE_AFTER_DAYS}"
     complete = reports.dropna(subset=["id", "report_date", "revenue", "distributor"])
     figures = complete.selectExpr("id", "row_no", "report_date", "distributor", "revenue", f"{late} AS late")
+    return start(first_arrivals(figures, ["id"], ["row_no"]), warehouse, "daily_totals", _add_to_totals, interval)
 
-    def handle(batch: DataFrame, delivery: str) -> None:
-        totals = warehouse.table(DAILY_TOTALS)
-        added = batch.selectExpr("report_date", "distributor", "1", "revenue", "int(late)", "IF(late, revenue, 0)")
-        merged = totals.read().union(added).groupBy("report_date", "distributor")
-        totals.replace(merged.agg(*(F.expr(f"sum({name}) AS {name}") for name in _MEASURES)), delivery)
-
-    return start(first_arrivals(figures, ["id"], ["row_no"]), warehouse, "daily_totals", handle, interval)
 
+def _add_to_totals(warehouse: Warehouse, figures: DataFrame) -> None:
+    def summed(rows: DataFrame) -> DataFrame:
+        by_day = rows.toDF(*DAILY_TOTALS.columns).groupBy("report_date", "distributor")
+        return by_day.agg(*(F.expr(f"sum({name}) AS {name}") for name in _MEASURES))
 
-def journal_entries(journal: DataFrame, figures: DataFrame) -> DataFrame:
-    """What newly arrived figures add to the journal: each id's highest row, and a withdrawal of the one it beats."""
-    counted = relevant_to(journal.where("sign = 1").select(*figures.columns), figures, ["id"])
-    old, new = (
-        last_per_key(rows, ["id"], ["row_no"]).selectExpr("id", f"struct(*, {sign} AS sign) AS {name}")
-        for rows, sign, name in ((counted, -1, "old"), (figures, 1, "new"))
-    )
-    superseding = new.join(old, "id", "left").where("old IS NULL OR old.row_no < new.row_no")
-    return superseding.selectExpr("inline(IF(old IS NULL, array(new), array(new, old)))")
+    measures = figures.selectExpr("report_date", "distributor", "1", "revenue", "int(late)", "IF(late, revenue, 0)")
+    # Computed even if the table already holds this batch, because computing it is what saves the state.
+    added = materialize(summed(measures))
+    warehouse.rewrite(DAILY_TOTALS, lambda totals: summed(totals.union(added)))
 
 
 def keep_weekly_top_titles(
     warehouse: Warehouse, reports: DataFrame, n: int = RANKING_LENGTH, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each week's top titles current. An id's highest row replaces its other figures, in any order of arrival.
-
-    Only the weeks that a batch touches are ranked again.
-    """
-
-    def handle(batch: DataFrame, delivery: str) -> None:
-        journal, ranking = warehouse.table(FIGURE_JOURNAL), warehouse.table(WEEKLY_TOP_TITLES)
-        journal.append(journal_entries(journal.read(), batch).withColumn("delivery", F.lit(delivery)), delivery)
-        entries = journal.read()
-        # Ten thousand years have half a million weeks, so this is small whatever the feed holds.
-        weeks = F.broadcast(entries.where(F.col("delivery") == delivery).select("week_start").distinct())
-        totals = (
-            entries.join(weeks, "week_start", "left_semi")
-            .groupBy("week_start", "title")
-            .agg(F.expr("sum(sign * revenue) AS total_revenue"), F.expr("sum(sign) AS reports"))
-            .where("reports > 0")
-        )
-        ranked = top_n(totals.drop("reports"), [F.desc("total_revenue"), "title"], n, ["week_start"])
-        ranking.replace(ranking.read().join(weeks, "week_start", "left_anti").unionByName(ranked), delivery)
-
+    """Keep each week's top titles current. An id's highest row replaces its other figures, in any order of arrival."""
     complete = reports.dropna(subset=["id", "report_date", "title", "revenue"])
     figures = complete.select("id", "row_no", week_start("report_date").alias("week_start"), "title", "revenue")
-    return start(figures, warehouse, "top_titles", handle, interval)
+    return start(figures, warehouse, "top_titles", partial(_rank_changed_weeks, n=n), interval)
+
+
+def _rank_changed_weeks(warehouse: Warehouse, figures: DataFrame, n: int) -> None:
+    batch_no = F.lit(warehouse.delivery.number)
+    entries = _journal_entries(warehouse.read(FIGURE_JOURNAL), figures)
+    warehouse.append(FIGURE_JOURNAL, entries.withColumn("batch_no", batch_no))
+
+    journal = warehouse.read(FIGURE_JOURNAL)
+    # Ten thousand years have half a million weeks, so this is small whatever the feed holds.
+    weeks = F.broadcast(journal.where(F.col("batch_no") == batch_no).select("week_start").distinct())
+    totals = (
+        journal.join(weeks, "week_start", "left_semi")
+        .groupBy("week_start", "title")
+        .agg(F.expr("sum(sign * revenue) AS total_revenue"), F.expr("sum(sign) AS reports"))
+        .where("reports > 0")
+    )
+    ranked = top_n(totals.drop("reports"), [F.desc("total_revenue"), "title"], n, ["week_start"])
+    warehouse.rewrite(WEEKLY_TOP_TITLES, lambda old: old.join(weeks, "week_start", "left_anti").unionByName(ranked))
+
+
+def _journal_entries(journal: DataFrame, figures: DataFrame) -> DataFrame:
+    """What newly arrived figures add to the journal: each id's highest row, and a withdrawal of the one it beats."""
+    counted = relevant_to(journal.where("sign = 1").select(*figures.columns), figures, ["id"])
+    old = last_per_key(counted, ["id"], ["row_no"]).selectExpr("id", "struct(*, -1 AS sign) AS old")
+    new = last_per_key(figures, ["id"], ["row_no"]).selectExpr("id", "struct(*, 1 AS sign) AS new")
+    superseding = new.join(old, "id", "left").where("old IS NULL OR old.row_no < new.row_no")
+    return superseding.selectExpr("inline(IF(old IS NULL, array(new), array(new, old)))")

@@ -21,7 +21,8 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import first_per_key
 from reelmart.operators.reshape import union_all
 from reelmart.runtime import in_parallel, materialize, short_lived_scratch
-from reelmart.sources.tables import TableSpec
+from reelmart.schema import TableSpec
+from reelmart.sources.tables import Delivery
 from reelmart.streaming.batches import first_arrivals, start
 from reelmart.warehouse import Warehouse
 
@@ -37,6 +38,12 @@ _SETTLED_COLUMNS = dict(**WAITING_REPORTS.columns, doc_no="bigint", match_state=
 MATCHED_REPORTS = TableSpec("matched_reports", _SETTLED_COLUMNS)
 EXPIRED_REPORTS = TableSpec("expired_reports", _SETTLED_COLUMNS)
 
+_MATCH_STATE = """
+    CASE WHEN fetched_at <= received_at THEN 'ready'
+         WHEN fetched_at <= deadline THEN 'waited'
+         ELSE 'expired' END
+"""
+
 
 def match_reports(
     warehouse: Warehouse,
@@ -47,29 +54,17 @@ def match_reports(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Give each report its title's first document, waiting for it up to ``patience`` after the report came."""
-
-    def handle(batch: DataFrame, delivery: str) -> None:
-        batch = materialize(batch)
-        firsts = batch.where("doc_no IS NOT NULL").groupBy("title_key")
-        firsts = firsts.agg(F.expr("min(struct(fetched_at, doc_no)) AS first"), F.expr("max(fetched_at) AS last"))
-        known = warehouse.table(FIRST_DOCUMENTS)
-        known.append(firsts.selectExpr("title_key", "first.*", "last AS last_fetched_at"), delivery)
-
-        complete_until = known.read().agg(F.max("last_fetched_at")).scalar() - F.lit(document_lateness)
-        arrived = batch.where("row_no IS NOT NULL").select(*WAITING_REPORTS.columns)
-        is_decided = F.least("fetched_at", "deadline") < complete_until
-        _settle(warehouse, warehouse.read(WAITING_REPORTS).union(arrived), patience, is_decided, delivery)
-
-    events = union_all([reports.select("row_no", "title", "received_at"), documents.select("doc_no", "title", "fetched_at")])
-    events = events.where("title IS NOT NULL").withColumn("title_key", title_key("title")).drop("title")
+    feeds = reports.select("row_no", "title", "received_at"), documents.select("doc_no", "title", "fetched_at")
+    events = union_all(feeds).where("title IS NOT NULL").withColumn("title_key", title_key("title")).drop("title")
+    handle = partial(_take_in, patience=patience, document_lateness=document_lateness)
     return start(first_arrivals(events, ["row_no", "doc_no"], []), warehouse, "waiting_reports", handle, interval)
 
 
 def settle_remaining(warehouse: Warehouse, patience: timedelta = PATIENCE) -> None:
     """Once no more documents will come, decide every report that still waits."""
-    waiting = warehouse.table(WAITING_REPORTS)
+    closing = warehouse.for_delivery(Delivery("closing", warehouse.table(WAITING_REPORTS).version))
     with short_lived_scratch():
-        _settle(warehouse, waiting.read(), patience, F.lit(True), f"closing-{waiting.version}")
+        _settle(closing, warehouse.read(WAITING_REPORTS), patience, is_decided=F.lit(True))
 
 
 def settled_reports(warehouse: Warehouse) -> DataFrame:
@@ -78,21 +73,31 @@ def settled_reports(warehouse: Warehouse) -> DataFrame:
     return settled.select("row_no", "doc_no", "match_state")
 
 
-def _settle(warehouse: Warehouse, reports: DataFrame, patience: timedelta, is_decided: Column, delivery: str) -> None:
-    firsts = first_per_key(warehouse.read(FIRST_DOCUMENTS).drop("last_fetched_at"), ["title_key"], ["fetched_at", "doc_no"])
-    state = "CASE WHEN fetched_at <= received_at THEN 'ready' WHEN fetched_at <= deadline THEN 'waited' ELSE 'expired' END"
+def _take_in(warehouse: Warehouse, events: DataFrame, patience: timedelta, document_lateness: timedelta) -> None:
+    events = materialize(events)
+    fetches = events.where("doc_no IS NOT NULL").groupBy("title_key")
+    fetches = fetches.agg(F.expr("min(struct(fetched_at, doc_no)) AS first"), F.expr("max(fetched_at) AS last"))
+    warehouse.append(FIRST_DOCUMENTS, fetches.selectExpr("title_key", "first.*", "last AS last_fetched_at"))
+
+    newest_fetch = warehouse.read(FIRST_DOCUMENTS).agg(F.max("last_fetched_at")).scalar()
+    is_decided = F.least("fetched_at", "deadline") < newest_fetch - F.lit(document_lateness)
+    arrived = events.where("row_no IS NOT NULL").select(*WAITING_REPORTS.columns)
+    _settle(warehouse, warehouse.read(WAITING_REPORTS).union(arrived), patience, is_decided)
+
+
+def _settle(warehouse: Warehouse, reports: DataFrame, patience: timedelta, is_decided: Column) -> None:
+    fetches = warehouse.read(FIRST_DOCUMENTS).drop("last_fetched_at")
     judged = materialize(
-        lookup(reports, firsts, "title_key", "left")
+        lookup(reports, first_per_key(fetches, ["title_key"], ["fetched_at", "doc_no"]), "title_key", "left")
         .withColumn("deadline", F.col("received_at") + F.lit(patience))
-        .withColumn("match_state", F.when(is_decided, F.expr(state)))
+        .withColumn("match_state", F.when(is_decided, F.expr(_MATCH_STATE)))
         .withColumn("doc_no", F.expr("IF(fetched_at <= deadline, doc_no, NULL)"))
         .select(*_SETTLED_COLUMNS)
     )
     in_parallel(
         warehouse.spark,
-        partial(warehouse.table(MATCHED_REPORTS).append, judged.where("match_state != 'expired'"), delivery),
-        partial(warehouse.table(EXPIRED_REPORTS).append, judged.where("match_state = 'expired'"), delivery),
+        partial(warehouse.append, MATCHED_REPORTS, judged.where("match_state != 'expired'")),
+        partial(warehouse.append, EXPIRED_REPORTS, judged.where("match_state = 'expired'")),
     )
     # The waiting list changes last, so a retry starts from the same reports and reaches the same verdicts.
-    undecided = judged.where("match_state IS NULL").select(*WAITING_REPORTS.columns)
-    warehouse.table(WAITING_REPORTS).replace(undecided, delivery)
+    warehouse.replace(WAITING_REPORTS, judged.where("match_state IS NULL").select(*WAITING_REPORTS.columns))

@@ -1,96 +1,20 @@
-"""The star schema as something to read (``Star``) and as a folder to load (``Warehouse``)."""
+"""The star schema as a folder that loads write to."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable
+from copy import copy
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart import model
+from reelmart.functions.days import in_year
 from reelmart.operators.constraints import duplicate_keys, enforce, missing_values, orphans
-from reelmart.operators.joins import lookup
-from reelmart.operators.reshape import union_all
 from reelmart.runtime import in_parallel
-from reelmart.sources.tables import Table, TableSpec
-
-
-class Star(ABC):
-    """Read access to the star schema, wherever its tables are kept."""
-
-    spark: SparkSession
-
-    @abstractmethod
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The current rows of one table."""
-
-    @property
-    def facts(self) -> DataFrame:
-        return self.read(model.FACT_REVENUE)
-
-    @property
-    def calendar(self) -> DataFrame:
-        return self.read(model.DIM_DATE)
-
-    @property
-    def films(self) -> DataFrame:
-        return self.read(model.DIM_MOVIES)
-
-    @property
-    def distributors(self) -> DataFrame:
-        return self.read(model.DIM_DISTRIBUTION)
-
-    @property
-    def genres(self) -> DataFrame:
-        return self.read(model.GENRES.dimension)
-
-    @property
-    def film_genres(self) -> DataFrame:
-        return self.read(model.GENRES.bridge)
-
-    @property
-    def people(self) -> DataFrame:
-        """The three person dimensions as ``person_id``, ``person_name`` and ``credit_role``."""
-        return union_all(
-            self.read(role.dimension).toDF("person_id", "person_name").withColumn("credit_role", F.lit(role.name))
-            for role in model.CREDIT_LISTS
-        )
-
-    @property
-    def credits(self) -> DataFrame:
-        """The three person bridges as ``movie_id``, ``person_id`` and ``credit_role``."""
-        return union_all(
-            self.read(role.bridge).toDF("movie_id", "person_id").withColumn("credit_role", F.lit(role.name))
-            for role in model.CREDIT_LISTS
-        )
-
-    def dated(self, facts: DataFrame) -> DataFrame:
-        """Those of ``facts`` that fall on a calendar day, with its ``full_date`` and ``revenue_year``."""
-        return lookup(facts, self.calendar.selectExpr("date_id", "full_date", "year AS revenue_year"), "date_id")
-
-    def genre_links(self, genre: str | None = None) -> DataFrame:
-        """``movie_id`` and ``genre_name`` for each bridge row whose genre exists, of one genre or all."""
-        genres = self.genres if genre is None else self.genres.where(F.col("genre_name") == genre)
-        return lookup(self.film_genres, genres, "genre_id").drop("genre_id")
-
-    def row_counts(self, specs: Iterable[TableSpec] = model.ALL_TABLES) -> DataFrame:
-        return union_all(
-            self.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count") for spec in specs
-        )
-
-    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL in which the tables go by their names and ``:name`` stands for a parameter.
-
-        Spark binds the parameters as values, so they cannot alter the statement. The tables that
-        the statement mentions are registered as temporary views, as they are at this moment.
-        """
-        for spec in model.ALL_TABLES:
-            if spec.name in statement.lower():
-                self.read(spec).createOrReplaceTempView(spec.name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
+from reelmart.schema import TableSpec
+from reelmart.sources.tables import Delivery, Table
+from reelmart.star import Star
 
 
 class Warehouse(Star):
@@ -98,37 +22,61 @@ class Warehouse(Star):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
+        self.delivery: Delivery | None = None
+        self._tables: dict[TableSpec, Table] = {}
+
+    def for_delivery(self, delivery: Delivery | None) -> Warehouse:
+        """The same warehouse, with each table taking one write of ``delivery`` however often it is tried."""
+        bound = copy(self)
+        bound.delivery = delivery
+        return bound
+
+    def has_loaded(self, *specs: TableSpec) -> bool:
+        """Whether all these tables have taken their write of the current delivery."""
+        return self.delivery is not None and all(self.table(spec).holds(self.delivery) for spec in specs)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        if spec not in self._tables:
+            self._tables[spec] = Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def facts_of_year(self, year: int) -> DataFrame:
+        return self.table(model.FACT_REVENUE).read_partitions([year]).where(in_year(year))
+
     def create_tables(self) -> None:
         """Create the tables of the star schema that are missing."""
         in_parallel(self.spark, *(self.table(spec).create for spec in model.ALL_TABLES))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, all of them or, if any breaks one of its rules, none."""
-        return self.table(spec).append(rows, check=partial(self.validate, spec))
+        """Add rows to a table, all of them or, if any breaks one of its rules, none. Returns them as stored."""
+        return self.table(spec).append(rows, self.delivery, check=partial(self.validate, spec))
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return it."""
+        return self.table(spec).replace(rows, self.delivery)
+
+    def rewrite(
+        self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], partitions: list[int] | None = None
+    ) -> None:
+        """Swap a table's rows, or those of some ``partitions``, for ``change`` of them."""
+        self.table(spec).rewrite(change, partitions, self.delivery)
+
+    def quarantine(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Keep rejected rows: those of a named delivery are added once, others replace the last run's."""
+        return self.append(spec, rows) if self.delivery else self.replace(spec, rows)
 
     def validate(self, spec: TableSpec, rows: DataFrame) -> None:
         """Raise unless the table would keep its required values, keys and references with ``rows`` added."""
         checks = {}
         if spec.key or spec.required:
             checks[f"{spec.name} rows that lack a value"] = missing_values(rows, (*spec.key, *spec.required))
-        stored = self.read(spec)
         for key in filter(None, (spec.key, spec.unique)):
-            checks[f"repeated ({', '.join(key)}) in {spec.name}"] = duplicate_keys(rows, key, stored)
+            checks[f"repeated ({', '.join(key)}) in {spec.name}"] = duplicate_keys(rows, key, self.read(spec))
         for parent in spec.parents:
-            checks[f"{spec.name} rows unknown to {parent.name}"] = orphans(
-                rows.select(*parent.key), self.read(parent), parent.key
-            )
+            unknown = orphans(rows.select(*parent.key), self.read(parent), parent.key)
+            checks[f"{spec.name} rows unknown to {parent.name}"] = unknown
         enforce(checks)
-
-    def quarantine(self, spec: TableSpec, rows: DataFrame, delivery: str | None = None) -> DataFrame:
-        """Keep rejected rows: those of a named delivery are added once, others replace the last run's."""
-        table = self.table(spec)
-        return table.append(rows, delivery) if delivery else table.replace(rows)

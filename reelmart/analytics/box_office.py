@@ -15,9 +15,14 @@ from reelmart.runtime import checkpoint
 from reelmart.star import Star
 
 OPENING_WEEK_DAYS = 7
+# Screen days that are further apart than this belong to different runs.
+MAX_GAP_DAYS = 30
 # Takings that fall more slowly than this per day, on a log scale, have no half-life.
 FLAT_SLOPE = 0.000001
 
+OVER_FILM_DAYS = "OVER (PARTITION BY movie_id ORDER BY full_date)"
+_PAUSE_DAYS = f"datediff(full_date, lag(full_date) {OVER_FILM_DAYS})"
+
 
 def film_days(star: Star, facts: DataFrame) -> DataFrame:
     """``revenue`` and ``theaters`` per ``movie_id`` and ``full_date``."""
@@ -75,10 +80,10 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
 
 def daily_chart(star: Star) -> DataFrame:
     """Per day and film: takings, rank, the ratio to the day before and the running total."""
-    over_days = "OVER (PARTITION BY movie_id ORDER BY full_date)"
-    day_before = f"IF(datediff(full_date, lag(full_date) {over_days}) = 1, lag(revenue) {over_days}, NULL)"
     entries = film_days(star, star.facts).selectExpr(
-        "*", f"try_divide(revenue, {day_before}) AS ratio_to_previous_day", f"sum(revenue) {over_days} AS revenue_to_date"
+        "*",
+        f"IF({_PAUSE_DAYS} = 1, try_divide(revenue, lag(revenue) {OVER_FILM_DAYS}), NULL) AS ratio_to_previous_day",
+        f"sum(revenue) {OVER_FILM_DAYS} AS revenue_to_date",
     )
     # A day's chart grows with the number of films, so it is not ranked in a window.
     return rank_within(entries, ["full_date"], "revenue", ["movie_id"], "rank_no").selectExpr(
@@ -92,16 +97,15 @@ def daily_chart(star: Star) -> DataFrame:
     )
 
 
-def film_runs(star: Star, max_gap_days: int = 30) -> DataFrame:
+def film_runs(star: Star, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Each film's theatrical runs; a pause of more than ``max_gap_days`` starts a new one."""
-    over_days = "OVER (PARTITION BY movie_id ORDER BY full_date)"
     return (
         film_days(star, star.facts)
-        .selectExpr("*", f"coalesce(datediff(full_date, lag(full_date) {over_days}) > {max_gap_days:d}, true) AS opens")
+        .selectExpr("*", f"coalesce({_PAUSE_DAYS} > {max_gap_days:d}, true) AS opens")
         .selectExpr(
             "*",
-            f"int(count_if(opens) {over_days}) AS run_no",
-            f"max(IF(opens, full_date, NULL)) {over_days} AS first_day",
+            f"int(count_if(opens) {OVER_FILM_DAYS}) AS run_no",
+            f"max(IF(opens, full_date, NULL)) {OVER_FILM_DAYS} AS first_day",
         )
         .groupBy("movie_id", "run_no", "first_day")
         .agg(

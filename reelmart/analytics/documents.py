@@ -123,13 +123,15 @@ def ratings_vs_revenue(star: Star, documents: DataFrame) -> DataFrame:
     """Per genre, the mean viewer rating and its correlation with the logarithm of what films earned."""
     rated = documents.withColumn("rating", values.parse_decimal("imdb_rating")).where("rating IS NOT NULL")
     films = with_newest_document(star.films, rated, "rating").join(film_gross(star).where("gross > 0"), "movie_id")
-    both_vary = "count(*) >= 3 AND min(rating) < max(rating) AND min(ln(gross)) < max(ln(gross))"
+    both_vary = "count(*) >= 3 AND min(rating) < max(rating) AND min(gross) < max(gross)"
+    # Spark's corr raises an error for a constant column, even in a branch that is not taken.
+    pearson = "try_divide(covar_pop(rating, ln(gross)), stddev_pop(rating) * stddev_pop(ln(gross)))"
     return (
         films.join(star.genre_links(), "movie_id")
         .groupBy("genre_name")
         .agg(
             F.expr("count(*) AS films"),
             F.expr("avg(rating) AS mean_rating"),
-            F.expr(f"IF({both_vary}, corr(rating, ln(gross)), NULL) AS correlation"),
+            F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
         )
     )

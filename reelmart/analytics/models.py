@@ -78,8 +78,9 @@ def predict_gross(star: Star, model_folder: str) -> DataFrame:
 
     With no film to learn from there is no model, and the prediction is the opening week itself.
     """
+    held_out = f"movie_id % {HOLD_OUT_EVERY} = 0 AS held_out"
     films = opening_features(star).where("total_revenue > 0")
-    films = materialize(films.selectExpr("movie_id", f"movie_id % {HOLD_OUT_EVERY} = 0 AS held_out", *films.columns[1:]))
+    films = materialize(films.selectExpr("movie_id", held_out, "opening_revenue", "total_revenue", "features"))
     training = films.where("NOT held_out").selectExpr("features", "ln(total_revenue / opening_revenue) AS label")
     if training.isEmpty():
         return films.drop("features").selectExpr("*", "double(opening_revenue) AS predicted_revenue")

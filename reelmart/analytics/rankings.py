@@ -17,10 +17,14 @@ ALL = "All"
 RANKING_LENGTH = 10
 
 
+def facts_in(star: Star, year: int | str) -> DataFrame:
+    """The facts that a choice of the year filter keeps."""
+    return star.facts if year == ALL else star.facts_of_year(int(year))
+
+
 def film_totals(star: Star, year: int | str = ALL) -> DataFrame:
     """``revenue`` per ``movie_id`` over the calendar days of one year or all."""
-    facts = star.facts if year == ALL else star.facts_of_year(int(year))
-    return star.dated(facts).groupBy("movie_id").agg(F.expr("sum(revenue) AS revenue"))
+    return star.dated(facts_in(star, year)).groupBy("movie_id").agg(F.expr("sum(revenue) AS revenue"))
 
 
 def film_year_totals(star: Star, facts: DataFrame) -> DataFrame:

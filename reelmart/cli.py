@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart import model
+from reelmart import feeds, model
 from reelmart.analytics import rankings
-from reelmart.loads import checks, extraction, marts, revenue_files
+from reelmart.loads import checks, extraction, facts, marts, revenue_files
 from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files
-from reelmart.runtime import build_session
+from reelmart.plans.catalog import JOBS
+from reelmart.runtime import build_session, short_lived_scratch
 from reelmart.sources.film_service import FilmService
 from reelmart.sources.landing import read_lines
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
+from reelmart.streaming import loads as stream_loads, totals as stream_totals
+from reelmart.streaming.batches import read_feed
 from reelmart.warehouse import Warehouse
 
+# The streams over a landing folder of typed rows: the job, its feed, and the tables that show its result.
+FEED_STREAMS = {
+    "facts": (stream_loads.load_arriving_reports, feeds.REVENUE_REPORTS, [model.FACT_REVENUE]),
+    "members": (stream_loads.load_arriving_members, feeds.FILM_DOCUMENTS, model.MEMBER_DIMENSIONS),
+    "daily-totals": (stream_totals.keep_daily_totals, feeds.REVENUE_REPORTS, [stream_totals.DAILY_TOTALS]),
+    "top-titles": (stream_totals.keep_weekly_top_titles, feeds.REVENUE_REPORTS, [stream_totals.WEEKLY_TOP_TITLES]),
+}
 
-def fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+
+def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask the film service about the titles in the CSV files, and land its answers."""
     reports = revenue_files.good_lines(revenue_files.parse_lines(read_lines(spark, args.csv)))
     requests = extraction.title_requests(reports, constants=dict(args.param), order=model.REPORT_ORDER)
@@ -28,23 +39,41 @@ def fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extraction.request_status(landed).groupBy("request_state").count()
 
 
-def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load landed CSV files and responses into a new or existing warehouse."""
     return build_from_files(spark, args.csv, args.responses, args.warehouse, _options(args)).row_counts()
 
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a data folder's typed reports and parsed documents into a new or existing warehouse."""
     data = Snapshot(spark, args.data)
     return build_from_feeds(data.reports, data.documents, args.warehouse, _options(args)).row_counts()
 
 
-def adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start a warehouse from the stored star of a data folder, which must then stay in place."""
     return Snapshot(spark, args.data).copy([model.DIM_DATE, *model.LOADED_TABLES], args.warehouse).row_counts()
 
 
-def rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def retry(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the quarantined reports whose film or day has arrived since."""
+    recovered = facts.retry_quarantine(_existing(spark, args), args.forgiving_titles)
+    return recovered.selectExpr("count(*) AS recovered_reports", "sum(revenue) AS recovered_revenue")
+
+
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep tables current from a landing folder. Starting again resumes where the stream stopped."""
+    warehouse = _existing(spark, args) if args.stream == "facts" else Warehouse(spark, args.warehouse)
+    if args.stream == "csv":
+        query, tables = stream_loads.stage_landing_files(warehouse, args.landing, args.every), [model.STG_REVENUES]
+    else:
+        job, feed, tables = FEED_STREAMS[args.stream]
+        query = job(warehouse, read_feed(spark, args.landing, feed), interval=args.every)
+    query.awaitTermination()
+    return warehouse.row_counts(tables)
+
+
+def rank(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the titles or genres with the highest revenue."""
     warehouse = _existing(spark, args)
     if args.ranking == "genres":
@@ -52,34 +81,50 @@ def rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return rankings.top_movies(warehouse, args.genre, args.year, args.top, args.count_once)
 
 
-def filters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def filters(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the choices for --genre and --year."""
     return rankings.filter_options(_existing(spark, args)).orderBy("filter_name", "sort_no")
 
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over the warehouse tables."""
     return _existing(spark, args).sql(args.statement, dict(args.param))
 
 
-def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check all foreign keys of the warehouse, and fail if a row has no parent."""
     warehouse = _existing(spark, args)
     return checks.check_foreign_keys(warehouse, warehouse.table(checks.ORPHAN_ROWS), purged_names=(), strict=True)
 
 
-def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write one wide row per fact, in folders by year, and list the folders in use."""
     table = Table(spark, args.target, marts.WIDE_REVENUE)
     marts.export_wide_revenue(table, _existing(spark, args), args.year)
     return spark.createDataFrame([(path,) for path in table.paths()], "folder string")
 
 
-def _options(args: argparse.Namespace) -> BuildOptions:
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Gather a table's small files into large ones, and list the folders that it no longer needs."""
+    table = _existing(spark, args).table(next(spec for spec in model.ALL_TABLES if spec.name == args.table))
+    table.compact()
+    return spark.createDataFrame([(path,) for path in table.unused_paths()], "unused_folder string")
+
+
+def run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made job on a data folder, which is only read."""
+    result = JOBS[args.name](spark, args.data)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
+def _options(args: Namespace) -> BuildOptions:
     return BuildOptions(args.delivery, args.strict, args.forgiving_titles, stop_after=args.stop_after)
 
 
-def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.table(model.FACT_REVENUE).version:
         raise SystemExit(f"there is no warehouse in {args.warehouse}")
@@ -89,47 +134,73 @@ def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def _name_and_value(text: str) -> tuple[str, str]:
     name, found, value = text.partition("=")
     if not found:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     return name, value
 
 
-def parser() -> argparse.ArgumentParser:
-    root = argparse.ArgumentParser(prog="reelmart", description="Build and query a box-office warehouse on Spark.")
+ARGUMENTS = {
+    "--warehouse": dict(help="the warehouse folder", required=True),
+    "--csv": dict(help="the folder of revenue CSV files", required=True),
+    "--responses": dict(help="the folder of landed film service responses", required=True),
+    "--data": dict(help="a folder of <table>.parquet", required=True),
+    "--url": dict(help="the film service's address; its key is read from FILM_SERVICE_KEY", required=True),
+    "--allowance": dict(help="how many titles to ask for", type=int, default=extraction.DEFAULT_ALLOWANCE),
+    "--all": dict(help="ask for every title that has no answer yet", action="store_true"),
+    "--param": dict(help="NAME=VALUE; may be repeated", type=_name_and_value, action="append", default=[]),
+    "--delivery": dict(help="a name for exactly this input; a restart then skips the finished steps"),
+    "--strict": dict(help="fail on bad input instead of quarantining it", action="store_true"),
+    "--forgiving-titles": dict(help="match titles whatever their dots, outer spaces or case", action="store_true"),
+    "--stop-after": dict(help="end the run early; running again completes it", choices=["staging", "dimensions"]),
+    "stream": dict(help="what to keep current", choices=["csv", *FEED_STREAMS]),
+    "--landing": dict(help="the folder in which new files appear", required=True),
+    "--every": dict(help="how often to look for files, such as '1 minute'; without it, take what is there and end"),
+    "ranking": dict(help="what to rank", choices=["movies", "genres"]),
+    "--genre": dict(help="keep one genre", default=rankings.ALL),
+    "--year": dict(help="keep one year", default=rankings.ALL),
+    "--top": dict(help="the length of the ranking", type=int, default=rankings.RANKING_LENGTH),
+    "--count-once": dict(help="count a fact once, not once per genre of its film", action="store_true"),
+    "statement": dict(help="SQL in which :name stands for a --param"),
+    "--target": dict(help="the export folder", required=True),
+    "table": dict(help="a table of the star", choices=[spec.name for spec in model.ALL_TABLES], metavar="table"),
+    "name": dict(help="one of the jobs below", choices=list(JOBS), metavar="name"),
+    "--output": dict(help="a new folder for the whole result, as Parquet"),
+}
+
+_LOAD_ARGUMENTS = ("--warehouse", "--delivery", "--strict", "--forgiving-titles", "--stop-after")
+
+COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]] = {
+    fetch: ("--csv", "--responses", "--url", "--allowance", "--all", "--param"),
+    build: ("--csv", "--responses", *_LOAD_ARGUMENTS),
+    refresh: ("--data", *_LOAD_ARGUMENTS),
+    adopt: ("--data", "--warehouse"),
+    retry: ("--warehouse", "--forgiving-titles"),
+    stream: ("stream", "--landing", "--warehouse", "--every"),
+    rank: ("ranking", "--warehouse", "--genre", "--year", "--top", "--count-once"),
+    filters: ("--warehouse",),
+    sql: ("statement", "--warehouse", "--param"),
+    check: ("--warehouse",),
+    export: ("--warehouse", "--target", "--year"),
+    compact: ("table", "--warehouse"),
+    run: ("name", "--data", "--output"),
+}
+
+
+def parser() -> ArgumentParser:
+    root = ArgumentParser(prog="reelmart", description="Build and query a box-office warehouse on Spark.")
     root.add_argument("--rows", type=int, default=100, help="how many result rows to print")
-    commands = root.add_subparsers(required=True)
-    of = {}
-    for job in (fetch, build, refresh, adopt, rank, filters, sql, check, export):
-        of[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        of[job].set_defaults(job=job)
-
-    def option(jobs: Sequence, name: str, description: str, **details) -> None:
-        for job in jobs:
-            of[job].add_argument(name, help=description, **details)
-
-    loads = (build, refresh)
-    option([job for job in of if job is not fetch], "--warehouse", "the warehouse folder", required=True)
-    option([fetch, build], "--csv", "the folder of revenue CSV files", required=True)
-    option([fetch, build], "--responses", "the folder of landed film service responses", required=True)
-    option([refresh, adopt], "--data", "a folder of <table>.parquet", required=True)
-    option([fetch], "--url", "the film service's address; its key is read from FILM_SERVICE_KEY", required=True)
-    option([fetch], "--allowance", "how many titles to ask for", type=int, default=extraction.DEFAULT_ALLOWANCE)
-    option([fetch], "--all", "ask for every title that has no answer yet", action="store_true")
-    option([fetch, sql], "--param", "NAME=VALUE; may be repeated", type=_name_and_value, action="append", default=[])
-    option(loads, "--delivery", "a name under which this delivery's rejects are kept")
-    option(loads, "--strict", "fail on bad input instead of quarantining it", action="store_true")
-    option(loads, "--forgiving-titles", "match titles whatever their dots, outer spaces or case", action="store_true")
-    option(loads, "--stop-after", "end the run early; running again completes it", choices=["staging", "dimensions"])
-    option([rank], "ranking", "what to rank", choices=["movies", "genres"])
-    option([rank], "--genre", "keep one genre", default=rankings.ALL)
-    option([rank], "--year", "keep one year", default=rankings.ALL)
-    option([rank], "--top", "the length of the ranking", type=int, default=rankings.RANKING_LENGTH)
-    option([rank], "--count-once", "count a fact once, not once per genre of its film", action="store_true")
-    option([sql], "statement", "SQL in which :name stands for a --param")
-    option([export], "--target", "the export folder", required=True)
-    option([export], "--year", "write only this year anew", type=int)
+    commands = root.add_subparsers(required=True, metavar="command")
+    for command, arguments in COMMANDS.items():
+        one = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        one.set_defaults(command=command)
+        for name in arguments:
+            one.add_argument(name, **ARGUMENTS[name])
+        if command is run:
+            one.formatter_class = RawDescriptionHelpFormatter
+            one.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in JOBS.items())
     return root
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = parser().parse_args(arguments)
-    args.job(SparkSession.getActiveSession() or build_session(), args).show(args.rows, truncate=False)
+    with short_lived_scratch():
+        args.command(SparkSession.getActiveSession() or build_session(), args).show(args.rows, truncate=False)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 FIRST_DAY = date(2000, 1, 1)
 LAST_DAY = date(2030, 12, 31)
 
+# How long a report took to arrive, as SQL, and the longest that still counts as on time.
+DELAY_DAYS = "datediff(date(received_at), report_date)"
+LATE_AFTER_DAYS = 7
+
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row for each day from ``first`` to ``last``, both included."""

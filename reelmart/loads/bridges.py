@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reelmart.functions.text import clean_name, title_key
-from reelmart.loads.dimensions import list_pieces, load_films, load_member_lists, load_members
+from reelmart.loads.dimensions import list_pieces, load_films, load_members
 from reelmart.model import MemberList
 from reelmart.operators.joins import lookup
 from reelmart.runtime import in_parallel
@@ -44,7 +44,8 @@ def load_bridge(warehouse: Warehouse, documents: DataFrame, members: MemberList)
 def load_lists(warehouse: Warehouse, documents: DataFrame, lists: Sequence[MemberList]) -> list[DataFrame]:
     """Load the films and the lists' dimensions, then their bridges. Returns what each bridge gained."""
     spark = warehouse.spark
-    in_parallel(spark, partial(load_films, warehouse, documents), partial(load_member_lists, warehouse, documents, lists))
+    member_loads = (partial(load_members, warehouse, documents, members) for members in lists)
+    in_parallel(spark, partial(load_films, warehouse, documents), *member_loads)
     return in_parallel(spark, *(partial(load_bridge, warehouse, documents, members) for members in lists))
 
 

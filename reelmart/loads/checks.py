@@ -1,4 +1,4 @@
-"""Checks of a delivery before it is loaded, and of the foreign keys of a loaded star."""
+"""Checks of a delivery before it is loaded, and of the star's foreign keys and control totals afterwards."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import PLACEHOLDERS, clean_name, split_list, title_key
-from reelmart.model import MEMBER_LISTS
+from reelmart.model import MEMBER_LISTS, REPORT_ORDER
 from reelmart.operators.constraints import enforce, missing_values, orphans
 from reelmart.operators.joins import relevant_to
 from reelmart.operators.reshape import union_all
+from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
 from reelmart.sources.tables import Table
 from reelmart.star import Star
@@ -129,3 +130,16 @@ def check_foreign_keys(
             F.expr("count(DISTINCT orphan_key) AS orphan_keys"),
         )
     )
+
+
+def control_totals(reports: DataFrame, new_facts: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Reports and revenue of a staged delivery as ``delivered``, as ``loaded`` and per reason of rejection.
+
+    The line ``unaccounted`` is what was delivered less all the rest, and is zero after a sound load.
+    """
+    delivered = reports.select(*REPORT_ORDER, "revenue").distinct().selectExpr("'delivered' AS outcome", "revenue")
+    handled = new_facts.selectExpr("'loaded'", "revenue").union(rejects.select("reason", "revenue"))
+    totals = delivered.union(handled).groupBy("outcome")
+    totals = materialize(totals.agg(F.expr("count(*) AS reports"), F.expr("coalesce(sum(revenue), 0) AS revenue")))
+    balance = (f"coalesce(sum(IF(outcome = 'delivered', {name}, -{name})), 0)" for name in ("reports", "revenue"))
+    return totals.union(totals.selectExpr("'unaccounted'", *balance))

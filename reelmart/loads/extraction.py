@@ -64,6 +64,7 @@ def title_requests(
 def request_status(responses: DataFrame) -> DataFrame:
     """Per asked title: ``done`` once it was found, ``not_found`` once it was denied, else ``retry``."""
     body = inspect_body(F.expr("IF(status_code = 200, body_text, NULL)"))
+    state = "CASE WHEN found IS NOT NULL THEN 'done' WHEN answers > 0 THEN 'not_found' ELSE 'retry' END"
     return (
         responses.withColumn("answer", body["response"])
         .groupBy("asked_title")
@@ -76,7 +77,7 @@ def request_status(responses: DataFrame) -> DataFrame:
             "asked_title",
             "attempts",
             "attempts - answers AS failures",
-            "CASE WHEN found IS NOT NULL THEN 'done' WHEN answers > 0 THEN 'not_found' ELSE 'retry' END AS request_state",
+            f"{state} AS request_state",
             "found.response_id",
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.documents import VERSIONED_ATTRIBUTES, attribute_history
-from reelmart.analytics.rankings import all_rankings, genre_year_totals
+from reelmart.analytics.rankings import ALL, all_rankings, facts_in, genre_year_totals
 from reelmart.operators.joins import lookup, measured
 from reelmart.schema import Partitioning, TableSpec
 from reelmart.sources.tables import Delivery, Table
@@ -89,7 +89,7 @@ def publish_film_history(table: Table, documents: DataFrame) -> DataFrame:
     return table.replace(attribute_history(documents))
 
 
-def wide_revenue(star: Star, year: int | None = None) -> DataFrame:
+def wide_revenue(star: Star, year: int | str = ALL) -> DataFrame:
     """One row per fact with its names. The lists are built per film first, so no fact is repeated."""
     is_director = F.expr("credit_role = 'director'")
     directors = lookup(star.credits.where(is_director), star.people.where(is_director), "person_id")
@@ -104,15 +104,15 @@ def wide_revenue(star: Star, year: int | None = None) -> DataFrame:
         )
         .where("title IS NOT NULL")
     )
-    facts = star.facts if year is None else star.facts_of_year(year)
+    facts = facts_in(star, year)
     wide = lookup(star.dated(facts), star.distributors, "distribution_id", keys_from=facts)
     return lookup(wide, measured(films), "movie_id", keys_from=facts).select(*WIDE_REVENUE.columns)
 
 
-def export_wide_revenue(export: Table, star: Star, year: int | None = None) -> DataFrame:
+def export_wide_revenue(export: Table, star: Star, year: int | str = ALL) -> DataFrame:
     """Write the wide table in folders by year, all of it or just one year anew, and return the export."""
-    if year is None:
+    if year == ALL:
         export.replace(wide_revenue(star))
     else:
-        export.rewrite(lambda _: wide_revenue(star, year), [year])
+        export.rewrite(lambda _: wide_revenue(star, year), [int(year)])
     return export.read().withColumn("revenue_year", F.year("full_date"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.documents import with_newest_document
-from reelmart.functions.text import without_dots
+from reelmart.functions.text import is_placeholder, without_dots
 from reelmart.loads.dimensions import append_members, list_pieces, with_new_keys
 from reelmart.loads.facts import KeyTables
-from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES
-from reelmart.operators.joins import lookup, relevant_to
+from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES, MemberList
+from reelmart.operators.joins import lookup, measured, relevant_to
 from reelmart.operators.ordering import last_per_key
 from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
@@ -26,9 +26,11 @@ def apply_changes(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) ->
     Only partitions that lose a row are written again, and no changes mean no write. Returns the changes.
     """
     changes = materialize(changes.select(*spec.columns, "merge_action"))
-    if changes.isEmpty():
+    actions = {action for (action,) in changes.select("merge_action").distinct().collect()}
+    if not actions:
         return changes
-    warehouse.validate(spec, changes.where("merge_action = 'inserted'").drop("merge_action"))
+    if "inserted" in actions:
+        warehouse.validate(spec, changes.where("merge_action = 'inserted'").drop("merge_action"))
     outgoing = changes.where("merge_action != 'inserted'")
     incoming = changes.where("merge_action != 'deleted'").drop("merge_action")
 
@@ -92,7 +94,7 @@ def sync_genre_bridge(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Make each film's genres those of its newest document. Returns what was added and removed, by name."""
     described = materialize(with_newest_document(warehouse.films, documents.where("genre IS NOT NULL"), "genre"))
     wanted = list_pieces(described, GENRES).selectExpr("movie_id", "genre_name", "'add' AS change_kind")
-    present = lookup(warehouse.genre_links(), described.select("movie_id"), "movie_id", "left_semi", warehouse.film_genres)
+    present = warehouse.genre_links().join(described, "movie_id", "left_semi")
     differences = materialize(
         wanted.union(present.selectExpr("movie_id", "genre_name", "'remove'"))
         .groupBy("movie_id", "genre_name")
@@ -108,3 +110,17 @@ def sync_genre_bridge(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     action = F.expr("IF(change_kind = 'add', 'inserted', 'deleted')")
     apply_changes(warehouse, GENRES.bridge, inserted.unionByName(deleted).withColumn("merge_action", action))
     return differences
+
+
+def purge_placeholders(warehouse: Warehouse, members: MemberList) -> DataFrame:
+    """Delete a list's "N/A" and empty members with their links, and return those links with the names.
+
+    Links go first, so a stop in between leaves no orphan. To keep the members from coming back,
+    give the list these ``placeholders`` in later loads.
+    """
+    unwanted = warehouse.read(members.dimension).where(is_placeholder(members.name_column))
+    unwanted = unwanted.withColumn("merge_action", F.lit("deleted"))
+    links = lookup(warehouse.read(members.bridge), measured(unwanted), members.id_column)
+    apply_changes(warehouse, members.bridge, links)
+    apply_changes(warehouse, members.dimension, unwanted)
+    return links.drop("merge_action")

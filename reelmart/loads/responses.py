@@ -97,6 +97,12 @@ def documents_as_staged(documents: DataFrame) -> DataFrame:
     return align(flat, STG_MOVIES.columns, extras="drop")
 
 
+def documents_with_overflow(documents: DataFrame) -> DataFrame:
+    """Like ``documents_as_staged``, but ratings that have no column are kept as JSON in ``rescued``."""
+    flat = flatten(documents.drop("fetched_at")).withColumnsRenamed(STAGED_NAMES)
+    return align(flat, STG_MOVIES.columns, extras="rescue")
+
+
 def staged_as_documents(staged: DataFrame) -> DataFrame:
     """The staging table under the column names that the dimension and bridge loads use."""
     return staged.withColumnsRenamed({staged_name: name for name, staged_name in STAGED_NAMES.items()})

@@ -131,12 +131,9 @@ ACTORS = MemberList("actor", "actors")
 CREDIT_LISTS = (DIRECTORS, WRITERS, ACTORS)
 MEMBER_LISTS = (GENRES, *CREDIT_LISTS)
 
+MEMBER_DIMENSIONS = tuple(members.dimension for members in MEMBER_LISTS)
+BRIDGES = tuple(members.bridge for members in MEMBER_LISTS)
+
 # The tables that grow with each delivery.
-LOADED_TABLES = (
-    DIM_DISTRIBUTION,
-    DIM_MOVIES,
-    *(members.dimension for members in MEMBER_LISTS),
-    *(members.bridge for members in MEMBER_LISTS),
-    FACT_REVENUE,
-)
+LOADED_TABLES = (DIM_DISTRIBUTION, DIM_MOVIES, *MEMBER_DIMENSIONS, *BRIDGES, FACT_REVENUE)
 ALL_TABLES = (STG_REVENUES, STG_MOVIES, DIM_DATE, *LOADED_TABLES)

@@ -13,6 +13,7 @@ from reelmart.runtime import materialize
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 # A key is hot if it fills half an average shuffle partition and has at least this many rows.
+MIN_HOT_ROWS_SETTING = "spark.reelmart.minHotRows"
 MIN_HOT_ROWS = 10_000
 # The most frequent keys that are examined. Any other key holds under a thousandth of the rows.
 KEYS_EXAMINED = 1_000
@@ -58,7 +59,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
         return []
     frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(KEYS_EXAMINED))
     total, candidates = keys.agg(F.count("*"), frequent).first()
-    floor = max(MIN_HOT_ROWS, total / (2 * _shuffle_partitions(rows)))
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    floor = max(min_rows, total / (2 * _shuffle_partitions(rows)))
     return [key for key, count in candidates if count >= floor]
 
 

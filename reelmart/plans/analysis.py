@@ -110,7 +110,8 @@ def predict_film_gross(spark: SparkSession, data_dir: str, model_folder: str | N
 
 def predict_genre_from_plot(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Suggest a genre for each title from its plot, and save the model."""
-    return models.predict_genre(Snapshot(spark, data_dir).documents, model_folder or scratch_folder(spark, "genre-model"))
+    data = Snapshot(spark, data_dir)
+    return models.predict_genre(data.documents, model_folder or scratch_folder(spark, "genre-model"))
 
 
 def cluster_run_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """The results of the analyses that have one exact answer, stated in DuckDB SQL."""
 
-from reelmart.plans.common_sql import DATED_FACTS, DOCUMENTS, GENRE_LINKS, GROSS, REAL_PEOPLE, newest_documents
+from reelmart.plans.common_sql import (
+    DATED_FACTS,
+    DOCUMENTS,
+    FILM_DAYS,
+    GENRE_LINKS,
+    GROSS,
+    REAL_PEOPLE,
+    clean,
+    key_of,
+    newest_documents,
+)
 
 _DECIMAL = "[0-9]+(?:[.][0-9]+)?"
 _CREDITS = f"credits AS (SELECT DISTINCT * FROM stored_credits JOIN {REAL_PEOPLE} USING (credit_role, person_id))"
 
-_FILM_DAYS = f"""
-    days AS (
-        SELECT movie_id, full_date, sum(revenue)::BIGINT AS revenue, sum(theaters)::BIGINT AS theaters
-        FROM {DATED_FACTS} GROUP BY ALL)"""
-
 _CO_STARS = f"""
     {_CREDITS}, actors AS (SELECT person_id FROM {REAL_PEOPLE} WHERE credit_role = 'actor'),
     links AS MATERIALIZED (
@@ -30,7 +35,8 @@ RATINGS_LONG = f"""
     WITH entries AS (
         SELECT doc_no, (place - 1)::INT AS rating_pos, ratings[place].rating_source AS rating_source,
                ratings[place].rating_value AS rating_value
-        FROM (SELECT *, unnest(if(len(ratings) > 0, generate_series(1, len(ratings)), [NULL])) AS place FROM {DOCUMENTS}))
+        FROM (SELECT *, unnest(if(len(ratings) > 0, generate_series(1, len(ratings)), [NULL])) AS place
+              FROM {DOCUMENTS}))
     SELECT *, CASE WHEN regexp_full_match(rating_value, '{_DECIMAL}%') THEN rating_value[:-2]::DOUBLE
                    WHEN regexp_full_match(rating_value, '{_DECIMAL}/{_DECIMAL}')
                    THEN 100 * split_part(rating_value, '/', 1)::DOUBLE
@@ -59,7 +65,8 @@ RATINGS_VS_REVENUE = f"""
 DISTRIBUTOR_MARKET_SHARE = f"""
     SELECT *, total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY revenue_year), 0) AS market_share,
            (rank() OVER (PARTITION BY revenue_year ORDER BY total_revenue DESC))::INT AS rank_no
-    FROM (SELECT revenue_year, distributor_name, sum(revenue)::BIGINT AS total_revenue, count(DISTINCT movie_id) AS films
+    FROM (SELECT revenue_year, distributor_name, sum(revenue)::BIGINT AS total_revenue,
+                 count(DISTINCT movie_id) AS films
           FROM {DATED_FACTS} JOIN stored_distributors USING (distribution_id) GROUP BY ALL)"""
 
 GENRE_REVENUE_ALLOCATED = f"""
@@ -79,12 +86,12 @@ MONTHLY_REVENUE_TREND = f"""
         SELECT genre_name, month_start, coalesce(sum(revenue), 0)::BIGINT AS revenue
         FROM (FROM (SELECT DISTINCT genre_name FROM earned), months) LEFT JOIN earned USING (genre_name, month_start)
         GROUP BY ALL)
-    SELECT *, (sum(revenue) OVER (PARTITION BY genre_name ORDER BY month_start ROWS 11 PRECEDING))::BIGINT AS trailing_12m,
-           revenue / nullif(lag(revenue, 12) OVER (PARTITION BY genre_name ORDER BY month_start), 0) AS ratio_to_last_year
-    FROM filled"""
+    SELECT *, (sum(revenue) OVER (by_month ROWS 11 PRECEDING))::BIGINT AS trailing_12m,
+           revenue / nullif(lag(revenue, 12) OVER by_month, 0) AS ratio_to_last_year
+    FROM filled WINDOW by_month AS (PARTITION BY genre_name ORDER BY month_start)"""
 
 DAILY_CHART = f"""
-    WITH {_FILM_DAYS}
+    WITH {FILM_DAYS}
     SELECT d.full_date AS chart_date, d.movie_id, d.revenue, d.theaters,
            (rank() OVER (PARTITION BY d.full_date ORDER BY d.revenue DESC))::INT AS rank_no,
            d.revenue / nullif(b.revenue, 0) AS ratio_to_previous_day,
@@ -92,7 +99,7 @@ DAILY_CHART = f"""
     FROM days d LEFT JOIN days b ON b.movie_id = d.movie_id AND b.full_date = d.full_date - 1"""
 
 FILM_RUN_SUMMARY = f"""
-    WITH {_FILM_DAYS},
+    WITH {FILM_DAYS},
     openings AS (
         SELECT movie_id, full_date AS first_day FROM days
         QUALIFY coalesce(full_date - lag(full_date) OVER (PARTITION BY movie_id ORDER BY full_date) > 30, true)),
@@ -104,7 +111,7 @@ FILM_RUN_SUMMARY = f"""
     FROM days d ASOF JOIN runs r ON d.movie_id = r.movie_id AND full_date >= first_day GROUP BY ALL"""
 
 FIT_REVENUE_DECAY = f"""
-    WITH {_FILM_DAYS},
+    WITH {FILM_DAYS},
     points AS (
         SELECT movie_id, full_date - min(full_date) OVER (PARTITION BY movie_id) AS x, ln(revenue) AS y
         FROM days WHERE revenue > 0)
@@ -115,9 +122,11 @@ FIT_REVENUE_DECAY = f"""
 TOP_PEOPLE_BY_REVENUE = f"""
     WITH credits AS (FROM stored_credits JOIN {REAL_PEOPLE} USING (credit_role, person_id))
     SELECT credit_role,
-           (row_number() OVER (PARTITION BY credit_role ORDER BY sum(revenue) DESC, person_name, person_id))::INT AS rank_no,
+           (row_number() OVER (PARTITION BY credit_role
+                               ORDER BY sum(revenue) DESC, person_name, person_id))::INT AS rank_no,
            person_id, person_name, sum(revenue)::BIGINT AS total_revenue, count(DISTINCT movie_id) AS films
-    FROM {DATED_FACTS} JOIN credits USING (movie_id) GROUP BY credit_role, person_id, person_name QUALIFY rank_no <= 10"""
+    FROM {DATED_FACTS} JOIN credits USING (movie_id)
+    GROUP BY credit_role, person_id, person_name QUALIFY rank_no <= 10"""
 
 DIRECTOR_ACTOR_PAIRS = f"""
     WITH {_CREDITS}
@@ -170,3 +179,24 @@ ACTOR_SEPARATION = f"""
         SELECT other, min(degrees) + 1, min(person_id) FROM reached JOIN links USING (person_id)
         WHERE other NOT IN (SELECT person_id FROM recurring.reached) GROUP BY other)
     FROM actors LEFT JOIN reached USING (person_id)"""
+
+# What the three models are given. Their predictions have no single right answer.
+
+OPENING_AND_TOTAL_REVENUE = f"""
+    SELECT movie_id, movie_id % 5 = 0 AS held_out, (sum(revenue) FILTER (age < 7))::BIGINT AS opening_revenue,
+           sum(revenue)::BIGINT AS total_revenue
+    FROM (SELECT *, full_date - min(full_date) OVER (PARTITION BY movie_id) AS age FROM {DATED_FACTS})
+    GROUP BY movie_id HAVING opening_revenue > 0 AND total_revenue > 0"""
+
+PLOT_GENRES = f"""
+    SELECT doc_no, if(len(genres) > 0, if(doc_no % 5 = 0, 'test', 'train'), 'unlabelled') AS data_split, genres
+    FROM (SELECT *, list_filter([{clean("piece")} FOR piece IN string_split(genre, ',')],
+                                lambda name: name NOT IN ('', 'N/A')) AS genres
+          FROM film_documents WHERE title IS NOT NULL AND plot NOT IN ('', 'N/A'))
+    QUALIFY row_number() OVER (PARTITION BY {key_of("title")} ORDER BY fetched_at DESC, doc_no DESC) = 1"""
+
+RUN_SHAPES = f"""
+    SELECT movie_id, {", ".join(f"sum(if(period = {period}, revenue, 0)) / sum(revenue)" for period in range(8))}
+    FROM (SELECT *, least((full_date - min(full_date) OVER (PARTITION BY movie_id)) // 7, 7) AS period
+          FROM {DATED_FACTS} WHERE revenue > 0)
+    GROUP BY movie_id"""

@@ -24,6 +24,11 @@ CALENDAR = """(
 
 DATED_FACTS = f"(SELECT * FROM stored_revenue JOIN {CALENDAR} USING (date_id))"
 
+FILM_DAYS = f"""
+    days AS (
+        SELECT movie_id, full_date, sum(revenue)::BIGINT AS revenue, sum(theaters)::BIGINT AS theaters
+        FROM {DATED_FACTS} GROUP BY ALL)"""
+
 # Every piece of the four lists of a relation ``documents``, as its dimension stores it.
 PIECES = f"""
     pieces AS (

@@ -27,7 +27,8 @@ FILTER_OPTIONS = """
 
 RANKINGS_FOR_ALL_FILTERS = f"""
     WITH pairs AS (FROM {_PAIRS}),
-    by_genre AS (SELECT 'All' AS genre_filter, * FROM pairs UNION ALL SELECT genre_name, * FROM pairs WHERE genre_name != 'All'),
+    by_genre AS (SELECT 'All' AS genre_filter, * FROM pairs
+                 UNION ALL SELECT genre_name, * FROM pairs WHERE genre_name != 'All'),
     by_year AS (SELECT 'All' AS year_filter, * FROM by_genre UNION ALL SELECT revenue_year::VARCHAR, * FROM by_genre),
     labelled AS (SELECT 'movies' AS ranking, title AS label, * FROM by_year
                  UNION ALL SELECT 'genres', genre_name, * FROM by_year)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from reelmart import model
 from reelmart.analytics import rankings
 from reelmart.functions.text import PLACEHOLDERS
-from reelmart.loads import bridges, dimensions, facts
+from reelmart.loads import bridges, checks, dimensions, facts
 from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files
 from reelmart.model import CREDIT_LISTS, GENRES, MemberList
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import union_all
-from reelmart.runtime import in_parallel, scratch_folder
+from reelmart.plans.results import stack_lists, with_distributor_names, with_member_names
+from reelmart.runtime import in_parallel, scratch_folder, short_lived_scratch
 from reelmart.sources.landing import land_responses
 from reelmart.sources.replay import land_csv_files
 from reelmart.sources.snapshot import Snapshot
@@ -120,7 +121,8 @@ def load_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_person_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load films and people, append the missing credits to the three bridges, and return those."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy([model.DIM_MOVIES, *(spec for role in CREDIT_LISTS for spec in (role.dimension, role.bridge))])
+    credit_tables = [spec for role in CREDIT_LISTS for spec in (role.dimension, role.bridge)]
+    warehouse = data.copy([model.DIM_MOVIES, *credit_tables])
     appended = bridges.load_lists(warehouse, data.documents, CREDIT_LISTS)
     named = map(partial(with_member_names, warehouse), CREDIT_LISTS, appended)
     credits = stack_lists(CREDIT_LISTS, named, "credit_role", "person")
@@ -140,13 +142,7 @@ def load_language_country_bridges(
 
 def load_revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load films and distributors, append the feed's new reports to the fact, and return those."""
-    data = Snapshot(spark, data_dir)
-    warehouse = data.copy(FACT_TABLES)
-    fact = warehouse.table(model.FACT_REVENUE)
-    version = fact.version
-    dimensions.load_fact_dimensions(warehouse, data.reports, data.documents)
-    facts.load_facts(warehouse, facts.feed_as_staged(data.reports))
-    return with_distributor_names(warehouse, fact.appended_since(version))
+    return with_distributor_names(*_load_fact(Snapshot(spark, data_dir)))
 
 
 def load_fact_normalized_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +156,23 @@ def load_fact_normalized_titles(spark: SparkSession, data_dir: str) -> DataFrame
     return with_distributor_names(warehouse, marked, "recovered")
 
 
+def recover_quarantined_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed before its films are described, then the films, and return what a retry of the rejects gains."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.copy([*FACT_TABLES, model.DIM_DATE])
+    dimensions.load_distributors(warehouse, data.reports)
+    facts.load_facts(warehouse, facts.feed_as_staged(data.reports))
+    dimensions.load_films(warehouse, data.documents)
+    return with_distributor_names(warehouse, facts.retry_quarantine(warehouse))
+
+
+def delivery_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact, and show from the written tables that every delivered report and dollar went somewhere."""
+    data = Snapshot(spark, data_dir)
+    warehouse, appended = _load_fact(data)
+    return checks.control_totals(facts.feed_as_staged(data.reports), appended, warehouse.read(facts.REJECTED_REPORTS))
+
+
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the standard calendar to every reported day, and return the added days."""
     data = Snapshot(spark, data_dir)
@@ -172,21 +185,11 @@ def replay_yearly_key_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.load_members_by_year(data.copy(), data.documents, model.ACTORS)
 
 
-def with_distributor_names(warehouse: Warehouse, rows: DataFrame, *extra: str) -> DataFrame:
-    """Facts with the distributor's name in the place of its key."""
-    named = lookup(rows, warehouse.distributors, "distribution_id")
-    return named.select("revenue_id", "movie_id", "date_id", "distributor_name", "revenue", "theaters", *extra)
-
-
-def with_member_names(warehouse: Warehouse, members: MemberList, pairs: DataFrame) -> DataFrame:
-    return lookup(pairs, warehouse.read(members.dimension), members.id_column)
-
-
-def stack_lists(lists: Sequence[MemberList], frames: Iterable[DataFrame], label: str, prefix: str) -> DataFrame:
-    """One frame per list as one table: the list's name in ``label``, its id and name columns under ``prefix``."""
-    return union_all(
-        rows.selectExpr(f"'{members.name}' AS {label}", "*").withColumnsRenamed(
-            {members.id_column: f"{prefix}_id", members.name_column: f"{prefix}_name"}
-        )
-        for members, rows in zip(lists, frames, strict=True)
-    )
+def _load_fact(data: Snapshot) -> tuple[Warehouse, DataFrame]:
+    warehouse = data.copy(FACT_TABLES)
+    fact = warehouse.table(model.FACT_REVENUE)
+    version = fact.version
+    dimensions.load_fact_dimensions(warehouse, data.reports, data.documents)
+    with short_lived_scratch():
+        facts.load_facts(warehouse, facts.feed_as_staged(data.reports))
+    return warehouse, fact.appended_since(version)

@@ -6,10 +6,12 @@ from reelmart.plans.common_sql import (
     IN_CALENDAR,
     NEW_MEMBERS,
     PIECES,
+    REPORTS,
     clean,
     films_after_load,
     key_of,
 )
+from reelmart.plans.quality_sql import FACT_REJECTS
 from reelmart.plans.staging_sql import CSV_LINES, STAGE_FILM_DOCUMENTS
 
 _SOUND = f"id IS NOT NULL AND revenue IS NOT NULL AND distributor IS NOT NULL AND {IN_CALENDAR}"
@@ -110,7 +112,8 @@ LOAD_PERSON_BRIDGES = f"""
     FROM new_pairs WHERE list_name != 'genre'"""
 
 LOAD_LANGUAGE_COUNTRY_BRIDGES = f"""
-    SELECT list_name, title_key, dense_rank() OVER (PARTITION BY list_name ORDER BY member_name) AS member_id, member_name
+    SELECT list_name, title_key,
+           dense_rank() OVER (PARTITION BY list_name ORDER BY member_name) AS member_id, member_name
     FROM (SELECT DISTINCT list_name, {key_of("title")} AS title_key, trim(piece) AS member_name
           FROM film_documents,
                LATERAL (VALUES ('language', languages), ('country', country)) AS lists(list_name, list_text),
@@ -123,6 +126,18 @@ LOAD_FACT_NORMALIZED_TITLES = f"WITH {films_after_load()} " + _facts(
     match=f"{key_of('r.title')} = {key_of('f.title')}", extra=", r.title NOT IN (SELECT title FROM films) AS recovered"
 )
 
+RECOVER_QUARANTINED_REPORTS = f"""
+    WITH first_load AS (WITH films AS (FROM stored_films) {_facts()})
+    FROM ({LOAD_REVENUE_FACT}) ANTI JOIN first_load USING (revenue_id)"""
+
+DELIVERY_CONTROL_TOTALS = f"""
+    SELECT outcome, count(*) AS reports, coalesce(sum(revenue), 0)::BIGINT AS revenue
+    FROM (SELECT 'delivered' AS outcome, revenue FROM {REPORTS}
+          UNION ALL SELECT 'loaded', revenue FROM ({LOAD_REVENUE_FACT})
+          UNION ALL SELECT reason, revenue FROM ({FACT_REJECTS}))
+    GROUP BY outcome
+    UNION ALL SELECT 'unaccounted', 0, 0"""
+
 EXTEND_CALENDAR = """
     SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_id, d::DATE AS full_date,
            year(d)::INT AS year, month(d)::INT AS month, day(d)::INT AS day

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.loads import facts, marts, merges
-from reelmart.model import DIM_DATE, DIM_DISTRIBUTION, DIM_MOVIES, FACT_REVENUE, GENRES
+from reelmart.model import (
+    BRIDGES,
+    DIM_DATE,
+    DIM_DISTRIBUTION,
+    DIM_MOVIES,
+    FACT_REVENUE,
+    GENRES,
+    MEMBER_DIMENSIONS,
+    MEMBER_LISTS,
+)
+from reelmart.plans.results import stack_lists
+from reelmart.runtime import in_parallel
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Delivery
 
@@ -30,6 +43,14 @@ def sync_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.sync_genre_bridge(data.copy([DIM_MOVIES, GENRES.dimension, GENRES.bridge]), data.documents)
 
 
+def purge_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete "N/A" and empty genres and people from a copy of the star, and return the links that went with them."""
+    warehouse = Snapshot(spark, data_dir).copy([*MEMBER_DIMENSIONS, *BRIDGES])
+    removed = in_parallel(spark, *(partial(merges.purge_placeholders, warehouse, members) for members in MEMBER_LISTS))
+    links = stack_lists(MEMBER_LISTS, removed, "list_name", "member")
+    return links.select("list_name", "movie_id", "member_id", "member_name")
+
+
 def film_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each film's versions with their validity periods."""
     data = Snapshot(spark, data_dir)

@@ -33,12 +33,14 @@ UPSERT_CURRENT_FILMS = """
     UNION ALL
     SELECT (SELECT coalesce(max(movie_id), 0) FROM stored_films) + row_number() OVER (ORDER BY title, release_year),
            title, release_year, rated, released, runtime, 'inserted'
-    FROM newest d ANTI JOIN stored_films f ON f.title = d.title AND f.release_year IS NOT DISTINCT FROM d.release_year"""
+    FROM newest d
+    ANTI JOIN stored_films f ON f.title = d.title AND f.release_year IS NOT DISTINCT FROM d.release_year"""
 
 SYNC_GENRE_BRIDGE = f"""
     WITH described AS (FROM {newest_documents("genre IS NOT NULL")}),
     wanted AS (
-        SELECT movie_id, {clean("piece")} AS genre_name FROM described, unnest(string_split(genre, ',')) AS parts(piece)),
+        SELECT movie_id, {clean("piece")} AS genre_name
+        FROM described, unnest(string_split(genre, ',')) AS parts(piece)),
     present AS (FROM {GENRE_LINKS} SEMI JOIN described USING (movie_id))
     SELECT *, 'add' AS change_kind FROM (FROM wanted EXCEPT FROM present)
     UNION ALL SELECT *, 'remove' FROM (FROM present EXCEPT FROM wanted)"""
@@ -65,11 +67,22 @@ REFRESH_GENRE_YEAR_MART = f"""
     FROM facts JOIN {GENRE_LINKS} USING (movie_id) GROUP BY ALL"""
 
 EXPORT_WIDE_REVENUE = f"""
-    WITH genre_lists AS (SELECT movie_id, list_sort(list(DISTINCT genre_name)) AS genres FROM {GENRE_LINKS} GROUP BY ALL),
+    WITH genre_lists AS (
+        SELECT movie_id, list_sort(list(DISTINCT genre_name)) AS genres FROM {GENRE_LINKS} GROUP BY ALL),
     director_lists AS (
         SELECT movie_id, list_sort(list(DISTINCT person_name)) AS directors
-        FROM stored_credits JOIN stored_people USING (credit_role, person_id) WHERE credit_role = 'director' GROUP BY ALL)
+        FROM stored_credits JOIN stored_people USING (credit_role, person_id)
+        WHERE credit_role = 'director' GROUP BY ALL)
     SELECT revenue_id, full_date, revenue_year, title, distributor_name,
            coalesce(genres, []) AS genres, coalesce(directors, []) AS directors, revenue, theaters
     FROM {DATED_FACTS} JOIN stored_films USING (movie_id) JOIN stored_distributors USING (distribution_id)
     LEFT JOIN genre_lists USING (movie_id) LEFT JOIN director_lists USING (movie_id)"""
+
+PURGE_PLACEHOLDER_MEMBERS = """
+    FROM (SELECT 'genre' AS list_name, movie_id, genre_id AS member_id, genre_name AS member_name
+          FROM stored_film_genres JOIN stored_genres USING (genre_id)
+          UNION ALL
+          SELECT credit_role, movie_id, person_id, person_name
+          FROM stored_credits JOIN stored_people USING (credit_role, person_id)
+          WHERE credit_role IN ('director', 'writer', 'actor'))
+    WHERE member_name IN ('N/A', '')"""

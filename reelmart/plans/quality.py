@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import documents, people, titles
+from reelmart.analytics import documents, feed_quality, people, titles
 from reelmart.loads import checks, facts
 from reelmart.operators.constraints import enforce
 from reelmart.sources.snapshot import Snapshot
@@ -83,3 +83,24 @@ def reconcile_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that describe one film although its title or source key changed."""
     return documents.identity_clusters(Snapshot(spark, data_dir).documents)
+
+
+def distributor_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributors that are reported or stored under several spellings, with the one to keep."""
+    data = Snapshot(spark, data_dir)
+    return feed_quality.distributor_variants(data.reports, data.distributors)
+
+
+def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each distributor's reports take to arrive."""
+    return feed_quality.timeliness(Snapshot(spark, data_dir).reports)
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside a film's run for which no report was loaded, and the revenue that is probably missing."""
+    return feed_quality.reporting_gaps(Snapshot(spark, data_dir))
+
+
+def suspect_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a film's takings are far off those of the days around them."""
+    return feed_quality.suspect_takings(Snapshot(spark, data_dir))

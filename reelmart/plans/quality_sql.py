@@ -4,6 +4,7 @@ from reelmart.feeds import DOCUMENT_TEXTS
 from reelmart.plans.common_sql import (
     CALENDAR,
     DESCRIBED_FILMS,
+    FILM_DAYS,
     GROSS,
     IN_CALENDAR,
     PIECES,
@@ -86,7 +87,8 @@ AMBIGUOUS_FILM_TITLES = f"""
         SELECT title, count(*) AS film_rows, count(DISTINCT release_year) AS release_years
         FROM ({DESCRIBED_FILMS} UNION SELECT title, release_year, rated, released, runtime FROM stored_films)
         GROUP BY ALL HAVING film_rows > 1)
-    SELECT title, film_rows, release_years, count(row_no) AS reports, coalesce(sum(revenue), 0)::BIGINT AS reported_revenue
+    SELECT title, film_rows, release_years, count(row_no) AS reports,
+           coalesce(sum(revenue), 0)::BIGINT AS reported_revenue
     FROM shared LEFT JOIN {REPORTS} USING (title) GROUP BY ALL"""
 
 ENRICHMENT_BACKLOG = f"""
@@ -146,3 +148,34 @@ FILM_IDENTITY_CLUSTERS = f"""
         UNION SELECT other, origin FROM reach JOIN links USING (doc_no) WHERE origin < other)
     SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
     FROM (SELECT doc_no, min(origin) AS cluster_id FROM reach GROUP BY ALL)"""
+
+DISTRIBUTOR_SPELLING_VARIANTS = f"""
+    WITH names AS (
+        SELECT distributor_name, distributor_name IN (SELECT distributor_name FROM stored_distributors) AS is_stored,
+               (SELECT count(*) FROM revenue_reports WHERE distributor = distributor_name) AS feed_rows
+        FROM (SELECT distributor_name FROM stored_distributors
+              UNION SELECT distributor FROM revenue_reports WHERE distributor IS NOT NULL))
+    SELECT *, first(distributor_name) OVER (firm ORDER BY is_stored DESC, feed_rows DESC, distributor_name) AS keep_name
+    FROM names WINDOW firm AS (PARTITION BY {key_of("distributor_name")}) QUALIFY count(*) OVER firm > 1"""
+
+FEED_TIMELINESS = f"""
+    SELECT distributor, count(*) AS reports, count(*) FILTER (delay > 7) AS late_reports,
+           list_sort(list(delay))[(count(*) * 50 + 99) // 100] AS median_days,
+           list_sort(list(delay))[(count(*) * 95 + 99) // 100] AS p95_days, max(delay) AS max_days
+    FROM (SELECT distributor, (received_at::DATE - report_date)::INT AS delay FROM {REPORTS})
+    WHERE distributor IS NOT NULL AND delay IS NOT NULL GROUP BY distributor"""
+
+REPORTING_GAPS = f"""
+    WITH {FILM_DAYS}
+    SELECT a.movie_id, a.full_date + 1 AS first_missing_day, (b.full_date - a.full_date - 1)::INT AS missing_days,
+           missing_days * (a.revenue + b.revenue) / 2 AS estimated_revenue
+    FROM days a ASOF JOIN days b ON a.movie_id = b.movie_id AND a.full_date < b.full_date
+    WHERE b.full_date - a.full_date BETWEEN 2 AND 30"""
+
+SUSPECT_TAKINGS = f"""
+    WITH {FILM_DAYS}
+    SELECT movie_id, full_date, revenue, list_sort(nearby)[(len(nearby) + 1) // 2] AS usual_revenue
+    FROM (SELECT *, list(revenue) OVER (PARTITION BY movie_id ORDER BY full_date
+                                        ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW) AS nearby
+          FROM days)
+    WHERE len(nearby) >= 3 AND usual_revenue > 0 AND (revenue > 10 * usual_revenue OR 10 * revenue < usual_revenue)"""

@@ -57,6 +57,11 @@ def flatten_documents_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.wide_documents(Snapshot(spark, data_dir).responses)
 
 
+def flatten_parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the nested documents to the staging columns by name, keeping ratings that don't fit as JSON."""
+    return responses.documents_with_overflow(Snapshot(spark, data_dir).documents)
+
+
 def document_key_drift(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """How the keys of accepted responses differ from those that staging expects."""
     drift = responses.key_drift(Snapshot(spark, data_dir).responses)

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.feeds import FILM_DOCUMENTS, REVENUE_REPORTS
 from reelmart.loads.dimensions import load_films
-from reelmart.model import DIM_DATE, FACT_REVENUE, MEMBER_LISTS
-from reelmart.plans.loading import FACT_TABLES, stack_lists, with_distributor_names
+from reelmart.model import DIM_DATE, FACT_REVENUE, MEMBER_DIMENSIONS, MEMBER_LISTS
+from reelmart.plans.loading import FACT_TABLES
+from reelmart.plans.results import stack_lists, with_distributor_names
 from reelmart.runtime import in_parallel, scratch_folder
 from reelmart.schema import TableSpec
 from reelmart.sources.replay import deliveries, land_csv_files, land_rows, with_archived_names
@@ -61,8 +62,8 @@ def stream_fact_load(spark: SparkSession, data_dir: str, parts: int = PARTS) ->
 def stream_member_dimensions(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
     """Grow copies of the four member dimensions from arriving documents, and return the new members."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy(members.dimension for members in MEMBER_LISTS)
-    tables = [warehouse.table(members.dimension) for members in MEMBER_LISTS]
+    warehouse = data.copy(MEMBER_DIMENSIONS)
+    tables = [warehouse.table(spec) for spec in MEMBER_DIMENSIONS]
     versions = [table.version for table in tables]
     _replay(data.documents, FILM_DOCUMENTS, "doc_no", parts, partial(loads.load_arriving_members, warehouse))
     appended = (table.appended_since(version) for table, version in zip(tables, versions))

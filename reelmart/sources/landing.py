@@ -1,4 +1,4 @@
-"""Readers for landing folders: text files line by line, and answers of the film service."""
+"""Readers for landing folders: text files line by line, plain CSV files, and answers of the film service."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelmart.feeds import FILM_RESPONSES
+from reelmart.functions.csv_fields import SEPARATORS
 from reelmart.operators.joins import lookup, measured
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.reshape import align
 from reelmart.runtime import materialize
+from reelmart.schema import TableSpec
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +43,18 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
 
 
+def read_csv(spark: SparkSession, path: str, spec: TableSpec, **options: str | bool) -> DataFrame:
+    """Well-formed CSV files as rows of any table. Columns count by position, and a bad value fails the read.
+
+    The separator is the most frequent one in the first header. ``options`` go to Spark's CSV reader;
+    ``multiLine=True``, for instance, allows line breaks inside quotes.
+    """
+    header = spark.read.text(path).first()
+    separator = max(SEPARATORS, key=(header.value if header else "").count)
+    dialect = dict(header=True, sep=separator, escape='"', mode="FAILFAST") | options
+    return spark.read.schema(spec.ddl).options(**dialect).csv(path)
+
+
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add answers to a landing folder, one JSON line each, with the body as the text that arrived."""
     writer = align(responses, FILM_RESPONSES.columns).write.mode("append")

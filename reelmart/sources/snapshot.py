@@ -13,6 +13,7 @@ from reelmart.feeds import CSV_LINES, FILM_DOCUMENTS, FILM_RESPONSES, REVENUE_RE
 from reelmart.functions.days import calendar
 from reelmart.runtime import in_parallel, scratch_folder
 from reelmart.schema import TableSpec
+from reelmart.sources.folders import Folder
 from reelmart.star import Star
 from reelmart.warehouse import Warehouse
 
@@ -75,6 +76,8 @@ class Snapshot(Star):
         Tables that already have the warehouse's shape share their files with the data folder, so
         copying the fact costs the same at any size.
         """
+        if folder and Folder(self.spark, folder).names():
+            raise FileExistsError(f"{folder} is not empty")
         warehouse = Warehouse(self.spark, folder or scratch_folder(self.spark, "warehouse"))
 
         def copy_table(spec: TableSpec) -> None:

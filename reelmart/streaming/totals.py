@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.analytics.rankings import RANKING_LENGTH
-from reelmart.functions.days import week_start
+from reelmart.functions.days import DELAY_DAYS, LATE_AFTER_DAYS, week_start
 from reelmart.operators.joins import relevant_to
 from reelmart.operators.ordering import last_per_key, top_n
 from reelmart.runtime import materialize
@@ -17,8 +17,6 @@ from reelmart.schema import TableSpec
 from reelmart.streaming.batches import first_arrivals, start
 from reelmart.warehouse import Warehouse
 
-LATE_AFTER_DAYS = 7
-
 _MEASURES = ("reports", "total_revenue", "late_reports", "late_revenue")
 DAILY_TOTALS = TableSpec(
     "daily_totals", dict(report_date="date", distributor="string", **dict.fromkeys(_MEASURES, "bigint"))
@@ -38,7 +36,7 @@ WEEKLY_TOP_TITLES = TableSpec(
 
 def keep_daily_totals(warehouse: Warehouse, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep totals per day and distributor current. Each id counts once, with its first complete report."""
-    late = f"datediff(date(received_at), report_date) > {LATE_AFTER_DAYS}"
+    late = f"{DELAY_DAYS} > {LATE_AFTER_DAYS}"
     complete = reports.dropna(subset=["id", "report_date", "revenue", "distributor"])
     figures = complete.selectExpr("id", "row_no", "report_date", "distributor", "revenue", f"{late} AS late")
     return start(first_arrivals(figures, ["id"], ["row_no"]), warehouse, "daily_totals", _add_to_totals, interval)

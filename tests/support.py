@@ -4,17 +4,45 @@ from __future__ import annotations
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmart.sources.snapshot import FILM_DOCUMENTS, REVENUE_REPORTS
+from reelmart import feeds, model
+from reelmart.runtime import build_session
+from reelmart.sources import snapshot
+from reelmart.sources.tables import Table
+
+# Tests run very many tiny queries, so starting each quickly matters more than running it fast.
+QUICK_START = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
+# Makes small tables take the paths of large ones: no broadcasts, several tasks per stage, salted keys.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.reelmart.minHotRows": "2",
+}
+
+# Every table of a data folder, by file name.
+FOLDER_TABLES = {
+    **{spec.name: spec for spec in (feeds.REVENUE_REPORTS, feeds.FILM_DOCUMENTS, feeds.CSV_LINES)},
+    **{spec.name: spec for spec in (feeds.FILM_RESPONSES, snapshot.STORED_PEOPLE, snapshot.STORED_CREDITS)},
+    **{snapshot.STORED_AS[spec.name]: spec for spec in model.LOADED_TABLES if spec.name in snapshot.STORED_AS},
+}
 
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -28,6 +56,19 @@ SPARK_TYPE_OF = {
 }
 
 
+def start_session() -> SparkSession:
+    spark = build_session("local[*]", QUICK_START)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
@@ -35,28 +76,38 @@ def data_folder(name: str) -> str:
 def arrow_table(ddl: str, rows) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave null columns out."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
-def frame(spark, ddl: str, rows) -> DataFrame:
+def frame(spark: SparkSession, ddl: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
+def write_data_folder(folder: Path, **tables) -> str:
+    """A data folder with the given rows per table; the other tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, spec in FOLDER_TABLES.items():
+        pq.write_table(arrow_table(spec.ddl, tables.pop(name, [])), folder / f"{name}.parquet")
+    assert not tables, f"unknown tables {list(tables)}"
+    return str(folder)
+
+
 def report(row_no: int, **values) -> dict:
-    sound = dict(id=f"r{row_no}", report_date=date(2020, 3, 2), title="Kiln", revenue=100, theaters=1, distributor="Acme")
-    return {"row_no": row_no, "received_at": datetime(2020, 3, 3), **sound, **values}
+    sound = dict(report_date=date(2020, 3, 2), title="Kiln", revenue=100, theaters=1, distributor="Acme")
+    return {"row_no": row_no, "id": f"r{row_no}", "received_at": datetime(2020, 3, 3), **sound, **values}
 
 
 def document(doc_no: int, **values) -> dict:
     return {"doc_no": doc_no, "fetched_at": datetime(2020, 1, 1), "title": "Kiln", "release_year": "2019", **values}
 
 
-def reports(spark, *rows: dict) -> DataFrame:
-    return frame(spark, REVENUE_REPORTS.ddl, rows)
+def reports(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, feeds.REVENUE_REPORTS.ddl, rows)
 
 
-def documents(spark, *rows: dict) -> DataFrame:
-    return frame(spark, FILM_DOCUMENTS.ddl, rows)
+def documents(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, feeds.FILM_DOCUMENTS.ddl, rows)
 
 
 def in_order(rows) -> list[tuple]:
@@ -71,9 +122,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Column names and types, and rows, of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        for name in FOLDER_TABLES:
+            path = Path(folder, f"{name}.parquet")
+            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         cursor = database.execute(statement)
         columns = [(name, SPARK_TYPE_OF.get(str(kind), str(kind))) for name, kind, *_ in cursor.description]
         return columns, cursor.fetchall()
@@ -82,7 +133,7 @@ def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tu
 def assert_same_rows(actual, expected) -> None:
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -102,13 +153,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+class Crash(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+def crash_before_publishing(monkeypatch, table_name: str) -> None:
+    """Let the next write to a table put its files on disk, and then fail."""
+    publish, pending = Table._publish, {table_name}
+
+    def publish_or_crash(table, *arguments):
+        if table.spec.name in pending:
+            pending.clear()
+            raise Crash(table_name)
+        publish(table, *arguments)
+
+    monkeypatch.setattr(Table, "_publish", publish_or_crash)

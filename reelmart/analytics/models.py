@@ -1,27 +1,23 @@
-"""MLlib models over the warehouse: total takings from the opening week, genre from the plot, run shapes."""
+"""MLlib models of a film's takings: their total from the opening week, and the shape of their run."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.box_office import OPENING_WEEK_DAYS, film_days
-from reelmart.functions.text import PLACEHOLDERS, clean_name, is_placeholder, split_list, title_key
 from reelmart.functions.values import parse_minutes
-from reelmart.operators.ordering import last_per_key
 from reelmart.runtime import in_parallel, materialize
 from reelmart.star import Star
 
 # Every row is scored, but rows whose id is a multiple of this are kept out of training to test the model.
 HOLD_OUT_EVERY = 5
 GENRE_BUCKETS = 32
-WORD_BUCKETS = 2**16
 SHAPE_WEEKS = 8
 
 
@@ -29,6 +25,11 @@ def _days_since_opening(days: DataFrame) -> DataFrame:
     return days.selectExpr("*", "datediff(full_date, min(full_date) OVER (PARTITION BY movie_id)) AS age")
 
 
+def _varies(rows: DataFrame, column: str) -> bool:
+    """Whether a column has two different values, without which MLlib's estimators raise errors."""
+    return bool(rows.selectExpr(f"min({column}) < max({column})").first()[0])
+
+
 def opening_features(star: Star) -> DataFrame:
     """Per film that opened with takings: ``opening_revenue``, ``total_revenue`` and the model's ``features``.
 
@@ -84,55 +85,11 @@ def predict_gross(star: Star, model_folder: str) -> DataFrame:
     training = films.where("NOT held_out").selectExpr("features", "ln(total_revenue / opening_revenue) AS label")
     if training.isEmpty():
         return films.drop("features").selectExpr("*", "double(opening_revenue) AS predicted_revenue")
-    varies = training.selectExpr("min(label) < max(label)").first()[0]
-    model = LinearRegression(solver="normal", regParam=0.01 if varies else 0.0).fit(training)
+    model = LinearRegression(solver="normal", regParam=0.01 if _varies(training, "label") else 0.0).fit(training)
     model.save(model_folder)
     return score_gross(films, model)
 
 
-def labelled_plots(documents: DataFrame) -> DataFrame:
-    """The newest real plot per title, with its ``genres`` and its ``data_split``."""
-    usable = documents.where("title IS NOT NULL").where(~is_placeholder("plot"))
-    plots = usable.select(title_key("title").alias("title_key"), "fetched_at", "doc_no", "plot", "genre")
-    genres = F.array_except(F.transform(split_list("genre"), clean_name), F.lit(list(PLACEHOLDERS)))
-    split = f"""
-        CASE WHEN coalesce(array_size(genres), 0) = 0 THEN 'unlabelled'
-             WHEN doc_no % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END
-    """
-    newest = last_per_key(plots, ["title_key"], ["fetched_at", "doc_no"]).withColumn("genres", genres)
-    return newest.selectExpr("doc_no", "plot", "genres", f"{split} AS data_split")
-
-
-def _with_words(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("words", F.regexp_extract_all(F.lower("plot"), F.lit(r"[\p{L}\p{N}]+"), 0))
-
-
-def score_genre(documents: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_genre`` to documents that have a ``plot``."""
-    return model.transform(_with_words(documents)).select(*documents.columns, "predicted_genre")
-
-
-def predict_genre(documents: DataFrame, model_folder: str) -> DataFrame:
-    """Learn the genres' words with naive Bayes, save the model, and suggest a genre for every plot.
-
-    A plot teaches each of its genres with an equal part of its weight. Without any, nothing is suggested.
-    """
-    plots = materialize(labelled_plots(documents))
-    training = plots.where("data_split = 'train'")
-    if training.isEmpty():
-        return plots.selectExpr("doc_no", "data_split", "string(NULL) AS predicted_genre")
-    examples = _with_words(training).selectExpr("words", "explode(genres) AS genre", "1 / array_size(genres) AS weight")
-    labels = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
-        NaiveBayes(weightCol="weight", smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(labels.transform(examples))
-    model.save(model_folder)
-    return score_genre(plots, model).select("doc_no", "data_split", "predicted_genre")
-
-
 def run_shapes(star: Star) -> DataFrame:
     """Each film's ``shape``: the share of its takings in each of its first weeks, the last share being all the rest."""
     days = _days_since_opening(film_days(star, star.facts.where("revenue > 0")))
@@ -144,10 +101,10 @@ def run_shapes(star: Star) -> DataFrame:
 def cluster_run_shapes(star: Star, clusters: int = 4, restarts: int = 3) -> DataFrame:
     """Group the films by their shapes with k-means, keeping the tightest of several seeded starts."""
     shapes = materialize(run_shapes(star)).withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        clustered = shapes.withColumn("prediction", F.lit(0))
-    else:
+    if _varies(shapes, "shape"):
         starts = [KMeans(k=clusters, seed=seed, tol=0.001, maxIter=50) for seed in range(restarts)]
-        models = in_parallel(star.spark, *(lambda start=start: start.fit(shapes) for start in starts))
+        models = in_parallel(star.spark, *(partial(start.fit, shapes) for start in starts))
         clustered = min(models, key=lambda model: model.summary.trainingCost).transform(shapes)
+    else:
+        clustered = shapes.withColumn("prediction", F.lit(0))
     return clustered.selectExpr("movie_id", "shape[0] AS opening_share", "prediction + 1 AS cluster_no")

@@ -37,7 +37,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], stored: DataFrame | None
 def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose key is filled in and unknown to ``parent``."""
     filled = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
-    return lookup(filled, parent.select(*key), key, "left_anti")
+    return lookup(filled, parent.select(*key), key, "left_anti").select(*rows.columns)
 
 
 def enforce(checks: Mapping[str, DataFrame]) -> None:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import box_office, documents, models, people, sketches
+from reelmart.analytics import box_office, documents, models, people, plot_genres, sketches
 from reelmart.runtime import scratch_folder
 from reelmart.sources.snapshot import Snapshot
+from reelmart.sources.tables import Table
 
 
 def ratings_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +111,8 @@ def predict_film_gross(spark: SparkSession, data_dir: str, model_folder: str | N
 
 def predict_genre_from_plot(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Suggest a genre for each title from its plot, and save the model."""
-    data = Snapshot(spark, data_dir)
-    return models.predict_genre(data.documents, model_folder or scratch_folder(spark, "genre-model"))
+    model = Table(spark, model_folder or scratch_folder(spark, "genre-model"), plot_genres.GENRE_VOTES)
+    return plot_genres.predict_genre(Snapshot(spark, data_dir).documents, model)
 
 
 def cluster_run_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def evaluate(spark, function, inputs, kind="string") -> dict:
 
 EXAMPLES = {
     text.without_dots: {"Dr. A.B.": "Dr AB", "...": "", None: None},
-    text.trim_spaces: {" a b 　": "a b", "\ta\n": "\ta\n", "a \n": "a \n", "​a": "​a"},
+    text.trim_spaces: {" a b\u00a0\u3000": "a b", "\ta\n": "\ta\n", "a \n": "a \n", "\u200ba": "\u200ba"},
     text.clean_name: {". A. Bel .": "A Bel"},
     text.title_key: {" Dr. VALE": "dr vale", "İZ": "iz", "ΟΔΟΣ": "οδοσ", "ÉTÉ": "été"},
     text.split_list: {"a, b,": ["a", " b", ""], "": [""], None: None},

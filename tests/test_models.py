@@ -3,12 +3,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 
-from reelmart.analytics import models
+from reelmart.analytics import models, plot_genres
 from reelmart.plans import analysis, analysis_sql
 from reelmart.sources.snapshot import Snapshot
+from reelmart.sources.tables import Table
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -70,7 +70,8 @@ def test_most_held_out_plots_get_one_of_their_genres_and_the_saved_model_agrees(
     hits = [genre in genres_of[doc_no, split] for doc_no, split, genre in predicted if split == "test"]
     assert len(hits) >= 50 and np.mean(hits) >= 0.75
 
-    scored = models.score_genre(models.labelled_plots(Snapshot(spark, folder).documents), PipelineModel.load(saved))
+    votes = Table(spark, saved, plot_genres.GENRE_VOTES).read()
+    scored = plot_genres.score_genre(plot_genres.labelled_plots(Snapshot(spark, folder).documents), votes)
     assert rows_of(scored, "doc_no", "data_split", "predicted_genre") == predicted
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from reelmart.feeds import CSV_LINES
 from reelmart.loads import revenue_files
@@ -90,6 +90,6 @@ def test_a_plain_csv_file_fills_any_table_by_position(spark, warehouse, tmp_path
     path.write_text('first;second\n"two\nlines, ""quoted""";4\n')
     warehouse.replace(spec, read_csv(spark, str(path), spec, multiLine=True))
     path.write_text("first,second\nfine,many\n")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         warehouse.replace(spec, read_csv(spark, str(path), spec))
     assert rows_of(warehouse.read(spec)) == [('two\nlines, "quoted"', 4)]

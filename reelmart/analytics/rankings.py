@@ -34,7 +34,7 @@ def film_year_totals(star: Star, facts: DataFrame) -> DataFrame:
 
 def genre_year_totals(star: Star, facts: DataFrame) -> DataFrame:
     """``revenue`` of stored films per ``genre_name`` and ``revenue_year``; each genre gets a fact in full."""
-    totals = film_year_totals(star, facts).join(star.films, "movie_id", "left_semi")
+    totals = film_year_totals(star, facts).join(star.films, "movie_id")
     by_genre = totals.join(star.genre_links(), "movie_id").groupBy("genre_name", "revenue_year")
     return by_genre.agg(F.expr("sum(revenue) AS revenue"))
 
@@ -48,13 +48,13 @@ def top_movies(
     triple it. With ``count_once`` the totals are the real takings.
     """
     links = star.genre_links(None if genre == ALL else genre)
-    totals = film_totals(star, year).join(links, "movie_id", "left_semi" if count_once else "inner")
+    totals = film_totals(star, year).join(links.select("movie_id").distinct() if count_once else links, "movie_id")
     return _ranked(totals.join(star.films, "movie_id"), "title", n)
 
 
 def top_genres(star: Star, genre: str = ALL, year: int | str = ALL, n: int = RANKING_LENGTH) -> DataFrame:
     """The genres with the highest revenue. Each genre of a film gets its full revenue."""
-    totals = film_totals(star, year).join(star.films, "movie_id", "left_semi")
+    totals = film_totals(star, year).join(star.films, "movie_id")
     return _ranked(totals.join(star.genre_links(None if genre == ALL else genre), "movie_id"), "genre_name", n)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import title_key
 from reelmart.loads.dimensions import described_films
 from reelmart.model import FILM_ATTRIBUTES
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import lookup, measured, unmatched
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.similarity import nearest_texts
+from reelmart.runtime import materialize
 
 
 def ambiguous_titles(reports: DataFrame, documents: DataFrame, films: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def known_title_keys(documents: DataFrame, films: DataFrame) -> DataFrame:
 def unknown_titles(reports: DataFrame, known: DataFrame) -> DataFrame:
     """Each distinct reported ``title`` whose ``title_key`` is not ``known``."""
     titles = reports.where("title IS NOT NULL").select("title").distinct()
-    return titles.withColumn("title_key", title_key("title")).join(known, "title_key", "left_anti")
+    return unmatched(titles.withColumn("title_key", title_key("title")), known, "title_key")
 
 
 def enrichment_backlog(reports: DataFrame, documents: DataFrame, films: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def enrichment_backlog(reports: DataFrame, documents: DataFrame, films: DataFram
 
 def suggest_matches(reports: DataFrame, documents: DataFrame, films: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unknown title key, the known key that it is most likely a typo of."""
-    known = known_title_keys(documents, films)
+    known = materialize(known_title_keys(documents, films))
     unknown = unknown_titles(reports, known).select("title_key").distinct()
     return nearest_texts(unknown.toDF("text"), known.toDF("text"), max_edits).toDF(
         "title_key", "suggested_key", "distance"

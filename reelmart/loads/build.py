@@ -17,7 +17,7 @@ from reelmart import model
 from reelmart.loads import bridges, dimensions, facts, responses, revenue_files
 from reelmart.loads.checks import delivery_checks
 from reelmart.operators.constraints import enforce
-from reelmart.runtime import in_parallel, short_lived_scratch
+from reelmart.runtime import in_parallel, materialize, short_lived_scratch
 from reelmart.schema import TableSpec
 from reelmart.sources.landing import read_lines, read_responses
 from reelmart.sources.tables import Delivery
@@ -76,7 +76,8 @@ def build_from_feeds(
     """Load typed reports and parsed documents into a new or existing warehouse."""
     warehouse = _open(reports.sparkSession, warehouse_folder, options)
     if options.strict and not warehouse.has_loaded(model.STG_REVENUES):
-        enforce(delivery_checks(reports, documents, warehouse.facts))
+        with short_lived_scratch():
+            enforce(delivery_checks(reports, documents, warehouse.facts))
     staged = {
         model.STG_REVENUES: facts.feed_as_staged(reports),
         model.STG_MOVIES: responses.documents_as_staged(documents),
@@ -90,8 +91,9 @@ def _open(spark: SparkSession, folder: str, options: BuildOptions) -> Warehouse:
 
 
 def _check_files(warehouse: Warehouse, lines: DataFrame, answers: DataFrame) -> None:
-    parsed = revenue_files.parse_lines(lines)
-    documents = responses.staged_as_documents(responses.accepted_documents(responses.parse_responses(answers)))
+    parsed = materialize(revenue_files.parse_lines(lines))
+    bodies = materialize(responses.parse_responses(answers))
+    documents = responses.staged_as_documents(responses.accepted_documents(bodies))
     enforce(
         revenue_files.line_checks(parsed)
         | responses.drift_checks(responses.key_drift(answers))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import PLACEHOLDERS, clean_name, split_list, title_key
 from reelmart.model import MEMBER_LISTS, REPORT_ORDER
 from reelmart.operators.constraints import enforce, missing_values, orphans
-from reelmart.operators.joins import relevant_to
+from reelmart.operators.joins import lookup, measured, relevant_to
 from reelmart.operators.reshape import union_all
 from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
@@ -41,16 +41,19 @@ def repeated_revenue_ids(reports: DataFrame, stored_facts: DataFrame) -> DataFra
     """Ids that a delivery repeats or shares with the fact. Several ``revenue_values`` mean a conflict."""
     staged = reports.where("id IS NOT NULL").selectExpr("id AS revenue_id", "revenue", "row_no")
     stored = relevant_to(stored_facts.select("revenue_id", "revenue"), staged, ["revenue_id"])
-    return (
-        union_all([staged, stored])
-        .groupBy("revenue_id")
-        .agg(
-            F.expr("count(row_no) AS staged_rows"),
-            F.expr("max(row_no IS NULL) AS is_stored"),
-            F.expr("count(DISTINCT revenue) AS revenue_values"),
-            F.expr("min(row_no) AS first_row_no"),
-        )
-        .where("staged_rows + int(is_stored) > 1")
+    rows = union_all([staged, stored])
+    per_id = rows.groupBy("revenue_id").agg(
+        F.expr("count(row_no) AS staged_rows"),
+        F.expr("max(row_no IS NULL) AS is_stored"),
+        F.expr("min(row_no) AS first_row_no"),
+        F.expr("1 + int(min(revenue) < max(revenue)) AS extremes"),
+    )
+    repeats = materialize(per_id.where("staged_rows + int(is_stored) > 1"))
+    # Counting distinct amounts for all ids would shuffle them twice. Only these few can have more than two.
+    unclear = measured(repeats.where("extremes = 2 AND staged_rows + int(is_stored) > 2").select("revenue_id"))
+    counted = lookup(rows, unclear, "revenue_id").groupBy("revenue_id").agg(F.expr("count(DISTINCT revenue) AS exact"))
+    return repeats.join(counted, "revenue_id", "left").selectExpr(
+        "revenue_id", "staged_rows", "is_stored", "coalesce(exact, extremes, 0) AS revenue_values", "first_row_no"
     )
 
 

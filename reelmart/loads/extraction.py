@@ -50,7 +50,9 @@ def title_requests(
     constants = {name: value for name, value in (constants or {}).items() if name != TITLE_PARAMETER}
     if KEY_PARAMETER in map(str.lower, constants):
         raise ValueError("requests are stored, so the service key must not be among their parameters")
-    titles = first_per_key(reports.where("title IS NOT NULL").select("title", *order), ["title"], order)
+    titles = reports.where("title IS NOT NULL").groupBy("title", *order[:-1]).agg(F.expr("min(row_no) AS row_no"))
+    if len(order) > 1:
+        titles = first_per_key(titles, ["title"], order)
     fixed = (F.lit(str(part)) for pair in constants.items() for part in pair)
     return number_rows(titles, [*order, "title"], "request_no").select(
         "title",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import title_key
 from reelmart.loads.dimensions import described_films
 from reelmart.model import FACT_REVENUE, REPORT_ORDER, STG_REVENUES
-from reelmart.operators.joins import hot_keys, lookup, measured, relevant_to, salted_join
+from reelmart.operators.joins import hot_keys, lookup, measured, relevant_to, salted_join, unmatched
 from reelmart.operators.ordering import first_per_key, mark_first
 from reelmart.runtime import materialize, short_lived_scratch
 from reelmart.schema import TableSpec
@@ -82,11 +82,15 @@ def judge_reports(reports: DataFrame, keys: KeyTables, stored_facts: DataFrame)
     reports = reports.selectExpr("*", "coalesce(id, string(row_no)) AS revenue_id")
     key = ["revenue_id"]
     hot = hot_keys(reports, key)
-    keyed = keys.resolve(reports).selectExpr("*", "defect IS NOT NULL AS is_defective")
+    keyed = keys.resolve(reports).drop("id").selectExpr("*", "defect IS NOT NULL AS is_defective")
     marked = mark_first(keyed, key, ["is_defective", *REPORT_ORDER], hot)
     stored_ids = relevant_to(stored_facts.selectExpr("revenue_id", "true AS is_stored"), reports, key)
-    judged = salted_join(marked, stored_ids, key, hot, "left").withColumn("reason", F.expr(_REASON))
-    return judged.select(*REJECTED_REPORTS.columns, "movie_id", "date_id", "distribution_id")
+    return (
+        salted_join(marked, stored_ids, key, hot, "left")
+        .withColumn("id", F.expr("IF(defect = 'no_id', NULL, revenue_id)"))
+        .withColumn("reason", F.expr(_REASON))
+        .select(*REJECTED_REPORTS.columns, "movie_id", "date_id", "distribution_id")
+    )
 
 
 def accepted(judged: DataFrame, *extra: str) -> DataFrame:
@@ -134,7 +138,7 @@ def preview_facts(star: Star, reports: DataFrame) -> DataFrame:
     """The facts that staged reports would add to a star whose dimensions stay as they are."""
     sound = KeyTables.of(star).resolve(reports).where("defect IS NULL").withColumnRenamed("id", "revenue_id")
     firsts = first_per_key(sound.select(*FACT_REVENUE.columns, *REPORT_ORDER), ["revenue_id"], REPORT_ORDER)
-    return firsts.join(star.facts, "revenue_id", "left_anti").drop(*REPORT_ORDER)
+    return unmatched(firsts, star.facts, "revenue_id").drop(*REPORT_ORDER)
 
 
 def preview_rejects(star: Star, reports: DataFrame, documents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from reelmart.functions.text import is_placeholder, without_dots
 from reelmart.loads.dimensions import append_members, list_pieces, with_new_keys
 from reelmart.loads.facts import KeyTables
 from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES, MemberList
-from reelmart.operators.joins import lookup, measured, relevant_to
+from reelmart.operators.joins import lookup, measured, relevant_to, unmatched
 from reelmart.operators.ordering import last_per_key
 from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
@@ -49,19 +49,21 @@ def with_merge_actions(warehouse: Warehouse, spec: TableSpec, changes: DataFrame
 
 def merge_revenue_corrections(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """Let each id's last report correct its stored takings, or insert it if its keys are known."""
-    latest = materialize(last_per_key(reports.dropna(subset=["id", "revenue"]), ["id"], ["row_no"]))
-    stored = relevant_to(warehouse.facts.selectExpr("revenue_id AS id", "struct(*) AS stored"), latest, ["id"])
+    keys = ("movie_id", "date_id", "distribution_id")
+    usable = KeyTables.of(warehouse).resolve(reports.where("id IS NOT NULL AND revenue IS NOT NULL"))
+    figures = usable.selectExpr("id", "row_no", *keys, "revenue", "theaters", "defect IS NULL AS is_sound")
+    stored = relevant_to(warehouse.facts.withColumnRenamed("revenue_id", "id"), reports, ["id"])
+    stored = stored.select("id", F.struct(*keys, "revenue", "theaters").alias("stored"))
     action = """
-        CASE WHEN stored IS NULL THEN IF(defect IS NULL, 'inserted', NULL)
+        CASE WHEN stored IS NULL THEN IF(is_sound, 'inserted', NULL)
              WHEN NOT (revenue <=> stored.revenue AND theaters <=> stored.theaters) THEN 'updated' END
     """
     changes = (
-        KeyTables.of(warehouse)
-        .resolve(latest)
+        last_per_key(figures, ["id"], ["row_no"])
         .join(stored, "id", "left")
         .selectExpr(
             "id AS revenue_id",
-            *(f"coalesce(stored.{key}, {key}) AS {key}" for key in ("movie_id", "date_id", "distribution_id")),
+            *(f"coalesce(stored.{key}, {key}) AS {key}" for key in keys),
             "revenue",
             "theaters",
             f"{action} AS merge_action",
@@ -84,7 +86,7 @@ def merge_current_films(warehouse: Warehouse, documents: DataFrame) -> DataFrame
 
     updated = lookup(stored, newest, "identity").where(attributes != F.col("newest"))
     updated = updated.selectExpr("movie_id", "identity.*", "newest.*", "'updated' AS merge_action")
-    unknown = newest.join(stored.select("identity").distinct(), "identity", "left_anti")
+    unknown = unmatched(newest, stored.select("identity").distinct(), "identity")
     unknown = unknown.selectExpr("identity.*", "newest.*", "'inserted' AS merge_action")
     inserted = with_new_keys(unknown, stored, "movie_id", FILM_IDENTITY)
     return apply_changes(warehouse, DIM_MOVIES, updated.unionByName(inserted))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.components import linked_clusters
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import lookup, measured, unmatched
 from reelmart.operators.reshape import union_all
 from reelmart.runtime import materialize
 
@@ -51,7 +51,7 @@ def _next_level(frontier: DataFrame, visited: DataFrame, memberships: DataFrame,
     entered = lookup(memberships, frontier.select("node"), "node", "left_semi")
     groups = measured(entered.groupBy("group").agg(F.expr("min(node) AS via")))
     reached = lookup(memberships, groups, "group").groupBy("node").agg(F.expr("min(via) AS via"))
-    return reached.join(visited, "node", "left_anti").selectExpr("node", f"{hops} AS hops", "via")
+    return unmatched(reached, visited, "node").selectExpr("node", f"{hops} AS hops", "via")
 
 
 def _search_small_parts(frontier: DataFrame, memberships: DataFrame, largest_part: int) -> tuple[DataFrame, DataFrame]:

@@ -86,6 +86,16 @@ def salted_join(
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def unmatched(summary: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The rows of an aggregated ``summary`` whose key is not in ``table``.
+
+    Spark may move an anti join below the aggregation, where it would meet every row of a hot key.
+    It leaves an outer join where it is.
+    """
+    matches = table.select(on, F.lit(True).alias("_matched"))
+    return summary.join(matches, on, "left").where("_matched IS NULL").drop("_matched")
+
+
 def relevant_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least the ``table`` rows whose key is in ``rows``.
 

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, measured
 from reelmart.operators.ordering import first_per_key, number_within
 from reelmart.runtime import materialize
 
 WINDOW_CHARACTERS = 12
+_WINDOW = ("window_no", "piece")
 
 
 def nearest_texts(queries: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -24,39 +24,46 @@ def nearest_texts(queries: DataFrame, known: DataFrame, max_edits: int = 2) -> D
     becomes equal after deleting k characters from each. So any one window finds all partners, and
     each query uses the window that the fewest known texts share: common words are never joined on.
     """
-    queries, known = (materialize(texts.select("text", F.xxhash64("text").alias("id"))) for texts in (queries, known))
-    probes = materialize(_signatures(queries, max_edits, slack=0))
-    index = _signatures(known, max_edits, slack=max_edits).selectExpr("signature", "id AS known_id")
-    index = materialize(lookup(index, probes.select("signature").distinct(), "signature", "left_semi"))
-
-    crowding = lookup(probes, index.groupBy("signature").count(), "signature", "left")
-    costs = crowding.groupBy("id", "window_no").agg(F.expr("coalesce(sum(count), 0) AS cost"))
-    chosen = probes.join(first_per_key(costs, ["id"], ["cost", "window_no"]), ["id", "window_no"], "left_semi")
-    candidates = index.join(chosen, "signature").select("id", "known_id").distinct()
-
-    compared = candidates.join(queries, "id").join(known.toDF("nearest", "known_id"), "known_id")
+    queries = materialize(queries.select("text", F.xxhash64("text").alias("id")))
+    probes = materialize(_signatures(_windows(queries), max_edits).select("id", "window_no", "signature"))
+    known_windows = _windows(known, slack=max_edits)
+    pieces = known_windows.groupBy(*_WINDOW).agg(F.expr("count(*) AS texts"))
+    index = materialize(_signatures(pieces, max_edits).join(probes.select("signature").distinct(), "signature"))
+
+    crowds = index.groupBy("signature").agg(F.expr("sum(texts) AS texts"))
+    costs = lookup(probes, crowds, "signature", "left").groupBy("id", "window_no")
+    cheapest = first_per_key(costs.agg(F.expr("coalesce(sum(texts), 0) AS cost")), ["id"], ["cost", "window_no"])
+    near_pieces = probes.join(cheapest, ["id", "window_no"]).join(index, ["signature", "window_no"])
+    wanted = measured(near_pieces.select("id", *_WINDOW).distinct().join(queries, "id"))
+
+    compared = lookup(known_windows.withColumnRenamed("text", "nearest"), wanted, _WINDOW)
     close = compared.select("text", "nearest", F.levenshtein("text", "nearest", max_edits).alias("distance"))
     best = first_per_key(close.where("distance >= 0"), ["text"], ["distance", "nearest"])
     return queries.join(best, "text", "left").select("text", "nearest", "distance")
 
 
-def _signatures(texts: DataFrame, edits: int, slack: int) -> DataFrame:
-    """A hash for each way of deleting ``edits`` characters from each window, the last one padded.
+def _windows(texts: DataFrame, slack: int = 0) -> DataFrame:
+    """Each text once per window, with the ``piece`` that lies in it, padded to full width.
 
     With ``slack``, windows also cover the positions that a text longer by that much would have.
     """
     width = WINDOW_CHARACTERS
-    cuts = ", ".join(f"array{(0, *gone, width + 1)}" for gone in combinations(range(1, width + 1), edits))
-    kept = ", ".join(f"substr(piece, cut[{gap}] + 1, cut[{gap + 1}] - cut[{gap}] - 1)" for gap in range(edits + 1))
-    return (
-        texts.selectExpr("*", f"explode(sequence(0, int((length(text) + {slack} - 1) div {width}))) AS window_no")
-        .selectExpr("id", "window_no", f"rpad(substr(text, window_no * {width} + 1, {width}), {width}) AS piece")
-        .selectExpr(
-            "id",
-            "window_no",
-            f"explode(array_distinct(transform(array({cuts}), cut -> xxhash64(window_no, concat({kept}))))) AS signature",
+    numbers = f"explode(sequence(0, int((length(text) + {slack} - 1) div {width}))) AS window_no"
+    piece = f"rpad(substr(text, window_no * {width} + 1, {width}), {width}) AS piece"
+    return texts.selectExpr("*", numbers).selectExpr("*", piece)
+
+
+def _signatures(windows: DataFrame, edits: int) -> DataFrame:
+    """Each window with a hash of every text that deleting ``edits`` characters from its piece can leave."""
+    rows = windows.selectExpr("*", "piece AS rest", "1 AS start")
+    for _ in range(edits):
+        rows = (
+            rows.selectExpr("*", f"explode(sequence(start, {WINDOW_CHARACTERS - edits + 1})) AS cut")
+            # Within a run of equal characters, every cut leaves the same text.
+            .where("cut = start OR substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
+            .selectExpr(*windows.columns, "overlay(rest PLACING '' FROM cut FOR 1) AS rest", "cut AS start")
         )
-    )
+    return rows.selectExpr(*windows.columns, "xxhash64(window_no, rest) AS signature")
 
 
 def similar_sets(items: DataFrame, threshold: Fraction = Fraction(1, 2), min_size: int = 1) -> DataFrame:

@@ -21,7 +21,7 @@ def deliveries(rows: DataFrame, order: Column, count: int) -> Iterator[DataFrame
     """Cut ``rows`` into ``count`` consecutive parts of similar size along a number or time that is never null."""
     fractions = [step / count for step in range(1, count)]
     kind = rows.select(order).schema[0].dataType
-    cuts = rows.agg(F.percentile_approx(order, fractions).cast("array<string>")).first()[0] if fractions else None
+    cuts = rows.agg(F.percentile_approx(order, fractions, 100).cast("array<string>")).first()[0] if fractions else None
     rest = rows
     for cut in cuts or [None] * len(fractions):
         bound = F.lit(cut).cast(kind)

@@ -62,44 +62,53 @@ def spelling_variants(star: Star) -> DataFrame:
 def director_actor_pairs(star: Star) -> DataFrame:
     """Directors and actors with at least two films together, and what those films earned.
 
-    Of two shared films, the one with the smaller crew is neither person's largest. So pairs are
-    formed without each person's largest film, and one giant crew pairs nobody. The one film that
-    this can miss, the smaller of the two people's largest, is then looked up for each pair.
+    Of two shared films, the one with the smaller crew is neither person's largest. So every pair
+    that matters turns up without each person's largest film, and one giant crew pairs nobody.
     """
     credits = real_credits(star, "director", "actor")
     crews = credits.groupBy("movie_id").agg(F.expr("count(*) AS crew"))
     films = measured(crews.join(film_gross(star), "movie_id", "left").fillna({"gross": 0}))
     credits = materialize(lookup(credits, films, "movie_id", keys_from=star.credits))
-    largest = credits.groupBy(PERSON).agg(F.expr("max(struct(crew, movie_id, gross)) AS largest"))
-    smaller = materialize(lookup(credits, largest, PERSON).where("movie_id != largest.movie_id"))
 
-    def side(role: str) -> DataFrame:
-        return smaller.where(F.col("credit_role") == role).selectExpr(
+    pairs = _with_left_out_film(_pairs_in_smaller_films(credits), credits)
+    named = repeated = measured(pairs.where("films >= 2"))
+    for role in ("director", "actor"):
+        names = real_people(star, role).selectExpr(f"person_id AS {role}_id", f"person_name AS {role}_name")
+        named = lookup(named, names, f"{role}_id", keys_from=repeated)
+    return named.select("director_id", "actor_id", "director_name", "actor_name", "films", "total_revenue")
+
+
+def _pairs_in_smaller_films(credits: DataFrame) -> DataFrame:
+    """``films`` and ``total_revenue`` per pair, over the films that are the largest of neither."""
+    largest = credits.groupBy(PERSON).agg(F.expr("max(struct(crew, movie_id)) AS largest"))
+    smaller = materialize(lookup(credits, largest, PERSON).where("movie_id != largest.movie_id"))
+    actors, directors = (
+        smaller.where(F.col("credit_role") == role).selectExpr(
             "movie_id", "gross", f"person_id AS {role}_id", f"largest AS {role}_largest"
         )
-
-    pairs = (
-        lookup(side("actor"), side("director").drop("gross"), "movie_id")
+        for role in ("actor", "director")
+    )
+    return (
+        lookup(actors, directors.drop("gross"), "movie_id")
         .groupBy("director_id", "actor_id", "director_largest", "actor_largest")
         .agg(F.expr("count(*) AS films"), F.expr("sum(gross) AS total_revenue"))
-        .selectExpr(
-            "*",
-            "least(director_largest, actor_largest).movie_id AS movie_id",
-            "IF(director_largest < actor_largest, 'actor', 'director') AS credit_role",
-            "IF(director_largest < actor_largest, actor_id, director_id) AS person_id",
-        )
     )
-    completed = lookup(measured(pairs), credits, [*PERSON, "movie_id"], "left").selectExpr(
+
+
+def _with_left_out_film(pairs: DataFrame, credits: DataFrame) -> DataFrame:
+    """Of two people's largest films only the smaller can be shared. It counts if the other person is in it."""
+    asked = pairs.selectExpr(
+        "*",
+        "least(director_largest, actor_largest).movie_id AS movie_id",
+        "IF(director_largest < actor_largest, 'actor', 'director') AS credit_role",
+        "IF(director_largest < actor_largest, actor_id, director_id) AS person_id",
+    )
+    return lookup(measured(asked), credits, [*PERSON, "movie_id"], "left").selectExpr(
         "director_id",
         "actor_id",
         "films + int(gross IS NOT NULL) AS films",
         "total_revenue + coalesce(gross, 0) AS total_revenue",
     )
-    named = repeated = measured(completed.where("films >= 2"))
-    for role in ("director", "actor"):
-        names = real_people(star, role).selectExpr(f"person_id AS {role}_id", f"person_name AS {role}_name")
-        named = lookup(named, names, f"{role}_id", keys_from=repeated)
-    return named.select("director_id", "actor_id", "director_name", "actor_name", "films", "total_revenue")
 
 
 def similar_films(star: Star, threshold: Fraction = Fraction(1, 2), min_crew: int = 3) -> DataFrame:

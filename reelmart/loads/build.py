@@ -6,6 +6,7 @@ build, a refresh and a restart after a failure are all the same call.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from reelmart.sources.landing import read_lines, read_responses
 from reelmart.sources.tables import Delivery
 from reelmart.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -135,5 +138,8 @@ def _fact_and_bridge_steps(
 
 
 def _run_unfinished(warehouse: Warehouse, steps: Sequence[_Step]) -> None:
+    unfinished = [step for step in steps if not warehouse.has_loaded(*step.writes)]
+    for step in steps:
+        log.info("%s: %s", step.writes[0].name, "loading" if step in unfinished else "already holds this delivery")
     with short_lived_scratch():
-        in_parallel(warehouse.spark, *(step.run for step in steps if not warehouse.has_loaded(*step.writes)))
+        in_parallel(warehouse.spark, *(step.run for step in unfinished))

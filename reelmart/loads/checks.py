@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,50 +85,58 @@ def delivery_checks(reports: DataFrame, documents: DataFrame, stored_facts: Data
     }
 
 
-def check_foreign_keys(
-    star: Star, side_table: Table, purged_names: tuple[str, ...] = PURGED_NAMES, strict: bool = False
-) -> DataFrame:
-    """Count the rows that would have no parent if the members called ``purged_names`` were deleted.
+class _Child(NamedTuple):
+    """A table and, for each of its foreign keys, the parent rows. A key goes by its last column."""
 
-    The orphans themselves go to ``side_table``. With ``strict``, finding one raises an error.
-    """
-
-    def kept(dimension: DataFrame, name_column: str) -> DataFrame:
-        return dimension.where(~F.col(name_column).isin(*purged_names))
+    name: str
+    rows: DataFrame
+    parents: dict[tuple[str, ...], DataFrame]
 
-    films = star.films
-    children = {"stored_revenue": star.facts, "stored_film_genres": star.film_genres, "stored_credits": star.credits}
-    foreign_keys = [
-        ("stored_revenue", ["movie_id"], films),
-        ("stored_revenue", ["date_id"], star.calendar),
-        ("stored_revenue", ["distribution_id"], kept(star.distributors, "distributor_name")),
-        ("stored_film_genres", ["movie_id"], films),
-        ("stored_film_genres", ["genre_id"], kept(star.genres, "genre_name")),
-        ("stored_credits", ["movie_id"], films),
-        ("stored_credits", ["credit_role", "person_id"], kept(star.people, "person_name")),
-    ]
-    found = side_table.replace(
-        union_all(
-            orphans(children[child], parent, key).selectExpr(
-                f"'{child}' AS child_table",
+    def orphan_rows(self) -> DataFrame:
+        return union_all(
+            orphans(self.rows, parent, key).selectExpr(
+                f"'{self.name}' AS child_table",
                 f"'{key[-1]}' AS child_column",
                 f"to_json(struct({', '.join(key)})) AS orphan_key",
                 "to_json(struct(*)) AS child_row",
             )
-            for child, key, parent in foreign_keys
+            for key, parent in self.parents.items()
         )
-    )
+
+    def rows_checked(self) -> DataFrame:
+        counted = self.rows.selectExpr(f"'{self.name}' AS child_table", "count(*) AS rows_checked")
+        return counted.withColumn("child_column", F.explode(F.lit([key[-1] for key in self.parents])))
+
+
+def _children(star: Star, purged_names: Sequence[str]) -> list[_Child]:
+    def kept(dimension: DataFrame, name_column: str) -> DataFrame:
+        return dimension.where(~F.col(name_column).isin(*purged_names))
+
+    film = {("movie_id",): star.films}
+    day = {("date_id",): star.calendar}
+    distributor = {("distribution_id",): kept(star.distributors, "distributor_name")}
+    genre = {("genre_id",): kept(star.genres, "genre_name")}
+    person = {("credit_role", "person_id"): kept(star.people, "person_name")}
+    return [
+        _Child("stored_revenue", star.facts, film | day | distributor),
+        _Child("stored_film_genres", star.film_genres, film | genre),
+        _Child("stored_credits", star.credits, film | person),
+    ]
+
+
+def check_foreign_keys(
+    star: Star, side_table: Table, purged_names: Sequence[str] = PURGED_NAMES, strict: bool = False
+) -> DataFrame:
+    """Per foreign key, count the rows that would have no parent if the members called ``purged_names`` were deleted.
+
+    The orphans themselves go to ``side_table``. With ``strict``, finding one raises an error.
+    """
+    children = _children(star, purged_names)
+    found = side_table.replace(union_all(child.orphan_rows() for child in children))
     if strict:
         enforce({"rows without a parent": found})
-
-    checked = union_all(
-        rows.selectExpr(f"'{child}' AS child_table", "count(*) AS rows_checked").withColumn(
-            "child_column", F.explode(F.lit([key[-1] for name, key, _ in foreign_keys if name == child]))
-        )
-        for child, rows in children.items()
-    )
     return (
-        union_all([checked, found])
+        union_all([*(child.rows_checked() for child in children), found])
         .groupBy("child_table", "child_column")
         .agg(
             F.expr("max(rows_checked) AS rows_checked"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics.documents import with_newest_document
 from reelmart.functions.text import is_placeholder, without_dots
-from reelmart.loads.dimensions import append_members, list_pieces, with_new_keys
+from reelmart.loads.dimensions import list_pieces, load_members, with_new_keys
 from reelmart.loads.facts import KeyTables
 from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES, MemberList
 from reelmart.operators.joins import lookup, measured, relevant_to, unmatched
@@ -95,23 +95,29 @@ def merge_current_films(warehouse: Warehouse, documents: DataFrame) -> DataFrame
 def sync_genre_bridge(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Make each film's genres those of its newest document. Returns what was added and removed, by name."""
     described = materialize(with_newest_document(warehouse.films, documents.where("genre IS NOT NULL"), "genre"))
-    wanted = list_pieces(described, GENRES).selectExpr("movie_id", "genre_name", "'add' AS change_kind")
-    present = warehouse.genre_links().join(described, "movie_id", "left_semi")
-    differences = materialize(
-        wanted.union(present.selectExpr("movie_id", "genre_name", "'remove'"))
+    links_before = warehouse.genre_links()
+    load_members(warehouse, described, GENRES)
+
+    # The bridge is compared as it is now: a dangling pair may point at the key that a new genre just got.
+    differences = materialize(_genre_differences(described, warehouse.genre_links()))
+    newest_keys = warehouse.genres.groupBy("genre_name").agg(F.expr("max(genre_id) AS genre_id"))
+    inserted = lookup(differences.where("change_kind = 'add'"), newest_keys, "genre_name")
+    deleted = lookup(differences.where("change_kind = 'remove'"), warehouse.genres, "genre_name")
+    action = F.expr("IF(change_kind = 'add', 'inserted', 'deleted')")
+    apply_changes(warehouse, GENRES.bridge, inserted.unionByName(deleted).withColumn("merge_action", action))
+    return _genre_differences(described, links_before)
+
+
+def _genre_differences(described: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of ``movie_id`` and ``genre_name`` that only the documents have (add) or only the links (remove)."""
+    wanted = list_pieces(described, GENRES).selectExpr("movie_id", "genre_name", "true AS is_wanted")
+    present = links.join(described, "movie_id", "left_semi").selectExpr("movie_id", "genre_name", "false")
+    return (
+        wanted.union(present)
         .groupBy("movie_id", "genre_name")
-        .agg(F.expr("IF(min(change_kind) = max(change_kind), min(change_kind), NULL) AS change_kind"))
+        .agg(F.expr("CASE WHEN every(is_wanted) THEN 'add' WHEN NOT any(is_wanted) THEN 'remove' END AS change_kind"))
         .where("change_kind IS NOT NULL")
     )
-    additions = differences.where("change_kind = 'add'")
-    append_members(warehouse, GENRES.dimension, additions.select("genre_name"))
-
-    genres = warehouse.genres
-    inserted = lookup(additions, genres.groupBy("genre_name").agg(F.expr("max(genre_id) AS genre_id")), "genre_name")
-    deleted = lookup(differences.where("change_kind = 'remove'"), genres, "genre_name")
-    action = F.expr("IF(change_kind = 'add', 'inserted', 'deleted')")
-    apply_changes(warehouse, GENRES.bridge, inserted.unionByName(deleted).withColumn("merge_action", action))
-    return differences
 
 
 def purge_placeholders(warehouse: Warehouse, members: MemberList) -> DataFrame:

@@ -122,7 +122,7 @@ def wide_documents(responses: DataFrame, max_columns: int = 2_000) -> DataFrame:
     """One row per JSON object, with a column for every flat key that any of them has.
 
     Nothing is lost if keys don't fit: those beyond the ``max_columns`` most frequent, and those
-    whose name is taken but for its case, go to a map column ``other_keys``, which exists only then.
+    whose name is taken but for its case, are kept as JSON in ``other_keys``, which exists only then.
     """
     entries = "map_from_arrays(leaves.flat_key, leaves.leaf_value) AS entries"
     documents = materialize(_flattened(responses).selectExpr("response_id", entries))
@@ -134,7 +134,8 @@ def wide_documents(responses: DataFrame, max_columns: int = 2_000) -> DataFrame:
     placed = sorted(filter(None, by_name.values()))
     columns = [F.col("entries")[key].alias(key) for key in placed]
     if len(placed) < len(keys):
-        columns.append(F.map_filter("entries", lambda key, _: ~key.isin(placed)).alias("other_keys"))
+        others = F.to_json(F.map_filter("entries", lambda key, _: ~key.isin(placed)))
+        columns.append(F.nullif(others, F.lit("{}")).alias("other_keys"))
     return documents.select("response_id", *columns)
 
 

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.runtime import materialize
+from reelmart.runtime import broadcast_limit, estimated_bytes, materialize
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -17,12 +17,12 @@ MIN_HOT_ROWS_SETTING = "spark.reelmart.minHotRows"
 MIN_HOT_ROWS = 10_000
 # The most frequent keys that are examined. Any other key holds under a thousandth of the rows.
 KEYS_EXAMINED = 1_000
+# A Bloom filter still keeps most other keys out when it stands for this many times its own size.
+BLOOM_REACH = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -57,8 +57,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     keys = rows.select(*on)
     if fits_broadcast(keys):
         return []
-    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(KEYS_EXAMINED))
-    total, candidates = keys.agg(F.count("*"), frequent).first()
+    total, candidates = keys.selectExpr("count(*)", f"approx_top_k({_key_hash(rows, on)}, {KEYS_EXAMINED})").first()
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     floor = max(min_rows, total / (2 * _shuffle_partitions(rows)))
     return [key for key, count in candidates if count >= floor]
@@ -66,8 +65,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
 
 def has_hot_key(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
     """Whether a row's key is among the ``hot`` ones of ``rows``. It may be asked of another table too."""
-    # An int and a bigint of equal value hash differently, so every table uses the types of ``rows``.
-    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on)).isin(*hot)
+    return F.expr(f"{_key_hash(rows, on)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
 
 
 def salted_join(
@@ -97,16 +95,26 @@ def unmatched(summary: DataFrame, table: DataFrame, on: str) -> DataFrame:
 
 
 def relevant_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least the ``table`` rows whose key is in ``rows``.
+    """At least the ``table`` rows whose key is in ``rows``, nulls being equal.
 
-    When a small delivery meets a large table, this drops the rest during the scan, so that the join
-    or grouping that follows doesn't shuffle the whole table.
+    When a delivery meets a much larger table, this drops most other rows during the scan, so that
+    the join or grouping that follows doesn't shuffle the whole table. The keys travel as a Bloom
+    filter, three bits in one 64-bit word each, which has only as many words as may be broadcast.
     """
-    keys = rows.select(*on)
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    limit, table_size = broadcast_limit(table.sparkSession), estimated_bytes(table)
+    if table_size <= limit or estimated_bytes(rows.select(*on)) >= min(table_size / 2, BLOOM_REACH * limit):
         return table
-    wanted = keys.distinct().select(F.struct(*on).alias("_key"))
-    return table.join(F.broadcast(wanted), F.struct(*on) == F.col("_key"), "left_semi")
+    spot = _key_hash(table, on)
+    word = f"pmod(shiftright({spot}, 18), {max(limit // 16, 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({spot}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "left_semi")
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
+    # An int and a bigint of equal value hash differently, so every table uses the types of ``rows``.
+    typed = (f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    return f"xxhash64({', '.join(typed)})"
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

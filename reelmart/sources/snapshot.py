@@ -36,6 +36,7 @@ class Snapshot(Star):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[TableSpec, DataFrame] = {}
 
     @property
     def reports(self) -> DataFrame:
@@ -93,4 +94,6 @@ class Snapshot(Star):
         return f"{self.folder}/{STORED_AS.get(spec.name, spec.name)}.parquet"
 
     def _scan(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self._path(spec))
+        if spec not in self._opened:
+            self._opened[spec] = self.spark.read.schema(spec.ddl).parquet(self._path(spec))
+        return self._opened[spec]

@@ -9,6 +9,7 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,8 @@ from reelmart.operators.reshape import align
 from reelmart.schema import TableSpec
 from reelmart.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 class Delivery(NamedTuple):
     """Names one fixed piece of input. A source that delivers in sequence, like a stream, counts up ``number``."""
@@ -54,6 +57,7 @@ class Table:
         self.spec = spec
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._last_seen = _Version()
+        self._last_read: tuple[_Version | None, DataFrame | None] = (None, None)
 
     @property
     def version(self) -> int:
@@ -74,8 +78,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't show in the returned frame."""
-        current = self._current()
-        return self._scan(current.folders, current.adopted)
+        current, (read_at, rows) = self._current(), self._last_read
+        # Opening a large table means listing all its files, so it is done once per version.
+        if read_at != current:
+            rows = self._scan(current.folders, current.adopted)
+            self._last_read = (current, rows)
+        return rows
 
     def read_partitions(self, partitions: list[int]) -> DataFrame:
         """The rows of some partitions, without opening the folders of the others."""
@@ -183,6 +191,7 @@ class Table:
         version = replace(changed, number=changed.number + 1, schema=self.spec.ddl, deliveries=deliveries)
         self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version), indent=1))
         self._last_seen = version
+        log.info("published version %d of %s", version.number, self.path)
 
 
 def _file_name(number: int) -> str:

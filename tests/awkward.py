@@ -10,7 +10,7 @@ import random
 import uuid
 from datetime import date, datetime, timedelta
 
-LONG_TITLE = "The long way round the old harbour wall, " * 6
+LONG_TITLE = "The long way past the old harbour wall, " * 6
 TITLES = [
     *("Kiln", "Kiln", "Kiln", "kiln", "Kiln ", "K.iln", "\u00a0Kiln\u3000", "Kiln\t", "Dr. Vale", "Dr Vale"),
     *("", " ", ".", "N/A", "All", 'O\'Neil "Q", a; b|c\\', "İZ", "iz", "ΟΔΟΣ", "οδοσ", "庭", "🎈 Up", "Ａ Up"),

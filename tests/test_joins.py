@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import hot_keys, lookup, relevant_to
+from reelmart.operators.joins import fits_broadcast, hot_keys, lookup, relevant_to
 from tests.support import physical_plan, rows_of, session_with
 
 
@@ -35,9 +35,11 @@ def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), names(spark), "key"))
 
 
-def test_a_small_delivery_thins_out_a_large_table(spark):
-    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"})
-    table = session.range(10_000).selectExpr("nullif(id, 0) AS key")
-    delivery = session.range(3).selectExpr("nullif(id, 0) AS key")
-    assert rows_of(relevant_to(table, delivery, ["key"])) == [(None,), (1,), (2,)]
+def test_a_delivery_too_large_to_broadcast_still_thins_out_a_table(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"})
+    table = session.range(100_000).selectExpr("nullif(id, 0) AS key")
+    delivery = session.range(500).selectExpr("int(nullif(id, 0)) AS key")
+    assert not fits_broadcast(delivery)
+    kept = set(rows_of(relevant_to(table, delivery, ["key"])))
+    assert set(rows_of(delivery)) <= kept and len(kept) < 5_000
     assert relevant_to(table, table, ["key"]) is table

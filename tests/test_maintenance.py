@@ -84,6 +84,13 @@ def test_genres_follow_the_newest_document_and_undescribed_films_keep_theirs(spa
     assert merges.sync_genre_bridge(star, delivery).isEmpty()
 
 
+def test_a_new_genre_may_get_the_key_of_a_dangling_pair(spark, star):
+    star.rewrite(GENRES.bridge, lambda pairs: pairs.union(spark.sql("SELECT 1, 3")))
+    delivery = documents(spark, document(1, genre="Drama, N/A, Noir"))
+    assert rows_of(merges.sync_genre_bridge(star, delivery)) == [(1, "Noir", "add")]
+    assert rows_of(star.film_genres) == [(1, 1), (1, 2), (1, 3), (4, 2)]
+
+
 def test_a_stopped_purge_leaves_no_orphan_and_can_be_finished(star, monkeypatch):
     crash_before_publishing(monkeypatch, GENRES.dimension.name)
     with pytest.raises(Crash):

@@ -88,16 +88,16 @@ def test_the_wide_table_holds_exactly_the_leaves(spark):
     wide = staging.flatten_documents_wide(spark, folder)
     cells = {}
     for row in map(lambda row: row.asDict(), wide.collect()):
-        response_id, others = row.pop("response_id"), row.pop("other_keys", {})
+        response_id, others = row.pop("response_id"), json.loads(row.pop("other_keys", None) or "{}")
         cells |= {(response_id, key): value for key, value in (row | others).items() if value is not None}
     assert cells == {(response_id, key): value for response_id, key, _, value in leaves if value is not None}
 
 
-def test_keys_that_get_no_column_are_kept_in_a_map(spark):
+def test_keys_that_get_no_column_are_kept_as_json(spark):
     bodies = ['{"a.b": 1, "Title": "x", "title": "y", "response_id": 9}'] * 2 + ['{"rare": 2}']
     wide = responses.wide_documents(answers(spark, *bodies), max_columns=4)
     assert wide.columns == ["response_id", "Title", "a.b", "other_keys"]
-    assert rows_of(wide)[1:] == [(1, "x", "1", {"title": "y", "response_id": "9"}), (2, None, None, {"rare": "2"})]
+    assert rows_of(wide)[1:] == [(1, "x", "1", '{"title":"y","response_id":"9"}'), (2, None, None, '{"rare":"2"}')]
 
 
 def test_parsed_documents_lose_no_rating_on_the_way_into_staging(spark):

@@ -8,25 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.summaries import most_frequent, sketch_per_group
 from reelmart.schema import TableSpec
 from reelmart.sources.tables import Table
 
 TITLE_SKETCHES = TableSpec("title_sketches", dict(distributor="string", report_year="int", sketch="binary"))
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
-SKETCH_BITS = 14
-# A quantile is off by at most one rank in this many.
-QUANTILE_ACCURACY = 2_000
-# A frequent value's count is off by less than 0.04% of all rows.
-TRACKED_VALUES = 10_000
+HLL_BITS = 14
+# A KLL sketch of this size is off by about 0.1% of the ranks at most.
+KLL_SIZE = 3_000
 
 
 def add_title_sketches(table: Table, reports: DataFrame) -> None:
     """Append a delivery's summaries of titles per distributor and year. Repeating one changes no estimate."""
     complete = reports.dropna(subset=["title", "distributor", "report_date"])
+    titles = complete.selectExpr("distributor", "year(report_date) AS report_year", "title")
     # Titles go in as hashes because the sketch would skip the empty string.
-    sketch = F.hll_sketch_agg(F.xxhash64("title"), SKETCH_BITS).alias("sketch")
-    table.append(complete.groupBy("distributor", F.year("report_date").alias("report_year")).agg(sketch))
+    build = f"hll_sketch_agg(xxhash64(title), {HLL_BITS})"
+    table.append(sketch_per_group(titles, ["distributor", "report_year"], build, "hll_union_agg(sketch)").drop("rows"))
 
 
 def distinct_titles(sketches: DataFrame) -> DataFrame:
@@ -40,24 +40,20 @@ def distinct_titles(sketches: DataFrame) -> DataFrame:
 
 def takings_per_theater(reports: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of a report's revenue per theater, for each year."""
-    quantiles = F.percentile_approx(F.expr("revenue / theaters"), [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return (
-        reports.where("report_date IS NOT NULL AND revenue IS NOT NULL AND theaters > 0")
-        .groupBy(F.year("report_date").alias("report_year"))
-        .agg(F.count("*").alias("reports"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
-        .selectExpr("*", "explode(quantiles) AS (percent_no, per_theater)")
-        .select("report_year", "percent_no", "reports", "per_theater")
-    )
+    usable = reports.where("report_date IS NOT NULL AND revenue IS NOT NULL AND theaters > 0")
+    takings = usable.selectExpr("year(report_date) AS report_year", "revenue / theaters AS per_theater")
+    build = f"kll_sketch_agg_double(per_theater, {KLL_SIZE})"
+    sketches = sketch_per_group(takings, ["report_year"], build, f"kll_merge_agg_double(sketch, {KLL_SIZE})")
+    quantiles = ", ".join(f"{one:d}, kll_sketch_get_quantile_double(sketch, {one / 100}D)" for one in percents)
+    estimates = sketches.selectExpr("*", f"explode(map({quantiles})) AS (percent_no, per_theater)")
+    return estimates.selectExpr("report_year", "percent_no", "rows AS reports", "per_theater")
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0045) -> DataFrame:
     """The values that make up an estimated ``min_share`` of a text column's non-null rows, in one scan."""
     cells = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
-    top = F.expr(f"approx_top_k(value, {math.ceil(1 / min_share)}, {TRACKED_VALUES}) AS top")
     return (
-        cells.groupBy("column_name")
-        .agg(F.expr("count(*) AS filled"), top)
-        .selectExpr("column_name", "filled", "inline(top) AS (key_value, estimated_rows)")
-        .where(F.col("estimated_rows") >= F.col("filled") * min_share)
-        .drop("filled")
+        most_frequent(cells, ["column_name"], "value", math.ceil(1 / min_share))
+        .where(F.col("count") >= F.col("rows") * min_share)
+        .selectExpr("column_name", "item AS key_value", "count AS estimated_rows")
     )

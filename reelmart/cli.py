@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import feeds, model
-from reelmart.analytics import rankings
-from reelmart.loads import checks, extraction, facts, marts, revenue_files
-from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files
+from reelmart.analytics import box_office, feed_quality, people, rankings
+from reelmart.loads import checks, extraction, facts, marts, merges, revenue_files
+from reelmart.loads.build import QUARANTINE_TABLES, BuildOptions, build_from_feeds, build_from_files
 from reelmart.plans.catalog import JOBS
 from reelmart.runtime import build_session, short_lived_scratch
 from reelmart.sources.film_service import FilmService
@@ -22,6 +22,22 @@ from reelmart.streaming import loads as stream_loads, totals as stream_totals
 from reelmart.streaming.batches import read_feed
 from reelmart.warehouse import Warehouse
 
+STAR_TABLES = {spec.name: spec for spec in model.ALL_TABLES}
+
+REPORTS = {
+    "daily-chart": box_office.daily_chart,
+    "runs": box_office.film_runs,
+    "decay": box_office.revenue_decay,
+    "market-share": box_office.distributor_market_share,
+    "genre-shares": box_office.genre_revenue_allocated,
+    "genre-trend": box_office.monthly_revenue_trend,
+    "top-people": people.top_people,
+    "partnerships": people.director_actor_pairs,
+    "similar-films": people.similar_films,
+    "gaps": feed_quality.reporting_gaps,
+    "suspect-days": feed_quality.suspect_takings,
+}
+
 # The streams over a landing folder of typed rows: the job, its feed, and the tables that show its result.
 FEED_STREAMS = {
     "facts": (stream_loads.load_arriving_reports, feeds.REVENUE_REPORTS, [model.FACT_REVENUE]),
@@ -62,6 +78,16 @@ def retry(spark: SparkSession, args: Namespace) -> DataFrame:
     return recovered.selectExpr("count(*) AS recovered_reports", "sum(revenue) AS recovered_revenue")
 
 
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Let a data folder's feeds change stored rows: corrected takings, current film attributes or genres."""
+    warehouse, data = _existing(spark, args), Snapshot(spark, args.data)
+    if args.merge == "revenue":
+        return merges.merge_revenue_corrections(warehouse, data.reports).groupBy("merge_action").count()
+    if args.merge == "films":
+        return merges.merge_current_films(warehouse, data.documents).groupBy("merge_action").count()
+    return merges.sync_genre_bridge(warehouse, data.documents).groupBy("change_kind").count()
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep tables current from a landing folder. Starting again resumes where the stream stopped."""
     warehouse = _existing(spark, args) if args.stream == "facts" else Warehouse(spark, args.warehouse)
@@ -88,8 +114,16 @@ def filters(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SQL statement over the warehouse tables."""
-    return _existing(spark, args).sql(args.statement, dict(args.param))
+    """Run a SQL query over the tables of the star and the quarantine."""
+    warehouse = _existing(spark, args)
+    rejects = {spec.name: warehouse.read(spec) for spec in QUARANTINE_TABLES}
+    result = warehouse.sql(args.statement, dict(args.param), **rejects)
+    return warehouse.append(STAR_TABLES[args.into], result) if args.into else result
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute a report from the warehouse."""
+    return _saved(REPORTS[args.report](_existing(spark, args)), args.output)
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,18 +141,21 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Gather a table's small files into large ones, and list the folders that it no longer needs."""
-    table = _existing(spark, args).table(next(spec for spec in model.ALL_TABLES if spec.name == args.table))
+    table = _existing(spark, args).table(STAR_TABLES[args.table])
     table.compact()
     return spark.createDataFrame([(path,) for path in table.unused_paths()], "unused_folder string")
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job on a data folder, which is only read."""
-    result = JOBS[args.name](spark, args.data)
-    if not args.output:
+    return _saved(JOBS[args.name](spark, args.data), args.output)
+
+
+def _saved(result: DataFrame, folder: str | None) -> DataFrame:
+    if not folder:
         return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
 
 
 def _options(args: Namespace) -> BuildOptions:
@@ -152,6 +189,7 @@ ARGUMENTS = {
     "--strict": dict(help="fail on bad input instead of quarantining it", action="store_true"),
     "--forgiving-titles": dict(help="match titles whatever their dots, outer spaces or case", action="store_true"),
     "--stop-after": dict(help="end the run early; running again completes it", choices=["staging", "dimensions"]),
+    "merge": dict(help="what to bring up to date", choices=["revenue", "films", "genres"]),
     "stream": dict(help="what to keep current", choices=["csv", *FEED_STREAMS]),
     "--landing": dict(help="the folder in which new files appear", required=True),
     "--every": dict(help="how often to look for files, such as '1 minute'; without it, take what is there and end"),
@@ -161,8 +199,10 @@ ARGUMENTS = {
     "--top": dict(help="the length of the ranking", type=int, default=rankings.RANKING_LENGTH),
     "--count-once": dict(help="count a fact once, not once per genre of its film", action="store_true"),
     "statement": dict(help="SQL in which :name stands for a --param"),
+    "--into": dict(help="append the result to this table, by column name", choices=list(STAR_TABLES), metavar="TABLE"),
+    "report": dict(help="which report", choices=list(REPORTS)),
     "--target": dict(help="the export folder", required=True),
-    "table": dict(help="a table of the star", choices=[spec.name for spec in model.ALL_TABLES], metavar="table"),
+    "table": dict(help="a table of the star", choices=list(STAR_TABLES), metavar="table"),
     "name": dict(help="one of the jobs below", choices=list(JOBS), metavar="name"),
     "--output": dict(help="a new folder for the whole result, as Parquet"),
 }
@@ -175,10 +215,12 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]] =
     refresh: ("--data", *_LOAD_ARGUMENTS),
     adopt: ("--data", "--warehouse"),
     retry: ("--warehouse", "--forgiving-titles"),
+    merge: ("merge", "--data", "--warehouse"),
     stream: ("stream", "--landing", "--warehouse", "--every"),
     rank: ("ranking", "--warehouse", "--genre", "--year", "--top", "--count-once"),
     filters: ("--warehouse",),
-    sql: ("statement", "--warehouse", "--param"),
+    sql: ("statement", "--warehouse", "--param", "--into"),
+    report: ("report", "--warehouse", "--output"),
     check: ("--warehouse",),
     export: ("--warehouse", "--target", "--year"),
     compact: ("table", "--warehouse"),

@@ -2,7 +2,7 @@
 
 Spark's own JSON functions don't fit bodies that must be judged and kept as they came: they accept
 text after the value, rewrite numbers (1.50 becomes 1.5), and either refuse repeated keys or cannot
-tell the string "[1]" from a list.
+tell the string "[1]" from a list. A body nested thousands of levels deep counts as not being JSON.
 """
 
 from __future__ import annotations

@@ -26,6 +26,13 @@ from reelmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_TABLES = (
+    revenue_files.REJECTED_LINES,
+    responses.REJECTED_RESPONSES,
+    dimensions.UNTITLED_DOCUMENTS,
+    facts.REJECTED_REPORTS,
+)
+
 
 @dataclass(frozen=True)
 class BuildOptions:

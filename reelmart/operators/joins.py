@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.summaries import most_frequent
 from reelmart.runtime import broadcast_limit, estimated_bytes, materialize
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -49,7 +50,8 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, on, hot_keys(rows if keys_from is None else keys_from, on), how)
+    keys = rows if keys_from is None else keys_from
+    return salted_join(rows, relevant_to(table, keys, on), on, hot_keys(keys, on), how)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
@@ -57,10 +59,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     keys = rows.select(*on)
     if fits_broadcast(keys):
         return []
-    total, candidates = keys.selectExpr("count(*)", f"approx_top_k({_key_hash(rows, on)}, {KEYS_EXAMINED})").first()
+    hashes = keys.selectExpr("true AS everything", f"{_key_hash(rows, on)} AS key")
+    candidates = most_frequent(hashes, ["everything"], "key", KEYS_EXAMINED)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    floor = max(min_rows, total / (2 * _shuffle_partitions(rows)))
-    return [key for key, count in candidates if count >= floor]
+    hot = candidates.where(f"count >= greatest({min_rows}, rows / {2 * _shuffle_partitions(rows)})")
+    return [row.item for row in hot.collect()]
 
 
 def has_hot_key(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:

@@ -84,13 +84,13 @@ class Star(ABC):
         rows = (self.read(spec).selectExpr(f"'{spec.name}' AS table_name", "true AS is_row") for spec in specs)
         return union_all([names, *rows]).groupBy("table_name").agg(F.expr("count(is_row) AS row_count"))
 
-    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL in which the tables go by their names and ``:name`` stands for a parameter.
+    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None, **frames: DataFrame) -> DataFrame:
+        """Run SQL in which the tables and any further ``frames`` go by their names, and ``:name`` is a parameter.
 
         Spark binds the parameters as values, so they cannot alter the statement. The tables that
         the statement mentions are registered as temporary views, as they are at this moment.
         """
-        for spec in model.ALL_TABLES:
-            if spec.name in statement.lower():
-                self.read(spec).createOrReplaceTempView(spec.name)
+        tables = {spec.name: self.read(spec) for spec in model.ALL_TABLES if spec.name in statement.lower()}
+        for name, rows in (tables | frames).items():
+            rows.createOrReplaceTempView(name)
         return self.spark.sql(statement, args=dict(parameters or {}))

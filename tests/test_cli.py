@@ -52,15 +52,22 @@ def test_from_a_csv_file_to_the_dashboard(run, tmp_path, monkeypatch):
     assert [text for *_, text in run("filters", *warehouse)[:5]] == ["All", "Drama", "War", "All", "2000"]
     statement = "SELECT movie_id FROM dim_movies WHERE title = :title"
     assert run("sql", statement, *warehouse, "--param", "title=Kiln") == [["2"]]
+    assert run("sql", "SELECT line_no, reason FROM rejected_lines", *warehouse) == [["4", "bad_shape"]]
+    insert = ["sql", "SELECT 'Noir' AS genre_name, 9 AS genre_id", *warehouse, "--into", "dim_genre"]
+    assert run(*insert) == [["9", "Noir"]]
+    with pytest.raises(ConstraintViolation):
+        run(*insert)
+    assert run("report", "top-people", *warehouse) == [["actor", "1", "1", "A", "800", "2"]]
     assert {orphans for *_, orphans in run("check", *warehouse)} == {"0"}
     assert len(run("compact", "fact_revenue", *warehouse)) == 2
     assert len(run("export", *warehouse, "--target", tmp_path / "export")) == 2
 
 
-def test_a_stored_star_is_adopted_and_refreshed(run, tmp_path):
+def test_a_stored_star_is_adopted_refreshed_and_corrected(run, tmp_path):
     arguments = ["--data", data_folder("sf0.001"), "--warehouse", tmp_path]
     before, after = dict(run("adopt", *arguments)), dict(run("refresh", *arguments))
     assert 0 < int(before["fact_revenue"]) < int(after["fact_revenue"])
+    assert int(dict(run("merge", "revenue", *arguments))["updated"]) > 0
     with pytest.raises(FileExistsError):
         run("adopt", *arguments)
 

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from reelmart.analytics import sketches
+from reelmart.operators.summaries import most_frequent
 from reelmart.plans import analysis
 from tests.awkward import awkward_tables
 from tests.support import data_folder, report, reports, rows_of, run_sql, write_data_folder
@@ -65,3 +66,9 @@ def test_frequent_keys(spark, folder):
         assert {value for value, rows in exact.items() if rows >= 0.005 * total} <= estimates.keys()
         for value, rows in estimates.items():
             assert exact[value] >= 0.004 * total and abs(rows - exact[value]) <= 0.001 * total
+
+
+def test_sketches_merge_over_two_tiers(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("id % 2 AS side", "IF(id % 3 = 0, -1, id) AS value")
+    found = rows_of(most_frequent(rows, ["side"], "value", n=1, fan_in=2))
+    assert found == [(side, 30_000, -1, pytest.approx(10_000, abs=12)) for side in (0, 1)]

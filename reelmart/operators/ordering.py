@@ -97,5 +97,8 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    return rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")
+    values = [*order, *(name for name in rows.columns if name not in (*key, *order))]
+    # A struct makes Spark aggregate by sorting, which a single value can do without.
+    if len(values) == 1:
+        return rows.groupBy(*key).agg(pick(F.col(values[0])).alias(values[0]))
+    return rows.groupBy(*key).agg(pick(F.struct(*values)).alias("_row")).select(*key, "_row.*")

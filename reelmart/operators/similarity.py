@@ -24,7 +24,7 @@ def nearest_texts(queries: DataFrame, known: DataFrame, max_edits: int = 2) -> D
     becomes equal after deleting k characters from each. So any one window finds all partners, and
     each query uses the window that the fewest known texts share: common words are never joined on.
     """
-    queries = materialize(queries.select("text", F.xxhash64("text").alias("id")))
+    queries = materialize(queries.select("text", F.monotonically_increasing_id().alias("id")))
     probes = materialize(_signatures(_windows(queries), max_edits).select("id", "window_no", "signature"))
     known_windows = _windows(known, slack=max_edits)
     pieces = known_windows.groupBy(*_WINDOW).agg(F.expr("count(*) AS texts"))

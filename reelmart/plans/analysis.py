@@ -8,6 +8,7 @@ from reelmart.analytics import box_office, documents, models, people, plot_genre
 from reelmart.runtime import scratch_folder
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
+from reelmart.warehouse import Warehouse
 
 
 def ratings_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mergeable summaries of the reported titles, and estimate distinct titles at four levels."""
     data = Snapshot(spark, data_dir)
-    table = data.copy().table(sketches.TITLE_SKETCHES)
+    table = Warehouse.scratch(spark).table(sketches.TITLE_SKETCHES)
     sketches.add_title_sketches(table, data.reports)
     return sketches.distinct_titles(table.read())
 

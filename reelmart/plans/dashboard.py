@@ -11,6 +11,7 @@ from reelmart.analytics import rankings
 from reelmart.analytics.rankings import ALL
 from reelmart.loads import marts
 from reelmart.sources.snapshot import Snapshot
+from reelmart.warehouse import Warehouse
 
 DISTRIBUTOR_YEARS_IN_GENRE = """
     WITH film_totals AS (
@@ -63,7 +64,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def rankings_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both rankings for every combination of filters, so the dashboard need only look them up."""
     data = Snapshot(spark, data_dir)
-    return marts.publish_rankings(data.copy().table(marts.DASHBOARD_RANKINGS), data)
+    return marts.publish_rankings(Warehouse.scratch(spark).table(marts.DASHBOARD_RANKINGS), data)
 
 
 def warehouse_sql_query(

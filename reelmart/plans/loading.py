@@ -18,7 +18,7 @@ from reelmart.model import CREDIT_LISTS, GENRES, MemberList
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import union_all
 from reelmart.plans.results import stack_lists, with_distributor_names, with_member_names
-from reelmart.runtime import in_parallel, scratch_folder, short_lived_scratch
+from reelmart.runtime import in_parallel, interim_folder, scratch_folder, short_lived_scratch
 from reelmart.sources.landing import land_responses
 from reelmart.sources.replay import land_csv_files
 from reelmart.sources.snapshot import Snapshot
@@ -35,13 +35,14 @@ LANGUAGES_AND_COUNTRIES = (
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star from landed CSV files and responses, and count the rows of its 14 tables."""
     data = Snapshot(spark, data_dir)
-    csv_folder, responses_folder, target = (scratch_folder(spark, name) for name in ("csv", "responses", "warehouse"))
-    in_parallel(
-        spark,
-        partial(land_csv_files, data.csv_lines, csv_folder),
-        partial(land_responses, data.responses, responses_folder),
-    )
-    return build_from_files(spark, csv_folder, responses_folder, target).row_counts()
+    with short_lived_scratch():
+        csv_folder, responses_folder = interim_folder(spark, "csv"), interim_folder(spark, "responses")
+        in_parallel(
+            spark,
+            partial(land_csv_files, data.csv_lines, csv_folder),
+            partial(land_responses, data.responses, responses_folder),
+        )
+        return build_from_files(spark, csv_folder, responses_folder, scratch_folder(spark, "warehouse")).row_counts()
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def load_language_country_bridges(
 ) -> DataFrame:
     """Build a dimension and a bridge to title keys for each of further lists, and return the pairs."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy()
+    warehouse = Warehouse.scratch(spark)
     appended = in_parallel(spark, *(partial(bridges.load_title_list, warehouse, data.documents, one) for one in lists))
     pairs = stack_lists(lists, map(partial(with_member_names, warehouse), lists, appended), "list_name", "member")
     return pairs.select("list_name", "title_key", "member_id", "member_name")
@@ -182,7 +183,7 @@ def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_yearly_key_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the actor dimension in one load per year of fetching; keys stay dense and never change."""
     data = Snapshot(spark, data_dir)
-    return dimensions.load_members_by_year(data.copy(), data.documents, model.ACTORS)
+    return dimensions.load_members_by_year(Warehouse.scratch(spark), data.documents, model.ACTORS)
 
 
 def _load_fact(data: Snapshot) -> tuple[Warehouse, DataFrame]:

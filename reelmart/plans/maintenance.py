@@ -21,6 +21,7 @@ from reelmart.plans.results import stack_lists
 from reelmart.runtime import in_parallel
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Delivery
+from reelmart.warehouse import Warehouse
 
 
 def upsert_revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +55,13 @@ def purge_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each film's versions with their validity periods."""
     data = Snapshot(spark, data_dir)
-    return marts.publish_film_history(data.copy().table(marts.FILM_HISTORY), data.documents)
+    return marts.publish_film_history(Warehouse.scratch(spark).table(marts.FILM_HISTORY), data.documents)
 
 
 def refresh_genre_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the stored facts per genre and year, then add the feed's new facts to those totals."""
     data = Snapshot(spark, data_dir)
-    mart = data.copy().table(marts.GENRE_YEAR_REVENUE)
+    mart = Warehouse.scratch(spark).table(marts.GENRE_YEAR_REVENUE)
     marts.add_to_genre_year_mart(mart, data, data.facts, Delivery("stored"))
     new_facts = facts.preview_facts(data, facts.feed_as_staged(data.reports))
     return marts.add_to_genre_year_mart(mart, data, new_facts, Delivery("feed"))
@@ -69,6 +70,6 @@ def refresh_genre_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one row per fact with its names and lists, in folders by year."""
     data = Snapshot(spark, data_dir)
-    exported = marts.export_wide_revenue(data.copy().table(marts.WIDE_REVENUE), data)
+    exported = marts.export_wide_revenue(Warehouse.scratch(spark).table(marts.WIDE_REVENUE), data)
     revenue_id, full_date, *others = marts.WIDE_REVENUE.columns
     return exported.select(revenue_id, full_date, "revenue_year", *others)

@@ -8,6 +8,7 @@ from reelmart.analytics import documents, feed_quality, people, titles
 from reelmart.loads import checks, facts
 from reelmart.operators.constraints import enforce
 from reelmart.sources.snapshot import Snapshot
+from reelmart.warehouse import Warehouse
 
 
 def _findings(rule: str, rows: DataFrame, strict: bool) -> DataFrame:
@@ -36,14 +37,15 @@ def check_bridge_pairs_unique(spark: SparkSession, data_dir: str, strict: bool =
 def check_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Per foreign key, the rows that purging the placeholder members would leave without a parent."""
     data = Snapshot(spark, data_dir)
-    return checks.check_foreign_keys(data, data.copy().table(checks.ORPHAN_ROWS), strict=strict)
+    return checks.check_foreign_keys(data, Warehouse.scratch(spark).table(checks.ORPHAN_ROWS), strict=strict)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every report that the fact load would leave out, with the reason."""
     data = Snapshot(spark, data_dir)
     rejects = facts.preview_rejects(data, facts.feed_as_staged(data.reports), data.documents)
-    return data.copy().quarantine(facts.REJECTED_REPORTS, rejects).select("row_no", "id", "reason", "revenue")
+    quarantined = Warehouse.scratch(spark).quarantine(facts.REJECTED_REPORTS, rejects)
+    return quarantined.select("row_no", "id", "reason", "revenue")
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

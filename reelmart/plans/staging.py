@@ -9,25 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.loads import extraction, responses, revenue_files
 from reelmart.model import REPORT_COLUMNS
 from reelmart.operators.constraints import enforce
-from reelmart.runtime import scratch_folder
+from reelmart.runtime import interim_folder, short_lived_scratch
 from reelmart.sources.landing import land_responses, read_lines, read_responses
 from reelmart.sources.replay import land_csv_files
 from reelmart.sources.snapshot import Snapshot
+from reelmart.warehouse import Warehouse
 
 
 def stage_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived CSV files in a folder, load that into staging, and return the staged reports."""
     data = Snapshot(spark, data_dir)
-    folder = scratch_folder(spark, "csv")
-    land_csv_files(data.csv_lines, folder)
-    return revenue_files.stage_lines(data.copy(), read_lines(spark, folder)).select(*REPORT_COLUMNS)
+    with short_lived_scratch():
+        folder = interim_folder(spark, "csv")
+        land_csv_files(data.csv_lines, folder)
+        return revenue_files.stage_lines(Warehouse.scratch(spark), read_lines(spark, folder)).select(*REPORT_COLUMNS)
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine every CSV line that cannot be staged, with its place and the reason."""
     data = Snapshot(spark, data_dir)
     bad = revenue_files.bad_lines(revenue_files.parse_lines(data.csv_lines))
-    rejects = data.copy().quarantine(revenue_files.REJECTED_LINES, bad)
+    rejects = Warehouse.scratch(spark).quarantine(revenue_files.REJECTED_LINES, bad)
     if strict:
         enforce(revenue_files.line_checks(rejects))
     return rejects
@@ -36,15 +38,16 @@ def csv_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 def stage_film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived responses in a folder, load that into staging, and return the flat documents."""
     data = Snapshot(spark, data_dir)
-    folder = scratch_folder(spark, "responses")
-    land_responses(data.responses, folder)
-    return responses.stage_responses(data.copy(), read_responses(spark, folder))
+    with short_lived_scratch():
+        folder = interim_folder(spark, "responses")
+        land_responses(data.responses, folder)
+        return responses.stage_responses(Warehouse.scratch(spark), read_responses(spark, folder))
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each response into accepted or a reason for rejection."""
     data = Snapshot(spark, data_dir)
-    return responses.triage(data.copy(), data.responses).select("response_id", "outcome", "error_text")
+    return responses.triage(Warehouse.scratch(spark), data.responses).select("response_id", "outcome", "error_text")
 
 
 def flatten_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +82,10 @@ def title_worklist(
     """Write one request per reported title, in order of first appearance."""
     data = Snapshot(spark, data_dir)
     requests = extraction.title_requests(data.reports, allowance, constants)
-    return data.copy().table(extraction.TITLE_REQUESTS).replace(requests).drop("parameters")
+    return Warehouse.scratch(spark).replace(extraction.TITLE_REQUESTS, requests).drop("parameters")
 
 
 def title_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which asked titles are settled; the others are written as the next work list."""
     data = Snapshot(spark, data_dir)
-    return extraction.plan_retries(data.copy().table(extraction.TITLES_TO_RETRY), data.responses)
+    return extraction.plan_retries(Warehouse.scratch(spark).table(extraction.TITLES_TO_RETRY), data.responses)

@@ -18,32 +18,26 @@ from reelmart.loads.dimensions import load_films
 from reelmart.model import DIM_DATE, FACT_REVENUE, MEMBER_DIMENSIONS, MEMBER_LISTS
 from reelmart.plans.loading import FACT_TABLES
 from reelmart.plans.results import stack_lists, with_distributor_names
-from reelmart.runtime import in_parallel, scratch_folder
+from reelmart.runtime import in_parallel, interim_folder, short_lived_scratch
 from reelmart.schema import TableSpec
 from reelmart.sources.replay import deliveries, land_csv_files, land_rows, with_archived_names
 from reelmart.sources.snapshot import Snapshot
 from reelmart.streaming import loads, totals, waiting_reports
 from reelmart.streaming.batches import read_feed
+from reelmart.warehouse import Warehouse
 
 PARTS = 2
 
 
-def _replay(
-    rows: DataFrame, feed: TableSpec, order: str, parts: int, job: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    folder = scratch_folder(rows.sparkSession, feed.name)
-    for part in deliveries(rows, F.col(order), parts):
-        land_rows(part, folder)
-        job(read_feed(rows.sparkSession, folder, feed)).awaitTermination()
-
-
 def stream_csv_landing(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
     """Stage CSV files as they land, and return the ledger of what each file brought."""
     data = Snapshot(spark, data_dir)
-    warehouse, folder = data.copy(), scratch_folder(spark, "csv")
-    for part in deliveries(data.csv_lines, F.hash("file_name"), parts):
-        land_csv_files(part, folder)
-        loads.stage_landing_files(warehouse, folder).awaitTermination()
+    warehouse = Warehouse.scratch(spark)
+    with short_lived_scratch():
+        folder = interim_folder(spark, "csv")
+        for part in deliveries(data.csv_lines, F.hash("file_name"), parts):
+            land_csv_files(part, folder)
+            loads.stage_landing_files(warehouse, folder).awaitTermination()
     by_file = with_archived_names(warehouse.read(loads.LANDING_LEDGER), data.csv_lines).groupBy("file_name", "readable")
     return by_file.agg(*(F.sum(name).alias(name) for name in ("staged_lines", "rejected_lines", "staged_revenue")))
 
@@ -73,7 +67,7 @@ def stream_member_dimensions(spark: SparkSession, data_dir: str, parts: int = PA
 def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
     """Keep totals per day and distributor current as reports arrive, and return the final table."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy()
+    warehouse = Warehouse.scratch(spark)
     _replay(data.reports, REVENUE_REPORTS, "row_no", parts, partial(totals.keep_daily_totals, warehouse))
     return warehouse.read(totals.DAILY_TOTALS)
 
@@ -81,7 +75,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = PARTS)
 def stream_top_titles(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
     """Keep each week's top ten titles current as reports and corrections arrive, and return the final table."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy()
+    warehouse = Warehouse.scratch(spark)
     _replay(data.reports, REVENUE_REPORTS, "row_no", parts, partial(totals.keep_weekly_top_titles, warehouse))
     return warehouse.read(totals.WEEKLY_TOP_TITLES)
 
@@ -89,13 +83,24 @@ def stream_top_titles(spark: SparkSession, data_dir: str, parts: int = PARTS) ->
 def stream_reports_await_documents(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
     """Match arriving reports with arriving documents, each report waiting up to 30 days."""
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy()
-    report_folder, document_folder = scratch_folder(spark, "reports"), scratch_folder(spark, "documents")
-    report_parts = deliveries(data.reports, F.col("received_at"), parts)
-    document_parts = deliveries(data.documents, F.col("fetched_at"), parts)
-    for reports, documents in zip(report_parts, document_parts, strict=True):
-        in_parallel(spark, partial(land_rows, reports, report_folder), partial(land_rows, documents, document_folder))
-        streams = read_feed(spark, report_folder, REVENUE_REPORTS), read_feed(spark, document_folder, FILM_DOCUMENTS)
-        waiting_reports.match_reports(warehouse, *streams).awaitTermination()
+    warehouse = Warehouse.scratch(spark)
+    report_parts = deliveries(data.reports.select("row_no", "title", "received_at"), F.col("received_at"), parts)
+    document_parts = deliveries(data.documents.select("doc_no", "title", "fetched_at"), F.col("fetched_at"), parts)
+    with short_lived_scratch():
+        folders = {feed: interim_folder(spark, feed.name) for feed in (REVENUE_REPORTS, FILM_DOCUMENTS)}
+        for arrivals in zip(report_parts, document_parts, strict=True):
+            in_parallel(spark, *(partial(land_rows, *one) for one in zip(arrivals, folders.values(), strict=True)))
+            reports, documents = (read_feed(spark, folder, feed) for feed, folder in folders.items())
+            waiting_reports.match_reports(warehouse, reports, documents).awaitTermination()
     waiting_reports.settle_remaining(warehouse)
     return waiting_reports.settled_reports(warehouse)
+
+
+def _replay(
+    rows: DataFrame, feed: TableSpec, order: str, parts: int, job: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    with short_lived_scratch():
+        folder = interim_folder(rows.sparkSession, feed.name)
+        for part in deliveries(rows, F.col(order), parts):
+            land_rows(part, folder)
+            job(read_feed(rows.sparkSession, folder, feed)).awaitTermination()

@@ -73,6 +73,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def interim_folder(spark: SparkSession, label: str) -> str:
+    """A scratch folder that lasts until the end of the enclosing ``short_lived_scratch``, if there is one."""
+    path = scratch_folder(spark, label)
+    made = _short_lived.get()
+    if made is not None:
+        made.append(Folder(spark, path))
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping its partitions as they are."""
     shared_folder(rows.sparkSession)
@@ -84,18 +93,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result has a true size for the planner and lets readers skip columns.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    made = _short_lived.get()
-    if made is not None:
-        made.append(Folder(spark, path))
+    path = interim_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove what ``materialize`` writes inside the block, so an endless stream leaves no trail."""
+    """Remove the interim folders made inside the block, so that a load or an endless stream leaves no trail."""
     made: list[Folder] = []
     token = _short_lived.set(made)
     try:

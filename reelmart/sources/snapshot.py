@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart import model
 from reelmart.feeds import CSV_LINES, FILM_DOCUMENTS, FILM_RESPONSES, REVENUE_REPORTS
 from reelmart.functions.days import calendar
-from reelmart.runtime import in_parallel, scratch_folder
+from reelmart.runtime import in_parallel
 from reelmart.schema import TableSpec
 from reelmart.sources.folders import Folder
 from reelmart.star import Star
@@ -71,7 +71,7 @@ class Snapshot(Star):
                 return rows.where(F.col("credit_role") == role.name).drop("credit_role").toDF(*spec.columns)
         return self._scan(spec)
 
-    def copy(self, specs: Iterable[TableSpec] = (), folder: str | None = None) -> Warehouse:
+    def copy(self, specs: Iterable[TableSpec], folder: str | None = None) -> Warehouse:
         """A new warehouse that starts with the given stored tables, in ``folder`` or in scratch space.
 
         Tables that already have the warehouse's shape share their files with the data folder, so
@@ -79,7 +79,7 @@ class Snapshot(Star):
         """
         if folder and Folder(self.spark, folder).names():
             raise FileExistsError(f"{folder} is not empty")
-        warehouse = Warehouse(self.spark, folder or scratch_folder(self.spark, "warehouse"))
+        warehouse = Warehouse(self.spark, folder) if folder else Warehouse.scratch(self.spark)
 
         def copy_table(spec: TableSpec) -> None:
             if spec.name in STORED_AS:

@@ -20,7 +20,7 @@ def read_feed(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.readStream.schema(spec.ddl).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Pass on one row per key, ever: the lowest by ``order`` in the first batch that has the key.
 
     ``dropDuplicates`` would keep an arbitrary row of that batch and send all copies of a hot key to

@@ -57,7 +57,7 @@ def match_reports(
     feeds = reports.select("row_no", "title", "received_at"), documents.select("doc_no", "title", "fetched_at")
     events = union_all(feeds).where("title IS NOT NULL").withColumn("title_key", title_key("title")).drop("title")
     handle = partial(_take_in, patience=patience, document_lateness=document_lateness)
-    return start(first_arrivals(events, ["row_no", "doc_no"], []), warehouse, "waiting_reports", handle, interval)
+    return start(first_arrivals(events, key=events.columns), warehouse, "waiting_reports", handle, interval)
 
 
 def settle_remaining(warehouse: Warehouse, patience: timedelta = PATIENCE) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart import model
 from reelmart.functions.days import in_year
 from reelmart.operators.constraints import duplicate_keys, enforce, missing_values, orphans
-from reelmart.runtime import in_parallel
+from reelmart.runtime import in_parallel, scratch_folder
 from reelmart.schema import TableSpec
 from reelmart.sources.tables import Delivery, Table
 from reelmart.star import Star
@@ -26,6 +26,11 @@ class Warehouse(Star):
         self.delivery: Delivery | None = None
         self._tables: dict[TableSpec, Table] = {}
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the shared scratch space."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
     def for_delivery(self, delivery: Delivery | None) -> Warehouse:
         """The same warehouse, with each table taking one write of ``delivery`` however often it is tried."""
         bound = copy(self)

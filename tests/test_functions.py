@@ -1,3 +1,5 @@
+"""Column expressions by example. All values, the malformed ones too, are made up."""
+
 import sys
 import unicodedata
 from datetime import date

@@ -1,3 +1,5 @@
+"""The dashboard over a star of four films. The injection attempts are made up for the test."""
+
 import pytest
 from pyspark.errors import AnalysisException
 

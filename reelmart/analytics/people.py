@@ -13,7 +13,7 @@ from reelmart.functions.text import clean_name, is_placeholder
 from reelmart.operators import networks
 from reelmart.operators.components import linked_clusters
 from reelmart.operators.distances import hops_from
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import expand, lookup, measured
 from reelmart.operators.ordering import top_n
 from reelmart.operators.similarity import similar_sets
 from reelmart.runtime import in_parallel, materialize
@@ -89,7 +89,7 @@ def _pairs_in_smaller_films(credits: DataFrame) -> DataFrame:
         for role in ("actor", "director")
     )
     return (
-        lookup(actors, directors.drop("gross"), "movie_id")
+        expand(actors, directors.drop("gross"), "movie_id")
         .groupBy("director_id", "actor_id", "director_largest", "actor_largest")
         .agg(F.expr("count(*) AS films"), F.expr("sum(gross) AS total_revenue"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from reelmart.functions.text import clean_name, title_key
 from reelmart.loads.dimensions import list_pieces, load_films, load_members
 from reelmart.model import MemberList
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import expand, lookup
 from reelmart.runtime import in_parallel
 from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
@@ -27,7 +27,7 @@ def film_member_pairs(documents: DataFrame, films: DataFrame, dimension: DataFra
     member_keys = dimension.select(members.id_column, clean_name(members.name_column).alias("member_key"))
     film_keys = films.select("movie_id", title_key("title").alias("title_key"))
     linked = lookup(pieces.distinct(), member_keys, "member_key", keys_from=pieces)
-    return lookup(linked, film_keys, "title_key", keys_from=pieces).select("movie_id", members.id_column)
+    return expand(linked, film_keys, "title_key", keys_from=pieces).select("movie_id", members.id_column)
 
 
 def append_pairs(warehouse: Warehouse, bridge: TableSpec, pairs: DataFrame) -> DataFrame:

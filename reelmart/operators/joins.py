@@ -54,6 +54,14 @@ def lookup(
     return salted_join(rows, relevant_to(table, keys, on), on, hot_keys(keys, on), how)
 
 
+def expand(rows: DataFrame, table: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Like an inner ``lookup``, for a ``table`` that may itself have very many rows for one key."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on)
+    hot = hot_keys(rows if keys_from is None else keys_from, [on])
+    return salted_join(rows, table, [on], hot, hot_in_table=[key for key in hot_keys(table, [on]) if key not in hot])
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would overload a task, from a fixed-size sketch of all rows."""
     keys = rows.select(*on)
@@ -72,19 +80,30 @@ def has_hot_key(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Colum
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], how: JoinKind = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: Sequence[int],
+    how: JoinKind = "inner",
+    hot_in_table: Sequence[int] = (),
 ) -> DataFrame:
     """Join, spreading the ``hot`` keys of ``rows`` over all tasks and repeating their ``table`` rows.
 
+    In an inner join, other keys may be ``hot_in_table`` and are treated the opposite way.
     The salt is the partition a row comes from, so even identical copies of one row spread out.
     """
-    if not hot:
+    if not hot and not hot_in_table:
         return rows.join(table, list(on), how)
     salts = 4 * _shuffle_partitions(rows)
-    is_hot = has_hot_key(rows, on, hot)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def with_salt(side: DataFrame, spread: Sequence[int], repeat: Sequence[int]) -> DataFrame:
+        salt = F.when(has_hot_key(rows, on, spread), F.spark_partition_id() % salts).otherwise(0)
+        last = F.when(has_hot_key(rows, on, repeat), salts - 1).otherwise(F.col("_salt"))
+        side = side.withColumn("_salt", salt)
+        return side.withColumn("_salt", F.explode(F.sequence("_salt", last))) if repeat else side
+
+    left, right = with_salt(rows, hot, hot_in_table), with_salt(table, hot_in_table, hot)
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def unmatched(summary: DataFrame, table: DataFrame, on: str) -> DataFrame:

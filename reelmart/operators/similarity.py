@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import expand, lookup, measured
 from reelmart.operators.ordering import first_per_key, number_within
 from reelmart.runtime import materialize
 
@@ -94,7 +94,7 @@ def similar_sets(items: DataFrame, threshold: Fraction = Fraction(1, 2), min_siz
         .selectExpr("b.set_id", "a.set_id AS partner", "a.size + b.size AS sizes")
         .distinct()
     )
-    probes = lookup(candidates, placed.select("set_id", "item"), "set_id")
+    probes = expand(candidates, placed.select("set_id", "item"), "set_id")
     shared = lookup(probes, placed.selectExpr("set_id AS partner", "item"), ["partner", "item"], "left_semi")
     return (
         shared.groupBy("set_id", "partner", "sizes")

@@ -16,7 +16,6 @@ from reelmart.loads import bridges, checks, dimensions, facts
 from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files
 from reelmart.model import CREDIT_LISTS, GENRES, MemberList
 from reelmart.operators.joins import lookup
-from reelmart.operators.reshape import union_all
 from reelmart.plans.results import stack_lists, with_distributor_names, with_member_names
 from reelmart.runtime import in_parallel, interim_folder, scratch_folder, short_lived_scratch
 from reelmart.sources.landing import land_responses
@@ -49,19 +48,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds into a copy of the stored star, and count what each table held and gained."""
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(model.LOADED_TABLES)
-    versions = {spec: warehouse.table(spec).version for spec in model.LOADED_TABLES}
-    before = [warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", "false AS added") for spec in versions]
-    build_from_feeds(data.reports, data.documents, warehouse.folder)
-    added = [
-        warehouse.table(spec).appended_since(version).selectExpr(f"'{spec.name}' AS table_name", "true AS added")
-        for spec, version in versions.items()
-    ]
-    every_table = spark.range(1).select(F.explode(F.lit([spec.name for spec in versions])).alias("table_name"))
-    return (
-        union_all([*before, *added, every_table])
-        .groupBy("table_name")
-        .agg(F.expr("count_if(NOT added) AS rows_before"), F.expr("count_if(added) AS rows_added"))
-    )
+    before = warehouse.row_counts(model.LOADED_TABLES).withColumnRenamed("row_count", "rows_before")
+    after = build_from_feeds(data.reports, data.documents, warehouse.folder).row_counts(model.LOADED_TABLES)
+    compared = before.join(after, "table_name")
+    return compared.selectExpr("table_name", "rows_before", "row_count - rows_before AS rows_added")
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ class Star(ABC):
         specs = list(specs)
         names = self.spark.range(1).select(F.explode(F.lit([spec.name for spec in specs])).alias("table_name"))
         rows = (self.read(spec).selectExpr(f"'{spec.name}' AS table_name", "true AS is_row") for spec in specs)
-        return union_all([names, *rows]).groupBy("table_name").agg(F.expr("count(is_row) AS row_count"))
+        counts = union_all([names, *rows]).groupBy("table_name").agg(F.expr("count(is_row) AS row_count"))
+        return counts.orderBy("table_name")
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None, **frames: DataFrame) -> DataFrame:
         """Run SQL in which the tables and any further ``frames`` go by their names, and ``:name`` is a parameter.

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import fits_broadcast, hot_keys, lookup, relevant_to
+from reelmart.operators.joins import expand, fits_broadcast, hot_keys, lookup, relevant_to
 from tests.support import physical_plan, rows_of, session_with
 
 
@@ -31,6 +31,14 @@ def test_a_hot_key_is_spread_over_the_tasks(cluster_like):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_either_side_of_a_many_to_many_join_may_be_hot(cluster_like):
+    left = skewed(cluster_like)
+    right = left.selectExpr("id AS other", "int(IF(key = 7, 8, IF(key = 8, 7, key))) AS key")
+    joined = expand(left, right, "key").withColumn("task", F.spark_partition_id())
+    assert rows_of(joined.drop("task")) == rows_of(left.join(right, "key"))
+    assert len(rows_of(joined.where("key IN (7, 8, 9)").select("key", "task").distinct())) == 4 + 4 + 1
+
+
 def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), names(spark), "key"))
 

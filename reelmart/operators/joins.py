@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.summaries import most_frequent
-from reelmart.runtime import broadcast_limit, estimated_bytes, materialize
+from reelmart.runtime import broadcast_limit, estimated_bytes, materialize, shuffle_partitions
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -70,7 +70,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     hashes = keys.selectExpr("true AS everything", f"{_key_hash(rows, on)} AS key")
     candidates = most_frequent(hashes, ["everything"], "key", KEYS_EXAMINED)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    hot = candidates.where(f"count >= greatest({min_rows}, rows / {2 * _shuffle_partitions(rows)})")
+    hot = candidates.where(f"count >= greatest({min_rows}, rows / {2 * shuffle_partitions(rows.sparkSession)})")
     return [row.item for row in hot.collect()]
 
 
@@ -94,7 +94,7 @@ def salted_join(
     """
     if not hot and not hot_in_table:
         return rows.join(table, list(on), how)
-    salts = 4 * _shuffle_partitions(rows)
+    salts = 4 * shuffle_partitions(rows.sparkSession)
 
     def with_salt(side: DataFrame, spread: Sequence[int], repeat: Sequence[int]) -> DataFrame:
         salt = F.when(has_hot_key(rows, on, spread), F.spark_partition_id() % salts).otherwise(0)
@@ -137,7 +137,3 @@ def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
     # An int and a bigint of equal value hash differently, so every table uses the types of ``rows``.
     typed = (f"try_cast(`{name}` AS {rows.schema[name].dataType.simpleString()})" for name in on)
     return f"xxhash64({', '.join(typed)})"
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import expand, lookup, measured
 from reelmart.operators.ordering import first_per_key, number_within
-from reelmart.runtime import materialize
+from reelmart.runtime import materialize, shuffle_partitions
 
+# Windows overlap, so that one of them holds most of any short word.
 WINDOW_CHARACTERS = 12
+WINDOW_STEP = 6
 _WINDOW = ("window_no", "piece")
 
 
@@ -28,6 +30,8 @@ def nearest_texts(queries: DataFrame, known: DataFrame, max_edits: int = 2) -> D
     probes = materialize(_signatures(_windows(queries), max_edits).select("id", "window_no", "signature"))
     known_windows = _windows(known, slack=max_edits)
     pieces = known_windows.groupBy(*_WINDOW).agg(F.expr("count(*) AS texts"))
+    # Each piece gives dozens of signatures, so the pieces deserve more tasks than their size would get them.
+    pieces = pieces.repartition(shuffle_partitions(known.sparkSession), "piece")
     index = materialize(_signatures(pieces, max_edits).join(probes.select("signature").distinct(), "signature"))
 
     crowds = index.groupBy("signature").agg(F.expr("sum(texts) AS texts"))
@@ -47,9 +51,8 @@ def _windows(texts: DataFrame, slack: int = 0) -> DataFrame:
 
     With ``slack``, windows also cover the positions that a text longer by that much would have.
     """
-    width = WINDOW_CHARACTERS
-    numbers = f"explode(sequence(0, int((length(text) + {slack} - 1) div {width}))) AS window_no"
-    piece = f"rpad(substr(text, window_no * {width} + 1, {width}), {width}) AS piece"
+    numbers = f"explode(sequence(0, int((length(text) + {slack} - 1) div {WINDOW_STEP}))) AS window_no"
+    piece = f"rpad(substr(text, window_no * {WINDOW_STEP} + 1, {WINDOW_CHARACTERS}), {WINDOW_CHARACTERS}) AS piece"
     return texts.selectExpr("*", numbers).selectExpr("*", piece)
 
 
@@ -77,29 +80,13 @@ def similar_sets(items: DataFrame, threshold: Fraction = Fraction(1, 2), min_siz
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    p, q = threshold.numerator, threshold.denominator
-    items = materialize(items)
-    sizes = items.groupBy("set_id").agg(F.expr("count(*) AS size")).where(F.col("size") >= min_size)
-    uses = items.groupBy("item").agg(F.expr("count(*) AS uses")).where("uses > 1")
-    # Items of one set only would come first and can match nothing, so places are counted from the end.
-    common = lookup(lookup(items, uses, "item"), sizes, "set_id", keys_from=items)
-    placed = materialize(number_within(common, ["set_id"], [F.desc("uses"), "item"], "left"))
-
-    # From their first shared item on, both sets must have enough items left to reach the threshold.
-    larger = placed.where(f"left * {q} >= size * {p}").selectExpr("item", "struct(size, set_id) AS a", "left AS left_a")
-    smaller = placed.where(f"left * {p + q} >= size * {2 * p}").selectExpr("item", "struct(size, set_id) AS b", "left")
-    candidates = materialize(
-        lookup(larger, smaller, "item")
-        .where(f"b < a AND least(left_a, left) * {p + q} >= (a.size + b.size) * {p}")
-        .selectExpr("b.set_id", "a.set_id AS partner", "a.size + b.size AS sizes")
-        .distinct()
-    )
-    probes = expand(candidates, placed.select("set_id", "item"), "set_id")
+    placed = _rarest_first(materialize(items), min_size)
+    probes = expand(materialize(_candidate_pairs(placed, threshold)), placed.select("set_id", "item"), "set_id")
     shared = lookup(probes, placed.selectExpr("set_id AS partner", "item"), ["partner", "item"], "left_semi")
     return (
         shared.groupBy("set_id", "partner", "sizes")
         .agg(F.expr("count(*) AS shared"))
-        .where(f"shared * {p + q} >= sizes * {p}")
+        .where(_at_least("shared", threshold, of="sizes - shared"))
         .selectExpr(
             "least(set_id, partner) AS set_a",
             "greatest(set_id, partner) AS set_b",
@@ -107,3 +94,38 @@ def similar_sets(items: DataFrame, threshold: Fraction = Fraction(1, 2), min_siz
             "shared / (sizes - shared) AS similarity",
         )
     )
+
+
+def _rarest_first(items: DataFrame, min_size: int) -> DataFrame:
+    """Each item with its set's ``size`` and the number of items ``remaining`` from it to the set's end.
+
+    Items that are in one set only would come first and can match nothing, so they are left out.
+    """
+    sizes = items.groupBy("set_id").agg(F.expr("count(*) AS size")).where(F.col("size") >= min_size)
+    uses = items.groupBy("item").agg(F.expr("count(*) AS uses")).where("uses > 1")
+    common = lookup(lookup(items, uses, "item"), sizes, "set_id", keys_from=items)
+    return materialize(number_within(common, ["set_id"], [F.desc("uses"), "item"], "remaining"))
+
+
+def _candidate_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share an item after which both sets have enough items left to reach the threshold."""
+    overlap = threshold / (1 + threshold)
+    larger = placed.where(_at_least("remaining", threshold, of="size"))
+    smaller = placed.where(_at_least("remaining", overlap, of="2 * size"))
+    met = lookup(
+        larger.selectExpr("item", "struct(size, set_id) AS larger", "remaining AS remaining_in_larger"),
+        smaller.selectExpr("item", "struct(size, set_id) AS smaller", "remaining"),
+        "item",
+    )
+    return (
+        met.where("smaller < larger")
+        .selectExpr("*", "smaller.size + larger.size AS sizes")
+        .where(_at_least("least(remaining, remaining_in_larger)", overlap, of="sizes"))
+        .selectExpr("smaller.set_id", "larger.set_id AS partner", "sizes")
+        .distinct()
+    )
+
+
+def _at_least(part: str, share: Fraction, of: str) -> str:
+    """A comparison in whole numbers, so that pairs exactly at the threshold are kept."""
+    return f"({part}) * {share.denominator} >= ({of}) * {share.numerator}"

@@ -166,10 +166,11 @@ FEED_TIMELINESS = f"""
     WHERE distributor IS NOT NULL AND delay IS NOT NULL GROUP BY distributor"""
 
 REPORTING_GAPS = f"""
-    WITH {FILM_DAYS}
+    WITH {FILM_DAYS},
+    numbered AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY full_date) AS day_no FROM days)
     SELECT a.movie_id, a.full_date + 1 AS first_missing_day, (b.full_date - a.full_date - 1)::INT AS missing_days,
            missing_days * (a.revenue + b.revenue) / 2 AS estimated_revenue
-    FROM days a ASOF JOIN days b ON a.movie_id = b.movie_id AND a.full_date < b.full_date
+    FROM numbered a JOIN numbered b ON a.movie_id = b.movie_id AND a.day_no + 1 = b.day_no
     WHERE b.full_date - a.full_date BETWEEN 2 AND 30"""
 
 SUSPECT_TAKINGS = f"""

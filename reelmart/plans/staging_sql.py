@@ -5,15 +5,26 @@ DuckDB rewrites JSON numbers and takes the first of repeated keys; tests of thei
 
 from reelmart.model import DOCUMENT_KEYS
 
-CSV_LINES = """
+_MARKS = (",", ";", "\t", "|")
+
+
+def _six_fields(mark: str) -> str:
+    """A line's fields, still quoted, if it is exactly six of them with ``mark`` in between."""
+    shape = "(?s)^" + f"[{mark}]".join([f'("(?:[^"]|"")*"|[^"{mark}]*)'] * 6) + "$"
+    fields = ", ".join(f"regexp_extract(line_text, '{shape}', {group})" for group in range(1, 7))
+    return f"WHEN mark = '{mark}' AND regexp_matches(line_text, '{shape}') THEN [{fields}]"
+
+
+_UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+CSV_LINES = f"""
     separators AS (
-        SELECT file_name, mark, '(?s)^' || repeat(field || '[' || mark || ']', 5) || field || '$' AS shape
-        FROM revenue_csv_lines, unnest([',', ';', chr(9), '|']) AS marks(mark),
-             LATERAL (SELECT '("(?:[^"]|"")*"|[^"' || mark || ']*)' AS field)
+        SELECT file_name, mark FROM revenue_csv_lines, unnest([',', ';', chr(9), '|']) AS marks(mark)
         WHERE line_no = 1 AND line_text = replace('id,date,title,revenue,theaters,distributor', ',', mark)),
-    split_lines AS (
+    split_lines AS MATERIALIZED (
         SELECT *, list_transform(
-            list_transform(range(1, 7), lambda n: regexp_replace(line_text, shape, '\\' || n)),
+            CASE {" ".join(map(_six_fields, _MARKS))} END,
             lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')) AS v
         FROM revenue_csv_lines LEFT JOIN separators USING (file_name) WHERE line_no != 1),
     csv_lines AS (
@@ -21,10 +32,10 @@ CSV_LINES = """
                v[3] AS title, try_cast(v[4] AS BIGINT) AS revenue, try_cast(v[5] AS INT) AS theaters,
                v[6] AS distributor,
                CASE WHEN mark IS NULL THEN 'bad_header'
-                    WHEN NOT regexp_matches(line_text, shape) THEN 'bad_shape'
-                    WHEN NOT regexp_full_match(id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN 'bad_id'
+                    WHEN v IS NULL THEN 'bad_shape'
+                    WHEN NOT regexp_full_match(id, '{_UUID}') THEN 'bad_id'
                     WHEN v[2] IS NOT NULL AND (report_date IS NULL OR v[2] < '0001'
-                        OR NOT regexp_full_match(v[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')) THEN 'bad_date'
+                        OR NOT regexp_full_match(v[2], '{_ISO_DAY}')) THEN 'bad_date'
                     WHEN v[4] IS NOT NULL AND (revenue IS NULL OR NOT regexp_full_match(v[4], '-?[0-9]+'))
                         THEN 'bad_revenue'
                     WHEN v[5] IS NOT NULL AND (theaters IS NULL OR NOT regexp_full_match(v[5], '-?[0-9]+'))

@@ -30,6 +30,11 @@ class FilmService:
     key_variable: str = "FILM_SERVICE_KEY"
     timeout_seconds: float = 30
 
+    def __post_init__(self) -> None:
+        # Checked here because the error from opening a bad address would quote it, key and all.
+        if not self.url.startswith(("http://", "https://")):
+            raise ValueError(f"not an HTTP address: {self.url}")
+
     def __call__(self, parameters: Mapping[str, str]) -> Answer:
         key = os.environ.get(self.key_variable)
         if not key:

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from reelmart import model
 from reelmart.feeds import CSV_LINES, FILM_DOCUMENTS, FILM_RESPONSES, REVENUE_REPORTS
 from reelmart.functions.days import calendar
-from reelmart.runtime import in_parallel
+from reelmart.runtime import estimated_bytes, in_parallel
 from reelmart.schema import TableSpec
 from reelmart.sources.folders import Folder
 from reelmart.star import Star
 from reelmart.warehouse import Warehouse
 
+MEGABYTE = 2**20
+ROW_GROUP = 128 * MEGABYTE
+
 STORED_PEOPLE = TableSpec("stored_people", dict(person_id="bigint", person_name="string", credit_role="string"))
 STORED_CREDITS = TableSpec("stored_credits", dict(movie_id="bigint", person_id="bigint", credit_role="string"))
 
@@ -29,6 +33,14 @@ STORED_AS = {
     model.GENRES.bridge.name: "stored_film_genres",
 }
 
+_OWN_TABLES = (REVENUE_REPORTS, FILM_DOCUMENTS, CSV_LINES, FILM_RESPONSES, STORED_PEOPLE, STORED_CREDITS)
+
+# Every table of a data folder, by the name of its file.
+FOLDER_TABLES = {
+    **{spec.name: spec for spec in _OWN_TABLES},
+    **{STORED_AS[spec.name]: spec for spec in model.LOADED_TABLES if spec.name in STORED_AS},
+}
+
 
 class Snapshot(Star):
     """Reads a data folder, and never writes to it. Only the tables that are asked for must exist."""
@@ -52,7 +64,9 @@ class Snapshot(Star):
 
     @property
     def responses(self) -> DataFrame:
-        return self._scan(FILM_RESPONSES)
+        """The raw answers. Their bodies compress so well that a small file is worth spreading over all cores."""
+        rows, cores = self._scan(FILM_RESPONSES), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, "response_id") if MEGABYTE < estimated_bytes(rows) < cores * ROW_GROUP else rows
 
     @property
     def people(self) -> DataFrame:
@@ -71,6 +85,11 @@ class Snapshot(Star):
                 return rows.where(F.col("credit_role") == role.name).drop("credit_role").toDF(*spec.columns)
         return self._scan(spec)
 
+    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None, **frames: DataFrame) -> DataFrame:
+        """Like ``Star.sql``; the feeds and stored tables can also be named as their files are."""
+        files = {name: self._scan(spec) for name, spec in FOLDER_TABLES.items() if name in statement.lower()}
+        return super().sql(statement, parameters, **(files | frames))
+
     def copy(self, specs: Iterable[TableSpec], folder: str | None = None) -> Warehouse:
         """A new warehouse that starts with the given stored tables, in ``folder`` or in scratch space.
 

@@ -71,7 +71,7 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Start as a copy of existing Parquet data without moving it. The source is never changed."""
-        self._publish(_Version(adopted=[path]))
+        self._publish(_Version(adopted=[Folder(self.spark, path).absolute_path]))
 
     def holds(self, delivery: Delivery | None) -> bool:
         return self._current().holds(delivery)

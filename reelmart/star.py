@@ -93,5 +93,6 @@ class Star(ABC):
         """
         tables = {spec.name: self.read(spec) for spec in model.ALL_TABLES if spec.name in statement.lower()}
         for name, rows in (tables | frames).items():
-            rows.createOrReplaceTempView(name)
+            # A view of a bare scan would take INSERT and write into the table's folder unchecked.
+            rows.select("*").createOrReplaceTempView(name)
         return self.spark.sql(statement, args=dict(parameters or {}))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmart import feeds, model
+from reelmart import feeds
 from reelmart.runtime import build_session
-from reelmart.sources import snapshot
+from reelmart.sources.snapshot import FOLDER_TABLES
 from reelmart.sources.tables import Table
 
 # Tests run very many tiny queries, so starting each quickly matters more than running it fast.
@@ -39,13 +39,6 @@ CLUSTER_LIKE = {
     "spark.reelmart.minHotRows": "2",
 }
 
-# Every table of a data folder, by file name.
-FOLDER_TABLES = {
-    **{spec.name: spec for spec in (feeds.REVENUE_REPORTS, feeds.FILM_DOCUMENTS, feeds.CSV_LINES)},
-    **{spec.name: spec for spec in (feeds.FILM_RESPONSES, snapshot.STORED_PEOPLE, snapshot.STORED_CREDITS)},
-    **{snapshot.STORED_AS[spec.name]: spec for spec in model.LOADED_TABLES if spec.name in snapshot.STORED_AS},
-}
-
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -159,14 +152,15 @@ class Crash(Exception):
     """Stands for the loss of the process that runs a job."""
 
 
-def crash_before_publishing(monkeypatch, table_name: str) -> None:
-    """Let the next write to a table put its files on disk, and then fail."""
-    publish, pending = Table._publish, {table_name}
+def crash_at_next_write(monkeypatch, victim: Table, published: bool = False) -> None:
+    """Let the next write to a table put its files on disk and then fail, just before or after it is ``published``."""
+    publish, pending = Table._publish, {victim.path}
 
     def publish_or_crash(table, *arguments):
-        if table.spec.name in pending:
+        if table.path not in pending or published:
+            publish(table, *arguments)
+        if table.path in pending:
             pending.clear()
-            raise Crash(table_name)
-        publish(table, *arguments)
+            raise Crash(table.spec.name)
 
     monkeypatch.setattr(Table, "_publish", publish_or_crash)

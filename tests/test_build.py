@@ -8,7 +8,7 @@ from reelmart.loads.facts import REJECTED_REPORTS
 from reelmart.model import GENRES
 from reelmart.operators.constraints import ConstraintViolation
 from reelmart.plans import quality, staging
-from tests.support import Crash, crash_before_publishing, data_folder, document, documents, report, reports, rows_of
+from tests.support import Crash, crash_at_next_write, data_folder, document, documents, report, reports, rows_of
 
 TABLES = (model.DIM_MOVIES, model.DIM_DISTRIBUTION, GENRES.dimension, GENRES.bridge, model.FACT_REVENUE)
 
@@ -61,11 +61,13 @@ def test_a_second_run_adds_nothing_and_a_new_delivery_keeps_old_keys(warehouse):
 
 
 @pytest.mark.parametrize(
-    ("failing_table", "delivery"), [("stg_movies", "monday"), ("dim_genre", None), ("fact_revenue", "monday")]
+    ("failing_table", "published", "delivery"),
+    [(model.STG_MOVIES, False, "monday"), (GENRES.dimension, True, None), (model.FACT_REVENUE, False, "monday")],
+    ids=["staging", "dimension", "fact"],
 )
-def test_a_restart_after_a_crash_ends_like_an_unbroken_run(warehouse, monkeypatch, failing_table, delivery):
+def test_a_restart_after_a_crash_ends_like_an_unbroken_run(warehouse, monkeypatch, failing_table, published, delivery):
     warehouse.create_tables()
-    crash_before_publishing(monkeypatch, failing_table)
+    crash_at_next_write(monkeypatch, warehouse.table(failing_table), published)
     with pytest.raises(Crash):
         load_monday(warehouse, delivery=delivery)
     assert warehouse.facts.isEmpty()

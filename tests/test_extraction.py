@@ -98,3 +98,8 @@ def test_the_client_reports_failures_instead_of_raising(call):
 def test_the_client_needs_a_key(call):
     with pytest.raises(RuntimeError, match="NO_SUCH_VARIABLE"):
         call(b"", key_variable="NO_SUCH_VARIABLE")
+
+
+def test_a_bad_address_is_refused_before_the_key_is_added():
+    with pytest.raises(ValueError, match="not an HTTP address: films.example$"):
+        film_service.FilmService("films.example")

@@ -7,16 +7,7 @@ from reelmart.loads import marts, merges
 from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Delivery
-from tests.support import (
-    Crash,
-    crash_before_publishing,
-    document,
-    documents,
-    report,
-    reports,
-    rows_of,
-    write_data_folder,
-)
+from tests.support import Crash, crash_at_next_write, document, documents, report, reports, rows_of, write_data_folder
 
 FACTS = [("a", 1, 20100101, 1, 10, 5), ("b", 1, 20110101, 1, 20, None)]
 
@@ -46,7 +37,7 @@ def test_corrections_are_merged_all_at_once_and_only_into_their_years(spark, sta
     (untouched,) = (path for path in fact.paths() if path.endswith("2011"))
     feed = reports(spark, report(1, id="a"), report(2, id="a", revenue=11, theaters=None, title=None), report(3))
 
-    crash_before_publishing(monkeypatch, FACT_REVENUE.name)
+    crash_at_next_write(monkeypatch, star.table(FACT_REVENUE))
     with pytest.raises(Crash):
         merges.merge_revenue_corrections(star, feed)
     assert rows_of(star.facts) == FACTS
@@ -63,7 +54,7 @@ def test_the_newest_document_overwrites_a_film_in_place(spark, star, monkeypatch
     newest = document(1, runtime="98 min", fetched_at=datetime(2021, 1, 1))
     delivery = documents(spark, newest, document(2, rated="PG"), document(3, title="B.irch"))
     before = rows_of(star.films)
-    crash_before_publishing(monkeypatch, DIM_MOVIES.name)
+    crash_at_next_write(monkeypatch, star.table(DIM_MOVIES))
     with pytest.raises(Crash):
         merges.merge_current_films(star, delivery)
     assert rows_of(star.films) == before
@@ -92,7 +83,7 @@ def test_a_new_genre_may_get_the_key_of_a_dangling_pair(spark, star):
 
 
 def test_a_stopped_purge_leaves_no_orphan_and_can_be_finished(star, monkeypatch):
-    crash_before_publishing(monkeypatch, GENRES.dimension.name)
+    crash_at_next_write(monkeypatch, star.table(GENRES.dimension))
     with pytest.raises(Crash):
         merges.purge_placeholders(star, GENRES)
     assert rows_of(star.film_genres) == [(1, 1)]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelmart.analytics import rankings
+from reelmart.model import GENRES
 from reelmart.sources.snapshot import Snapshot
 from tests.support import physical_plan, rows_of, write_data_folder
 
@@ -59,3 +60,14 @@ def test_sql_parameters_cannot_change_the_statement(star):
 def test_a_failing_statement_raises_its_own_error(star):
     with pytest.raises(AnalysisException, match="no_such_column"):
         star.sql("SELECT no_such_column FROM dim_date")
+
+
+def test_sql_sees_files_and_given_frames_by_name(spark, star):
+    statement = "SELECT title FROM stored_films JOIN picked ON movie_id = id"
+    assert rows_of(star.sql(statement, picked=spark.range(2))) == [("Kiln",)]
+
+
+def test_sql_cannot_write_past_the_checks(spark, warehouse):
+    warehouse.append(GENRES.dimension, spark.sql("SELECT 1 AS genre_id, 'Drama' AS genre_name"))
+    with pytest.raises(AnalysisException):
+        warehouse.sql("INSERT INTO dim_genre VALUES (1, 'Drama')")

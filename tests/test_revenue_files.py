@@ -14,7 +14,7 @@ from reelmart.operators.constraints import ConstraintViolation
 from reelmart.schema import TableSpec
 from reelmart.sources.landing import read_csv, read_lines
 from reelmart.sources.replay import land_csv_files, with_archived_names
-from tests.support import Crash, crash_before_publishing, frame, rows_of, session_with
+from tests.support import Crash, crash_at_next_write, frame, rows_of, session_with
 
 HEADER = ",".join(revenue_files.HEADER)
 ID = "0000000a-0000-0000-0000-00000000000b"
@@ -69,7 +69,7 @@ def test_staging_is_replaced_in_full_or_not_at_all(spark, warehouse, monkeypatch
     revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD, GOOD))
     with pytest.raises(ConstraintViolation, match="bad_shape"):
         revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD, "cut off"), strict=True)
-    crash_before_publishing(monkeypatch, STG_REVENUES.name)
+    crash_at_next_write(monkeypatch, warehouse.table(STG_REVENUES))
     with pytest.raises(Crash):
         revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD))
     assert warehouse.read(STG_REVENUES).count() == 2

@@ -14,7 +14,7 @@ from reelmart.plans import streams, streams_sql
 from reelmart.sources.replay import land_rows
 from reelmart.streaming import loads, totals, waiting_reports
 from reelmart.streaming.batches import read_feed
-from tests.support import crash_before_publishing, data_folder, document, documents, frame, report, rows_of, run_sql
+from tests.support import crash_at_next_write, data_folder, document, documents, frame, report, rows_of, run_sql
 
 MONDAY, NEXT_MONDAY = date(2020, 3, 2), date(2020, 3, 9)
 
@@ -45,9 +45,9 @@ def document_feed(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_and_resume(monkeypatch):
-    def run(start, spec):
-        crash_before_publishing(monkeypatch, spec.name)
+def crash_and_resume(warehouse, monkeypatch):
+    def run(start, spec, published=False):
+        crash_at_next_write(monkeypatch, warehouse.table(spec), published)
         with pytest.raises(StreamingQueryException, match="Crash"):
             start().awaitTermination()
         start().awaitTermination()
@@ -106,7 +106,7 @@ def test_streamed_dimensions_end_with_the_names_and_keys_of_one_load(spark):
         assert sorted((row[0], row[column]) for row in members) == sorted((row[0], row[column]) for row in expected)
 
 
-def test_daily_totals_count_the_first_report_of_an_id_once(warehouse, report_feed, crash_and_resume, monkeypatch):
+def test_daily_totals_count_the_first_report_of_an_id_once(warehouse, report_feed, crash_and_resume):
     def start():
         return totals.keep_daily_totals(warehouse, report_feed.stream)
 
@@ -117,10 +117,7 @@ def test_daily_totals_count_the_first_report_of_an_id_once(warehouse, report_fee
     # This time the totals are written, and the stream stops before it has recorded that.
     late = report(3, revenue=5, received_at=datetime(2020, 3, 10))
     report_feed.land(late)
-    add_to_totals = totals._add_to_totals
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(totals, "_add_to_totals", lambda *arguments: (add_to_totals(*arguments), 1 / 0))
-        start().awaitTermination()
+    crash_and_resume(start, totals.DAILY_TOTALS, published=True)
     report_feed.land(late, report(4, id="r1", received_at=datetime(2029, 1, 1)))
     start().awaitTermination()
     assert rows_of(warehouse.read(totals.DAILY_TOTALS)) == [(MONDAY, "Acme", 2, 105, 1, 5)]

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from reelmart.schema import Partitioning, TableSpec
 from reelmart.sources.tables import Delivery, Table
-from tests.support import Crash, crash_before_publishing, rows_of
+from tests.support import Crash, crash_at_next_write, rows_of
 
 NUMBERS = TableSpec("numbers", dict(id="bigint"))
 BY_TENS = TableSpec("numbers", dict(id="bigint"), partitioning=Partitioning("tens", "id div 10"))
@@ -53,7 +53,7 @@ def test_a_failing_job_leaves_the_previous_rows(table, numbers):
 
 def test_files_that_were_never_published_are_never_read(table, numbers, monkeypatch):
     table.append(numbers(2))
-    crash_before_publishing(monkeypatch, "numbers")
+    crash_at_next_write(monkeypatch, table)
     with pytest.raises(Crash):
         table.append(numbers(2, 4))
     assert ids(table.read()) == [0, 1]

@@ -9,7 +9,7 @@ from reelmart.feeds import FILM_RESPONSES
 from reelmart.functions.json_bodies import body_leaves, body_values, inspect_body
 from reelmart.model import DOCUMENT_KEYS, STAGED_RATINGS, STG_MOVIES
 from reelmart.operators.constraints import enforce
-from reelmart.operators.reshape import align, flatten
+from reelmart.operators.reshape import Extras, align, flatten
 from reelmart.runtime import in_parallel, materialize, short_lived_scratch
 from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
@@ -91,16 +91,13 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, strict: bool = F
     return staged
 
 
-def documents_as_staged(documents: DataFrame) -> DataFrame:
-    """Documents that were parsed elsewhere, in the shape of the staging table."""
-    flat = flatten(documents, list_width=STAGED_RATINGS).withColumnsRenamed(STAGED_NAMES)
-    return align(flat, STG_MOVIES.columns, extras="drop")
+def documents_as_staged(documents: DataFrame, extras: Extras = "drop") -> DataFrame:
+    """Documents that were parsed elsewhere, in the shape of the staging table.
 
-
-def documents_with_overflow(documents: DataFrame) -> DataFrame:
-    """Like ``documents_as_staged``, but ratings that have no column are kept as JSON in ``rescued``."""
-    flat = flatten(documents.drop("fetched_at")).withColumnsRenamed(STAGED_NAMES)
-    return align(flat, STG_MOVIES.columns, extras="rescue")
+    Staging has no place for ratings after the third; ``extras`` says what becomes of them.
+    """
+    flat = flatten(documents.drop("fetched_at"), list_width=STAGED_RATINGS).withColumnsRenamed(STAGED_NAMES)
+    return align(flat, STG_MOVIES.columns, extras)
 
 
 def staged_as_documents(staged: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+Extras = Literal["fail", "drop", "rescue"]
+
 RESCUED_COLUMN = "rescued"
 
 
@@ -19,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def align(rows: DataFrame, columns: Mapping[str, str], extras: Literal["fail", "drop", "rescue"] = "fail") -> DataFrame:
+def align(rows: DataFrame, columns: Mapping[str, str], extras: Extras = "fail") -> DataFrame:
     """Fit rows to ``columns`` (name to SQL type), matching names in any case.
 
     Values are cast and missing columns are null. Columns without a place raise an error, are
@@ -44,8 +46,9 @@ def align(rows: DataFrame, columns: Mapping[str, str], extras: Literal["fail", "
 def flatten(rows: DataFrame, list_width: int | None = None) -> DataFrame:
     """One column per nested leaf: field ``a.b`` becomes ``a_b`` and entry ``a[0]`` becomes ``a_0``.
 
-    Every list gets ``list_width`` positions. Without it, each list is measured and gets as many as
-    its longest instance needs. Two leaves that would get the same name raise an error.
+    Every list gets ``list_width`` positions, and any further entries stay together in ``a_rest``.
+    Without it, each list is measured and gets as many positions as its longest instance needs.
+    Two leaves that would get the same name raise an error.
     """
 
     def leaves(name: str, value: Column, kind: DataType) -> Iterator[tuple[str, Column]]:
@@ -56,6 +59,9 @@ def flatten(rows: DataFrame, list_width: int | None = None) -> DataFrame:
             width = rows.agg(F.max(F.array_size(value))).first()[0] if list_width is None else list_width
             for position in range(width or 0):
                 yield from leaves(f"{name}_{position}", F.get(value, position), kind.elementType)
+            if list_width is not None:
+                size = F.array_size(value)
+                yield f"{name}_rest", F.when(size > width, F.slice(value, width + 1, size))
         else:
             yield name, value
 

@@ -62,7 +62,7 @@ def flatten_documents_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the nested documents to the staging columns by name, keeping ratings that don't fit as JSON."""
-    return responses.documents_with_overflow(Snapshot(spark, data_dir).documents)
+    return responses.documents_as_staged(Snapshot(spark, data_dir).documents, extras="rescue")
 
 
 def document_key_drift(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

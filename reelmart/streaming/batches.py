@@ -26,6 +26,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str] =
     ``dropDuplicates`` would keep an arbitrary row of that batch and send all copies of a hot key to
     one task. This keeps each key's row in the state store with its batch's time, and emits it in
     that batch only. There is no watermark, so a repeat is recognised however late it comes.
+    The clock must not be set back from one batch to the next.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     firsts = first_per_key(stamped, key, ["batch_time", *order])

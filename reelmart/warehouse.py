@@ -75,7 +75,7 @@ class Warehouse(Star):
         return self.append(spec, rows) if self.delivery else self.replace(spec, rows)
 
     def validate(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Raise unless the table would keep its required values, keys and references with ``rows`` added."""
+        """Raise unless the table would keep its required values, keys and foreign keys with ``rows`` added."""
         checks = {}
         if spec.key or spec.required:
             checks[f"{spec.name} rows that lack a value"] = missing_values(rows, (*spec.key, *spec.required))

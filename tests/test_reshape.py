@@ -36,7 +36,8 @@ def test_frames_with_different_columns_stack(spark):
 def test_lists_get_as_many_positions_as_they_need_or_are_given(spark):
     nested = spark.sql("VALUES (struct(array(struct(1 AS x), struct(2 AS x)) AS b), array()), (NULL, NULL) AS t(a, c)")
     assert (flatten(nested).columns, rows_of(flatten(nested))) == (["a_b_0_x", "a_b_1_x"], [(None, None), (1, 2)])
-    assert rows_of(flatten(nested.select("a"), list_width=3)) == [(None, None, None), (1, 2, None)]
+    assert rows_of(flatten(nested.select("a"), list_width=3)) == [(None, None, None, None), (1, 2, None, None)]
+    assert rows_of(flatten(nested, list_width=1), "a_b_0_x", "a_b_rest.x") == [(None, None), (1, [2])]
 
 
 def test_leaves_may_not_share_a_name(spark):

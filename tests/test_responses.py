@@ -109,9 +109,10 @@ def test_parsed_documents_lose_no_rating_on_the_way_into_staging(spark):
     assert any(len(ratings or ()) > 3 for *_, ratings in expected)
     for doc_no, release_year, ratings in expected:
         assert rows[doc_no]["year"] == release_year
-        for position, rating in enumerate(ratings or ()):
-            name = f"ratings_{position}_value" if position < 3 else f"ratings_{position}_rating_value"
-            assert rows[doc_no].get(name) == (rating and rating["rating_value"])
+        kept = [rows[doc_no][f"ratings_{position}_value"] for position in range(3)]
+        kept += [rating.get("rating_value") if rating else None for rating in rows[doc_no].get("ratings_rest", [])]
+        given = [rating and rating["rating_value"] for rating in ratings or ()]
+        assert kept == given + [None] * (3 - len(given))
 
 
 def test_landed_responses_read_back_unchanged(spark, tmp_path):

@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 from reelmart import model
 from reelmart.feeds import FILM_DOCUMENTS, REVENUE_REPORTS
 from reelmart.loads import dimensions
-from reelmart.loads.facts import REJECTED_REPORTS
+from reelmart.loads.facts import REJECTED_REPORTS, feed_as_staged
 from reelmart.loads.revenue_files import HEADER, REJECTED_LINES
+from reelmart.operators.joins import relevant_to
 from reelmart.plans import streams, streams_sql
 from reelmart.sources.replay import land_rows
-from reelmart.streaming import loads, totals, waiting_reports
-from reelmart.streaming.batches import read_feed
+from reelmart.streaming import batches, loads, totals, waiting_reports
 from tests.support import crash_at_next_write, data_folder, document, documents, frame, report, rows_of, run_sql
 
 MONDAY, NEXT_MONDAY = date(2020, 3, 2), date(2020, 3, 9)
@@ -31,7 +31,7 @@ class Feed:
 
     @property
     def stream(self):
-        return read_feed(self.spark, str(self.folder), self.spec)
+        return batches.read_feed(self.spark, str(self.folder), self.spec)
 
 
 @pytest.fixture
@@ -157,3 +157,14 @@ def test_a_report_waits_thirty_days_for_its_document(warehouse, report_feed, doc
     expired = [(row_no, None, "expired") for row_no in (2, 3, 4)]
     assert rows_of(waiting_reports.settled_reports(warehouse)) == [(0, 1, "ready"), (1, 3, "waited"), *expired]
     assert warehouse.read(waiting_reports.EXPIRED_REPORTS).count() == 3
+
+
+def test_a_batch_knows_its_size_and_so_can_thin_out_the_stored_history(spark, warehouse, report_feed):
+    history, thinned = spark.range(10**9).selectExpr("string(id) AS id"), []
+
+    def handle(_, batch):
+        thinned.append(relevant_to(history, batch, ["id"]) is not history)
+
+    report_feed.land(report(1))
+    batches.start(feed_as_staged(report_feed.stream), warehouse, "sizes", handle).awaitTermination()
+    assert thinned == [True]

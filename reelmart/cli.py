@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from inspect import getdoc
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -239,7 +241,7 @@ def parser() -> ArgumentParser:
             one.add_argument(name, **ARGUMENTS[name])
         if command is run:
             one.formatter_class = RawDescriptionHelpFormatter
-            one.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in JOBS.items())
+            one.epilog = "\n\n".join(f"{name}\n{indent(getdoc(job), '    ')}" for name, job in JOBS.items())
     return root
 
 

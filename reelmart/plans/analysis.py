@@ -12,83 +12,132 @@ from reelmart.warehouse import Warehouse
 
 
 def ratings_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' ratings as rows, with scores on one scale."""
+    """The documents' ratings as rows, with scores on one scale.
+
+    Unlike staging, this keeps every rating. "7.3/10" and "73%" both score 73; grades like "B+" have no
+    score.
+    """
     return documents.ratings_long(Snapshot(spark, data_dir).documents)
 
 
 def typed_film_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' numbers and dates, parsed from their text."""
+    """The documents' numbers and dates, parsed from their text.
+
+    The warehouse keeps them as written. Text of an unexpected form gives null here, never an error.
+    """
     return documents.typed_attributes(Snapshot(spark, data_dir).documents)
 
 
 def ratings_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per genre, how strongly viewer ratings go with what films earn."""
+    """Per genre, how strongly viewer ratings go with what films earn.
+
+    Revenue enters by its logarithm, so that one blockbuster doesn't decide the correlation.
+    """
     data = Snapshot(spark, data_dir)
     return documents.ratings_vs_revenue(data, data.documents)
 
 
 def distributor_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distributor's revenue, share and rank per year."""
+    """Each distributor's revenue, share and rank per year.
+
+    A year's shares add up to 1, and equal totals share a rank.
+    """
     return box_office.distributor_market_share(Snapshot(spark, data_dir))
 
 
 def genre_revenue_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genre totals per year that add up, beside those that credit every genre in full."""
+    """Genre totals per year that add up, beside those that credit every genre in full.
+
+    Each film's revenue is split evenly over its genres. Films without any are kept under a null genre.
+    """
     return box_office.genre_revenue_allocated(Snapshot(spark, data_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per genre, without gaps, with a trailing year."""
+    """Monthly revenue per genre, without gaps, with a trailing year.
+
+    The trailing sum and the ratio to the same month a year before take the seasons out of the trend.
+    """
     return box_office.monthly_revenue_trend(Snapshot(spark, data_dir))
 
 
 def daily_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box office chart of every day."""
+    """The box office chart of every day.
+
+    One row per day and film, with its rank, its ratio to the day before and its total so far.
+    """
     return box_office.daily_chart(Snapshot(spark, data_dir))
 
 
 def film_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's theatrical runs, so that re-releases stand apart."""
+    """Each film's theatrical runs, so that re-releases stand apart.
+
+    Screen days more than 30 days apart belong to different runs.
+    """
     return box_office.film_runs(Snapshot(spark, data_dir))
 
 
 def fit_revenue_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each film's daily takings fade."""
+    """How fast each film's daily takings fade.
+
+    Fits exponential decay to films with at least 14 earning days, and gives the half-life in days.
+    """
     return box_office.revenue_decay(Snapshot(spark, data_dir))
 
 
 def top_people_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-grossing directors, writers and actors."""
+    """The ten highest-grossing directors, writers and actors.
+
+    Everyone credited gets the film's whole revenue. Placeholders are left out.
+    """
     return people.top_people(Snapshot(spark, data_dir))
 
 
 def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directors and actors who worked together more than once."""
+    """Directors and actors who worked together more than once.
+
+    One row per pair, with the number of their shared films and what these earned.
+    """
     return people.director_actor_pairs(Snapshot(spark, data_dir))
 
 
 def similar_films_by_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of films that share at least half of their people."""
+    """All pairs of films that share at least half of their people.
+
+    Finds sequels and duplicate film rows. Crews of fewer than three are too small to tell.
+    """
     return people.similar_films(Snapshot(spark, data_dir))
 
 
 def actor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate networks of actors that shared films connect."""
+    """The separate networks of actors that shared films connect.
+
+    A network goes by its lowest ``person_id``; an actor without co-stars is a network alone.
+    """
     return people.actor_networks(Snapshot(spark, data_dir))
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actor's PageRank in the network of co-stars."""
+    """Each actor's PageRank in the network of co-stars.
+
+    Rewards working with well-connected people, which a count of films does not. The scores add up to 1.
+    """
     return people.actor_influence(Snapshot(spark, data_dir))
 
 
 def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actor's degrees of separation from the busiest one."""
+    """Each actor's degrees of separation from the busiest one.
+
+    Following ``via_person_id`` leads back along a shortest chain. Actors out of reach get nulls.
+    """
     return people.actor_separation(Snapshot(spark, data_dir))
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store mergeable summaries of the reported titles, and estimate distinct titles at four levels."""
+    """Store mergeable summaries of the reported titles, and estimate distinct titles at four levels.
+
+    Exact distinct counts can't be added up across groups or deliveries; these summaries can.
+    """
     data = Snapshot(spark, data_dir)
     table = Warehouse.scratch(spark).table(sketches.TITLE_SKETCHES)
     sketches.add_title_sketches(table, data.reports)
@@ -96,26 +145,41 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper quantiles of takings per theater, per year."""
+    """The estimated median and upper quantiles of takings per theater, per year.
+
+    A yardstick for a single report that outliers don't move.
+    """
     return sketches.takings_per_theater(Snapshot(spark, data_dir).reports)
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles and distributors that dominate the feed: all with 0.5% of its rows, none under 0.4%."""
+    """The titles and distributors that dominate the feed: all with 0.5% of its rows, none under 0.4%.
+
+    These are the keys that skew joins, found in one pass without counting every value.
+    """
     return sketches.frequent_values(Snapshot(spark, data_dir).reports, ["title", "distributor"])
 
 
 def predict_film_gross(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Predict each film's total takings from its opening week, and save the model."""
+    """Predict each film's total takings from its opening week, and save the model.
+
+    Every fifth film is ``held_out`` of training, so the result itself shows how good the model is.
+    """
     return models.predict_gross(Snapshot(spark, data_dir), model_folder or scratch_folder(spark, "gross-model"))
 
 
 def predict_genre_from_plot(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Suggest a genre for each title from its plot, and save the model."""
+    """Suggest a genre for each title from its plot, and save the model.
+
+    Films without a genre drop out of every ranking. Rows marked test were kept out of training.
+    """
     model = Table(spark, model_folder or scratch_folder(spark, "genre-model"), plot_genres.GENRE_VOTES)
     return plot_genres.predict_genre(Snapshot(spark, data_dir).documents, model)
 
 
 def cluster_run_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of films by how their takings spread over the weeks."""
+    """Four groups of films by how their takings spread over the weeks.
+
+    Tells fast openers from slow builders, whatever their size. The groups' numbers mean nothing.
+    """
     return models.cluster_run_shapes(Snapshot(spark, data_dir))

@@ -32,22 +32,35 @@ DISTRIBUTOR_YEARS_IN_GENRE = """
 
 
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten titles with the highest revenue, a fact counting once per genre of its film."""
+    """The ten titles with the highest revenue, a fact counting once per genre of its film.
+
+    The dashboard's opening view. Films that share a title are added together, and films without a genre
+    don't appear.
+    """
     return rankings.top_movies(Snapshot(spark, data_dir))
 
 
 def top_movies_filtered(spark: SparkSession, data_dir: str, genre: str = "Drama", year: int | str = 2016) -> DataFrame:
-    """The ten titles with the highest revenue in one genre and year."""
+    """The ten titles with the highest revenue in one genre and year.
+
+    The year is that of the takings, not of the film's release.
+    """
     return rankings.top_movies(Snapshot(spark, data_dir), genre, year, count_once=genre != ALL)
 
 
 def top_movies_counted_once(spark: SparkSession, data_dir: str, genre: str = ALL, year: int | str = ALL) -> DataFrame:
-    """The ten titles with the highest real takings, however many genres their films have."""
+    """The ten titles with the highest real takings, however many genres their films have.
+
+    Use this to compare titles: ``top_movies`` favours films with many genres.
+    """
     return rankings.top_movies(Snapshot(spark, data_dir), genre, year, count_once=True)
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten genres with the highest revenue."""
+    """The ten genres with the highest revenue.
+
+    Each genre of a film gets all its revenue, so the totals add up to more than was taken.
+    """
     return rankings.top_genres(Snapshot(spark, data_dir))
 
 
@@ -57,12 +70,19 @@ def top_genres_filtered(spark: SparkSession, data_dir: str, genre: str = ALL, ye
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the genre and year filters."""
+    """The choices of the genre and year filters.
+
+    Each list starts with All at ``sort_no`` 0. Every stored genre and calendar year is offered, used or
+    not.
+    """
     return rankings.filter_options(Snapshot(spark, data_dir))
 
 
 def rankings_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both rankings for every combination of filters, so the dashboard need only look them up."""
+    """Write both rankings for every combination of filters, so the dashboard need only look them up.
+
+    One scan of the fact replaces one per click. Combinations without revenue have no rows.
+    """
     data = Snapshot(spark, data_dir)
     return marts.publish_rankings(Warehouse.scratch(spark).table(marts.DASHBOARD_RANKINGS), data)
 
@@ -70,7 +90,10 @@ def rankings_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_sql_query(
     spark: SparkSession, data_dir: str, statement: str | None = None, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run SQL with named parameters over the star; by default, children's films per distributor and year."""
+    """Run SQL with named parameters over the star; by default, children's films per distributor and year.
+
+    For questions that no report answers. Parameters are bound as values, so they may come from users.
+    """
     if statement is None:
         statement = DISTRIBUTOR_YEARS_IN_GENRE
         parameters = {"genre": "Children's", "first_year": 2014, **(parameters or {})}

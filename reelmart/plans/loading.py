@@ -32,7 +32,11 @@ LANGUAGES_AND_COUNTRIES = (
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole star from landed CSV files and responses, and count the rows of its 14 tables."""
+    """Build the whole star from landed CSV files and responses, and count the rows of its 14 tables.
+
+    The main job, end to end. The archived lines and responses are first put into landing folders, and
+    ``build_from_files`` takes it from there.
+    """
     data = Snapshot(spark, data_dir)
     with short_lived_scratch():
         csv_folder, responses_folder = interim_folder(spark, "csv"), interim_folder(spark, "responses")
@@ -45,7 +49,10 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feeds into a copy of the stored star, and count what each table held and gained."""
+    """Load the feeds into a copy of the stored star, and count what each table held and gained.
+
+    The everyday run. Stored rows and keys stay as they are, and only what the delivery adds is appended.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(model.LOADED_TABLES)
     before = warehouse.row_counts(model.LOADED_TABLES).withColumnRenamed("row_count", "rows_before")
@@ -55,7 +62,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a first build before the fact, start it again, and return the fact of the finished warehouse."""
+    """Stop a first build before the fact, start it again, and return the fact of the finished warehouse.
+
+    The second start is the same call as the first. It skips the finished tables, so their keys stay, and
+    needs no cleaning up.
+    """
     data = Snapshot(spark, data_dir)
     build = partial(build_from_feeds, data.reports, data.documents, scratch_folder(spark, "warehouse"))
     options = BuildOptions(delivery="first")
@@ -67,7 +78,10 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_and_rank_movies(
     spark: SparkSession, data_dir: str, genre: str = rankings.ALL, year: int | str = 2022
 ) -> DataFrame:
-    """Build the tables that the dashboard needs from the feeds, then rank the titles from those tables."""
+    """Build the tables that the dashboard needs from the feeds, then rank the titles from those tables.
+
+    The shortest way from a delivery to a figure on the dashboard. The person tables are left out.
+    """
     data = Snapshot(spark, data_dir)
     folder = scratch_folder(spark, "warehouse")
     warehouse = build_from_feeds(data.reports, data.documents, folder, BuildOptions(lists=[GENRES]))
@@ -76,25 +90,38 @@ def build_and_rank_movies(
 
 
 def load_distributor_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's unknown distributors to their dimension, and return them."""
+    """Append the feed's unknown distributors to their dimension, and return them.
+
+    Names compare exactly, so every spelling gets a key. Reports without a distributor are passed over.
+    """
     data = Snapshot(spark, data_dir)
     return dimensions.load_distributors(data.copy([model.DIM_DISTRIBUTION]), data.reports)
 
 
 def load_film_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append new films and new versions of known films to their dimension, and return them."""
+    """Append new films and new versions of known films to their dimension, and return them.
+
+    A film is its title without dots plus year, rating, release date and runtime. New keys follow the
+    highest stored one in that order, so the same delivery always gets the same keys.
+    """
     data = Snapshot(spark, data_dir)
     return dimensions.load_films(data.copy([model.DIM_MOVIES]), data.documents)
 
 
 def load_genre_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the documents' unknown genres to their dimension, and return them."""
+    """Append the documents' unknown genres to their dimension, and return them.
+
+    Genres are the comma-separated pieces of the list, without dots and outer spaces.
+    """
     data = Snapshot(spark, data_dir)
     return dimensions.load_members(data.copy([GENRES.dimension]), data.documents, GENRES)
 
 
 def load_person_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append unknown directors, writers and actors to their three dimensions, and return them."""
+    """Append unknown directors, writers and actors to their three dimensions, and return them.
+
+    Names keep their dots, and each role has its own sequence of keys.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(role.dimension for role in CREDIT_LISTS)
     appended = dimensions.load_member_lists(warehouse, data.documents, CREDIT_LISTS)
@@ -102,7 +129,11 @@ def load_person_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load films and genres, append the missing pairs between them, and return those."""
+    """Load films and genres, append the missing pairs between them, and return those.
+
+    A document gives its genres to every film row of its title, whatever the dots, outer spaces or case.
+    Pairs are only added here; ``sync_genre_bridge`` also removes them.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy([model.DIM_MOVIES, GENRES.dimension, GENRES.bridge])
     (pairs,) = bridges.load_lists(warehouse, data.documents, [GENRES])
@@ -110,7 +141,10 @@ def load_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_person_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load films and people, append the missing credits to the three bridges, and return those."""
+    """Load films and people, append the missing credits to the three bridges, and return those.
+
+    Films are found as for genres. A name is linked to all its stored spellings, with dots or without.
+    """
     data = Snapshot(spark, data_dir)
     credit_tables = [spec for role in CREDIT_LISTS for spec in (role.dimension, role.bridge)]
     warehouse = data.copy([model.DIM_MOVIES, *credit_tables])
@@ -123,7 +157,11 @@ def load_person_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_language_country_bridges(
     spark: SparkSession, data_dir: str, lists: Sequence[MemberList] = LANGUAGES_AND_COUNTRIES
 ) -> DataFrame:
-    """Build a dimension and a bridge to title keys for each of further lists, and return the pairs."""
+    """Build a dimension and a bridge to title keys for each of further lists, and return the pairs.
+
+    Any delimited attribute can be modelled like the genres. By default these are languages and countries,
+    without their placeholders.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     appended = in_parallel(spark, *(partial(bridges.load_title_list, warehouse, data.documents, one) for one in lists))
@@ -132,12 +170,19 @@ def load_language_country_bridges(
 
 
 def load_revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load films and distributors, append the feed's new reports to the fact, and return those."""
+    """Load films and distributors, append the feed's new reports to the fact, and return those.
+
+    A report needs an id, revenue, a distributor, a calendar day and a title that equals a film's. The first
+    such report of each new id is loaded, and all others are quarantined.
+    """
     return with_distributor_names(*_load_fact(Snapshot(spark, data_dir)))
 
 
 def load_fact_normalized_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact load with forgiving titles. ``recovered`` marks the facts that exact matching would lose."""
+    """The fact load with forgiving titles. ``recovered`` marks the facts that exact matching would lose.
+
+    The film dimension drops dots, so without this a title like "Dr. Vale" never gets any revenue.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(FACT_TABLES)
     dimensions.load_fact_dimensions(warehouse, data.reports, data.documents)
@@ -148,7 +193,11 @@ def load_fact_normalized_titles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def recover_quarantined_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed before its films are described, then the films, and return what a retry of the rejects gains."""
+    """Load the feed before its films are described, then the films, and return what a retry of the rejects gains.
+
+    Reports often come before anyone has asked the service about their title. The result is the facts that
+    this would otherwise cost.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy([*FACT_TABLES, model.DIM_DATE])
     dimensions.load_distributors(warehouse, data.reports)
@@ -158,20 +207,32 @@ def recover_quarantined_reports(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def delivery_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact, and show from the written tables that every delivered report and dollar went somewhere."""
+    """Load the fact, and show from the written tables that every delivered report and dollar went somewhere.
+
+    One line each for delivered, loaded and every reason of rejection, and one that must be zero:
+    unaccounted.
+    """
     data = Snapshot(spark, data_dir)
     warehouse, appended = _load_fact(data)
     return checks.control_totals(facts.feed_as_staged(data.reports), appended, warehouse.read(facts.REJECTED_REPORTS))
 
 
 def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the standard calendar to every reported day, and return the added days."""
+    """Widen the standard calendar to every reported day, and return the added days.
+
+    Reports outside the calendar are rejected. It stays one unbroken range, and existing days are not
+    touched.
+    """
     data = Snapshot(spark, data_dir)
     return dimensions.extend_calendar(data.copy([model.DIM_DATE]), data.reports)
 
 
 def replay_yearly_key_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the actor dimension in one load per year of fetching; keys stay dense and never change."""
+    """Fill the actor dimension in one load per year of fetching; keys stay dense and never change.
+
+    A backfill that numbers the actors as the original deliveries would have. ``load_year`` tells which one
+    added each.
+    """
     data = Snapshot(spark, data_dir)
     return dimensions.load_members_by_year(Warehouse.scratch(spark), data.documents, model.ACTORS)
 

@@ -25,27 +25,41 @@ from reelmart.warehouse import Warehouse
 
 
 def upsert_revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a copy of the fact, and return the whole fact with what happened to each row."""
+    """Merge the feed into a copy of the fact, and return the whole fact with what happened to each row.
+
+    The ordinary load never changes a fact. Here an id's last report overwrites its revenue and theaters, or
+    is inserted if its film, day and distributor are known.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy([FACT_REVENUE, DIM_MOVIES, DIM_DISTRIBUTION, DIM_DATE])
     return merges.with_merge_actions(warehouse, FACT_REVENUE, merges.merge_revenue_corrections(warehouse, data.reports))
 
 
 def upsert_current_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest documents into a copy of the film dimension, and return it with each row's action."""
+    """Merge the newest documents into a copy of the film dimension, and return it with each row's action.
+
+    For teams that want one row per film instead of one per version. A film is its title and release year
+    here.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy([DIM_MOVIES])
     return merges.with_merge_actions(warehouse, DIM_MOVIES, merges.merge_current_films(warehouse, data.documents))
 
 
 def sync_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy of the genre bridge in line with the newest documents, and return the changes."""
+    """Bring a copy of the genre bridge in line with the newest documents, and return the changes.
+
+    The ordinary load only adds pairs, so a corrected genre would otherwise count for ever.
+    """
     data = Snapshot(spark, data_dir)
     return merges.sync_genre_bridge(data.copy([DIM_MOVIES, GENRES.dimension, GENRES.bridge]), data.documents)
 
 
 def purge_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete "N/A" and empty genres and people from a copy of the star, and return the links that went with them."""
+    """Delete "N/A" and empty genres and people from a copy of the star, and return the links that went with them.
+
+    Left in, the placeholder is the busiest director and a genre of its own.
+    """
     warehouse = Snapshot(spark, data_dir).copy([*MEMBER_DIMENSIONS, *BRIDGES])
     removed = in_parallel(spark, *(partial(merges.purge_placeholders, warehouse, members) for members in MEMBER_LISTS))
     links = stack_lists(MEMBER_LISTS, removed, "list_name", "member")
@@ -53,13 +67,21 @@ def purge_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each film's versions with their validity periods."""
+    """Write each film's versions with their validity periods.
+
+    Answers what was known about a film at a given time. A version starts whenever a fetch differs from the
+    one before, and lasts until the next version.
+    """
     data = Snapshot(spark, data_dir)
     return marts.publish_film_history(Warehouse.scratch(spark).table(marts.FILM_HISTORY), data.documents)
 
 
 def refresh_genre_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the stored facts per genre and year, then add the feed's new facts to those totals."""
+    """Total the stored facts per genre and year, then add the feed's new facts to those totals.
+
+    The mart stays current without summing old facts again, and remembers its deliveries so that none counts
+    twice.
+    """
     data = Snapshot(spark, data_dir)
     mart = Warehouse.scratch(spark).table(marts.GENRE_YEAR_REVENUE)
     marts.add_to_genre_year_mart(mart, data, data.facts, Delivery("stored"))
@@ -68,7 +90,11 @@ def refresh_genre_year_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_wide_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one row per fact with its names and lists, in folders by year."""
+    """Export one row per fact with its names and lists, in folders by year.
+
+    Genres and directors are arrays, so analysts can sum revenue without joins and without counting it
+    twice.
+    """
     data = Snapshot(spark, data_dir)
     exported = marts.export_wide_revenue(Warehouse.scratch(spark).table(marts.WIDE_REVENUE), data)
     revenue_id, full_date, *others = marts.WIDE_REVENUE.columns

@@ -18,30 +18,46 @@ def _findings(rule: str, rows: DataFrame, strict: bool) -> DataFrame:
 
 
 def check_required_values(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Reports and documents that lack a value the warehouse requires."""
+    """Reports and documents that lack a value the warehouse requires.
+
+    One row per missing value, naming the feed, the row and the column. Only null counts as missing.
+    """
     data = Snapshot(spark, data_dir)
     return _findings("missing required values", checks.required_value_gaps(data.reports, data.documents), strict)
 
 
 def check_revenue_id_unique(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Ids that would break the fact's key, across the feed and the stored fact."""
+    """Ids that would break the fact's key, across the feed and the stored fact.
+
+    ``revenue_values`` above 1 tells a conflict, which someone must look at, from a harmless repeat.
+    """
     data = Snapshot(spark, data_dir)
     return _findings("repeated revenue ids", checks.repeated_revenue_ids(data.reports, data.facts), strict)
 
 
 def check_bridge_pairs_unique(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Pairs of title and member that would break a bridge's key."""
+    """Pairs of title and member that would break a bridge's key.
+
+    They come from a name that is listed twice or a film that was fetched again; ``documents`` tells which.
+    """
     return _findings("repeated bridge pairs", checks.repeated_bridge_pairs(Snapshot(spark, data_dir).documents), strict)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Per foreign key, the rows that purging the placeholder members would leave without a parent."""
+    """Per foreign key, the rows that purging the placeholder members would leave without a parent.
+
+    Shows what a purge would cost, along with any orphans that exist already. The rows go to a side table.
+    """
     data = Snapshot(spark, data_dir)
     return checks.check_foreign_keys(data, Warehouse.scratch(spark).table(checks.ORPHAN_ROWS), strict=strict)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every report that the fact load would leave out, with the reason."""
+    """Quarantine every report that the fact load would leave out, with the reason.
+
+    Explains why the warehouse shows less than was reported, without loading anything. The delivery's own
+    documents count as known films.
+    """
     data = Snapshot(spark, data_dir)
     rejects = facts.preview_rejects(data, facts.feed_as_staged(data.reports), data.documents)
     quarantined = Warehouse.scratch(spark).quarantine(facts.REJECTED_REPORTS, rejects)
@@ -49,52 +65,81 @@ def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, placeholders, distinct values and length of each text column of the documents."""
+    """Nulls, placeholders, distinct values and length of each text column of the documents.
+
+    A first look at which attributes are filled well enough to build on.
+    """
     return documents.column_profile(Snapshot(spark, data_dir).documents)
 
 
 def ambiguous_film_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles that several film rows share, such as remakes and changed versions."""
+    """Titles that several film rows share, such as remakes and changed versions.
+
+    Reports carry only a title, so their revenue goes to the newest of these rows. The result shows how much
+    revenue rests on that guess.
+    """
     data = Snapshot(spark, data_dir)
     return titles.ambiguous_titles(data.reports, data.documents, data.films)
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported titles without a description, by the revenue that waits on them."""
+    """Reported titles without a description, by the revenue that waits on them.
+
+    Tells which titles to ask the film service about first; ``ask_title`` is the spelling to ask with.
+    """
     data = Snapshot(spark, data_dir)
     return titles.enrichment_backlog(data.reports, data.documents, data.films)
 
 
 def suggest_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reported title that matches no film, the nearest known title within two edits."""
+    """For each reported title that matches no film, the nearest known title within two edits.
+
+    Finds typos, which no request to the service would resolve. A title with nothing that close gets nulls.
+    """
     data = Snapshot(spark, data_dir)
     return titles.suggest_matches(data.reports, data.documents, data.films)
 
 
 def person_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People stored with and without dots, mapped to one survivor."""
+    """People stored with and without dots, mapped to one survivor.
+
+    Such people appear twice in rankings. ``group_films`` counts the films of all their spellings together.
+    """
     return people.spelling_variants(Snapshot(spark, data_dir))
 
 
 def reconcile_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's loaded revenue against the total that its document states."""
+    """Each film's loaded revenue against the total that its document states.
+
+    An outside check on the feed. The verdict is agrees within 5%, differs beyond it, or no_facts.
+    """
     data = Snapshot(spark, data_dir)
     return documents.reconcile_box_office(data, data.documents)
 
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that describe one film although its title or source key changed."""
+    """Documents that describe one film although its title or source key changed.
+
+    Documents belong together if a chain of equal source keys, or of equal titles and years, connects them.
+    A cluster goes by its lowest ``doc_no``.
+    """
     return documents.identity_clusters(Snapshot(spark, data_dir).documents)
 
 
 def distributor_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distributors that are reported or stored under several spellings, with the one to keep."""
+    """Distributors that are reported or stored under several spellings, with the one to keep.
+
+    The dimension takes each spelling for a firm of its own, which splits market shares.
+    """
     data = Snapshot(spark, data_dir)
     return feed_quality.distributor_variants(data.reports, data.distributors)
 
 
 def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each distributor's reports take to arrive."""
+    """How many days each distributor's reports take to arrive.
+
+    Tells how long to wait before a day's totals can be trusted, and whom to chase.
+    """
     return feed_quality.timeliness(Snapshot(spark, data_dir).reports)
 
 
@@ -104,5 +149,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_takings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a film's takings are far off those of the days around them."""
+    """Days on which a film's takings are far off those of the days around them.
+
+    Catches slips of the keyboard that pass every type check but distort the rankings.
+    """
     return feed_quality.suspect_takings(Snapshot(spark, data_dir))

@@ -17,7 +17,11 @@ from reelmart.warehouse import Warehouse
 
 
 def stage_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived CSV files in a folder, load that into staging, and return the staged reports."""
+    """Land the archived CSV files in a folder, load that into staging, and return the staged reports.
+
+    Every later load reads staging, so this is where text becomes typed. Each file's separator is taken from
+    its header. Repeated records stay, and bad lines go to the quarantine.
+    """
     data = Snapshot(spark, data_dir)
     with short_lived_scratch():
         folder = interim_folder(spark, "csv")
@@ -26,7 +30,11 @@ def stage_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Quarantine every CSV line that cannot be staged, with its place and the reason."""
+    """Quarantine every CSV line that cannot be staged, with its place and the reason.
+
+    Gives a sender the exact lines to fix. A line gets its first fault only, in the order bad_header,
+    bad_shape, bad_id, bad_date, bad_revenue, bad_theaters.
+    """
     data = Snapshot(spark, data_dir)
     bad = revenue_files.bad_lines(revenue_files.parse_lines(data.csv_lines))
     rejects = Warehouse.scratch(spark).quarantine(revenue_files.REJECTED_LINES, bad)
@@ -36,7 +44,11 @@ def csv_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 
 
 def stage_film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived responses in a folder, load that into staging, and return the flat documents."""
+    """Land the archived responses in a folder, load that into staging, and return the flat documents.
+
+    One row per accepted response with 30 text columns. Values are matched by name, so a missing or new key
+    cannot shift them.
+    """
     data = Snapshot(spark, data_dir)
     with short_lived_scratch():
         folder = interim_folder(spark, "responses")
@@ -45,28 +57,46 @@ def stage_film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort each response into accepted or a reason for rejection."""
+    """Sort each response into accepted or a reason for rejection.
+
+    Separates trouble with the service (http_error), damaged bodies (not_json, not_object) and titles it
+    doesn't know (refused), which need different remedies.
+    """
     data = Snapshot(spark, data_dir)
     return responses.triage(Warehouse.scratch(spark), data.responses).select("response_id", "outcome", "error_text")
 
 
 def flatten_json_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of every JSON object among the responses, under its flat key."""
+    """Every leaf of every JSON object among the responses, under its flat key.
+
+    Needs no schema, so it shows what staging leaves out. A flat key is the leaf's path joined by
+    underscores, as in Ratings_0_Source; of two leaves with one key the later counts.
+    """
     return responses.json_leaves(Snapshot(spark, data_dir).responses)
 
 
 def flatten_documents_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON objects among the responses as one table with a column per flat key."""
+    """The JSON objects among the responses as one table with a column per flat key.
+
+    For exploring documents in tools that want plain columns. The columns depend on the data.
+    """
     return responses.wide_documents(Snapshot(spark, data_dir).responses)
 
 
 def flatten_parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the nested documents to the staging columns by name, keeping ratings that don't fit as JSON."""
+    """Fit the nested documents to the staging columns by name, keeping ratings that don't fit as JSON.
+
+    Shows what staging would hold for each document, and in ``rescued`` what it would lose.
+    """
     return responses.documents_as_staged(Snapshot(spark, data_dir).documents, extras="rescue")
 
 
 def document_key_drift(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """How the keys of accepted responses differ from those that staging expects."""
+    """How the keys of accepted responses differ from those that staging expects.
+
+    An early warning that the service has added or dropped a field. One row per flat key, with the number of
+    responses that have and lack it and the first one to look at.
+    """
     drift = responses.key_drift(Snapshot(spark, data_dir).responses)
     if strict:
         enforce(responses.drift_checks(drift))
@@ -79,13 +109,21 @@ def title_worklist(
     allowance: int = extraction.DEFAULT_ALLOWANCE,
     constants: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Write one request per reported title, in order of first appearance."""
+    """Write one request per reported title, in order of first appearance.
+
+    The service is asked sparingly: each title once, and only ``allowance`` of them in a first run.
+    ``constants`` are sent with every request and must not include the key.
+    """
     data = Snapshot(spark, data_dir)
     requests = extraction.title_requests(data.reports, allowance, constants)
     return Warehouse.scratch(spark).replace(extraction.TITLE_REQUESTS, requests).drop("parameters")
 
 
 def title_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which asked titles are settled; the others are written as the next work list."""
+    """Which asked titles are settled; the others are written as the next work list.
+
+    A title is done once it was found and not_found once the service denied it. Later failures change
+    neither.
+    """
     data = Snapshot(spark, data_dir)
     return extraction.plan_retries(Warehouse.scratch(spark).table(extraction.TITLES_TO_RETRY), data.responses)

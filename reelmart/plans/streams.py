@@ -30,7 +30,10 @@ PARTS = 2
 
 
 def stream_csv_landing(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
-    """Stage CSV files as they land, and return the ledger of what each file brought."""
+    """Stage CSV files as they land, and return the ledger of what each file brought.
+
+    The ledger has one row per file: whether its header was right, its good and bad lines, and its revenue.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     with short_lived_scratch():
@@ -43,7 +46,10 @@ def stream_csv_landing(spark: SparkSession, data_dir: str, parts: int = PARTS) -
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
-    """Load the films, append arriving reports to a copy of the fact, and return the appended facts."""
+    """Load the films, append arriving reports to a copy of the fact, and return the appended facts.
+
+    Ends with the same facts as the batch load, however the feed is cut.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy([*FACT_TABLES, DIM_DATE])
     fact = warehouse.table(FACT_REVENUE)
@@ -54,7 +60,10 @@ def stream_fact_load(spark: SparkSession, data_dir: str, parts: int = PARTS) ->
 
 
 def stream_member_dimensions(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
-    """Grow copies of the four member dimensions from arriving documents, and return the new members."""
+    """Grow copies of the four member dimensions from arriving documents, and return the new members.
+
+    Keys have no gaps and never change, but which member gets which depends on the order of arrival.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(MEMBER_DIMENSIONS)
     tables = [warehouse.table(spec) for spec in MEMBER_DIMENSIONS]
@@ -65,7 +74,10 @@ def stream_member_dimensions(spark: SparkSession, data_dir: str, parts: int = PA
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
-    """Keep totals per day and distributor current as reports arrive, and return the final table."""
+    """Keep totals per day and distributor current as reports arrive, and return the final table.
+
+    Each id counts once. Reports that took over a week to arrive count too, and are also shown apart.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     _replay(data.reports, REVENUE_REPORTS, "row_no", parts, partial(totals.keep_daily_totals, warehouse))
@@ -73,7 +85,10 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, parts: int = PARTS)
 
 
 def stream_top_titles(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
-    """Keep each week's top ten titles current as reports and corrections arrive, and return the final table."""
+    """Keep each week's top ten titles current as reports and corrections arrive, and return the final table.
+
+    A correction withdraws its id's earlier figure, even from another week or title.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     _replay(data.reports, REVENUE_REPORTS, "row_no", parts, partial(totals.keep_weekly_top_titles, warehouse))
@@ -81,7 +96,11 @@ def stream_top_titles(spark: SparkSession, data_dir: str, parts: int = PARTS) ->
 
 
 def stream_reports_await_documents(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:
-    """Match arriving reports with arriving documents, each report waiting up to 30 days."""
+    """Match arriving reports with arriving documents, each report waiting up to 30 days.
+
+    A report is ready if its title was described before it came, waited if that happened in time, and else
+    expired.
+    """
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     report_parts = deliveries(data.reports.select("row_no", "title", "received_at"), F.col("received_at"), parts)

@@ -108,3 +108,11 @@ def test_a_strict_build_names_every_broken_rule_and_writes_nothing(spark, wareho
 def test_a_strict_check_raises_on_dirty_data(spark, job):
     with pytest.raises(ConstraintViolation):
         job(spark, data_folder("sf0.01"), strict=True)
+
+
+def test_a_further_list_can_join_the_build(spark, warehouse):
+    languages = model.MemberList("language", "languages")
+    described = documents(spark, document(1, languages="Velmish, Brevian"))
+    build_from_feeds(reports(spark), described, warehouse.folder, BuildOptions(lists=[languages]))
+    assert rows_of(warehouse.read(languages.dimension)) == [(1, "Brevian"), (2, "Velmish")]
+    assert rows_of(warehouse.read(languages.bridge)) == [(1, 1), (1, 2)]

@@ -87,4 +87,5 @@ def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])
     printed = capsys.readouterr().out
-    assert all(name in printed and job.__doc__ in printed for name, job in JOBS.items())
+    for name, job in JOBS.items():
+        assert all(line.strip() in printed for line in [name, *job.__doc__.splitlines()])

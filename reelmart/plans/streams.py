@@ -66,10 +66,8 @@ def stream_member_dimensions(spark: SparkSession, data_dir: str, parts: int = PA
     """
     data = Snapshot(spark, data_dir)
     warehouse = data.copy(MEMBER_DIMENSIONS)
-    tables = [warehouse.table(spec) for spec in MEMBER_DIMENSIONS]
-    versions = [table.version for table in tables]
     _replay(data.documents, FILM_DOCUMENTS, "doc_no", parts, partial(loads.load_arriving_members, warehouse))
-    appended = (table.appended_since(version) for table, version in zip(tables, versions))
+    appended = (warehouse.read(spec).join(data.read(spec), list(spec.key), "left_anti") for spec in MEMBER_DIMENSIONS)
     return stack_lists(MEMBER_LISTS, appended, "dimension_name", "member")
 
 

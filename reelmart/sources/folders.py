@@ -25,6 +25,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self.exists():

@@ -24,6 +24,8 @@ from reelmart.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+SMALL_FOLDER_BYTES = 2**30
+
 
 class Delivery(NamedTuple):
     """Names one fixed piece of input. A source that delivers in sequence, like a stream, counts up ``number``."""
@@ -92,7 +94,7 @@ class Table:
         return rows.where(F.expr(self.spec.partitioning.expression).isin(partitions))
 
     def appended_since(self, version: int) -> DataFrame:
-        """The rows that appends have added after ``version``."""
+        """The rows that appends have added after ``version``, provided nothing else has changed the table since."""
         known = set(self._load(version).folders)
         return self._scan([folder for folder in self._current().folders if folder not in known])
 
@@ -146,9 +148,14 @@ class Table:
         untouched = sorted(set(current.folders) - set(touched))
         self._publish(replace(current, adopted=[], folders=untouched + written), delivery)
 
-    def compact(self) -> None:
-        """Gather the files of many small appends into few large ones."""
-        self.rewrite(lambda rows: rows.hint("rebalance"))
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Gather the folders that many small appends have left. Large and adopted ones are not written again."""
+        current = self._current()
+        sizes = {folder: Folder(self.spark, f"{self.path}/{folder}").total_bytes() for folder in current.folders}
+        small = [folder for folder, size in sizes.items() if size < small_bytes]
+        if len({folder.split("/")[0] for folder in small}) > 1:
+            gathered = self._write(self._scan(small).hint("rebalance"))
+            self._publish(replace(current, folders=sorted(sizes.keys() - set(small)) + gathered))
 
     def _within(self, folders: list[str], partitions: list[int]) -> list[str]:
         endings = tuple(f"/{self.spec.partitioning.name}={value}" for value in partitions)

@@ -14,6 +14,9 @@ from reelmart.schema import TableSpec
 from reelmart.sources.tables import Delivery
 from reelmart.warehouse import Warehouse
 
+# Every batch adds small folders to its tables, which would make each later read slower.
+BATCHES_PER_COMPACTION = 50
+
 
 def read_feed(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream."""
@@ -47,8 +50,11 @@ def start(
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
+        bound = warehouse.for_delivery(Delivery(f"stream {name}", batch_no))
         with short_lived_scratch():
-            handle(warehouse.for_delivery(Delivery(f"stream {name}", batch_no)), batch)
+            handle(bound, batch)
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            bound.compact_written()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

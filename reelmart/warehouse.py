@@ -74,6 +74,10 @@ class Warehouse(Star):
         """Keep rejected rows: those of a named delivery are added once, others replace the last run's."""
         return self.append(spec, rows) if self.delivery else self.replace(spec, rows)
 
+    def compact_written(self) -> None:
+        """Compact the tables that took a write of the current delivery."""
+        in_parallel(self.spark, *(table.compact for table in list(self._tables.values()) if table.holds(self.delivery)))
+
     def validate(self, spec: TableSpec, rows: DataFrame) -> None:
         """Raise unless the table would keep its required values, keys and foreign keys with ``rows`` added."""
         checks = {}

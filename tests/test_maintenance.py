@@ -33,7 +33,7 @@ def star(stored):
 
 def test_corrections_are_merged_all_at_once_and_only_into_their_years(spark, star, monkeypatch):
     fact = star.table(FACT_REVENUE)
-    fact.compact()
+    fact.rewrite(lambda rows: rows)
     (untouched,) = (path for path in fact.paths() if path.endswith("2011"))
     feed = reports(spark, report(1, id="a"), report(2, id="a", revenue=11, theaters=None, title=None), report(3))
 

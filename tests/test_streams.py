@@ -168,3 +168,15 @@ def test_a_batch_knows_its_size_and_so_can_thin_out_the_stored_history(spark, wa
     report_feed.land(report(1))
     batches.start(feed_as_staged(report_feed.stream), warehouse, "sizes", handle).awaitTermination()
     assert thinned == [True]
+
+
+def test_a_stream_compacts_its_own_tables_as_it_goes(warehouse, report_feed, monkeypatch):
+    def keep(bound, batch):
+        bound.append(REVENUE_REPORTS, batch)
+
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    for row_no in range(3):
+        report_feed.land(report(row_no))
+        batches.start(report_feed.stream, warehouse, "archive", keep).awaitTermination()
+    table = warehouse.table(REVENUE_REPORTS)
+    assert (len(table.paths()), rows_of(table.read(), "row_no")) == (2, [(0,), (1,), (2,)])

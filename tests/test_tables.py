@@ -76,6 +76,15 @@ def test_a_delivery_counts_once_even_after_compaction(table, numbers):
     assert (ids(table.read()), len(table.paths())) == ([0, 1], 1)
 
 
+def test_compaction_leaves_large_folders_alone(table, numbers):
+    for rows in [numbers(5_000), numbers(5_000, 5_001), numbers(5_001, 5_002)]:
+        table.append(rows)
+    large = table.paths()[0]
+    table.compact(small_bytes=2_000)
+    table.compact(small_bytes=2_000)
+    assert (table.version, table.paths()[:-1], ids(table.read())) == (4, [large], list(range(5_002)))
+
+
 def test_a_delivery_that_was_replaced_can_come_again(table, numbers):
     for name, rows in [("monday", numbers(1)), ("tuesday", numbers(2)), ("monday", numbers(1))]:
         table.replace(rows, Delivery(name))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import count
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -58,15 +62,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it unset.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it unset, and then
+    gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelmart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -97,7 +103,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result has a true size for the planner and lets readers skip columns.
     """
-    path = interim_folder(rows.sparkSession, "rows")
+    return _written(rows, interim_folder(rows.sparkSession, "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -115,6 +124,44 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the interim folders and shuffle files that it took."""
+    path = interim_folder(spark, "rows")
+    with short_lived_scratch(), setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        return _written(build(), path)
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame, int], DataFrame], done: Callable[[DataFrame, int], bool]
+) -> DataFrame:
+    """Apply ``step`` until the result is ``done``; both also get the number of steps made so far.
+
+    Each state is written to the shared folder, so plans stay short and a lost executor costs one step
+    at most. Only the last state stays on disk.
+    """
+    spark, state, previous = start.sparkSession, start, None
+    for steps in count():
+        path = interim_folder(spark, "state")
+        with short_lived_scratch(), setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            state = _written(step(state, steps), path)
+        if previous:
+            Folder(spark, previous).remove()
+        if done(state, steps + 1):
+            return state
+        previous = path
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so small ones don't leave the cluster idle.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 # A key is hot if it fills half an average shuffle partition and has at least this many rows.
 MIN_HOT_ROWS_SETTING = "spark.reelmart.minHotRows"
 MIN_HOT_ROWS = 10_000
-# The most frequent keys that are examined. Any other key holds under a thousandth of the rows.
-KEYS_EXAMINED = 1_000
+# The salts for each such load of a key. Several, since some of them will meet in one partition.
+SALTS_PER_LOAD = 4
 # A Bloom filter still keeps most other keys out when it stands for this many times its own size.
 BLOOM_REACH = 32
 
@@ -59,22 +59,28 @@ def expand(rows: DataFrame, table: DataFrame, on: str, keys_from: DataFrame | No
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
     hot = hot_keys(rows if keys_from is None else keys_from, [on])
-    return salted_join(rows, table, [on], hot, hot_in_table=[key for key in hot_keys(table, [on]) if key not in hot])
+    return salted_join(rows, table, [on], hot, hot_in_table=hot_keys(table, [on]))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overload a task, from a fixed-size sketch of all rows."""
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """Hashes of the keys that would overload a task, each with a number of salts that follows its size.
+
+    They come from a sketch of all rows. There are at most twice as many as shuffle partitions.
+    """
     keys = rows.select(*on)
     if fits_broadcast(keys):
-        return []
-    hashes = keys.selectExpr("true AS everything", f"{_key_hash(rows, on)} AS key")
-    candidates = most_frequent(hashes, ["everything"], "key", KEYS_EXAMINED)
+        return {}
+    most = 2 * shuffle_partitions(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    hot = candidates.where(f"count >= greatest({min_rows}, rows / {2 * shuffle_partitions(rows.sparkSession)})")
-    return [row.item for row in hot.collect()]
+    hashes = keys.selectExpr("true AS everything", f"{_key_hash(rows, on)} AS key")
+    loads = most_frequent(hashes, ["everything"], "key", most).selectExpr(
+        "item", f"count / greatest({min_rows}, rows / {most}) AS load"
+    )
+    # Powers of two, so that a few set tests give any row its number of salts.
+    return dict(loads.where("load >= 1").selectExpr("item", f"1 << int(ceil(log2({SALTS_PER_LOAD} * load)))").collect())
 
 
-def has_hot_key(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
+def has_hot_key(rows: DataFrame, on: Sequence[str], hot: Collection[int]) -> Column:
     """Whether a row's key is among the ``hot`` ones of ``rows``. It may be asked of another table too."""
     return F.expr(f"{_key_hash(rows, on)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
 
@@ -83,27 +89,28 @@ def salted_join(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    hot: Sequence[int],
+    hot: Mapping[int, int],
     how: JoinKind = "inner",
-    hot_in_table: Sequence[int] = (),
+    hot_in_table: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join, spreading the ``hot`` keys of ``rows`` over all tasks and repeating their ``table`` rows.
+    """Join, spreading each ``hot`` key of ``rows`` over its salts and repeating its ``table`` rows for each.
 
-    In an inner join, other keys may be ``hot_in_table`` and are treated the opposite way.
+    In an inner join, keys may also be ``hot_in_table`` and are then treated the opposite way as well.
     The salt is the partition a row comes from, so even identical copies of one row spread out.
     """
-    if not hot and not hot_in_table:
-        return rows.join(table, list(on), how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-
-    def with_salt(side: DataFrame, spread: Sequence[int], repeat: Sequence[int]) -> DataFrame:
-        salt = F.when(has_hot_key(rows, on, spread), F.spark_partition_id() % salts).otherwise(0)
-        last = F.when(has_hot_key(rows, on, repeat), salts - 1).otherwise(F.col("_salt"))
-        side = side.withColumn("_salt", salt)
-        return side.withColumn("_salt", F.explode(F.sequence("_salt", last))) if repeat else side
-
-    left, right = with_salt(rows, hot, hot_in_table), with_salt(table, hot_in_table, hot)
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+    def salted(spread: DataFrame, repeated: DataFrame, keys: Mapping[int, int], name: str) -> list[DataFrame]:
+        salts = F.lit(1)
+        for count in set(keys.values()):
+            salts = F.when(has_hot_key(rows, on, [key for key in keys if keys[key] == count]), count).otherwise(salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        return [spread.withColumn(name, F.spark_partition_id() % salts), repeated.withColumn(name, every_salt)]
+
+    left, right = salted(rows, table, hot, "_salt") if hot else (rows, table)
+    if hot_in_table:
+        right, left = salted(right, left, hot_in_table, "_table_salt")
+    salt_columns = left.columns[len(rows.columns) :]
+    return left.join(right, [*on, *salt_columns], how).drop(*salt_columns)
 
 
 def unmatched(summary: DataFrame, table: DataFrame, on: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import hot_keys, lookup, measured, salted_join
+from reelmart.operators.joins import expand, hot_keys, lookup, measured, salted_join
 from reelmart.runtime import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -64,7 +64,7 @@ def neighbour_counts(sized: DataFrame, large_group: int = LARGE_GROUP) -> DataFr
     visits = measured(lookup(sized, homes.drop("home_size"), "node").where("group != home"))
 
     def met_outside_home(visitors: DataFrame) -> DataFrame:
-        met = lookup(sized.selectExpr("group", "node AS other"), visitors, "group").drop("group").distinct()
+        met = expand(sized.selectExpr("group", "node AS other"), visitors, "group").drop("group").distinct()
         residents = sized.selectExpr("group AS home", "node AS other")
         return lookup(materialize(met), residents, ["home", "other"], "left_anti")
 

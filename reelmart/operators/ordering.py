@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,7 +82,7 @@ def top_n(rows: DataFrame, order: Order, n: int, group: Sequence[str] = ()) -> D
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
-def mark_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
+def mark_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: Collection[int] = ()) -> DataFrame:
     """Add ``is_first``, true for each key's lowest row by ``order``. Rows that tie are copies and count once.
 
     Ordinary keys pass through a window. The ``hot`` ones stay spread over the tasks and are compared

@@ -112,7 +112,7 @@ def _candidate_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
     overlap = threshold / (1 + threshold)
     larger = placed.where(_at_least("remaining", threshold, of="size"))
     smaller = placed.where(_at_least("remaining", overlap, of="2 * size"))
-    met = lookup(
+    met = expand(
         larger.selectExpr("item", "struct(size, set_id) AS larger", "remaining AS remaining_in_larger"),
         smaller.selectExpr("item", "struct(size, set_id) AS smaller", "remaining"),
         "item",

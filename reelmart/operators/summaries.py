@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 FAN_IN = 1_000
 # With this many counters, a frequent value's count is off by less than 0.04% of all rows.
 TRACKED_VALUES = 10_000
+# A long list of frequent values needs more counters, up to the most that Spark allows.
+COUNTERS_PER_VALUE = 8
+MOST_TRACKED_VALUES = 1_000_000
 
 
 def sketch_per_group(rows: DataFrame, group: Sequence[str], build: str, merge: str, fan_in: int = FAN_IN) -> DataFrame:
@@ -26,6 +29,7 @@ def sketch_per_group(rows: DataFrame, group: Sequence[str], build: str, merge: s
 
 def most_frequent(rows: DataFrame, group: Sequence[str], value: str, n: int, fan_in: int = FAN_IN) -> DataFrame:
     """Per group its ``rows``, and each of its ``n`` most frequent values as ``item`` with an estimated ``count``."""
-    build = f"approx_top_k_accumulate({value}, {TRACKED_VALUES})"
-    sketches = sketch_per_group(rows, group, build, f"approx_top_k_combine(sketch, {TRACKED_VALUES})", fan_in)
-    return sketches.selectExpr(*group, "rows", f"inline(approx_top_k_estimate(sketch, {n:d}))")
+    tracked = min(max(TRACKED_VALUES, COUNTERS_PER_VALUE * n), MOST_TRACKED_VALUES)
+    build = f"approx_top_k_accumulate({value}, {tracked})"
+    sketches = sketch_per_group(rows, group, build, f"approx_top_k_combine(sketch, {tracked})", fan_in)
+    return sketches.selectExpr(*group, "rows", f"inline(approx_top_k_estimate(sketch, {min(n, tracked):d}))")

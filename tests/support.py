@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -148,6 +152,25 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the ``stages`` it ran, and the rows they ``read``, ``wrote`` and ``shuffled``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def newest_stages_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last = next((stage.stageId() for stage in newest_stages_first()), -1)
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > last, newest_stages_first()):
+        work.update(stages=1, read=stage.inputRecords(), wrote=stage.outputRecords())
+        work.update(shuffled=stage.shuffleWriteRecords())
+
+
 class Crash(Exception):
     """Stands for the loss of the process that runs a job."""
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import expand, fits_broadcast, hot_keys, lookup, relevant_to
-from tests.support import physical_plan, rows_of, session_with
+from reelmart.operators.joins import expand, fits_broadcast, hot_keys, lookup, relevant_to, salted_join
+from reelmart.runtime import setting
+from tests.support import physical_plan, rows_of, session_with, work_of
 
 
 def skewed(spark):
@@ -15,7 +16,7 @@ def names(spark):
 
 
 def test_only_the_frequent_key_is_hot(cluster_like):
-    assert hot_keys(skewed(cluster_like), ["key"]) == [cluster_like.sql("SELECT xxhash64(7)").first()[0]]
+    assert hot_keys(skewed(cluster_like), ["key"]) == {cluster_like.sql("SELECT xxhash64(7)").first()[0]: 32}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -39,6 +40,23 @@ def test_either_side_of_a_many_to_many_join_may_be_hot(cluster_like):
     assert len(rows_of(joined.where("key IN (7, 8, 9)").select("key", "task").distinct())) == 4 + 4 + 1
 
 
+def test_table_rows_are_repeated_by_the_size_of_their_key_and_not_of_the_cluster(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.reelmart.minHotRows": "100"})
+    rows = session.range(300_000, numPartitions=2).selectExpr("id % 1500 AS key")
+    with setting(session, "spark.sql.shuffle.partitions", "20000"):
+        hot = hot_keys(rows, ["key"])
+    assert (len(hot), set(hot.values())) == (1_500, {8})
+    with work_of(session) as work:
+        assert salted_join(rows, session.range(1_500).toDF("key"), ["key"], hot).count() == 300_000
+    assert work["shuffled"] < 300_000 + 9 * 1_500
+
+
+def test_a_key_that_is_hot_on_both_sides_meets_each_partner_once(cluster_like):
+    side = cluster_like.range(60, numPartitions=8).selectExpr("id", "id div 50 AS key")
+    other = side.withColumnRenamed("id", "other")
+    assert rows_of(expand(side, other, "key")) == rows_of(side.join(other, "key"))
+
+
 def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed(spark), names(spark), "key"))
 

@@ -62,3 +62,9 @@ def test_one_row_per_key_is_marked_and_copies_count_once(scores, look_for_hot_ke
     firsts = {team: number for number, team, _ in reversed(rows_of(scores))}
     marked = ordering.mark_first(scores.union(scores), ["team"], ["id"], hot)
     assert rows_of(marked) == [(*row, firsts[row[1]] == row[0]) for row in rows_of(scores)]
+
+
+def test_running_totals_cross_the_tasks(cluster_like):
+    rows = cluster_like.range(500, numPartitions=3).selectExpr("id", "nullif(id % 7, 3) AS amount")
+    summed = ordering.running_totals(rows, [F.desc("id")], total="amount")
+    assert rows_of(summed) == rows_of(rows.selectExpr("*", "sum(amount) OVER (ORDER BY id DESC)"))

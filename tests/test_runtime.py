@@ -33,6 +33,29 @@ def test_only_results_made_inside_the_block_are_removed(spark):
     assert all(path.exists() for path in kept)
 
 
+def test_an_iteration_keeps_only_its_last_state(spark):
+    states = []
+
+    def done(state, steps):
+        states.append(files_of(state))
+        return steps == 3
+
+    last = runtime.iterate(spark.range(2), lambda state, _: state.selectExpr("id + 1 AS id"), done)
+    assert sorted(last.collect()) == [(3,), (4,)]
+    assert [all(path.exists() for path in files) for files in states] == [False, False, True]
+
+
+def test_a_settled_result_outlives_the_folders_it_was_built_from(spark):
+    made = []
+
+    def build():
+        made.extend(files_of(rows := runtime.materialize(spark.range(3))))
+        return rows
+
+    assert runtime.settled(spark, build).count() == 3 and not any(path.exists() for path in made)
+    assert spark.conf.get(runtime.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_parallel_steps_all_finish_before_a_failure_is_raised(spark):
     counts = []
 

@@ -1,90 +1,125 @@
-"""Breadth-first search in a network whose nodes are linked by sharing a group.
+"""Shortest paths in a network whose nodes are linked by sharing a group.
 
-While the search widens it goes level by level, one join from nodes to groups and one back. A long
-chain would cost a pass per link that way. So once the levels narrow, the unvisited rest is split
-into its connected parts, and tasks search all parts of bounded size to their end in one pass.
+Searching level by level would cost a pass for every link of a long chain. So the graph of nodes and groups
+is contracted first: a vertex with few edges is removed, and its neighbours get weighted shortcuts. Each
+pass takes a fixed share of all such vertices, so chains, trees and strips vanish in a logarithmic number
+of passes. The search crosses the dense core that remains, and the removed vertices then return in reverse.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import combinations
+from math import ceil, inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.operators.components import linked_clusters
 from reelmart.operators.joins import lookup, measured, unmatched
-from reelmart.operators.reshape import union_all
-from reelmart.runtime import materialize
+from reelmart.runtime import iterate, materialize
 
-# The most memberships that a connected part may have to be searched inside one task.
-LARGEST_PART = 200_000
+# Vertices with more edges than this stay, since their shortcuts would far outnumber the edges saved.
+SPARSE_DEGREE = 8
+# Vertices in one block, which a task contracts together.
+BLOCK_VERTICES = 50_000
+# A pass that removes fewer vertices than this ends the contraction.
+MIN_GAIN = 32
 
-_FOUND = pa.schema([("node", pa.int64()), ("hops", pa.int32()), ("via", pa.int64())])
+_EDGE = dict(vertex=pa.string(), other=pa.string(), length=pa.int64())
+_CONTRACTED = pa.schema(dict(**_EDGE, block=pa.int64(), turn=pa.int64()))
+_REACHED = pa.schema(dict(vertex=pa.string(), distance=pa.int64()))
 
 
-def hops_from(start: DataFrame, memberships: DataFrame, largest_part: int = LARGEST_PART) -> DataFrame:
+def hops_from(start: DataFrame, memberships: DataFrame, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """The least ``hops`` from a ``start`` node to each node that the distinct ``memberships`` connect it to.
 
     ``via`` is the lowest neighbour that is one hop closer.
     """
-    frontier = materialize(start.selectExpr("node", "0 AS hops", "bigint(NULL) AS via"))
-    levels, outskirts = [frontier], []
-    width, next_split = frontier.count(), 1
-    while width:
-        frontier = materialize(_next_level(frontier, union_all(levels[-2:]), memberships, hops=len(levels)))
-        previous_width, width = width, frontier.count()
-        levels.append(frontier)
-        if 0 < width <= previous_width and len(levels) >= next_split:
-            rest = lookup(memberships, union_all(levels[:-1]).select("node"), "node", "left_anti")
-            found, memberships = _search_small_parts(frontier, materialize(rest), largest_part)
-            outskirts.append(found)
-            next_split = 2 * len(levels)
-            if memberships.isEmpty():
-                break
-    return union_all(levels + outskirts)
-
-
-def _next_level(frontier: DataFrame, visited: DataFrame, memberships: DataFrame, hops: int) -> DataFrame:
-    """Neighbours of a level lie in it, the one before or the one after, so two levels serve as ``visited``."""
-    entered = lookup(memberships, frontier.select("node"), "node", "left_semi")
-    groups = measured(entered.groupBy("group").agg(F.expr("min(node) AS via")))
-    reached = lookup(memberships, groups, "group").groupBy("node").agg(F.expr("min(via) AS via"))
-    return unmatched(reached, visited, "node").selectExpr("node", f"{hops} AS hops", "via")
-
-
-def _search_small_parts(frontier: DataFrame, memberships: DataFrame, largest_part: int) -> tuple[DataFrame, DataFrame]:
-    """What lies behind ``frontier`` in the small connected parts, and the memberships of the large ones."""
-    degrees = memberships.groupBy("node").agg(F.expr("count(*) AS weight"))
-    nodes = materialize(linked_clusters(degrees, memberships).join(degrees, "node").join(frontier, "node", "left"))
-    parts = nodes.groupBy("cluster_id").agg(F.expr("sum(weight) AS part_weight"), F.expr("max(hops) AS entered_at"))
-    placed = lookup(nodes, measured(parts.where("entered_at IS NOT NULL")), "cluster_id")
-    reachable = materialize(lookup(memberships, measured(placed), "node"))
-
-    is_small = F.col("part_weight") <= largest_part
-    batches = max(reachable.count() // largest_part, reachable.sparkSession.sparkContext.defaultParallelism)
-    small = reachable.where(is_small).selectExpr("node", "group", "hops", f"pmod(hash(cluster_id), {batches}) AS batch")
-    found = small.groupBy("batch").applyInArrow(_search, "node bigint, hops int, via bigint")
-    return found, reachable.where(~is_small).select("node", "group")
-
-
-def _search(memberships: pa.Table) -> pa.Table:
-    groups_of, members_of, hops_of = defaultdict(list), defaultdict(list), {}
-    for node, group, hops in zip(*(memberships[name].to_pylist() for name in ("node", "group", "hops")), strict=True):
-        groups_of[node].append(group)
-        members_of[group].append(node)
-        if hops is not None:
-            hops_of[node] = hops
-
-    found, level = [], list(hops_of)
-    while level:
-        # In rising order, so that the first node to reach another is its lowest neighbour.
-        current, level = sorted(level), []
-        for via in current:
-            for node in (node for group in groups_of[via] for node in members_of.pop(group, ())):
-                if node not in hops_of:
-                    hops_of[node] = hops_of[via] + 1
-                    level.append(node)
-                    found.append({"node": node, "hops": hops_of[node], "via": via})
-    return pa.Table.from_pylist(found, _FOUND)
+    sources = materialize(start.selectExpr("concat('n', node) AS vertex", "0L AS distance"))
+    ends = memberships.selectExpr("concat('n', node) AS node", "concat('g', group) AS group")
+    edges = materialize(ends.selectExpr("stack(2, node, group, group, node) AS (vertex, other)", "1L AS length"))
+    removals = []
+    while not removals or removals[-1].select("vertex").distinct().count() >= MIN_GAIN:
+        edges, removed = _contract(edges, sources, block_vertices, seed=len(removals))
+        removals.append(removed)
+
+    reached = _search(sources, edges)
+    for removed in reversed(removals):
+        known = lookup(removed, reached.toDF("other", "distance"), "other", "left")
+        reached = materialize(reached.union(known.groupBy("block").applyInArrow(_restore, from_arrow_schema(_REACHED))))
+
+    nodes = reached.where("vertex LIKE 'n%'").selectExpr("bigint(substr(vertex, 2)) AS node", "int(distance / 2) AS hops")
+    members = lookup(memberships, nodes, "node")
+    entries = measured(members.groupBy("group").agg(F.expr("min(struct(hops, node)) AS entry")))
+    nearest = lookup(memberships, entries, "group").groupBy("node").agg(F.expr("min(entry).node AS via"))
+    return nodes.join(nearest, "node", "left").selectExpr("node", "hops", "IF(hops > 0, via, NULL) AS via")
+
+
+def _contract(edges: DataFrame, sources: DataFrame, block_vertices: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The edges after one pass, and the edges that each removed vertex had at its ``turn``."""
+    degrees = edges.groupBy("vertex").count()
+    sparse = materialize(unmatched(degrees, sources, "vertex").where(f"count <= {SPARSE_DEGREE}").select("vertex"))
+    n_blocks = max(ceil(sparse.count() / block_vertices), 1)
+    blocks = sparse.selectExpr("vertex", f"pmod(xxhash64(vertex, {seed}), {n_blocks}) AS block")
+    held = lookup(edges, blocks, "vertex")
+    held = lookup(held, blocks.toDF("other", "other_block"), "other", "left", keys_from=edges)
+    changes = materialize(held.groupBy("block").applyInArrow(_remove_vertices, from_arrow_schema(_CONTRACTED)))
+
+    removed, shortcuts = changes.where("turn IS NOT NULL"), changes.where("turn IS NULL").select(*_EDGE)
+    gone = measured(removed.select("vertex").distinct())
+    staying = lookup(edges, gone, "vertex", "left_anti")
+    staying = lookup(staying, gone.toDF("other"), "other", "left_anti", keys_from=edges)
+    shortest = staying.unionByName(shortcuts).groupBy("vertex", "other").agg(F.min("length").alias("length"))
+    return materialize(shortest), removed
+
+
+def _remove_vertices(edges: pa.Table) -> pa.Table:
+    """Of two neighbours in different blocks only that in the lower one may go, so blocks never interfere."""
+    block, held, waiting = edges["block"][0].as_py(), defaultdict(dict), set()
+    for vertex, other, length, other_block in zip(*edges.select([*_EDGE, "other_block"]).to_pydict().values()):
+        held[vertex][other] = length
+        if other_block is not None and other_block < block:
+            waiting.add(vertex)
+
+    rows, shortcuts = [], defaultdict(dict)
+    for turn, vertex in enumerate(sorted(held.keys() - waiting, key=lambda vertex: (len(held[vertex]), vertex))):
+        if len(held[vertex]) > SPARSE_DEGREE:
+            continue
+        neighbours = held.pop(vertex)
+        rows.extend((vertex, other, length, block, turn) for other, length in neighbours.items())
+        links = {other: held[other] if other in held else shortcuts[other] for other in neighbours}
+        for one, other in combinations(neighbours, 2):
+            length = neighbours[one] + neighbours[other]
+            links[one][other] = min(length, links[one].get(other, inf))
+            links[other][one] = min(length, links[other].get(one, inf))
+        for own in links.values():
+            own.pop(vertex, None)
+    for vertex, neighbours in (held | shortcuts).items():
+        rows.extend((vertex, other, length, block, None) for other, length in neighbours.items())
+    return pa.Table.from_pylist([dict(zip(_CONTRACTED.names, row)) for row in rows], _CONTRACTED)
+
+
+def _search(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distances in the core: every vertex whose distance has just improved passes it on, until none does."""
+
+    def relax(reached: DataFrame, _: int) -> DataFrame:
+        offers = lookup(edges, reached.where("NOT old"), "vertex").selectExpr("other", "distance + length", "false")
+        both = reached.withColumn("old", F.lit(True)).union(offers)
+        unchanged = "min(distance) <=> min(IF(old, distance, NULL))"
+        return both.groupBy("vertex").agg(F.expr("min(distance) AS distance"), F.expr(f"{unchanged} AS old"))
+
+    start = sources.withColumn("old", F.lit(False))
+    return iterate(start, relax, lambda reached, _: reached.where("NOT old").isEmpty()).drop("old")
+
+
+def _restore(edges: pa.Table) -> pa.Table:
+    """A removed vertex lies behind the nearest of the neighbours it had, which stayed or were removed later."""
+    distances = {}
+    latest_first = edges.sort_by([("turn", "descending")]).select([*_EDGE, "distance"])
+    for vertex, other, length, known in zip(*latest_first.to_pydict().values()):
+        through = length + (distances.get(other, inf) if known is None else known)
+        if through < distances.get(vertex, inf):
+            distances[vertex] = through
+    return pa.table([list(distances), list(distances.values())], schema=_REACHED)

@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 
 from reelmart.operators import components, distances, networks
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, work_of
 
 NODES = range(-3, 90)
 
@@ -61,16 +61,23 @@ def test_a_long_chain_is_one_component(cluster_like):
     assert rows_of(components.connected_components(chain).groupBy("component").count(), "count") == [(5_001,)]
 
 
-@pytest.mark.parametrize("largest_part", [4, 10_000])
-def test_distances(spark, memberships, links, largest_part):
-    found = distances.hops_from(as_nodes(spark, [0]), as_memberships(spark, memberships), largest_part)
+@pytest.mark.parametrize("block_vertices", [4, 10_000])
+def test_distances(spark, memberships, links, block_vertices):
+    found = distances.hops_from(as_nodes(spark, [0]), as_memberships(spark, memberships), block_vertices)
     assert_same_rows(found.collect(), search(links, 0))
 
 
-def test_a_long_chain_is_searched_to_its_end_in_few_passes(spark):
-    chain = spark.range(5_000).selectExpr("explode(array(id, id + 1)) AS node", "id AS group")
-    found = distances.hops_from(as_nodes(spark, [0]), chain)
-    assert rows_of(found) == [(node, node, node - 1 if node else None) for node in range(5_001)]
+@pytest.mark.parametrize(("groups", "cast"), [(105_000, 2), (3_000, 3)])
+def test_a_long_chain_or_strip_is_searched_to_its_end_in_few_passes(spark, groups, cast, monkeypatch):
+    contract, passes = distances._contract, []
+    monkeypatch.setattr(distances, "_contract", lambda *given, seed: passes.append(seed) or contract(*given, seed))
+    chain = spark.range(groups).selectExpr(f"explode(sequence(id, id + {cast - 1})) AS node", "id AS group")
+    with work_of(spark) as work:
+        found = distances.hops_from(as_nodes(spark, [0]), chain).toArrow().sort_by("node")
+    nodes = range(groups + cast - 1)
+    assert found["hops"].to_pylist() == [-(-node // (cast - 1)) for node in nodes]
+    assert found["via"].to_pylist() == [max(node - cast + 1, 0) if node else None for node in nodes]
+    assert len(passes) < 10 and work["stages"] < 600
 
 
 def test_neighbours_count_once_however_many_groups_they_share(cluster_like, memberships, links):

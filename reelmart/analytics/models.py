@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from reelmart.star import Star
 
 # Every row is scored, but rows whose id is a multiple of this are kept out of training to test the model.
 HOLD_OUT_EVERY = 5
-GENRE_BUCKETS = 32
 SHAPE_WEEKS = 8
 
 
@@ -31,9 +32,9 @@ def _varies(rows: DataFrame, column: str) -> bool:
 
 
 def opening_features(star: Star) -> DataFrame:
-    """Per film that opened with takings: ``opening_revenue``, ``total_revenue`` and the model's ``features``.
+    """Per film that opened with takings: ``opening_revenue``, ``total_revenue`` and the model's inputs.
 
-    The features use the opening week, the runtime and the genres, and nothing that happened later.
+    These are ``measures`` of the opening week and the runtime, and the ids of its ``genres``; nothing later.
     """
     opening = f"FILTER (WHERE age < {OPENING_WEEK_DAYS})"
     films = (
@@ -49,8 +50,8 @@ def opening_features(star: Star) -> DataFrame:
         )
         .where("opening_revenue > 0")
     )
-    genre_bits = F.expr(f"bit_or(shiftleft(1L, int(pmod(genre_id, {GENRE_BUCKETS})))) AS genre_bits")
-    described = films.join(star.film_genres.groupBy("movie_id").agg(genre_bits), "movie_id", "left").join(
+    genres = star.film_genres.groupBy("movie_id").agg(F.expr("collect_set(string(genre_id)) AS genres"))
+    described = films.join(genres, "movie_id", "left").join(
         star.films.select("movie_id", parse_minutes("runtime").alias("minutes")), "movie_id", "left"
     )
     terms = [
@@ -62,32 +63,39 @@ def opening_features(star: Star) -> DataFrame:
         "tanh(5 * trend)",
         "ln(minutes)",
         "minutes > 0",
-        *(f"getbit(genre_bits, {bucket})" for bucket in range(GENRE_BUCKETS)),
     ]
-    features = F.expr(f"array({', '.join(f'coalesce(double({term}), 0)' for term in terms)})")
-    return described.select("movie_id", "opening_revenue", "total_revenue", array_to_vector(features).alias("features"))
+    measures = array_to_vector(F.expr(f"array({', '.join(f'coalesce(double({term}), 0)' for term in terms)})"))
+    inputs = [measures.alias("measures"), F.expr("coalesce(genres, array('none')) AS genres")]
+    return described.select("movie_id", "opening_revenue", "total_revenue", *inputs)
 
 
-def score_gross(films: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    """Add ``predicted_revenue`` to the output of ``opening_features``."""
-    predicted = F.expr("opening_revenue * exp(greatest(least(prediction, 40), -40))")
-    return model.transform(films).withColumn("predicted_revenue", predicted).drop("features", "prediction")
+def score_gross(films: DataFrame, model_folder: str) -> DataFrame:
+    """Replace the inputs in the output of ``opening_features`` by a saved model's ``predicted_revenue``."""
+    predicted = "opening_revenue * exp(greatest(least(prediction, 40), -40)) AS predicted_revenue"
+    scored = PipelineModel.load(model_folder).transform(films)
+    return scored.selectExpr(*films.drop("measures", "genres").columns, predicted)
 
 
 def predict_gross(star: Star, model_folder: str) -> DataFrame:
     """Learn by what factor films outgrow their opening week, save the model, and score every film.
 
-    With no film to learn from there is no model, and the prediction is the opening week itself.
+    Each genre is a feature of its own, and their list is saved with the model. With no film to learn from
+    there is no model, and the prediction is the opening week itself.
     """
     held_out = f"movie_id % {HOLD_OUT_EVERY} = 0 AS held_out"
     films = opening_features(star).where("total_revenue > 0")
-    films = materialize(films.selectExpr("movie_id", held_out, "opening_revenue", "total_revenue", "features"))
-    training = films.where("NOT held_out").selectExpr("features", "ln(total_revenue / opening_revenue) AS label")
+    films = materialize(films.selectExpr("movie_id", held_out, *films.drop("movie_id").columns))
+    training = films.where("NOT held_out").selectExpr("*", "ln(total_revenue / opening_revenue) AS label")
     if training.isEmpty():
-        return films.drop("features").selectExpr("*", "double(opening_revenue) AS predicted_revenue")
-    model = LinearRegression(solver="normal", regParam=0.01 if _varies(training, "label") else 0.0).fit(training)
-    model.save(model_folder)
-    return score_gross(films, model)
+        return films.drop("measures", "genres").selectExpr("*", "double(opening_revenue) AS predicted_revenue")
+    n_genres = training.select(F.explode("genres")).distinct().count()
+    stages = [
+        CountVectorizer(inputCol="genres", outputCol="genre_flags", vocabSize=n_genres),
+        VectorAssembler(inputCols=["measures", "genre_flags"], outputCol="features"),
+        LinearRegression(regParam=0.01 if _varies(training, "label") else 0.0),
+    ]
+    Pipeline(stages=stages).fit(training).save(model_folder)
+    return score_gross(films, model_folder)
 
 
 def run_shapes(star: Star) -> DataFrame:

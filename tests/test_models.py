@@ -3,7 +3,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 
 from reelmart.analytics import models, plot_genres
 from reelmart.plans import analysis, analysis_sql
@@ -38,10 +37,22 @@ def test_gross_is_predicted_better_than_by_the_mean_and_the_saved_model_agrees(s
     assert error <= 0.6 * np.linalg.norm(actual[held_out] - actual[~held_out].mean())
 
     features = models.opening_features(Snapshot(spark, folder)).where("total_revenue > 0")
-    scored = models.score_gross(features, LinearRegressionModel.load(saved))
+    scored = models.score_gross(features, saved)
     assert_same_rows(rows_of(scored, "movie_id", "predicted_revenue"), zip(films.movie_id, films.predicted_revenue))
 
 
+def test_every_genre_is_a_feature_of_its_own(spark, tmp_path):
+    films = range(1, 21)
+    folder = write_data_folder(
+        tmp_path,
+        stored_revenue=[fact for film in films for fact in takings(film, {0: 100, 9: 900 if film % 2 else 1})],
+        stored_film_genres=[(film, 1 if film % 2 else 33) for film in films],
+    )
+    scored = models.predict_gross(Snapshot(spark, folder), str(tmp_path / "model"))
+    predicted = dict(rows_of(scored, "movie_id", "predicted_revenue"))
+    assert (predicted[5], predicted[10]) == pytest.approx((1_000, 101), rel=0.05)
+
+
 def test_later_takings_of_a_held_out_film_do_not_reach_its_prediction(spark, tmp_path):
     training = [fact for film in range(1, 5) for fact in takings(film, {0: 100 * film, 3: 90, 9: film**3})]
     predictions = []

@@ -11,21 +11,25 @@ from textwrap import indent
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import feeds, model
-from reelmart.analytics import box_office, feed_quality, people, rankings
-from reelmart.loads import checks, extraction, facts, marts, merges, revenue_files
-from reelmart.loads.build import QUARANTINE_TABLES, BuildOptions, build_from_feeds, build_from_files
+from reelmart.analytics import box_office, feed_quality, models, people, rankings
+from reelmart.loads import checks, csv_tables, dimensions, extraction, facts, marts, merges, revenue_files, statements
+from reelmart.loads.build import (
+    QUARANTINE_TABLES,
+    BuildOptions,
+    build_from_feeds,
+    build_from_files,
+    fetch_and_build,
+    load_staged,
+)
 from reelmart.plans.catalog import JOBS
 from reelmart.runtime import build_session, short_lived_scratch
 from reelmart.sources.film_service import FilmService
-from reelmart.sources.landing import read_lines
+from reelmart.sources.landing import scan_folder
 from reelmart.sources.snapshot import Snapshot
-from reelmart.sources.tables import Table
 from reelmart.streaming import loads as stream_loads, totals as stream_totals
 from reelmart.streaming.batches import read_feed
 from reelmart.warehouse import Warehouse
 
-STAR_TABLES = {spec.name: spec for spec in model.ALL_TABLES}
-
 REPORTS = {
     "daily-chart": box_office.daily_chart,
     "runs": box_office.film_runs,
@@ -51,16 +55,31 @@ FEED_STREAMS = {
 
 def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask the film service about the titles in the CSV files, and land its answers."""
-    reports = revenue_files.good_lines(revenue_files.parse_lines(read_lines(spark, args.csv)))
+    reports = revenue_files.good_lines(revenue_files.parse_files(scan_folder(spark, args.csv)))
     requests = extraction.title_requests(reports, constants=dict(args.param), order=model.REPORT_ORDER)
-    allowance = None if args.all else args.allowance
-    landed = extraction.fetch_documents(requests, FilmService(args.url), args.responses, allowance)
-    return extraction.request_status(landed).groupBy("request_state").count()
+    landed = extraction.fetch_documents(requests, FilmService(args.url), args.responses, args.allowance)
+    states = requests.join(extraction.request_status(landed).withColumnRenamed("asked_title", "title"), "title", "left")
+    return states.fillna({"request_state": "not_asked"}).groupBy("request_state").count().orderBy("request_state")
 
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load landed CSV files and responses into a new or existing warehouse."""
-    return build_from_files(spark, args.csv, args.responses, args.warehouse, _options(args)).row_counts()
+    """Load landed CSV files and responses into a warehouse; with --url, ask about the staged titles on the way."""
+    if not args.url:
+        return build_from_files(spark, args.csv, args.responses, args.warehouse, _options(args)).row_counts()
+    answers = extraction.live_answers(FilmService(args.url), args.responses)
+    return fetch_and_build(spark, args.csv, answers, args.warehouse, _options(args)).row_counts()
+
+
+def load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load what staging holds, such as the reports that 'stream csv' has gathered, into the star."""
+    return load_staged(spark, args.warehouse, BuildOptions(forgiving_titles=args.forgiving_titles)).row_counts()
+
+
+def replace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace any table with CSV files of any dialect, by the position of their fields."""
+    warehouse, spec = Warehouse(spark, args.warehouse), model.TABLES_BY_NAME[args.table]
+    csv_tables.load_by_position(warehouse, args.csv, spec)
+    return warehouse.row_counts([spec, revenue_files.REJECTED_LINES])
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -76,10 +95,19 @@ def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def retry(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the quarantined reports whose film or day has arrived since."""
-    recovered = facts.retry_quarantine(_existing(spark, args), args.forgiving_titles)
+    warehouse = _existing(spark, args)
+    if args.widen_calendar:
+        dimensions.extend_calendar(warehouse, warehouse.read(facts.REJECTED_REPORTS).where("reason = 'no_date'"))
+    recovered = facts.retry_quarantine(warehouse, args.forgiving_titles)
     return recovered.selectExpr("count(*) AS recovered_reports", "sum(revenue) AS recovered_revenue")
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a named delivery's facts back out, and let in the later reports that they had kept out."""
+    changes = facts.withdraw_delivery(_existing(spark, args), args.delivery, args.forgiving_titles)
+    return changes.groupBy("change_kind").count().orderBy("change_kind")
+
+
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let a data folder's feeds change stored rows: corrected takings, current film attributes or genres."""
     warehouse, data = _existing(spark, args), Snapshot(spark, args.data)
@@ -118,9 +146,22 @@ def filters(spark: SparkSession, args: Namespace) -> DataFrame:
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the tables of the star and the quarantine."""
     warehouse = _existing(spark, args)
-    rejects = {spec.name: warehouse.read(spec) for spec in QUARANTINE_TABLES}
-    result = warehouse.sql(args.statement, dict(args.param), **rejects)
-    return warehouse.append(STAR_TABLES[args.into], result) if args.into else result
+    rejects = {spec.name: warehouse.table(spec).read(audit=True) for spec in QUARANTINE_TABLES}
+    return warehouse.sql(args.statement, dict(args.param), **rejects)
+
+
+def change(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run an INSERT, UPDATE or DELETE on a table of the star, unless it would break one of its rules."""
+    changed = statements.execute(_existing(spark, args), args.statement, dict(args.param))
+    return spark.createDataFrame([(changed,)], "changed_rows bigint")
+
+
+def predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict each film's total takings from its opening week, with a saved model or, with --train, a new one."""
+    warehouse = _existing(spark, args)
+    if args.train:
+        return _saved(models.predict_gross(warehouse, args.model), args.output)
+    return _saved(models.score_gross(models.opening_features(warehouse), args.model), args.output)
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,15 +176,14 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write one wide row per fact, in folders by year, and list the folders in use."""
-    table = Table(spark, args.target, marts.WIDE_REVENUE)
-    marts.export_wide_revenue(table, _existing(spark, args), args.year)
-    return spark.createDataFrame([(path,) for path in table.paths()], "folder string")
+    """Write one wide row per fact, in plain folders by year, and count the rows of each."""
+    exported = marts.export_wide_revenue(args.target, _existing(spark, args), args.year)
+    return exported.groupBy("revenue_year").count().orderBy("revenue_year")
 
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Gather a table's small files into large ones, and list the folders that it no longer needs."""
-    table = _existing(spark, args).table(STAR_TABLES[args.table])
+    table = _existing(spark, args).table(model.TABLES_BY_NAME[args.table])
     table.compact()
     return spark.createDataFrame([(path,) for path in table.unused_paths()], "unused_folder string")
 
@@ -183,9 +223,12 @@ ARGUMENTS = {
     "--csv": dict(help="the folder of revenue CSV files", required=True),
     "--responses": dict(help="the folder of landed film service responses", required=True),
     "--data": dict(help="a folder of <table>.parquet", required=True),
-    "--url": dict(help="the film service's address; its key is read from FILM_SERVICE_KEY", required=True),
-    "--allowance": dict(help="how many titles to ask for", type=int, default=extraction.DEFAULT_ALLOWANCE),
-    "--all": dict(help="ask for every title that has no answer yet", action="store_true"),
+    "--url": dict(help="the film service's address; its key is read from FILM_SERVICE_KEY", default=""),
+    "--allowance": dict(help="ask for this many titles at most, not for all that have no answer yet", type=int),
+    "--widen-calendar": dict(help="first add the days that reports are waiting for", action="store_true"),
+    "--model": dict(help="the model's folder", required=True),
+    "--train": dict(help="fit the model and save it in its folder, which must be new", action="store_true"),
+    "delivery": dict(help="the name that the delivery was loaded under"),
     "--param": dict(help="NAME=VALUE; may be repeated", type=_name_and_value, action="append", default=[]),
     "--delivery": dict(help="a name for exactly this input; a restart then skips the finished steps"),
     "--strict": dict(help="fail on bad input instead of quarantining it", action="store_true"),
@@ -201,10 +244,9 @@ ARGUMENTS = {
     "--top": dict(help="the length of the ranking", type=int, default=rankings.RANKING_LENGTH),
     "--count-once": dict(help="count a fact once, not once per genre of its film", action="store_true"),
     "statement": dict(help="SQL in which :name stands for a --param"),
-    "--into": dict(help="append the result to this table, by column name", choices=list(STAR_TABLES), metavar="TABLE"),
     "report": dict(help="which report", choices=list(REPORTS)),
     "--target": dict(help="the export folder", required=True),
-    "table": dict(help="a table of the star", choices=list(STAR_TABLES), metavar="table"),
+    "table": dict(help="a table of the star", choices=list(model.TABLES_BY_NAME), metavar="table"),
     "name": dict(help="one of the jobs below", choices=list(JOBS), metavar="name"),
     "--output": dict(help="a new folder for the whole result, as Parquet"),
 }
@@ -212,16 +254,21 @@ ARGUMENTS = {
 _LOAD_ARGUMENTS = ("--warehouse", "--delivery", "--strict", "--forgiving-titles", "--stop-after")
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]] = {
-    fetch: ("--csv", "--responses", "--url", "--allowance", "--all", "--param"),
-    build: ("--csv", "--responses", *_LOAD_ARGUMENTS),
+    fetch: ("--csv", "--responses", "--url", "--allowance", "--param"),
+    build: ("--csv", "--responses", "--url", *_LOAD_ARGUMENTS),
+    load: ("--warehouse", "--forgiving-titles"),
+    replace: ("table", "--csv", "--warehouse"),
     refresh: ("--data", *_LOAD_ARGUMENTS),
     adopt: ("--data", "--warehouse"),
-    retry: ("--warehouse", "--forgiving-titles"),
+    retry: ("--warehouse", "--forgiving-titles", "--widen-calendar"),
+    withdraw: ("delivery", "--warehouse", "--forgiving-titles"),
     merge: ("merge", "--data", "--warehouse"),
     stream: ("stream", "--landing", "--warehouse", "--every"),
     rank: ("ranking", "--warehouse", "--genre", "--year", "--top", "--count-once"),
     filters: ("--warehouse",),
-    sql: ("statement", "--warehouse", "--param", "--into"),
+    sql: ("statement", "--warehouse", "--param"),
+    change: ("statement", "--warehouse", "--param"),
+    predict: ("--warehouse", "--model", "--train", "--output"),
     report: ("report", "--warehouse", "--output"),
     check: ("--warehouse",),
     export: ("--warehouse", "--target", "--year"),

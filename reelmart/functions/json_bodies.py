@@ -1,123 +1,114 @@
-"""Exact reading of JSON response bodies, as Arrow UDFs over the standard library's decoder.
+"""Exact reading of JSON response bodies, with the work on each body done by built-in expressions.
 
-Spark's own JSON functions don't fit bodies that must be judged and kept as they came: they accept
-text after the value, rewrite numbers (1.50 becomes 1.5), and either refuse repeated keys or cannot
-tell the string "[1]" from a list. A body nested thousands of levels deep counts as not being JSON.
+Spark's parser alone would accept text after the value, rewrite numbers (1.50 becomes 1.5), and refuse
+repeated keys and deep nesting. So two things go to the exact decoder in ``json_text``: the bodies that
+Spark refuses or whose wanted values are numbers, and, for flattening, each distinct shape of a body.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-Path = Sequence[str | int]
+from reelmart.functions import json_text
+from reelmart.functions.json_text import Path
 
-_HEAD = [("root", pa.string()), ("response", pa.string()), ("error", pa.string())]
-_LEAF = pa.struct([("flat_key", pa.string()), ("leaf_type", pa.string()), ("leaf_value", pa.string())])
-_HALF_A_CHARACTER = re.compile("[\ud800-\udfff]")
+_TEXTS = pa.list_(pa.string())
+_BODY = pa.struct(dict(root=pa.string(), response=pa.string(), error=pa.string(), content=_TEXTS))
 
+# The tokens of JSON (RFC 8259). A leaf is matched with all that lies between it and the previous one.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_LEAF = rf"\G((?:[ \t\n\r{{}}\[\],:]++|{_STRING}(?=[ \t\n\r]*+:))*+)({_STRING}|{_NUMBER}|true|false|null)"
+# All up to the escape of a surrogate that lacks its other half.
+_HALF_A_CHARACTER = (
+    r"\G((?:[^\\]++|\\[^u]|\\u(?i:d[89ab])..\\u(?i:d[c-f])..|\\u(?!(?i:d[89a-f])))*+)\\u(?i:d[89a-f])\p{XDigit}{2}"
+)
 
-def inspect_body(body: Column | str) -> Column:
-    """A struct that describes a body.
 
-    ``root`` is "object", "other", or null unless the body is exactly one JSON value. ``response``
-    and ``error`` are the top-level Response and Error where these are strings.
+def with_body(rows: DataFrame, text: Column, paths: Sequence[Path] = ()) -> DataFrame:
+    """Add the struct ``body`` that describes ``text``.
+
+    ``root`` is "object", "other", or null unless the text is exactly one JSON value. ``response`` and
+    ``error`` are the top-level Response and Error where these are strings. ``content`` has the text at
+    each of the ``paths``, or null if no scalar is there.
+    """
+    # The parser stops after one value. A marker that no body can hold is reached only if nothing follows that.
+    marked = """try_parse_json(concat('[', _text, ',"', md5(_text), '"]'))"""
+    wanted = ", ".join(f"variant_get(_json, '{_json_path(path)}')" for path in (["Response"], ["Error"], *paths))
+    settled = """
+        try_variant_get(_json, '$[1]', 'string') <=> md5(_text)
+        AND NOT exists(_kinds, kind -> kind IS NOT NULL AND kind IN ('BIG', 'DEC', 'DOU'))
     """
-    return _reader(body, pa.bool_(), lambda pairs: None).dropFields("content")
+    described = f"""named_struct(
+        'root', CASE WHEN _json IS NOT NULL THEN IF(_text RLIKE r'\\A\\s*+\\{{', 'object', 'other') END,
+        'response', IF(_kinds[0] = 'STR', string(_values[0]), NULL),
+        'error', IF(_kinds[1] = 'STR', string(_values[1]), NULL),
+        'content', slice(
+            zip_with(_values, _kinds, (value, kind) -> IF(kind IN ('STR', 'BOO'), string(value), NULL)), 3, {len(paths)}
+        )
+    )"""
 
+    @F.arrow_udf(from_arrow_type(_BODY))
+    def describe_exactly(texts: pa.Array) -> pa.Array:
+        return pa.array([None if one is None else json_text.describe(one, paths) for one in texts.to_pylist()], _BODY)
 
-def body_values(body: Column | str, paths: Sequence[Path]) -> Column:
-    """``inspect_body`` plus ``content``: the text at each path, or null if no scalar is there."""
-    return _reader(body, pa.list_(pa.string()), lambda pairs: _values(pairs, paths))
+    # Nondeterministic, so that a filter on the result doesn't make Spark parse twice.
+    body = F.coalesce(describe_exactly.asNondeterministic()("_unsettled"), "body")
+    return (
+        rows.withColumn("_text", _whole_characters(text))
+        .selectExpr("*", f"{marked} AS _json")
+        .selectExpr("*", f"array({wanted}) AS _values")
+        .selectExpr("*", "transform(_values, value -> left(schema_of_variant(value), 3)) AS _kinds")
+        .selectExpr("*", f"{described} AS body", f"IF({settled}, NULL, _text) AS _unsettled")
+        .select(*rows.columns, body.alias("body"))
+    )
 
 
-def body_leaves(body: Column | str) -> Column:
-    """``inspect_body`` plus ``content``: every leaf as ``flat_key``, ``leaf_type`` and ``leaf_value``."""
-    return _reader(body, pa.list_(_LEAF), _leaves)
+def shape(text: Column) -> Column:
+    """The text with null in the place of every leaf. It is valid JSON exactly if the text is."""
+    return F.regexp_replace(_whole_characters(text), _LEAF, "$1null ")
 
 
-def _reader(body: Column | str, content_type: pa.DataType, content: Callable[[tuple], Any]) -> Column:
-    result_type = pa.struct([*_HEAD, ("content", content_type)])
+def leaf_tokens(text: Column) -> Column:
+    """The leaves of a valid text as they are written, in order."""
+    return F.regexp_extract_all(_whole_characters(text), F.lit(_LEAF), 2)
 
-    def read_bodies(bodies: pa.Array) -> pa.Array:
-        # Objects decode to tuples of pairs and numbers to bytes, which keeps both as they were written.
-        decoder = json.JSONDecoder(
-            object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
-        )
-        rows = [_describe(decoder, text, content) for text in bodies.to_pylist()]
-        try:
-            return pa.array(rows, result_type)
-        except UnicodeEncodeError:
-            return pa.array(_encodable(rows), result_type)
-
-    # Marked nondeterministic so that a filter on the result doesn't make Spark decode twice.
-    return F.arrow_udf(read_bodies, from_arrow_type(result_type)).asNondeterministic()(body)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _describe(decoder: json.JSONDecoder, text: str | None, content: Callable[[tuple], Any]) -> tuple:
-    try:
-        root = decoder.decode(text or "")
-    except (ValueError, RecursionError):
-        return None, None, None, None
-    if not isinstance(root, tuple):
-        return "other", None, None, None
-    top = dict(root)
-    response, error = (value if isinstance(value, str) else None for value in (top.get("Response"), top.get("Error")))
-    return "object", response, error, content(root)
-
-
-def _scalar(value: Any) -> tuple[str, str | None]:
-    """A decoded value's type and text. Lists and objects have no text, like null."""
-    if isinstance(value, str):
-        return "string", value
-    if isinstance(value, bytes):
-        return "number", value.decode()
-    if isinstance(value, bool):
-        return "boolean", "true" if value else "false"
-    return "null", None
-
-
-def _values(root: tuple, paths: Sequence[Path]) -> list[str | None]:
-    top = dict(root)
-    texts = []
-    for key, *steps in paths:
-        value = top.get(key)
-        for step in steps:
-            if isinstance(step, int):
-                value = value[step] if isinstance(value, list) and step < len(value) else None
-            else:
-                value = dict(value).get(step) if isinstance(value, tuple) else None
-        texts.append(_scalar(value)[1])
-    return texts
-
-
-def _leaves(root: tuple) -> list[tuple]:
-    # The stack yields the text back to front, so the first leaf met under a flat key is the one that counts.
-    found: dict[str, tuple] = {}
-    pending = list(root)
-    while pending:
-        key, value = pending.pop()
-        if isinstance(value, tuple | list):
-            children = value if isinstance(value, tuple) else enumerate(value)
-            pending.extend((f"{key}_{step}", child) for step, child in children)
-        elif key not in found:
-            found[key] = (key, *_scalar(value))
-    return list(reversed(found.values()))
-
-
-def _encodable(value: Any) -> Any:
+
+def flat_keys(shapes: Column | str) -> Column:
+    """The flat key for each of the ``leaf_tokens``, null where a later leaf has it; null unless it is an object."""
+
+    @F.arrow_udf(from_arrow_type(_TEXTS))
+    def keys_of_shapes(texts: pa.Array) -> pa.Array:
+        return pa.array([json_text.flat_keys(text or "") for text in texts.to_pylist()], _TEXTS)
+
+    return keys_of_shapes.asNondeterministic()(shapes)
+
+
+def leaf_type(token: Column) -> Column:
+    kind = F.when(token.startswith('"'), "string").when(token.isin("true", "false"), "boolean")
+    return kind.when(token == "null", "null").otherwise("number")
+
+
+def leaf_value(token: Column) -> Column:
+    """A string without its escapes, any other token as it is, and null for null."""
+    unescaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
+    return (
+        F.when(token.contains("\\"), unescaped)
+        .when(token.startswith('"'), F.btrim(token, F.lit('"')))
+        .when(token != "null", token)
+    )
+
+
+def _whole_characters(text: Column) -> Column:
     """JSON may escape half a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
-    if isinstance(value, str):
-        return _HALF_A_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", value)
-    return type(value)(map(_encodable, value)) if isinstance(value, tuple | list) else value
+    has_surrogate = text.contains("\\ud") | text.contains("\\uD")
+    return F.when(has_surrogate, F.regexp_replace(text, _HALF_A_CHARACTER, r"$1\\ufffd")).otherwise(text)
+
+
+def _json_path(path: Path) -> str:
+    return "$[0]" + "".join(f"[{step}]" if isinstance(step, int) else f'["{step}"]' for step in path)

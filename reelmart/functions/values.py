@@ -13,6 +13,13 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 _YEAR = r"(?!0000)[0-9]{4}"
 
+# How a day is written in each order of its parts, and the groups that hold year, month and day.
+DAY_ORDERS = {
+    "YMD": (rf"({_YEAR})([-/.])([0-9]{{2}})\2([0-9]{{2}})", (1, 3, 4)),
+    "DMY": (rf"([0-9]{{2}})([-/.])([0-9]{{2}})\2({_YEAR})", (4, 3, 1)),
+    "MDY": (rf"([0-9]{{2}})([-/.])([0-9]{{2}})\2({_YEAR})", (4, 1, 3)),
+}
+
 
 def _part(text: Column | str, pattern: str, group: int = 1) -> Column:
     """A group of ``pattern`` if that covers the whole text, else null."""
@@ -64,6 +71,13 @@ def parse_iso_day(text: Column | str) -> Column:
     return _part(text, f"({_YEAR}-[0-9]{{2}}-[0-9]{{2}})").try_cast("date")
 
 
+def parse_day(text: Column | str, order: str) -> Column:
+    """A real day in one of the ``DAY_ORDERS``, with two hyphens, two slashes or two dots between its parts."""
+    pattern, groups = DAY_ORDERS[order]
+    year, month, day = (_part(text, pattern, group) for group in groups)
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
 def parse_written_day(text: Column | str) -> Column:
     """A real day written as "07 Mar 2014" or "7 Mar 2014"."""
     day, month, year = (_part(text, f"([0-9]{{1,2}}) ([A-Za-z]{{3}}) ({_YEAR})", group) for group in (1, 2, 3))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from reelmart.functions.text import clean_name, title_key
 from reelmart.loads.dimensions import list_pieces, load_films, load_members
 from reelmart.model import MemberList
-from reelmart.operators.joins import expand, lookup
+from reelmart.operators.joins import expand, fits_broadcast, lookup, measured, relevant_to
 from reelmart.runtime import in_parallel
 from reelmart.schema import TableSpec
 from reelmart.warehouse import Warehouse
@@ -32,7 +32,11 @@ def film_member_pairs(documents: DataFrame, films: DataFrame, dimension: DataFra
 
 def append_pairs(warehouse: Warehouse, bridge: TableSpec, pairs: DataFrame) -> DataFrame:
     """Append those of the distinct ``pairs`` that the bridge lacks, and return them."""
-    return warehouse.append(bridge, pairs.join(warehouse.read(bridge), list(bridge.key), "left_anti"))
+    stored = warehouse.read(bridge)
+    if not fits_broadcast(stored):
+        pairs = measured(pairs)
+        stored = relevant_to(stored, pairs, bridge.key)
+    return warehouse.append(bridge, pairs.join(stored, list(bridge.key), "left_anti"))
 
 
 def load_bridge(warehouse: Warehouse, documents: DataFrame, members: MemberList) -> DataFrame:

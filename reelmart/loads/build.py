@@ -15,12 +15,12 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import model
-from reelmart.loads import bridges, dimensions, facts, responses, revenue_files
+from reelmart.loads import bridges, dimensions, extraction, facts, responses, revenue_files
 from reelmart.loads.checks import delivery_checks
 from reelmart.operators.constraints import enforce
 from reelmart.runtime import in_parallel, materialize, short_lived_scratch
 from reelmart.schema import TableSpec
-from reelmart.sources.landing import read_lines, read_responses
+from reelmart.sources.landing import read_responses, scan_folder
 from reelmart.sources.tables import Delivery
 from reelmart.warehouse import Warehouse
 
@@ -32,6 +32,7 @@ QUARANTINE_TABLES = (
     dimensions.UNTITLED_DOCUMENTS,
     facts.REJECTED_REPORTS,
 )
+_DOCUMENT_TABLES = (model.STG_MOVIES, responses.REJECTED_RESPONSES)
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class BuildOptions:
     """How a delivery is loaded.
 
     ``delivery`` is a name for exactly this input. A restart then skips the steps that are finished,
-    and the rejects are added to the quarantine once instead of replacing those of the last run.
+    and its facts can be withdrawn later.
     ``strict`` fails on bad lines, unknown document keys, missing values and repeated keys before
     any table changes. ``forgiving_titles`` matches reports to films by title key. ``lists`` are the
     member lists to load. ``stop_after`` ends the run early.
@@ -69,15 +70,41 @@ def build_from_files(
     answers = read_responses(spark, responses_folder)
     if options.strict and not warehouse.has_loaded(model.STG_REVENUES):
         with short_lived_scratch():
-            _check_files(warehouse, read_lines(spark, csv_folder), answers)
-    stage_reports = _Step(
-        lambda: revenue_files.stage_lines(warehouse, read_lines(spark, csv_folder)),
-        [model.STG_REVENUES, revenue_files.REJECTED_LINES],
-    )
-    stage_documents = _Step(
-        lambda: responses.stage_responses(warehouse, answers), [model.STG_MOVIES, responses.REJECTED_RESPONSES]
-    )
-    return _build(warehouse, [stage_reports, stage_documents], options)
+            parsed = revenue_files.parse_files(scan_folder(spark, csv_folder))
+            enforce(revenue_files.line_checks(parsed) | _checks(warehouse, revenue_files.good_lines(parsed), answers))
+    stage_documents = _Step(partial(responses.stage_responses, warehouse, answers), _DOCUMENT_TABLES)
+    return _build(warehouse, [[_stage_reports(warehouse, csv_folder), stage_documents]], options)
+
+
+def fetch_and_build(
+    spark: SparkSession,
+    csv_folder: str,
+    answers_to: extraction.AnswerSource,
+    warehouse_folder: str,
+    options: BuildOptions = BuildOptions(),
+) -> Warehouse:
+    """Stage revenue CSV files, ask about every staged title, and load both into a new or existing warehouse.
+
+    The requests are kept in ``title_requests``. The titles come from staging, so a strict run that fails
+    on the answers has already replaced the staged reports.
+    """
+    warehouse = _open(spark, warehouse_folder, options)
+
+    def ask_and_stage() -> None:
+        reports = warehouse.read(model.STG_REVENUES)
+        requests = extraction.title_requests(reports, order=model.REPORT_ORDER)
+        answers = answers_to(warehouse.replace(extraction.TITLE_REQUESTS, requests))
+        if options.strict:
+            enforce(_checks(warehouse, reports, answers))
+        responses.stage_responses(warehouse, answers)
+
+    staging = [[_stage_reports(warehouse, csv_folder, options.strict)], [_Step(ask_and_stage, _DOCUMENT_TABLES)]]
+    return _build(warehouse, staging, options)
+
+
+def load_staged(spark: SparkSession, warehouse_folder: str, options: BuildOptions = BuildOptions()) -> Warehouse:
+    """Load whatever the staging tables hold, such as the reports that the CSV stream has gathered."""
+    return _build(_open(spark, warehouse_folder, options), [], options)
 
 
 def build_from_feeds(
@@ -93,27 +120,29 @@ def build_from_feeds(
         model.STG_MOVIES: responses.documents_as_staged(documents),
     }
     staging = [_Step(partial(warehouse.replace, spec, rows), [spec]) for spec, rows in staged.items()]
-    return _build(warehouse, staging, options)
+    return _build(warehouse, [staging], options)
 
 
 def _open(spark: SparkSession, folder: str, options: BuildOptions) -> Warehouse:
     return Warehouse(spark, folder).for_delivery(Delivery(options.delivery) if options.delivery else None)
 
 
-def _check_files(warehouse: Warehouse, lines: DataFrame, answers: DataFrame) -> None:
-    parsed = materialize(revenue_files.parse_lines(lines))
+def _stage_reports(warehouse: Warehouse, csv_folder: str, strict: bool = False) -> _Step:
+    stage = partial(revenue_files.stage_files, warehouse, csv_folder, strict)
+    return _Step(stage, [model.STG_REVENUES, revenue_files.REJECTED_LINES])
+
+
+def _checks(warehouse: Warehouse, reports: DataFrame, answers: DataFrame) -> dict[str, DataFrame]:
     bodies = materialize(responses.parse_responses(answers))
     documents = responses.staged_as_documents(responses.accepted_documents(bodies))
-    enforce(
-        revenue_files.line_checks(parsed)
-        | responses.drift_checks(responses.key_drift(answers))
-        | delivery_checks(revenue_files.good_lines(parsed), documents, warehouse.facts)
-    )
+    return responses.drift_checks(responses.key_drift(answers)) | delivery_checks(reports, documents, warehouse.facts)
 
 
-def _build(warehouse: Warehouse, staging: Sequence[_Step], options: BuildOptions) -> Warehouse:
+def _build(warehouse: Warehouse, staging: Sequence[Sequence[_Step]], options: BuildOptions) -> Warehouse:
+    """``staging`` lists groups of steps; those of one group run side by side."""
     warehouse.create_tables()
-    _run_unfinished(warehouse, staging)
+    for steps in staging:
+        _run_unfinished(warehouse, steps)
     if options.stop_after != "staging":
         reports = warehouse.read(model.STG_REVENUES)
         documents = responses.staged_as_documents(warehouse.read(model.STG_MOVIES))

@@ -16,10 +16,12 @@ from reelmart.operators.joins import relevant_to
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.reshape import union_all
 from reelmart.runtime import in_parallel
-from reelmart.schema import TableSpec
+from reelmart.schema import TableSpec, quarantine_table
 from reelmart.warehouse import Warehouse
 
-UNTITLED_DOCUMENTS = TableSpec("untitled_documents", dict(doc_no="bigint", **dict.fromkeys(FILM_ATTRIBUTES, "string")))
+UNTITLED_DOCUMENTS = quarantine_table(
+    "untitled_documents", dict(doc_no="bigint", **dict.fromkeys(FILM_ATTRIBUTES, "string"))
+)
 
 
 def unknown_members(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -42,8 +44,8 @@ def with_new_keys(members: DataFrame, stored: DataFrame, key: str, order: Sequen
 
 def append_members(warehouse: Warehouse, dimension: TableSpec, candidates: DataFrame) -> DataFrame:
     """Append the ``candidates`` that a dimension doesn't know yet, and return them with their keys."""
-    stored = warehouse.read(dimension)
-    members = with_new_keys(unknown_members(candidates, stored), stored, dimension.key[0], candidates.columns)
+    unknown = unknown_members(candidates, warehouse.read(dimension))
+    members = with_new_keys(unknown, warehouse.keys_given(dimension), dimension.key[0], candidates.columns)
     return warehouse.append(dimension, members)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.feeds import FILM_RESPONSES
-from reelmart.functions.json_bodies import inspect_body
-from reelmart.operators.ordering import first_per_key, number_rows
+from reelmart.functions.json_bodies import with_body
+from reelmart.operators.ordering import first_per_key, last_per_key, number_rows
 from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
 from reelmart.sources.film_service import KEY_PARAMETER, TITLE_PARAMETER, Answer
@@ -21,8 +21,11 @@ from reelmart.sources.folders import Folder
 from reelmart.sources.landing import land_responses, read_responses
 from reelmart.sources.tables import Table
 
-# How many titles one run asks for unless told otherwise.
-DEFAULT_ALLOWANCE = 5
+# How many titles the work list marks as ``in_first_run``, for a trial on a small quota. Fetching has no limit.
+TRIAL_TITLES = 5
+
+# Turns title requests into the newest response for each title that has one.
+AnswerSource = Callable[[DataFrame], DataFrame]
 
 TITLE_REQUESTS = TableSpec(
     "title_requests",
@@ -39,7 +42,7 @@ TITLES_TO_RETRY = TableSpec("titles_to_retry", dict(title="string", attempts="bi
 
 def title_requests(
     reports: DataFrame,
-    allowance: int = DEFAULT_ALLOWANCE,
+    allowance: int = TRIAL_TITLES,
     constants: Mapping[str, str] | None = None,
     order: Sequence[str] = ("row_no",),
 ) -> DataFrame:
@@ -63,10 +66,10 @@ def title_requests(
 
 def request_status(responses: DataFrame) -> DataFrame:
     """Per asked title: ``done`` once it was found, ``not_found`` once it was denied, else ``retry``."""
-    body = inspect_body(F.expr("IF(status_code = 200, body_text, NULL)"))
     state = "CASE WHEN found IS NOT NULL THEN 'done' WHEN answers > 0 THEN 'not_found' ELSE 'retry' END"
     return (
-        responses.withColumn("answer", body["response"])
+        with_body(responses, F.expr("IF(status_code = 200, body_text, NULL)"))
+        .withColumn("answer", F.col("body.response"))
         .groupBy("asked_title")
         .agg(
             F.expr("count(*) AS attempts"),
@@ -132,3 +135,20 @@ def fetch_documents(
         wave = wave.selectExpr(f"turn + {last_id} AS response_id", "title AS asked_title", "parameters")
         land_responses(wave.repartition(tasks, "response_id").mapInArrow(ask_all, nothing.schema), folder)
     return landed()
+
+
+def recorded_answers(responses: DataFrame) -> AnswerSource:
+    """Answers from earlier calls: a requested title gets the newest response to exactly that title."""
+
+    def answer(requests: DataFrame) -> DataFrame:
+        order = ["fetched_at", "response_id"]
+        newest = last_per_key(responses.select("asked_title", *order), ["asked_title"], order)
+        chosen = newest.join(requests.selectExpr("title AS asked_title"), "asked_title")
+        return responses.join(chosen.select("response_id"), "response_id")
+
+    return answer
+
+
+def live_answers(service: Callable[[Mapping[str, str]], Answer], folder: str) -> AnswerSource:
+    """Answers from ``service``. They land in ``folder``, so a title that is settled there is not asked again."""
+    return lambda requests: recorded_answers(fetch_documents(requests, service, folder))(requests)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from reelmart.loads.dimensions import described_films
 from reelmart.model import FACT_REVENUE, REPORT_ORDER, STG_REVENUES
 from reelmart.operators.joins import hot_keys, lookup, measured, relevant_to, salted_join, unmatched
 from reelmart.operators.ordering import first_per_key, mark_first
-from reelmart.runtime import materialize, short_lived_scratch
-from reelmart.schema import TableSpec
+from reelmart.runtime import in_parallel, materialize, short_lived_scratch
+from reelmart.schema import quarantine_table
+from reelmart.sources.tables import PLACE
 from reelmart.star import Star
 from reelmart.warehouse import Warehouse
 
-REJECTED_REPORTS = TableSpec("rejected_reports", dict(**STG_REVENUES.columns, reason="string"))
+REJECTED_REPORTS = quarantine_table("rejected_reports", dict(**STG_REVENUES.columns, reason="string"))
 
 # What keeps a report out of the fact, whatever other reports there are; null if nothing does.
 _DEFECT = """
@@ -33,7 +35,9 @@ _REASON = """
          WHEN NOT is_first THEN 'repeated_id' END
 """
 # Rejects that a later film or a wider calendar can still let in.
-_MAY_RECOVER = "reason IN ('no_film', 'no_date')"
+RECOVERABLE = ("no_film", "no_date")
+# Rejects that only another report of their id keeps out.
+OUTRANKED = ("already_stored", "repeated_id")
 
 
 class KeyTables(NamedTuple):
@@ -73,23 +77,32 @@ def feed_as_staged(reports: DataFrame) -> DataFrame:
 
 
 def judge_reports(reports: DataFrame, keys: KeyTables, stored_facts: DataFrame) -> DataFrame:
-    """Every staged report with its keys and the ``reason`` why it is no new fact, null if it is one.
+    """Every staged or quarantined report with its keys and the ``reason`` why it is no new fact, null if it is one.
 
     The first sound report of each id that isn't stored yet is a new fact. Copies of a row count once.
     One shuffle by id serves both the choice among repeats and the comparison with the stored ids.
+    ``is_loaded`` marks the very report that a stored fact was made from, going by its ``report_hash``.
     """
+    order = [name for name in ("load_no", *REPORT_ORDER) if name in reports.columns]
+    made_from = "report_hash" if "report_hash" in stored_facts.columns else "bigint(NULL)"
+    stored = stored_facts.selectExpr("revenue_id", "true AS is_stored", f"{made_from} AS made_from")
     # Reports without an id are rejected wherever they end up, so their row numbers may spread them out.
-    reports = reports.selectExpr("*", "coalesce(id, string(row_no)) AS revenue_id")
+    spread = reports.selectExpr("*", "coalesce(id, string(row_no)) AS revenue_id")
     key = ["revenue_id"]
-    hot = hot_keys(reports, key)
-    keyed = keys.resolve(reports).drop("id").selectExpr("*", "defect IS NOT NULL AS is_defective")
-    marked = mark_first(keyed, key, ["is_defective", *REPORT_ORDER], hot)
-    stored_ids = relevant_to(stored_facts.selectExpr("revenue_id", "true AS is_stored"), reports, key)
+    hot = hot_keys(spread, key)
+    keyed = keys.resolve(spread).drop("id").selectExpr("*", "defect IS NOT NULL AS is_defective")
+    marked = mark_first(keyed, key, ["is_defective", *order], hot)
+    report_hash = f"xxhash64({', '.join(STG_REVENUES.columns)})"
     return (
-        salted_join(marked, stored_ids, key, hot, "left")
+        salted_join(marked, relevant_to(stored, spread, key), key, hot, "left")
         .withColumn("id", F.expr("IF(defect = 'no_id', NULL, revenue_id)"))
-        .withColumn("reason", F.expr(_REASON))
-        .select(*REJECTED_REPORTS.columns, "movie_id", "date_id", "distribution_id")
+        .selectExpr(
+            *reports.columns,
+            f"{_REASON} AS reason",
+            *(parent.key[0] for parent in FACT_REVENUE.parents),
+            f"{report_hash} AS report_hash",
+            f"made_from <=> {report_hash} AS is_loaded",
+        )
     )
 
 
@@ -98,8 +111,9 @@ def accepted(judged: DataFrame, *extra: str) -> DataFrame:
     return judged.where("reason IS NULL").withColumnRenamed("id", "revenue_id").select(*FACT_REVENUE.columns, *extra)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL").select(*REJECTED_REPORTS.columns)
+def rejected(judged: DataFrame, *extra: str) -> DataFrame:
+    """The judged reports that neither become a fact nor are one already."""
+    return judged.where("reason IS NOT NULL AND NOT is_loaded").select(*REJECTED_REPORTS.columns, *extra)
 
 
 def load_facts(warehouse: Warehouse, reports: DataFrame, forgiving_titles: bool = False) -> DataFrame:
@@ -108,37 +122,88 @@ def load_facts(warehouse: Warehouse, reports: DataFrame, forgiving_titles: bool
     The dimensions must be loaded already. Titles match exactly unless ``forgiving_titles`` is set.
     Since the film dimension drops dots, exact matching never finds a dotted title.
     """
-    judged = _judge_against(warehouse, reports, forgiving_titles)
-    # Rejects go first: once the facts are in, a retry would see the whole delivery as already stored.
-    warehouse.quarantine(REJECTED_REPORTS, rejected(judged))
-    warehouse.append(FACT_REVENUE, accepted(judged))
+    keys = _keys_for(warehouse, reports, forgiving_titles)
+    return write_judged(warehouse, judge_reports(reports, keys, stored_origins(warehouse)))
+
+
+def stored_origins(warehouse: Warehouse) -> DataFrame:
+    """The stored ids, with a ``report_hash`` where the current delivery may be the one that brought the fact."""
+    facts = warehouse.table(FACT_REVENUE).read(audit=True)
+    may_be_own = F.col("delivery") == warehouse.delivery_name if warehouse.delivery else F.lit(True)
+    return facts.select("revenue_id", F.when(may_be_own, F.col("report_hash")).alias("report_hash"))
+
+
+def write_judged(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """Append the new facts and quarantine the rejects. If either write fails, judging again completes it."""
+    judged = materialize(judged)
+    new_facts = accepted(judged.withColumn("delivery", warehouse.delivery_name), *FACT_REVENUE.audit)
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(FACT_REVENUE, new_facts, keys_are_new=True),
+        lambda: warehouse.quarantine(REJECTED_REPORTS, rejected(judged)),
+    )
     return judged
 
 
-def retry_quarantine(warehouse: Warehouse, forgiving_titles: bool = False) -> DataFrame:
+def retry_quarantine(
+    warehouse: Warehouse, forgiving_titles: bool = False, reasons: Collection[str] = RECOVERABLE
+) -> DataFrame:
     """Load the quarantined reports whose film or day has arrived since, and return the new facts.
 
     Staging holds one delivery only, so without this a report that came before its film would be lost.
+    Of several waiting reports with one id, that of the earliest delivery wins, then the first in it.
     """
     with short_lived_scratch():
-        waiting = warehouse.read(REJECTED_REPORTS).where(_MAY_RECOVER).drop("reason")
-        judged = _judge_against(warehouse, waiting, forgiving_titles)
+        waiting = warehouse.table(REJECTED_REPORTS).located().where(F.col("reason").isin(*reasons))
+        judged = _judge_again(warehouse, waiting, stored_origins(warehouse), forgiving_titles)
         # Facts go first: a stop in between then leaves a report in both tables rather than in neither.
-        recovered = warehouse.append(FACT_REVENUE, accepted(judged))
-        warehouse.rewrite(REJECTED_REPORTS, lambda rows: rows.where(f"NOT {_MAY_RECOVER}").union(rejected(judged)))
+        recovered = warehouse.append(FACT_REVENUE, accepted(judged, *FACT_REVENUE.audit), keys_are_new=True)
+        warehouse.swap(REJECTED_REPORTS, waiting, rejected(judged, *REJECTED_REPORTS.audit))
     return recovered
 
 
-def _judge_against(star: Star, reports: DataFrame, forgiving_titles: bool) -> DataFrame:
-    keys = KeyTables.of(star)
-    return materialize(judge_reports(reports, keys.forgiving(reports) if forgiving_titles else keys, star.facts))
+def withdraw_delivery(warehouse: Warehouse, delivery: str, forgiving_titles: bool = False) -> DataFrame:
+    """Take a named delivery's facts out, and let in the quarantined reports that they had kept out.
+
+    The fact changes in one write, and dimensions stay. The delivery's own rejects get the reason
+    ``withdrawn``, so that no retry loads them. Returns one row per fact that went: ``change_kind``
+    ``replaced`` or ``removed``, with row number and revenue of the old report and of any new one.
+    """
+    is_withdrawn = F.col("delivery").eqNullSafe(delivery)
+    quarantine = warehouse.table(REJECTED_REPORTS)
+    own = quarantine.located().where(is_withdrawn & (F.col("reason") != "withdrawn"))
+    warehouse.swap(REJECTED_REPORTS, own, own.drop(PLACE).withColumn("reason", F.lit("withdrawn")))
+
+    gone = materialize(warehouse.table(FACT_REVENUE).located().where(is_withdrawn))
+    outranked = quarantine.located().where(F.col("reason").isin(*OUTRANKED))
+    kept_out = measured(lookup(outranked, gone.selectExpr("revenue_id AS id"), "id", "left_semi"))
+    judged = _judge_again(warehouse, kept_out, FACT_REVENUE.empty(warehouse.spark), forgiving_titles)
+    successors = accepted(judged, *FACT_REVENUE.audit)
+    warehouse.swap(FACT_REVENUE, gone, successors)
+    warehouse.swap(REJECTED_REPORTS, kept_out, rejected(judged, *REJECTED_REPORTS.audit))
+
+    new = successors.selectExpr("revenue_id", "row_no AS new_row_no", "revenue AS new_revenue")
+    kind = "IF(new_revenue IS NULL, 'removed', 'replaced') AS change_kind"
+    return gone.join(new, "revenue_id", "left").selectExpr(
+        "revenue_id", kind, "row_no AS old_row_no", "revenue AS old_revenue", "new_row_no", "new_revenue"
+    )
+
+
+def _keys_for(star: Star, reports: DataFrame, forgiving_titles: bool) -> KeyTables:
+    return KeyTables.of(star).forgiving(reports) if forgiving_titles else KeyTables.of(star)
+
+
+def _judge_again(star: Star, held: DataFrame, stored_facts: DataFrame, forgiving_titles: bool) -> DataFrame:
+    reports = held.drop("reason", PLACE)
+    return materialize(judge_reports(reports, _keys_for(star, reports, forgiving_titles), stored_facts))
 
 
 def preview_facts(star: Star, reports: DataFrame) -> DataFrame:
     """The facts that staged reports would add to a star whose dimensions stay as they are."""
     sound = KeyTables.of(star).resolve(reports).where("defect IS NULL").withColumnRenamed("id", "revenue_id")
     firsts = first_per_key(sound.select(*FACT_REVENUE.columns, *REPORT_ORDER), ["revenue_id"], REPORT_ORDER)
-    return unmatched(firsts, star.facts, "revenue_id").drop(*REPORT_ORDER)
+    stored = relevant_to(star.facts.select("revenue_id"), reports.selectExpr("id AS revenue_id"), ["revenue_id"])
+    return unmatched(firsts, stored, "revenue_id").drop(*REPORT_ORDER)
 
 
 def preview_rejects(star: Star, reports: DataFrame, documents: DataFrame) -> DataFrame:

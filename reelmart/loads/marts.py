@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.analytics.documents import VERSIONED_ATTRIBUTES, attribute_history
 from reelmart.analytics.rankings import ALL, all_rankings, facts_in, genre_year_totals
 from reelmart.operators.joins import lookup, measured
-from reelmart.schema import Partitioning, TableSpec
+from reelmart.schema import TableSpec
+from reelmart.sources.folders import Folder
 from reelmart.sources.tables import Delivery, Table
 from reelmart.star import Star
 
@@ -48,6 +49,7 @@ WIDE_REVENUE = TableSpec(
     dict(
         revenue_id="string",
         full_date="date",
+        revenue_year="int",
         title="string",
         distributor_name="string",
         genres="array<string>",
@@ -55,7 +57,6 @@ WIDE_REVENUE = TableSpec(
         revenue="bigint",
         theaters="int",
     ),
-    partitioning=Partitioning("revenue_year", "year(full_date)"),
 )
 
 
@@ -109,10 +110,22 @@ def wide_revenue(star: Star, year: int | str = ALL) -> DataFrame:
     return lookup(wide, measured(films), "movie_id", keys_from=facts).select(*WIDE_REVENUE.columns)
 
 
-def export_wide_revenue(export: Table, star: Star, year: int | str = ALL) -> DataFrame:
-    """Write the wide table in folders by year, all of it or just one year anew, and return the export."""
-    if year == ALL:
-        export.replace(wide_revenue(star))
-    else:
-        export.rewrite(lambda _: wide_revenue(star, year), [int(year)])
-    return export.read().withColumn("revenue_year", F.year("full_date"))
+def export_wide_revenue(target: str, star: Star, year: int | str = ALL) -> DataFrame:
+    """Write the wide table as plain Parquet in folders ``revenue_year=...``, and return the whole export.
+
+    Spark overwrites the folders of the exported years, all or one, and touches nothing else in ``target``.
+    A year that no longer has facts is overwritten with no rows.
+    """
+
+    def files_by_year() -> dict[str, list[str]]:
+        names = (name for name in Folder(star.spark, target).names() if name.startswith("revenue_year="))
+        chosen = (name for name in names if year == ALL or name == f"revenue_year={int(year)}")
+        return {name: Folder(star.spark, f"{target}/{name}").names() for name in chosen}
+
+    before = files_by_year()
+    writer = wide_revenue(star, year).hint("rebalance", "revenue_year").write.partitionBy("revenue_year")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    for name, files in files_by_year().items():
+        if files == before.get(name):
+            WIDE_REVENUE.empty(star.spark).drop("revenue_year").write.mode("overwrite").parquet(f"{target}/{name}")
+    return star.spark.read.schema(WIDE_REVENUE.ddl).parquet(target).select(*WIDE_REVENUE.columns)

@@ -12,8 +12,10 @@ from reelmart.loads.facts import KeyTables
 from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES, MemberList
 from reelmart.operators.joins import lookup, measured, relevant_to, unmatched
 from reelmart.operators.ordering import last_per_key
+from reelmart.operators.reshape import union_all
 from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
+from reelmart.sources.tables import PLACE
 from reelmart.warehouse import Warehouse
 
 FILM_IDENTITY = ("title", "release_year")
@@ -23,21 +25,22 @@ CHANGING_ATTRIBUTES = ("rated", "released", "runtime")
 def apply_changes(warehouse: Warehouse, spec: TableSpec, changes: DataFrame) -> DataFrame:
     """Apply rows marked ``inserted``, ``updated`` or ``deleted`` in ``merge_action`` as one write.
 
-    Only partitions that lose a row are written again, and no changes mean no write. Returns the changes.
+    Inserts are appended, only files that hold a changed row are written again, and no changes mean no
+    write. An updated row keeps its audit columns. Returns the changes.
     """
     changes = materialize(changes.select(*spec.columns, "merge_action"))
     actions = {action for (action,) in changes.select("merge_action").distinct().collect()}
-    if not actions:
-        return changes
-    if "inserted" in actions:
-        warehouse.validate(spec, changes.where("merge_action = 'inserted'").drop("merge_action"))
-    outgoing = changes.where("merge_action != 'inserted'")
-    incoming = changes.where("merge_action != 'deleted'").drop("merge_action")
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.join(outgoing, list(spec.key), "left_anti").unionByName(incoming)
-
-    warehouse.rewrite(spec, merged, spec.partitioning and spec.partitioning.values_in(outgoing))
+    inserted = changes.where("merge_action = 'inserted'").drop("merge_action")
+    if actions == {"inserted"}:
+        warehouse.append(spec, inserted)
+    elif actions:
+        if "inserted" in actions:
+            warehouse.validate(spec, inserted, beside=warehouse.read(spec))
+        key, changed = list(spec.key), changes.where("merge_action != 'inserted'")
+        stored = relevant_to(warehouse.table(spec).located().select(*key, *spec.audit, PLACE), changed, key)
+        outgoing = materialize(stored.join(changed, key, "left_semi"))
+        updated = changes.where("merge_action = 'updated'").join(outgoing, key).select(*spec.stored.columns)
+        warehouse.swap(spec, outgoing, union_all([updated, inserted]))
     return changes
 
 
@@ -88,7 +91,7 @@ def merge_current_films(warehouse: Warehouse, documents: DataFrame) -> DataFrame
     updated = updated.selectExpr("movie_id", "identity.*", "newest.*", "'updated' AS merge_action")
     unknown = unmatched(newest, stored.select("identity").distinct(), "identity")
     unknown = unknown.selectExpr("identity.*", "newest.*", "'inserted' AS merge_action")
-    inserted = with_new_keys(unknown, stored, "movie_id", FILM_IDENTITY)
+    inserted = with_new_keys(unknown, warehouse.keys_given(DIM_MOVIES), "movie_id", FILM_IDENTITY)
     return apply_changes(warehouse, DIM_MOVIES, updated.unionByName(inserted))
 
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.feeds import FILM_RESPONSES
-from reelmart.functions.json_bodies import body_leaves, body_values, inspect_body
+from reelmart.functions import json_bodies
+from reelmart.functions.json_text import Path
 from reelmart.model import DOCUMENT_KEYS, STAGED_RATINGS, STG_MOVIES
 from reelmart.operators.constraints import enforce
+from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import Extras, align, flatten
 from reelmart.runtime import in_parallel, materialize, short_lived_scratch
-from reelmart.schema import TableSpec
+from reelmart.schema import TableSpec, quarantine_table
 from reelmart.warehouse import Warehouse
 
 _JUDGED_COLUMNS = dict(**FILM_RESPONSES.columns, outcome="string", error_text="string")
 ACCEPTED_RESPONSES = TableSpec("accepted_responses", _JUDGED_COLUMNS)
-REJECTED_RESPONSES = TableSpec("rejected_responses", _JUDGED_COLUMNS)
+REJECTED_RESPONSES = quarantine_table("rejected_responses", _JUDGED_COLUMNS)
 
 # Columns of a parsed document that have another name in the staging table.
 STAGED_NAMES = {
@@ -44,25 +49,26 @@ _OUTCOME = """
 """
 
 
-def _judge(responses: DataFrame, body: Column) -> DataFrame:
-    return responses.withColumn("body", body).selectExpr("*", f"{_OUTCOME} AS outcome", "body.error AS error_text")
+def _judge(responses: DataFrame, paths: Sequence[Path] = ()) -> DataFrame:
+    described = json_bodies.with_body(responses, F.col("body_text"), paths)
+    return described.selectExpr("*", f"{_OUTCOME} AS outcome", "body.error AS error_text")
 
 
 def triage(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Judge each response on its own and write the accepted and the rejected to separate tables."""
-    judged = materialize(_judge(responses, inspect_body("body_text")).drop("body"))
-    accepted, rejected = in_parallel(
+    """Judge each response on its own, write the accepted and the rejected to separate tables, and return all."""
+    judged = materialize(_judge(responses).drop("body"))
+    in_parallel(
         warehouse.spark,
         lambda: warehouse.replace(ACCEPTED_RESPONSES, judged.where("outcome = 'accepted'")),
         lambda: warehouse.quarantine(REJECTED_RESPONSES, judged.where("outcome != 'accepted'")),
     )
-    return accepted.union(rejected)
+    return judged
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Judge each response and pick out the staged values, decoding the body once. Only rejects keep it."""
     paths = [[int(step) if step.isdigit() else step for step in key.split("_")] for key in DOCUMENT_KEYS]
-    judged = _judge(responses, body_values("body_text", paths))
+    judged = _judge(responses, paths)
     judged = judged.withColumn("body_text", F.expr("IF(outcome = 'accepted', NULL, body_text)"))
     values = (f"body.content[{position}] AS `{key}`" for position, key in enumerate(DOCUMENT_KEYS))
     return judged.selectExpr(*_JUDGED_COLUMNS, *values)
@@ -106,48 +112,63 @@ def staged_as_documents(staged: DataFrame) -> DataFrame:
 
 
 def _flattened(responses: DataFrame) -> DataFrame:
-    bodies = responses.where("status_code = 200").select("response_id", body_leaves("body_text").alias("body"))
-    return bodies.where("body.root = 'object'").selectExpr("response_id", "body.response", "body.content AS leaves")
+    """Each successful response that is a JSON object, with its ``leaves``: a ``flat_key`` and a ``token`` each.
+
+    Bodies of one shape have the same flat keys, so these are found once per shape and joined to the tokens.
+    """
+    text = F.col("body_text")
+    bodies = responses.where("status_code = 200").withColumn("shape", json_bodies.shape(text))
+    keys = bodies.select("shape").distinct().select(F.md5("shape"), json_bodies.flat_keys("shape"))
+    keys = materialize(keys.toDF("shape", "flat_key").dropna())
+    tokens = bodies.select("response_id", F.md5("shape").alias("shape"), json_bodies.leaf_tokens(text).alias("token"))
+    leaves = F.filter(F.arrays_zip("flat_key", "token"), lambda leaf: leaf.flat_key.isNotNull())
+    return lookup(tokens, keys, "shape", "left").select("response_id", leaves.alias("leaves"))
 
 
 def json_leaves(responses: DataFrame) -> DataFrame:
     """One row per leaf of every successful response whose body is a JSON object, of any shape or depth."""
-    return _flattened(responses).select("response_id", F.inline("leaves"))
+    kind, value = json_bodies.leaf_type(F.col("token")), json_bodies.leaf_value(F.col("token"))
+    leaves = _flattened(responses).select("response_id", F.inline("leaves"))
+    return leaves.select("response_id", "flat_key", kind.alias("leaf_type"), value.alias("leaf_value"))
 
 
-def wide_documents(responses: DataFrame, max_columns: int = 2_000) -> DataFrame:
-    """One row per JSON object, with a column for every flat key that any of them has.
+def wide_documents(responses: DataFrame, max_columns: int | None = None) -> DataFrame:
+    """One row per JSON object, with a column for every flat key that any of them has, in code point order.
 
-    Nothing is lost if keys don't fit: those beyond the ``max_columns`` most frequent, and those
-    whose name is taken but for its case, are kept as JSON in ``other_keys``, which exists only then.
+    A key that is empty, or whose name an earlier column has in any case, gets the suffix ``~2``, ``~3``
+    and so on. More keys than ``max_columns``, if that is given, raise a ``ValueError``.
     """
-    entries = "map_from_arrays(leaves.flat_key, leaves.leaf_value) AS entries"
-    documents = materialize(_flattened(responses).selectExpr("response_id", entries))
-    usage = documents.selectExpr("explode(map_keys(entries)) AS flat_key").groupBy("flat_key").count()
-    keys = [key for key, _ in usage.orderBy(F.desc("count"), "flat_key").take(max_columns + 1)]
-    by_name = {"response_id": None, "other_keys": None}
-    for key in keys[:max_columns]:
-        by_name.setdefault(key.lower(), key)
-    placed = sorted(filter(None, by_name.values()))
-    columns = [F.col("entries")[key].alias(key) for key in placed]
-    if len(placed) < len(keys):
-        others = F.to_json(F.map_filter("entries", lambda key, _: ~key.isin(placed)))
-        columns.append(F.nullif(others, F.lit("{}")).alias("other_keys"))
+    values = F.transform("leaves.token", json_bodies.leaf_value)
+    entries = F.map_from_arrays("leaves.flat_key", values).alias("entries")
+    documents = materialize(_flattened(responses).select("response_id", entries)).where("entries IS NOT NULL")
+    distinct = documents.select(F.explode(F.map_keys("entries"))).distinct()
+    keys = sorted(key for (key,) in (distinct.collect() if max_columns is None else distinct.take(max_columns + 1)))
+    if max_columns is not None and len(keys) > max_columns:
+        raise ValueError(f"the documents have more than {max_columns} flat keys")
+    taken, columns = {"", "response_id"}, []
+    for key in keys:
+        names = (f"{key}~{number}" if number > 1 else key for number in count(1))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        columns.append(F.col("entries")[key].alias(name))
     return documents.select("response_id", *columns)
 
 
 def key_drift(responses: DataFrame) -> DataFrame:
     """For each flat key that staging expects or an accepted response has: how many have and lack it."""
-    accepted = _flattened(responses).where("response = 'True'")
+    accepted = _judge(responses.where("status_code = 200")).where("outcome = 'accepted'")
+    shapes = accepted.groupBy(json_bodies.shape(F.col("body_text")).alias("shape"))
+    shapes = shapes.agg(F.expr("count(*) AS responses"), F.expr("min(response_id) AS response_id"))
     # The null key occurs once in every response, so its count is the number of responses.
-    keys = accepted.selectExpr("explode(array_append(leaves.flat_key, string(NULL))) AS flat_key", "response_id")
-    expected = responses.sparkSession.range(1).select(F.explode(F.lit(DOCUMENT_KEYS)), F.lit(None))
+    own_keys = F.array_append(F.array_compact(json_bodies.flat_keys("shape")), F.lit(None).cast("string"))
+    keys = shapes.withColumn("keys", own_keys).selectExpr("explode(keys) AS flat_key", "responses", "response_id")
+    expected = responses.sparkSession.range(1).select(F.explode(F.lit(DOCUMENT_KEYS)), F.lit(0), F.lit(None))
     counts = materialize(
         keys.union(expected)
         .groupBy("flat_key")
         .agg(
             F.expr("max(response_id IS NULL) AS is_expected"),
-            F.expr("count(response_id) AS present"),
+            F.expr("sum(responses) AS present"),
             F.expr("min(response_id) AS first_response_id"),
         )
     )

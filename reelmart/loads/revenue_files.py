@@ -10,20 +10,20 @@ from reelmart.functions.values import parse_integer, parse_iso_day, parse_uuid
 from reelmart.model import REPORT_COLUMNS, STG_REVENUES
 from reelmart.operators.constraints import enforce
 from reelmart.operators.joins import lookup, measured
-from reelmart.runtime import in_parallel, materialize, short_lived_scratch
-from reelmart.schema import TableSpec
+from reelmart.runtime import in_parallel, short_lived_scratch
+from reelmart.schema import quarantine_table
+from reelmart.sources.landing import first_lines, number_lines, scan_folder
 from reelmart.warehouse import Warehouse
 
 # The header that makes a file readable, with any one of the separators between the names.
 HEADER = ("id", "date", "title", "revenue", "theaters", "distributor")
 
-REJECTED_LINES = TableSpec(
+REJECTED_LINES = quarantine_table(
     "rejected_lines", dict(file_name="string", line_no="bigint", reason="string", line_text="string")
 )
 
 _REASON = f"""
-    CASE WHEN line_no = 1 THEN 'header'
-         WHEN separator IS NULL THEN 'bad_header'
+    CASE WHEN separator IS NULL THEN 'bad_header'
          WHEN array_size(fields) IS DISTINCT FROM {len(HEADER)} THEN 'bad_shape'
          WHEN id IS NULL AND id_text IS NOT NULL THEN 'bad_id'
          WHEN report_date IS NULL AND date_text IS NOT NULL THEN 'bad_date'
@@ -38,7 +38,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Each file's separator comes from its first line. That line stays in the result with the reason
     ``header``, so that files without records are still seen. Only rejects keep their text.
     """
-    headers = lines.where("line_no = 1").where(F.col("line_text").isin(*(mark.join(HEADER) for mark in SEPARATORS)))
+    return _with_headers_marked(_parse(lines, lines.where("line_no = 1")))
+
+
+def parse_files(placed: DataFrame) -> DataFrame:
+    """``parse_lines`` for the placed lines of a landing folder. They are parsed in the scan and written once."""
+    return _with_headers_marked(number_lines(_parse(placed, first_lines(placed))))
+
+
+def _with_headers_marked(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("reason", F.expr("IF(line_no = 1, 'header', reason)"))
+
+
+def _parse(lines: DataFrame, openings: DataFrame) -> DataFrame:
+    headers = openings.where(F.col("line_text").isin(*(mark.join(HEADER) for mark in SEPARATORS)))
     separators = headers.selectExpr("file_name", f"substr(line_text, {len(HEADER[0]) + 1}, 1) AS separator")
     fields = split_fields(F.col("line_text"), F.col("separator"))
     texts = (f"nullif(get(fields, {position}), '') AS {name}_text" for position, name in enumerate(HEADER))
@@ -58,8 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns(typed)
         .withColumn("reason", F.expr(_REASON))
         .selectExpr(
-            "file_name",
-            "line_no",
+            *(name for name in lines.columns if name != "line_text"),
             "separator IS NOT NULL AS readable",
             "reason",
             "IF(reason IS NULL, NULL, line_text) AS line_text",
@@ -82,13 +94,13 @@ def line_checks(parsed: DataFrame) -> dict[str, DataFrame]:
     return {"CSV lines that cannot be staged": bad_lines(parsed)}
 
 
-def stage_lines(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace the staging table with the good lines, quarantine the rest, and return the table.
+def stage_files(warehouse: Warehouse, folder: str, strict: bool = False) -> DataFrame:
+    """Replace the staging table with a folder's good lines, quarantine the rest, and return the table.
 
     With ``strict``, one bad line fails the load before staging changes.
     """
     with short_lived_scratch():
-        parsed = materialize(parse_lines(lines))
+        parsed = parse_files(scan_folder(warehouse.spark, folder))
         if strict:
             enforce(line_checks(parsed))
         staged, _ = in_parallel(

@@ -24,7 +24,7 @@ DOCUMENT_KEYS = (
 # A report's place in its delivery: the file (empty for a feed that has none) and the position in it.
 REPORT_ORDER = ("source_file", "row_no")
 
-STG_REVENUES = TableSpec("stg_revenues", dict(source_file="string", row_no="bigint", **REPORT_COLUMNS))
+STG_REVENUES = TableSpec("stg_revenues", dict(source_file="string", row_no="bigint", **REPORT_COLUMNS), uuids=("id",))
 
 STG_MOVIES = TableSpec("stg_movies", dict(response_id="bigint", **{key.lower(): "string" for key in DOCUMENT_KEYS}))
 
@@ -67,6 +67,8 @@ FACT_REVENUE = TableSpec(
     required=("movie_id", "date_id", "distribution_id", "revenue"),
     parents=(DIM_MOVIES, DIM_DATE, DIM_DISTRIBUTION),
     partitioning=Partitioning("revenue_year", "date_id div 10000"),
+    uuids=("revenue_id",),
+    audit=dict(delivery="string", source_file="string", row_no="bigint", report_hash="bigint"),
 )
 
 
@@ -137,3 +139,4 @@ BRIDGES = tuple(members.bridge for members in MEMBER_LISTS)
 # The tables that grow with each delivery.
 LOADED_TABLES = (DIM_DISTRIBUTION, DIM_MOVIES, *MEMBER_DIMENSIONS, *BRIDGES, FACT_REVENUE)
 ALL_TABLES = (STG_REVENUES, STG_MOVIES, DIM_DATE, *LOADED_TABLES)
+TABLES_BY_NAME = {spec.name: spec for spec in ALL_TABLES}

@@ -6,8 +6,10 @@ Each check returns the offending rows, so it can feed a report as well as stop a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup, relevant_to
@@ -40,21 +42,23 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
     return lookup(filled, parent.select(*key), key, "left_anti").select(*rows.columns)
 
 
-def enforce(checks: Mapping[str, DataFrame]) -> None:
-    """Raise if any check, given as a description and its offending rows, finds something.
+def row_findings(rows: DataFrame, faults: Mapping[str, Column], shown: Sequence[str]) -> DataFrame:
+    """The ``rule`` and an ``example`` for each fault, given as a description and a condition, of each row."""
+    rules = F.array_compact(F.array(*(F.when(fault, F.lit(rule)) for rule, fault in faults.items())))
+    faulty = rows.where(reduce(or_, faults.values()))
+    return faulty.select(F.explode(rules).alias("rule"), F.to_json(F.struct(*shown)).alias("example"))
 
-    All checks run as one query. The error gives a count and one example for each broken rule.
+
+def enforce(checks: Mapping[str, DataFrame], findings: Sequence[DataFrame] = ()) -> None:
+    """Raise if any check, given as a description and its offending rows, or any ``row_findings`` find something.
+
+    All run as one query. The error gives a count and one example for each broken rule.
     """
-    if not checks:
+    labelled = [rows.select(F.lit(rule), F.to_json(F.struct("*"))) for rule, rows in checks.items()]
+    if not labelled and not findings:
         return
-    found = union_all(
-        rows.selectExpr(f"{number} AS rule_no", "to_json(struct(*)) AS example")
-        for number, rows in enumerate(checks.values())
-    )
+    found = union_all(rows.toDF("rule", "example") for rows in (*findings, *labelled))
     # Sorted, the first finding takes one pass; unsorted, Spark would probe ever more partitions for it.
-    if found.select("rule_no").orderBy("rule_no").take(1):
-        rules = list(checks)
-        broken = sorted(found.groupBy("rule_no").agg(F.count("*"), F.min("example")).collect())
-        raise ConstraintViolation(
-            "; ".join(f"{rules[number]}: {count} found, such as {example}" for number, count, example in broken)
-        )
+    if found.select("rule").orderBy("rule").take(1):
+        broken = sorted(found.groupBy("rule").agg(F.count("*"), F.min("example")).collect())
+        raise ConstraintViolation("; ".join(f"{rule}: {count} found, such as {one}" for rule, count, one in broken))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from reelmart import model
 from reelmart.analytics import rankings
+from reelmart.feeds import FILM_DOCUMENTS, REVENUE_REPORTS
 from reelmart.functions.text import PLACEHOLDERS
-from reelmart.loads import bridges, checks, dimensions, facts
-from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files
+from reelmart.loads import bridges, checks, dimensions, extraction, facts
+from reelmart.loads.build import BuildOptions, build_from_feeds, build_from_files, fetch_and_build
 from reelmart.model import CREDIT_LISTS, GENRES, MemberList
 from reelmart.operators.joins import lookup
 from reelmart.plans.results import stack_lists, with_distributor_names, with_member_names
@@ -48,6 +49,30 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return build_from_files(spark, csv_folder, responses_folder, scratch_folder(spark, "warehouse")).row_counts()
 
 
+def fetch_and_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the CSV files to the star in one run that asks about every staged title, and sum up each title.
+
+    The archived responses answer in the place of the live service. Per title: its request, the response
+    it got, whether that ``found`` a film, and its facts in the written warehouse.
+    """
+    data = Snapshot(spark, data_dir)
+    with short_lived_scratch():
+        csv_folder, answers = interim_folder(spark, "csv"), extraction.recorded_answers(data.responses)
+        land_csv_files(data.csv_lines, csv_folder)
+        warehouse = fetch_and_build(spark, csv_folder, answers, scratch_folder(spark, "warehouse"))
+    requests = warehouse.read(extraction.TITLE_REQUESTS)
+    staged = warehouse.read(model.STG_MOVIES).selectExpr("response_id", "true AS found")
+    answered = answers(requests).selectExpr("asked_title AS title", "response_id").join(staged, "response_id", "left")
+    per_film = warehouse.facts.groupBy("movie_id").agg(F.expr("count(*) AS facts"), F.expr("sum(revenue) AS revenue"))
+    takings = per_film.join(warehouse.films, "movie_id").groupBy("title").sum("facts", "revenue")
+    return (
+        requests.join(answered, "title", "left")
+        .join(takings.toDF("title", "facts", "total_revenue"), "title", "left")
+        .fillna({"found": False, "facts": 0, "total_revenue": 0})
+        .select("title", "request_no", "response_id", "found", "facts", "total_revenue")
+    )
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds into a copy of the stored star, and count what each table held and gained.
 
@@ -193,16 +218,15 @@ def load_fact_normalized_titles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def recover_quarantined_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed before its films are described, then the films, and return what a retry of the rejects gains.
+    """Deliver the reports, then their films in a second run, and return what a retry of the quarantine gains.
 
     Reports often come before anyone has asked the service about their title. The result is the facts that
     this would otherwise cost.
     """
     data = Snapshot(spark, data_dir)
-    warehouse = data.copy([*FACT_TABLES, model.DIM_DATE])
-    dimensions.load_distributors(warehouse, data.reports)
-    facts.load_facts(warehouse, facts.feed_as_staged(data.reports))
-    dimensions.load_films(warehouse, data.documents)
+    warehouse = data.copy(FACT_TABLES)
+    for delivery in [(data.reports, FILM_DOCUMENTS.empty(spark)), (REVENUE_REPORTS.empty(spark), data.documents)]:
+        build_from_feeds(*delivery, warehouse.folder)
     return with_distributor_names(warehouse, facts.retry_quarantine(warehouse))
 
 

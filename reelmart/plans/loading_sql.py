@@ -59,6 +59,24 @@ BUILD_WAREHOUSE = f"""
     UNION ALL SELECT 'fact_revenue', count(DISTINCT id) FROM reports
               WHERE {_SOUND} AND title IN (SELECT title FROM films)"""
 
+FETCH_AND_BUILD_WAREHOUSE = f"""
+    WITH {CSV_LINES}, reports AS (FROM csv_lines WHERE reason IS NULL AND title IS NOT NULL),
+    requests AS (
+        SELECT title, row_number() OVER (ORDER BY min((file_name, line_no))) AS request_no FROM reports GROUP BY title),
+    answers AS (
+        SELECT title, response_id FROM requests JOIN film_responses ON asked_title = title
+        QUALIFY row_number() OVER (PARTITION BY title ORDER BY fetched_at DESC, response_id DESC) = 1),
+    films AS (
+        SELECT response_id, replace(title, '.', '') AS film, true AS found
+        FROM ({STAGE_FILM_DOCUMENTS}) WHERE response_id IN (SELECT response_id FROM answers)),
+    loaded AS (
+        FROM reports WHERE {_SOUND} AND title IN (SELECT film FROM films)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name, line_no) = 1)
+    SELECT title, request_no, response_id, coalesce(found, false) AS found, count(id) AS facts,
+           coalesce(sum(revenue), 0)::BIGINT AS total_revenue
+    FROM requests LEFT JOIN answers USING (title) LEFT JOIN films USING (response_id) LEFT JOIN loaded USING (title)
+    GROUP BY ALL"""
+
 REFRESH_WAREHOUSE = f"""
     WITH {_NEW_PAIRS}
     SELECT 'dim_movies' AS table_name, (SELECT count(*) FROM stored_films) AS rows_before, count(*) AS rows_added

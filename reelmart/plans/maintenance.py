@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.loads import facts, marts, merges
+from reelmart.loads import dimensions, facts, marts, merges, statements
 from reelmart.model import (
     BRIDGES,
     DIM_DATE,
@@ -18,11 +19,67 @@ from reelmart.model import (
     MEMBER_LISTS,
 )
 from reelmart.plans.results import stack_lists
-from reelmart.runtime import in_parallel
+from reelmart.runtime import in_parallel, scratch_folder, short_lived_scratch
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Delivery
 from reelmart.warehouse import Warehouse
 
+# An analyst's clean-up session. The warehouse's rules refuse some of these.
+CLEAN_UP = (
+    "DELETE FROM fact_revenue WHERE date_id < 20130101",
+    """UPDATE fact_revenue SET revenue = 0
+       WHERE distribution_id IN (SELECT distribution_id FROM dim_distribution WHERE distributor_name = '-')""",
+    "UPDATE fact_revenue SET revenue = NULL WHERE theaters IS NULL",
+    "UPDATE fact_revenue SET date_id = date_id + 1 WHERE date_id > 20180000",
+    "DELETE FROM dim_genre WHERE genre_name = 'N/A'",
+    "DELETE FROM bridge_movie_genre WHERE genre_id IN (SELECT genre_id FROM dim_genre WHERE genre_name = 'N/A')",
+    "DELETE FROM dim_genre WHERE genre_name = 'N/A'",
+    r"UPDATE dim_genre SET genre_name = 'Drama' WHERE genre_name = 'Children\'s'",
+    """INSERT INTO bridge_movie_genre
+       SELECT movie_id, explode(misc) FROM (
+           SELECT movie_id, (SELECT collect_list(genre_id) FROM dim_genre WHERE genre_name = 'Misc') AS misc
+           FROM dim_movies ANTI JOIN bridge_movie_genre USING (movie_id)
+       )""",
+)
+
+# The archived feed as three deliveries, in the order in which they came.
+DELIVERIES = {
+    "before 2022": "year(received_at) < 2022",
+    "2022": "year(received_at) = 2022",
+    "after 2022": "year(received_at) > 2022",
+}
+
+
+def warehouse_sql_changes(spark: SparkSession, data_dir: str, script: Sequence[str] = CLEAN_UP) -> DataFrame:
+    """Run INSERT, UPDATE and DELETE statements on a copy of the stored star, and report on each.
+
+    A statement that would break a rule is not ``applied`` and changes nothing. The size of its table and
+    the total revenue are read back after every statement.
+    """
+    tables = [FACT_REVENUE, DIM_MOVIES, DIM_DISTRIBUTION, DIM_DATE, GENRES.dimension, GENRES.bridge]
+    warehouse, report = Snapshot(spark, data_dir).copy(tables), []
+    for number, (table, matched, error) in enumerate(statements.execute_all(warehouse, script), start=1):
+        (revenue,) = warehouse.facts.selectExpr("coalesce(sum(revenue), 0)").first()
+        report.append((number, error is None, matched, table and warehouse.read(table).count(), revenue))
+    columns = "statement_no int, applied boolean, matched_rows bigint, rows_after bigint, revenue_after bigint"
+    return spark.createDataFrame(report, columns)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, delivery: str = "2022") -> DataFrame:
+    """Load the feed as three deliveries, take one of them back out, and return what became of its facts.
+
+    A fact is replaced where a later delivery has a sound report with its id, and else removed.
+    """
+    data = Snapshot(spark, data_dir)
+    warehouse = data.copy([FACT_REVENUE, DIM_MOVIES, DIM_DISTRIBUTION, DIM_DATE])
+    dimensions.load_films(warehouse, data.documents)
+    for name, arrival in DELIVERIES.items():
+        bound, reports = warehouse.for_delivery(Delivery(name)), data.reports.where(arrival)
+        with short_lived_scratch():
+            dimensions.load_distributors(bound, reports)
+            facts.load_facts(bound, facts.feed_as_staged(reports))
+    return facts.withdraw_delivery(warehouse, delivery)
+
 
 def upsert_revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the fact, and return the whole fact with what happened to each row.
@@ -95,7 +152,4 @@ def export_wide_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Genres and directors are arrays, so analysts can sum revenue without joins and without counting it
     twice.
     """
-    data = Snapshot(spark, data_dir)
-    exported = marts.export_wide_revenue(Warehouse.scratch(spark).table(marts.WIDE_REVENUE), data)
-    revenue_id, full_date, *others = marts.WIDE_REVENUE.columns
-    return exported.select(revenue_id, full_date, "revenue_year", *others)
+    return marts.export_wide_revenue(scratch_folder(spark, "export"), Snapshot(spark, data_dir))

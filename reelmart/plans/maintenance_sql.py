@@ -1,6 +1,16 @@
 """The results of the maintenance jobs, stated in DuckDB SQL."""
 
-from reelmart.plans.common_sql import DATED_FACTS, DATE_ID, DOCUMENTS, GENRE_LINKS, IN_CALENDAR, clean, newest_documents
+from reelmart.plans.common_sql import (
+    CALENDAR,
+    DATE_ID,
+    DATED_FACTS,
+    DESCRIBED_FILMS,
+    DOCUMENTS,
+    GENRE_LINKS,
+    IN_CALENDAR,
+    clean,
+    newest_documents,
+)
 
 _STORED_KEYS = """
     JOIN (SELECT title, max(movie_id) AS movie_id FROM stored_films GROUP BY ALL) USING (title)
@@ -86,3 +96,50 @@ PURGE_PLACEHOLDER_MEMBERS = """
           FROM stored_credits JOIN stored_people USING (credit_role, person_id)
           WHERE credit_role IN ('director', 'writer', 'actor'))
     WHERE member_name IN ('N/A', '')"""
+
+WITHDRAW_DELIVERY = f"""
+    WITH firsts AS (
+        SELECT id, row_no, revenue, sign(year(received_at) - 2022) AS delivery FROM revenue_reports
+        WHERE id IS NOT NULL AND revenue IS NOT NULL AND distributor IS NOT NULL AND {IN_CALENDAR}
+          AND id NOT IN (SELECT revenue_id FROM stored_revenue)
+          AND title IN (SELECT title FROM stored_films UNION SELECT title FROM ({DESCRIBED_FILMS}))
+        QUALIFY row_number() OVER (PARTITION BY id, delivery ORDER BY row_no) = 1)
+    SELECT gone.id AS revenue_id, if(later.id IS NULL, 'removed', 'replaced') AS change_kind,
+           gone.row_no AS old_row_no, gone.revenue AS old_revenue,
+           later.row_no AS new_row_no, later.revenue AS new_revenue
+    FROM firsts gone LEFT JOIN firsts later ON later.id = gone.id AND later.delivery = 1
+    WHERE gone.delivery = 0 AND gone.id NOT IN (SELECT id FROM firsts WHERE delivery = -1)"""
+
+WAREHOUSE_SQL_CHANGES = f"""
+    WITH facts AS (
+        SELECT *, distribution_id IN (SELECT distribution_id FROM stored_distributors WHERE distributor_name = '-')
+            AS is_dash
+        FROM stored_revenue WHERE date_id >= 20130101),
+    kept_pairs AS (FROM stored_film_genres ANTI JOIN (FROM stored_genres WHERE genre_name = 'N/A') USING (genre_id)),
+    counts AS (
+        SELECT count(*) AS facts, coalesce(sum(revenue), 0) AS revenue_first,
+               coalesce(sum(revenue) FILTER (NOT is_dash), 0) AS revenue_then,
+               count(*) FILTER (is_dash) AS dashes, count(*) FILTER (theaters IS NULL) AS unhoused,
+               count(*) FILTER (date_id > 20180000) AS recent,
+               count(*) FILTER (date_id > 20180000 AND date_id + 1 NOT IN (SELECT date_id FROM {CALENDAR})) AS strays,
+               (SELECT count(*) FROM stored_revenue) AS stored,
+               (SELECT count(*) FROM stored_genres) AS genres,
+               (SELECT count(*) FROM stored_genres WHERE genre_name = 'N/A') AS blanks,
+               (SELECT count(*) FROM stored_genres WHERE genre_name = 'Children''s') AS renamed,
+               (SELECT count(*) FROM stored_genres WHERE genre_name = 'Drama') AS dramas,
+               (SELECT count(*) FROM {GENRE_LINKS} WHERE genre_name = 'N/A') AS blank_pairs,
+               (SELECT count(*) FROM stored_film_genres) AS pairs,
+               (SELECT count(*) FROM stored_films ANTI JOIN kept_pairs USING (movie_id))
+                   * (SELECT count(*) FROM stored_genres WHERE genre_name = 'Misc') AS added
+        FROM facts)
+    SELECT steps.*, if(statement_no = 1, revenue_first, revenue_then)::BIGINT AS revenue_after
+    FROM counts, LATERAL (VALUES
+        (1, true, stored - facts, facts),
+        (2, true, dashes, facts),
+        (3, unhoused = 0, unhoused, facts),
+        (4, strays = 0, recent, facts),
+        (5, blank_pairs = 0, blanks, genres - if(blank_pairs = 0, blanks, 0)),
+        (6, true, blank_pairs, pairs - blank_pairs),
+        (7, true, if(blank_pairs = 0, 0, blanks), genres - blanks),
+        (8, renamed = 0 OR renamed + dramas = 1, renamed, genres - blanks),
+        (9, true, added, pairs - blank_pairs + added)) AS steps(statement_no, applied, matched_rows, rows_after)"""

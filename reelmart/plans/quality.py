@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import documents, feed_quality, people, titles
-from reelmart.loads import checks, facts
+from reelmart.analytics import documents, feed_quality, people, remakes, titles
+from reelmart.loads import checks, dimensions, facts
+from reelmart.model import DIM_MOVIES
 from reelmart.operators.constraints import enforce
 from reelmart.sources.snapshot import Snapshot
 from reelmart.warehouse import Warehouse
@@ -82,6 +83,18 @@ def ambiguous_film_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.ambiguous_titles(data.reports, data.documents, data.films)
 
 
+def resolve_remake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the films, and decide by release date which of a title's several films each report belongs to.
+
+    The fact load gives every report to the newest row of its title. ``reassigned`` shows where that
+    credits a remake with the takings of the original.
+    """
+    data = Snapshot(spark, data_dir)
+    warehouse = data.copy([DIM_MOVIES])
+    dimensions.load_films(warehouse, data.documents)
+    return remakes.resolve_remakes(data.reports, warehouse.films)
+
+
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported titles without a description, by the revenue that waits on them.
 

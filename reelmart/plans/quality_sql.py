@@ -10,6 +10,7 @@ from reelmart.plans.common_sql import (
     PIECES,
     REPORTS,
     clean,
+    films_after_load,
     key_of,
     newest_documents,
 )
@@ -180,3 +181,18 @@ SUSPECT_TAKINGS = f"""
                                         ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING EXCLUDE CURRENT ROW) AS nearby
           FROM days)
     WHERE len(nearby) >= 3 AND usual_revenue > 0 AND (revenue > 10 * usual_revenue OR 10 * revenue < usual_revenue)"""
+
+RESOLVE_REMAKE_REPORTS = f"""
+    WITH {films_after_load()},
+    candidates AS (
+        SELECT title, movie_id, max(movie_id) OVER (PARTITION BY title) AS newest_id,
+               if(regexp_full_match(released, '[0-9]{{1,2}} [A-Z][a-z]{{2}} [0-9]{{4}}'),
+                  try_strptime(released, '%d %b %Y')::DATE, NULL) AS released_on
+        FROM films QUALIFY count(*) OVER (PARTITION BY title) > 1)
+    SELECT row_no, movie_id,
+           CASE WHEN released_on <= report_date THEN 'released' WHEN released_on > report_date THEN 'preview'
+                ELSE 'undated' END AS basis,
+           released_on, movie_id != newest_id AS reassigned, revenue
+    FROM revenue_reports JOIN candidates USING (title) WHERE report_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY row_no ORDER BY released_on > report_date, abs(released_on - report_date), movie_id DESC) = 1"""

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.loads import extraction, responses, revenue_files
-from reelmart.model import REPORT_COLUMNS
+from reelmart.loads import csv_tables, extraction, responses, revenue_files
+from reelmart.model import REPORT_COLUMNS, STG_REVENUES
 from reelmart.operators.constraints import enforce
 from reelmart.runtime import interim_folder, short_lived_scratch
-from reelmart.sources.landing import land_responses, read_lines, read_responses
+from reelmart.sources.landing import land_responses, read_responses
 from reelmart.sources.replay import land_csv_files
 from reelmart.sources.snapshot import Snapshot
 from reelmart.warehouse import Warehouse
@@ -26,7 +26,20 @@ def stage_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     with short_lived_scratch():
         folder = interim_folder(spark, "csv")
         land_csv_files(data.csv_lines, folder)
-        return revenue_files.stage_lines(Warehouse.scratch(spark), read_lines(spark, folder)).select(*REPORT_COLUMNS)
+        return revenue_files.stage_files(Warehouse.scratch(spark), folder).select(*REPORT_COLUMNS)
+
+
+def load_csv_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archived CSV files, load them into staging by field position, and return the rows with their places.
+
+    For senders whose headers can't be trusted. Each file's separator, order of day, month and year, and
+    header are detected from its own lines.
+    """
+    with short_lived_scratch():
+        folder = interim_folder(spark, "csv")
+        land_csv_files(Snapshot(spark, data_dir).csv_lines, folder)
+        loaded = csv_tables.load_by_position(Warehouse.scratch(spark), folder, STG_REVENUES)
+    return loaded.selectExpr("source_file AS file_name", "row_no AS line_no", *REPORT_COLUMNS)
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -106,7 +119,7 @@ def document_key_drift(spark: SparkSession, data_dir: str, strict: bool = False)
 def title_worklist(
     spark: SparkSession,
     data_dir: str,
-    allowance: int = extraction.DEFAULT_ALLOWANCE,
+    allowance: int = extraction.TRIAL_TITLES,
     constants: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write one request per reported title, in order of first appearance.

@@ -17,16 +17,16 @@ def _six_fields(mark: str) -> str:
 
 _UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_VALUES = f"""list_transform(
+    CASE {" ".join(map(_six_fields, _MARKS))} END,
+    lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), ''))"""
 
 CSV_LINES = f"""
     separators AS (
         SELECT file_name, mark FROM revenue_csv_lines, unnest([',', ';', chr(9), '|']) AS marks(mark)
         WHERE line_no = 1 AND line_text = replace('id,date,title,revenue,theaters,distributor', ',', mark)),
     split_lines AS MATERIALIZED (
-        SELECT *, list_transform(
-            CASE {" ".join(map(_six_fields, _MARKS))} END,
-            lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')) AS v
-        FROM revenue_csv_lines LEFT JOIN separators USING (file_name) WHERE line_no != 1),
+        SELECT *, {_VALUES} AS v FROM revenue_csv_lines LEFT JOIN separators USING (file_name) WHERE line_no != 1),
     csv_lines AS (
         SELECT file_name, line_no, line_text, lower(v[1]) AS id, try_cast(v[2] AS DATE) AS report_date,
                v[3] AS title, try_cast(v[4] AS BIGINT) AS revenue, try_cast(v[5] AS INT) AS theaters,
@@ -110,3 +110,29 @@ TITLE_REQUEST_STATUS = f"""
                 ELSE 'retry' END AS request_state,
            first(response_id ORDER BY fetched_at DESC, response_id DESC) FILTER (word = 'True') AS response_id
     FROM said GROUP BY asked_title"""
+
+
+def _day(widths: tuple[int, int, int], layout: str) -> str:
+    shapes = "|".join(f"[{mark}]".join(f"[0-9]{{{width}}}" for width in widths) for mark in "-/.")
+    parsed = f"try_strptime(translate(v[2], '/.', '--'), '{layout}')::DATE"
+    return f"if(regexp_full_match(v[2], '{shapes}') AND year({parsed}) > 0, {parsed}, NULL)"
+
+
+LOAD_CSV_BY_POSITION = f"""
+    WITH tried AS MATERIALIZED (
+        SELECT file_name, line_no, mark, {_VALUES} AS v
+        FROM revenue_csv_lines, unnest([',', ';', chr(9), '|']) AS marks(mark)),
+    separators AS (
+        SELECT file_name, mark FROM tried GROUP BY file_name, mark
+        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY -count(v), instr('{"".join(_MARKS)}', mark)) = 1),
+    split AS (
+        SELECT *, [{_day((4, 2, 2), "%Y-%m-%d")}, {_day((2, 2, 4), "%d-%m-%Y")}, {_day((2, 2, 4), "%m-%d-%Y")}] AS days
+        FROM tried JOIN separators USING (file_name, mark) WHERE v IS NOT NULL),
+    formats AS (
+        SELECT file_name, [count(days[1]), count(days[2]), count(days[3])] AS hits FROM split GROUP BY file_name)
+    SELECT file_name, line_no, lower(v[1]) AS id, days[list_position(hits, list_max(hits))] AS report_date,
+           v[3] AS title, try_cast(v[4] AS BIGINT) AS revenue, try_cast(v[5] AS INT) AS theaters, v[6] AS distributor
+    FROM split JOIN formats USING (file_name)
+    WHERE (id IS NULL OR regexp_full_match(id, '{_UUID}')) AND (v[2] IS NULL OR report_date IS NOT NULL)
+      AND (v[4] IS NULL OR revenue IS NOT NULL AND regexp_full_match(v[4], '-?[0-9]+'))
+      AND (v[5] IS NULL OR theaters IS NOT NULL AND regexp_full_match(v[5], '-?[0-9]+'))"""

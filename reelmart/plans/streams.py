@@ -20,7 +20,7 @@ from reelmart.plans.loading import FACT_TABLES
 from reelmart.plans.results import stack_lists, with_distributor_names
 from reelmart.runtime import in_parallel, interim_folder, short_lived_scratch
 from reelmart.schema import TableSpec
-from reelmart.sources.replay import deliveries, land_csv_files, land_rows, with_archived_names
+from reelmart.sources.replay import deliveries, land_csv_files, land_rows
 from reelmart.sources.snapshot import Snapshot
 from reelmart.streaming import loads, totals, waiting_reports
 from reelmart.streaming.batches import read_feed
@@ -41,8 +41,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str, parts: int = PARTS) -
         for part in deliveries(data.csv_lines, F.hash("file_name"), parts):
             land_csv_files(part, folder)
             loads.stage_landing_files(warehouse, folder).awaitTermination()
-    by_file = with_archived_names(warehouse.read(loads.LANDING_LEDGER), data.csv_lines).groupBy("file_name", "readable")
-    return by_file.agg(*(F.sum(name).alias(name) for name in ("staged_lines", "rejected_lines", "staged_revenue")))
+    return warehouse.read(loads.LANDING_LEDGER)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:

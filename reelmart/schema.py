@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,8 @@ class TableSpec:
 
     ``key`` and ``unique`` each name columns that identify a row. ``required`` columns, like the
     key, are never null. The table carries the key of each of its ``parents`` under the same name.
+    ``uuids`` are text columns that hold a UUID. ``audit`` columns say where a row came from; they are
+    stored with it, may be null, and are read only on request.
     """
 
     name: str
@@ -35,12 +37,24 @@ class TableSpec:
     required: tuple[str, ...] = ()
     parents: tuple[TableSpec, ...] = ()
     partitioning: Partitioning | None = None
+    uuids: tuple[str, ...] = ()
+    audit: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored(self) -> TableSpec:
+        """The columns as they lie in the files, audit columns included."""
+        return TableSpec(self.name, {**self.columns, **self.audit})
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins against it."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
+def quarantine_table(name: str, columns: Mapping[str, str]) -> TableSpec:
+    """A table of rejected rows. Each remembers its ``delivery``, and by ``load_no`` the order in which they came."""
+    return TableSpec(name, columns, audit=dict(delivery="string", load_no="bigint"))

@@ -19,6 +19,11 @@ class Folder:
     def absolute_path(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def bare_path(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

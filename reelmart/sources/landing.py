@@ -13,34 +13,62 @@ from reelmart.operators.ordering import number_rows
 from reelmart.operators.reshape import align
 from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
+from reelmart.sources.folders import Folder
+
+# A file may land in pieces, each in a subfolder ``piece=...``. This table, in the same landing folder,
+# then names each piece's file and the number of its first line.
+PIECES = TableSpec("_pieces/list", dict(piece="string", whole_file="string", first_line="bigint"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` for every line of every file under ``folder``."""
-    return number_lines(scan_lines(spark.read, folder))
+    return number_lines(scan_folder(spark, folder)).select("file_name", "line_no", "line_text")
+
+
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines under ``folder`` as ``place_lines`` gives them."""
+    return place_lines(scan_lines(spark.read, folder), folder)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Lines with the file and block they were read from, as a batch or a stream. Ends are LF or CRLF."""
+    """Lines with the path and block they were read from, as a batch or a stream. Ends are LF or CRLF."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the output of ``scan_lines`` its line numbers.
+def place_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give the output of ``scan_lines`` its ``file_name``, and the columns from which line numbers follow."""
+    spark, listing = scanned.sparkSession, f"{folder}/{PIECES.name}"
+    lines = scanned.withColumn("place", F.monotonically_increasing_id())
+    if not Folder(spark, listing).exists():
+        return lines.selectExpr("path AS file_name", "1L AS first_line", "block", "place", "line_text")
+    lines = lines.withColumn("piece", F.expr("substring_index(substring_index(path, '/piece=', -1), '/', 1)"))
+    return lookup(lines, spark.read.schema(PIECES.ddl).parquet(listing), "piece", "left").selectExpr(
+        "coalesce(whole_file, path) AS file_name", "coalesce(first_line, 1) AS first_line", "block", "place", "line_text"
+    )
+
+
+def first_lines(placed: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text`` of each file's line 1, which only its first block can hold."""
+    openings = placed.where("first_line = 1 AND block = 0")
+    return openings.groupBy("file_name").agg(F.expr("min_by(line_text, place) AS line_text"))
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Write placed lines once, with whatever has been computed from them, and give them their ``line_no``.
 
     A large file is read in blocks by many tasks. Each task counts along its block, and the lines
     of the blocks before it are added, so no file is sorted or gathered in one place.
     """
-    lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_place")).alias("shift"))
-    numbered = lookup(lines, measured(shifts), ["file_name", "block"])
-    return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
+    lines, block = materialize(placed), ["file_name", "first_line", "block"]
+    blocks = lines.groupBy(block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name", "first_line").orderBy("block"))
+    shifts = blocks.select(*block, (F.col("first_line") - 1 + so_far - F.col("last_place")).alias("shift"))
+    numbered = lookup(lines, measured(shifts), block).withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.drop("first_line", "block", "place", "shift")
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, **options: str | bool) -> DataFrame:

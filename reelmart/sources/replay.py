@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.reshape import union_all
+from reelmart.sources.landing import PIECES
 
 LINES_PER_PIECE = 100_000
 
-# A folder name that any file system takes, that sorts like the archive and that leads back to it.
-_PIECE_NAME = """
-    concat_ws('-', regexp_replace(left(file_name, 100), '[^A-Za-z0-9.]', '_'), md5(file_name), lpad(piece_no, 10, '0'))
-"""
-
 
 def deliveries(rows: DataFrame, order: Column, count: int) -> Iterator[DataFrame]:
     """Cut ``rows`` into ``count`` consecutive parts of similar size along a number or time that is never null."""
@@ -38,20 +33,19 @@ def land_rows(rows: DataFrame, folder: str) -> None:
 def land_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) out as CSV files.
 
-    A long file lands as several pieces, each under the file's header, so no task writes all of it.
-    Files get a byte order mark and CRLF, the two things a reader strips, so every line reads back as it was.
+    A long file lands in pieces of consecutive lines, so no task writes all of it. The readers take each
+    line's file name and number from the list of ``PIECES``. Pieces get a byte order mark and CRLF, the two
+    things a reader strips, so every line reads back as it was. Stop a stream on the folder meanwhile.
     """
-    pieces = lines.selectExpr("file_name", f"line_no div {lines_per_piece:d} AS piece_no", "line_no", "line_text")
-    first_lines = lines.where("line_no = 1").select("file_name", "line_text")
-    headers = pieces.select("file_name", "piece_no").distinct().join(first_lines, "file_name", "left")
-    headers = headers.withColumn("line_text", F.concat_ws("", F.lit("\N{BYTE ORDER MARK}"), "line_text"))
-    files = union_all([pieces.where("line_no != 1"), headers]).withColumn("piece", F.expr(_PIECE_NAME))
-    in_order = files.repartition("piece").sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
-    in_order.select("piece", "line_text").write.mode("append").partitionBy("piece").text(folder, lineSep="\r\n")
-
-
-def with_archived_names(landed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Turn ``file_name`` from the path of a landed piece back into the name that its file has in ``lines``."""
-    names = lines.select("file_name").distinct().withColumn("digest", F.md5("file_name"))
-    digest = F.regexp_extract("file_name", r"-(\p{XDigit}{32})-[^/]{10}/[^/]*\z", 1)
-    return names.join(landed.withColumn("digest", digest).drop("file_name"), "digest").drop("digest")
+    stretch = ["file_name", "stretch"]
+    stretches = lines.selectExpr("*", f"floor((line_no - 1) / {lines_per_piece:d}) AS stretch")
+    run = F.col("line_no") - F.row_number().over(Window.partitionBy(stretch).orderBy("line_no"))
+    first_line = F.min("line_no").over(Window.partitionBy(*stretch, "run"))
+    pieces = stretches.withColumn("run", run).withColumn("first_line", first_line)
+    pieces = pieces.withColumn("piece", F.concat_ws("-", F.md5("file_name"), "first_line"))
+
+    openings = pieces.where("line_no = first_line").withColumnRenamed("file_name", "whole_file")
+    openings.select(*PIECES.columns).write.mode("append").parquet(f"{folder}/{PIECES.name}")
+    mark = F.when(F.col("line_no") == F.col("first_line"), "\N{BYTE ORDER MARK}")
+    texts = pieces.sortWithinPartitions("piece", "line_no").select("piece", F.concat_ws("", mark, "line_text"))
+    texts.write.mode("append").partitionBy("piece").text(folder, lineSep="\r\n")

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,21 @@ from reelmart.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 SMALL_FOLDER_BYTES = 2**30
+PLACE = "_place"
+_FILE_AND_ROW = "struct(_metadata.file_path AS file, _metadata.row_index AS row)"
+
+Check = Callable[[DataFrame], None]
 
 
 class Delivery(NamedTuple):
-    """Names one fixed piece of input. A source that delivers in sequence, like a stream, counts up ``number``."""
+    """Names one fixed piece of input.
+
+    A source that delivers in sequence, like a stream, counts up ``number``, and ``counter`` says who counts.
+    """
 
     source: str
     number: int = 0
+    counter: str | None = None
 
 
 @dataclass(frozen=True)
@@ -41,9 +50,23 @@ class _Version:
     adopted: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
+    counters: dict[str, str] = field(default_factory=dict)
+    last_source: str | None = None
 
     def holds(self, delivery: Delivery | None) -> bool:
-        return delivery is not None and self.deliveries.get(delivery.source, -1) >= delivery.number
+        if delivery is None:
+            return False
+        if self.counters.get(delivery.source, delivery.counter) != delivery.counter:
+            raise ValueError(f"{delivery.source} has lost its checkpoint, so what this table holds of it is unknown")
+        return self.deliveries.get(delivery.source, -1) >= delivery.number
+
+    def written_by(self, delivery: Delivery | None, **changes: list[str]) -> _Version:
+        if delivery is None:
+            return replace(self, last_source=None, **changes)
+        source, number, counter = delivery
+        counters = self.counters | ({source: counter} if counter else {})
+        deliveries = self.deliveries | {source: number}
+        return replace(self, deliveries=deliveries, counters=counters, last_source=source, **changes)
 
 
 class Table:
@@ -66,6 +89,11 @@ class Table:
         """How many writes have been published; 0 if the table doesn't exist."""
         return self._current().number
 
+    @property
+    def last_source(self) -> str | None:
+        """The source of the delivery that changed the rows last, if that write named one."""
+        return self._current().last_source
+
     def create(self) -> None:
         """Record the table and its schema, unless it exists."""
         if not self.version:
@@ -78,28 +106,33 @@ class Table:
     def holds(self, delivery: Delivery | None) -> bool:
         return self._current().holds(delivery)
 
-    def read(self) -> DataFrame:
+    def read(self, audit: bool = False) -> DataFrame:
         """The rows as they are now; later writes don't show in the returned frame."""
         current, (read_at, rows) = self._current(), self._last_read
         # Opening a large table means listing all its files, so it is done once per version.
         if read_at != current:
             rows = self._scan(current.folders, current.adopted)
             self._last_read = (current, rows)
-        return rows
+        return rows if audit else self._plain(rows)
+
+    def located(self) -> DataFrame:
+        """The rows with their audit columns and their ``PLACE``, by which ``swap`` finds them again."""
+        place = _FILE_AND_ROW if self.paths() else "struct('' AS file, 0L AS row)"
+        return self.read(audit=True).withColumn(PLACE, F.expr(place))
 
     def read_partitions(self, partitions: list[int]) -> DataFrame:
         """The rows of some partitions, without opening the folders of the others."""
         current = self._current()
-        rows = self._scan(self._within(current.folders, partitions), current.adopted)
+        rows = self._plain(self._scan(self._within(current.folders, partitions), current.adopted))
         return rows.where(F.expr(self.spec.partitioning.expression).isin(partitions))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that appends have added after ``version``, provided nothing else has changed the table since."""
         known = set(self._load(version).folders)
-        return self._scan([folder for folder in self._current().folders if folder not in known])
+        return self._plain(self._scan([folder for folder in self._current().folders if folder not in known]))
 
     def paths(self) -> list[str]:
-        """The Parquet folders in use, for other tools to read."""
+        """The Parquet folders in use, or single files where a ``swap`` has replaced others, for any tool to read."""
         current = self._current()
         return current.adopted + [f"{self.path}/{folder}" for folder in current.folders]
 
@@ -109,28 +142,30 @@ class Table:
         written = (name for name in Folder(self.spark, self.path).names() if name.startswith("write-"))
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
-    def append(
-        self, rows: DataFrame, delivery: Delivery | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def append(self, rows: DataFrame, delivery: Delivery | None = None, check: Check | None = None) -> DataFrame:
         """Add rows and return them as stored. ``check`` sees them first and may raise to keep them out."""
         current = self._current()
         if current.holds(delivery):
-            return self._scan([])
+            return self.spec.empty(self.spark)
         folders = self._write(rows)
-        added = self._scan(folders)
-        if added.isEmpty():
+        added = self._plain(self._scan(folders))
+        # A partitioned write leaves no folder for no rows.
+        if not self.spec.partitioning and added.isEmpty():
             folders = []
-        elif check:
+        if folders and check:
             check(added)
         if folders or delivery:
-            self._publish(replace(current, folders=current.folders + folders), delivery)
+            self._publish(current.written_by(delivery, folders=current.folders + folders))
         return added
 
-    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it. The table then holds no earlier delivery."""
         current = self._current()
         if not current.holds(delivery):
-            self._publish(_Version(current.number, folders=self._write(rows)), delivery)
+            folders = self._write(rows)
+            if check:
+                check(self._plain(self._scan(folders)))
+            self._publish(_Version(current.number).written_by(delivery, folders=folders))
         return self.read()
 
     def rewrite(
@@ -146,7 +181,25 @@ class Table:
         touched = current.folders if partitions is None else self._within(current.folders, partitions)
         written = self._write(change(self._scan(touched, current.adopted)))
         untouched = sorted(set(current.folders) - set(touched))
-        self._publish(replace(current, adopted=[], folders=untouched + written), delivery)
+        self._publish(current.written_by(delivery, adopted=[], folders=untouched + written))
+
+    def swap(self, outgoing: DataFrame, incoming: DataFrame, delivery: Delivery | None = None) -> None:
+        """In one write, remove some ``located`` rows and add others. Only files that lose a row are written again."""
+        current = self._current()
+        if current.holds(delivery):
+            return
+        files = {_bare_path(file) for (file,) in outgoing.select(f"{PLACE}.file").distinct().collect()}
+        folders, touched = self._split(current.folders, f"{self.path}/", files)
+        adopted, touched_adopted = self._split(current.adopted, "", files)
+        if len(touched) + len(touched_adopted) != len(files):
+            raise ValueError(f"{self.path} has changed since the rows to remove were located")
+        if not files:
+            self.append(incoming, delivery)
+            return
+        rows = self._scan(touched, touched_adopted).withColumn(PLACE, F.expr(_FILE_AND_ROW))
+        staying = rows.join(outgoing.select(PLACE), PLACE, "left_anti").drop(PLACE)
+        written = self._write(staying.unionByName(align(incoming, self.spec.stored.columns)))
+        self._publish(current.written_by(delivery, adopted=adopted, folders=folders + written))
 
     def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
         """Gather the folders that many small appends have left. Large and adopted ones are not written again."""
@@ -158,17 +211,32 @@ class Table:
             self._publish(replace(current, folders=sorted(sizes.keys() - set(small)) + gathered))
 
     def _within(self, folders: list[str], partitions: list[int]) -> list[str]:
-        endings = tuple(f"/{self.spec.partitioning.name}={value}" for value in partitions)
-        return [folder for folder in folders if folder.endswith(endings)]
+        names = {f"{self.spec.partitioning.name}={value}" for value in partitions}
+        return [folder for folder in folders if folder.split("/")[1] in names]
+
+    def _split(self, entries: list[str], base: str, files: set[str]) -> tuple[list[str], list[str]]:
+        """Entries for all but ``files``, and entries for those. A folder that holds one is listed file by file."""
+        holders = {file.rsplit("/", up)[0] for file in files for up in range(file.count("/"))}
+        others, chosen = [], []
+        for entry in entries:
+            if not files or (path := Folder(self.spark, base + entry).bare_path) not in holders:
+                others.append(entry)
+                continue
+            for file in map(_bare_path, self._scan([], [base + entry]).inputFiles()):
+                (chosen if file in files else others).append(entry + file.removeprefix(path))
+        return others, chosen
 
     def _scan(self, folders: list[str], adopted: Iterable[str] = ()) -> DataFrame:
-        paths = [*adopted, *(f"{self.path}/{folder}" for folder in folders)]
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.spec.empty(self.spark)
+        paths, stored = [*adopted, *(f"{self.path}/{folder}" for folder in folders)], self.spec.stored
+        return self.spark.read.schema(stored.ddl).parquet(*paths) if paths else stored.empty(self.spark)
+
+    def _plain(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*self.spec.audit) if self.spec.audit else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        rows = align(rows, self.spec.columns)
+        rows = align(rows, self.spec.stored.columns)
         layout = self.spec.partitioning
         if layout is None:
             rows.write.parquet(path)
@@ -193,9 +261,8 @@ class Table:
             raise ValueError(f"{self.path} holds ({version.schema}), not ({self.spec.ddl})")
         return version
 
-    def _publish(self, changed: _Version, delivery: Delivery | None = None) -> None:
-        deliveries = changed.deliveries | ({delivery.source: delivery.number} if delivery else {})
-        version = replace(changed, number=changed.number + 1, schema=self.spec.ddl, deliveries=deliveries)
+    def _publish(self, changed: _Version) -> None:
+        version = replace(changed, number=changed.number + 1, schema=self.spec.ddl)
         self._versions.publish_text(_file_name(version.number), json.dumps(asdict(version), indent=1))
         self._last_seen = version
         log.info("published version %d of %s", version.number, self.path)
@@ -203,3 +270,7 @@ class Table:
 
 def _file_name(number: int) -> str:
     return f"{number:010}.json"
+
+
+def _bare_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import union_all
 from reelmart.schema import TableSpec
 
+# Views belong to the session, so threads must not register theirs while another's statement is being resolved.
+_VIEWS = Lock()
+
 
 class Star(ABC):
     """What reports and checks read from. A subclass only says how to ``read`` one table."""
@@ -86,13 +90,15 @@ class Star(ABC):
         return counts.orderBy("table_name")
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None, **frames: DataFrame) -> DataFrame:
-        """Run SQL in which the tables and any further ``frames`` go by their names, and ``:name`` is a parameter.
+        """Run a query in which the tables and any further ``frames`` go by their names, and ``:name`` is a parameter.
 
-        Spark binds the parameters as values, so they cannot alter the statement. The tables that
-        the statement mentions are registered as temporary views, as they are at this moment.
+        Spark binds the parameters as values, so they cannot alter the statement. The tables that the
+        statement mentions are registered as temporary views, as they are at this moment. Anything but a
+        query raises a ``ParseException``; ``loads.statements`` changes tables, under their rules.
         """
+        self.spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
         tables = {spec.name: self.read(spec) for spec in model.ALL_TABLES if spec.name in statement.lower()}
-        for name, rows in (tables | frames).items():
-            # A view of a bare scan would take INSERT and write into the table's folder unchecked.
-            rows.select("*").createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
+        with _VIEWS:
+            for name, rows in (tables | frames).items():
+                rows.createOrReplaceTempView(name)
+            return self.spark.sql(statement, args=dict(parameters or {}))

@@ -23,17 +23,23 @@ def read_feed(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.readStream.schema(spec.ddl).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Pass on one row per key, ever: the lowest by ``order`` in the first batch that has the key.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch and send all copies of a hot key to
-    one task. This keeps each key's row in the state store with its batch's time, and emits it in
-    that batch only. There is no watermark, so a repeat is recognised however late it comes.
-    The clock must not be set back from one batch to the next.
+    The aggregate picks that row and shrinks a hot key before the shuffle; the state of ``dropDuplicates``
+    records that the key was emitted. There is no watermark, so a repeat is recognised however late it comes.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    firsts = first_per_key(stamped, key, ["batch_time", *order])
-    return firsts.where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
+    # A key of its own puts the second state into another stage; Spark cannot open both stores in one task.
+    return first_per_key(stream, key, order).withColumn("_key", F.struct(*key)).dropDuplicates(["_key"]).drop("_key")
+
+
+def source_name(name: str) -> str:
+    """The delivery source under which the stream ``name`` writes."""
+    return f"stream {name}"
+
+
+def progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.folder}/_streams/{name}"
 
 
 def start(
@@ -46,11 +52,13 @@ def start(
     """Call ``handle`` with each batch and the warehouse bound to it, so a retried batch writes nothing twice.
 
     Progress is kept inside the warehouse, so starting again resumes. The query looks for new files
-    every ``interval`` (such as "1 minute"), or without one takes what has landed and ends.
+    every ``interval`` (such as "1 minute"), or without one takes what has landed and ends. If the progress
+    is lost, batch numbers would start again; the tables notice the new query id and the stream fails.
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        bound = warehouse.for_delivery(Delivery(f"stream {name}", batch_no))
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        bound = warehouse.for_delivery(Delivery(source_name(name), batch_no, query_id))
         with short_lived_scratch():
             handle(bound, batch)
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
@@ -58,4 +66,4 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.folder}/_streams/{name}").start()
+    return writer.option("checkpointLocation", progress_folder(warehouse, name)).start()

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.loads.dimensions import load_distributors, load_member_lists
-from reelmart.loads.facts import feed_as_staged, load_facts
-from reelmart.loads.revenue_files import REJECTED_LINES, bad_lines, good_lines, parse_lines
-from reelmart.model import MEMBER_LISTS, STG_REVENUES, MemberList
+from reelmart.loads.facts import KeyTables, feed_as_staged, judge_reports, stored_origins, write_judged
+from reelmart.loads.revenue_files import REJECTED_LINES, bad_lines, good_lines, parse_files
+from reelmart.model import FACT_REVENUE, MEMBER_LISTS, STG_REVENUES, MemberList
+from reelmart.operators.joins import fits_broadcast, unmatched
+from reelmart.operators.reshape import union_all
 from reelmart.runtime import in_parallel, materialize
 from reelmart.schema import TableSpec
-from reelmart.sources.landing import number_lines, scan_lines
-from reelmart.streaming.batches import start
+from reelmart.sources.folders import Folder
+from reelmart.sources.landing import place_lines, scan_lines
+from reelmart.streaming.batches import first_arrivals, progress_folder, source_name, start
 from reelmart.warehouse import Warehouse
 
+# Where the titles are too many to broadcast, one title's reports of a batch are spread over this many tasks.
+TITLE_SALTS = 16
+
 LANDING_LEDGER = TableSpec(
     "landing_ledger",
     dict(
@@ -29,31 +35,66 @@ LANDING_LEDGER = TableSpec(
 
 def stage_landing_files(warehouse: Warehouse, csv_folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each CSV file to staging once as it lands, quarantine its bad lines and enter it in the ledger."""
-    return start(scan_lines(warehouse.spark.readStream, csv_folder), warehouse, "csv_landing", _stage_files, interval)
+    stage = partial(_stage_files, folder=csv_folder)
+    return start(scan_lines(warehouse.spark.readStream, csv_folder), warehouse, "csv_landing", stage, interval)
 
 
-def _stage_files(warehouse: Warehouse, scanned: DataFrame) -> None:
-    parsed = materialize(parse_lines(number_lines(scanned)))
+def _stage_files(warehouse: Warehouse, scanned: DataFrame, folder: str) -> None:
+    parsed = parse_files(place_lines(scanned, folder))
     ledger = parsed.groupBy("file_name", "readable").agg(
         F.expr("count_if(reason IS NULL) AS staged_lines"),
         F.expr("count_if(reason != 'header') AS rejected_lines"),
         F.expr("coalesce(sum(IF(reason IS NULL, revenue, NULL)), 0) AS staged_revenue"),
     )
-    outputs = {STG_REVENUES: good_lines(parsed), REJECTED_LINES: bad_lines(parsed), LANDING_LEDGER: ledger}
-    in_parallel(warehouse.spark, *(partial(warehouse.append, spec, rows) for spec, rows in outputs.items()))
+    in_parallel(
+        warehouse.spark,
+        partial(warehouse.append, STG_REVENUES, good_lines(parsed)),
+        partial(warehouse.quarantine, REJECTED_LINES, bad_lines(parsed)),
+        partial(warehouse.append, LANDING_LEDGER, ledger),
+    )
 
 
 def load_arriving_reports(warehouse: Warehouse, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of reports to the fact, adding distributors as they appear.
+    """Append a stream of reports to the fact, adding distributors as they appear. No report is too late.
 
-    The fact itself remembers which ids it has, so the stream keeps no state and no report is too late.
+    The state store knows every id that has a fact, so a batch reads no earlier facts. Whenever another job
+    has changed the fact since the stream last ran, the stored ids are fed in once more. An id stays known
+    even if its fact is deleted; ``retry_quarantine`` can let such reports in. Films and calendar are taken as
+    they are when the stream starts.
     """
-    return start(feed_as_staged(reports), warehouse, "fact_load", _load_reports, interval)
-
-
-def _load_reports(warehouse: Warehouse, reports: DataFrame) -> None:
-    load_distributors(warehouse, reports)
-    load_facts(warehouse, reports)
+    name, fact, keys = "fact_load", warehouse.table(FACT_REVENUE), KeyTables.of(warehouse)
+    seeds, seeded_version = f"{progress_folder(warehouse, name)}/stored_ids", fact.version
+    if fact.last_source != source_name(name) or not Folder(warehouse.spark, seeds).exists():
+        fact.read().selectExpr("revenue_id AS id").write.mode("append").parquet(seeds)
+    stored = warehouse.spark.readStream.schema("id string").parquet(seeds).selectExpr("id", "false AS is_new")
+    ids = first_arrivals(stored.union(_loadable(reports, keys).selectExpr("id", "true")), ["id"], ["is_new"])
+
+    def load(bound: Warehouse, batch: DataFrame) -> None:
+        batch = materialize(batch.where("is_new IS NOT FALSE"))
+        arrived = batch.where("is_new IS NULL").drop("is_new")
+        load_distributors(bound, arrived)
+        current = keys._replace(distributors=KeyTables.of(bound).distributors)
+        if fact.last_source == source_name(name):
+            sound = current.resolve(arrived).where("defect IS NULL").select("id").distinct()
+            known = unmatched(sound, batch.where("is_new"), "id").selectExpr("id AS revenue_id")
+        elif fact.version == seeded_version:
+            # This may be a batch that was planned before the seeds were written.
+            known = stored_origins(bound)
+        else:
+            raise RuntimeError("another job has changed the fact while the stream ran; start the stream again")
+        write_judged(bound, judge_reports(arrived, current, known))
+
+    return start(union_all([feed_as_staged(reports), ids]), warehouse, name, load, interval)
+
+
+def _loadable(reports: DataFrame, keys: KeyTables) -> DataFrame:
+    """The reports of a stream that become facts if their id is new."""
+    days, titles = F.broadcast(keys.days.select("report_date")), keys.films.select("title")
+    dated = reports.dropna(subset=["id", "revenue", "distributor"]).join(days, "report_date")
+    if fits_broadcast(titles):
+        return dated.join(F.broadcast(titles), "title")
+    salted = titles.withColumn("salt", F.explode(F.lit(list(range(TITLE_SALTS)))))
+    return dated.withColumn("salt", F.pmod(F.hash("row_no"), TITLE_SALTS)).join(salted, ["title", "salt"])
 
 
 def load_arriving_members(

@@ -1,4 +1,8 @@
-"""Live figures from the revenue feed: daily totals per distributor and the weekly top titles."""
+"""Live figures from the revenue feed: daily totals per distributor and the weekly top titles.
+
+What is known about each id lives in the state store. Tables lie in folders by quarter, and a batch reads
+and writes only the quarters that it changes.
+"""
 
 from __future__ import annotations
 
@@ -11,26 +15,34 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.analytics.rankings import RANKING_LENGTH
 from reelmart.functions.days import DELAY_DAYS, LATE_AFTER_DAYS, week_start
 from reelmart.operators.joins import relevant_to
-from reelmart.operators.ordering import last_per_key, top_n
-from reelmart.runtime import materialize
-from reelmart.schema import TableSpec
+from reelmart.operators.ordering import top_n
+from reelmart.runtime import in_parallel, materialize
+from reelmart.schema import Partitioning, TableSpec
 from reelmart.streaming.batches import first_arrivals, start
 from reelmart.warehouse import Warehouse
 
+_BY_DAY = Partitioning("quarter", "10 * year(report_date) + quarter(report_date)")
+_BY_WEEK = Partitioning("quarter", "10 * year(week_start) + quarter(week_start)")
+
 _MEASURES = ("reports", "total_revenue", "late_reports", "late_revenue")
 DAILY_TOTALS = TableSpec(
-    "daily_totals", dict(report_date="date", distributor="string", **dict.fromkeys(_MEASURES, "bigint"))
+    "daily_totals",
+    dict(report_date="date", distributor="string", **dict.fromkeys(_MEASURES, "bigint")),
+    partitioning=_BY_DAY,
 )
 
-# Every figure that was ever counted (sign 1) or withdrawn again (sign -1), with the batch that did it.
-FIGURE_JOURNAL = TableSpec(
-    "figure_journal",
-    dict(
-        id="string", row_no="bigint", week_start="date", title="string", revenue="bigint", sign="int", batch_no="bigint"
-    ),
+_FIGURE = dict(row_no="bigint", week_start="date", title="string", revenue="bigint")
+# Every figure that was ever counted, with the batch that brought it.
+FIGURE_JOURNAL = TableSpec("figure_journal", dict(id="string", **_FIGURE, batch_no="bigint"), partitioning=_BY_WEEK)
+WEEKLY_TOTALS = TableSpec(
+    "weekly_totals",
+    dict(week_start="date", title="string", total_revenue="bigint", reports="bigint"),
+    partitioning=_BY_WEEK,
 )
 WEEKLY_TOP_TITLES = TableSpec(
-    "weekly_top_titles", dict(week_start="date", rank_no="int", title="string", total_revenue="bigint")
+    "weekly_top_titles",
+    dict(week_start="date", rank_no="int", title="string", total_revenue="bigint"),
+    partitioning=_BY_WEEK,
 )
 
 
@@ -50,7 +62,7 @@ def _add_to_totals(warehouse: Warehouse, figures: DataFrame) -> None:
     measures = figures.selectExpr("report_date", "distributor", "1", "revenue", "int(late)", "IF(late, revenue, 0)")
     # Computed even if the table already holds this batch, because computing it is what saves the state.
     added = materialize(summed(measures))
-    warehouse.rewrite(DAILY_TOTALS, lambda totals: summed(totals.union(added)))
+    warehouse.rewrite(DAILY_TOTALS, lambda totals: summed(totals.union(added)), _BY_DAY.values_in(added))
 
 
 def keep_weekly_top_titles(
@@ -59,31 +71,38 @@ def keep_weekly_top_titles(
     """Keep each week's top titles current. An id's highest row replaces its other figures, in any order of arrival."""
     complete = reports.dropna(subset=["id", "report_date", "title", "revenue"])
     figures = complete.select("id", "row_no", week_start("report_date").alias("week_start"), "title", "revenue")
-    return start(figures, warehouse, "top_titles", partial(_rank_changed_weeks, n=n), interval)
-
-
-def _rank_changed_weeks(warehouse: Warehouse, figures: DataFrame, n: int) -> None:
-    batch_no = F.lit(warehouse.delivery.number)
-    entries = _journal_entries(warehouse.read(FIGURE_JOURNAL), figures)
-    warehouse.append(FIGURE_JOURNAL, entries.withColumn("batch_no", batch_no))
-
-    journal = warehouse.read(FIGURE_JOURNAL)
-    # Ten thousand years have half a million weeks, so this is small whatever the feed holds.
-    weeks = F.broadcast(journal.where(F.col("batch_no") == batch_no).select("week_start").distinct())
-    totals = (
-        journal.join(weeks, "week_start", "left_semi")
-        .groupBy("week_start", "title")
-        .agg(F.expr("sum(sign * revenue) AS total_revenue"), F.expr("sum(sign) AS reports"))
-        .where("reports > 0")
+    latest = figures.groupBy("id").agg(
+        F.max(F.struct(*_FIGURE)).alias("new"),
+        F.expr("count(*) > 1 AS is_repeated"),
+        F.expr(f"collect_set({_BY_WEEK.expression}) AS quarters"),
     )
-    ranked = top_n(totals.drop("reports"), [F.desc("total_revenue"), "title"], n, ["week_start"])
-    warehouse.rewrite(WEEKLY_TOP_TITLES, lambda old: old.join(weeks, "week_start", "left_anti").unionByName(ranked))
+    return start(latest, warehouse, "top_titles", partial(_rank_changed_weeks, n=n), interval)
 
 
-def _journal_entries(journal: DataFrame, figures: DataFrame) -> DataFrame:
-    """What newly arrived figures add to the journal: each id's highest row, and a withdrawal of the one it beats."""
-    counted = relevant_to(journal.where("sign = 1").select(*figures.columns), figures, ["id"])
-    old = last_per_key(counted, ["id"], ["row_no"]).selectExpr("id", "struct(*, -1 AS sign) AS old")
-    new = last_per_key(figures, ["id"], ["row_no"]).selectExpr("id", "struct(*, 1 AS sign) AS new")
-    superseding = new.join(old, "id", "left").where("old IS NULL OR old.row_no < new.row_no")
-    return superseding.selectExpr("inline(IF(old IS NULL, array(new), array(new, old)))")
+def _rank_changed_weeks(warehouse: Warehouse, latest: DataFrame, n: int) -> None:
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("week_start", "title").sum("total_revenue", "reports").toDF(*WEEKLY_TOTALS.columns)
+
+    changes = materialize(_changes(warehouse, materialize(latest)))
+    signed = changes.selectExpr("stack(2, new, 1L, old, -1L) AS (figure, reports)").where("figure IS NOT NULL")
+    moves = signed.selectExpr("figure.week_start", "figure.title", "reports * figure.revenue", "reports")
+    quarters = _BY_WEEK.values_in(moves)
+    counted = changes.select("id", "new.*", F.lit(warehouse.delivery.number).alias("batch_no"))
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(FIGURE_JOURNAL, counted),
+        lambda: warehouse.rewrite(WEEKLY_TOTALS, lambda old: summed(old.union(moves)).where("reports > 0"), quarters),
+    )
+    totals = warehouse.table(WEEKLY_TOTALS).read_partitions(quarters).drop("reports")
+    ranked = top_n(totals, [F.desc("total_revenue"), "title"], n, ["week_start"])
+    warehouse.rewrite(WEEKLY_TOP_TITLES, lambda _: ranked, quarters)
+
+
+def _changes(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
+    """Each id whose figure is ``new``, with the ``old`` one. Only repeated ids are looked up, in their own quarters."""
+    repeated = latest.where("is_repeated")
+    quarters = [quarter for (quarter,) in repeated.select(F.explode("quarters")).distinct().collect()]
+    journal = warehouse.table(FIGURE_JOURNAL).read_partitions(quarters)
+    earlier = relevant_to(journal.where(F.col("batch_no") < warehouse.delivery.number), repeated, ["id"])
+    old = earlier.groupBy("id").agg(F.max(F.struct(*_FIGURE)).alias("old"))
+    return latest.join(old, "id", "left").where("NOT new <=> old").select("id", "new", "old")

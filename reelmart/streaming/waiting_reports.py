@@ -1,37 +1,35 @@
 """Match a stream of reports with a stream of film documents that may come much earlier or somewhat later.
 
 A stream-to-stream join would have to keep every document for ever and would gather a hot title's
-reports in one task. Instead, tables hold each title's first document and the reports still waiting.
+reports in one task. Instead, the state store holds each title's first document, and a table holds the
+reports that still wait.
 
-Documents are taken to arrive in order of ``fetched_at``, give or take a stated lateness. Reports may
-come in any order, and either stream may run ahead: only the documents' progress settles a report.
+Both streams may come in any order, and either may run ahead. A report expires once documents from beyond
+its deadline have come. If an earlier document of its title turns up after all, it is judged again.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.text import title_key
-from reelmart.operators.joins import lookup
-from reelmart.operators.ordering import first_per_key
+from reelmart.operators.joins import lookup, measured
 from reelmart.operators.reshape import union_all
-from reelmart.runtime import in_parallel, materialize, short_lived_scratch
+from reelmart.runtime import materialize
 from reelmart.schema import TableSpec
 from reelmart.sources.tables import Delivery
-from reelmart.streaming.batches import first_arrivals, start
+from reelmart.streaming.batches import start
 from reelmart.warehouse import Warehouse
 
 PATIENCE = timedelta(hours=720)
 
-FIRST_DOCUMENTS = TableSpec(
-    "first_documents",
-    dict(title_key="string", fetched_at="timestamp_ntz", doc_no="bigint", last_fetched_at="timestamp_ntz"),
-)
+# One row: the time of the newest document so far.
+DOCUMENT_CLOCK = TableSpec("document_clock", dict(fetched_at="timestamp_ntz"))
 WAITING_REPORTS = TableSpec("waiting_reports", dict(row_no="bigint", title_key="string", received_at="timestamp_ntz"))
 
 _SETTLED_COLUMNS = dict(**WAITING_REPORTS.columns, doc_no="bigint", match_state="string")
@@ -39,9 +37,9 @@ MATCHED_REPORTS = TableSpec("matched_reports", _SETTLED_COLUMNS)
 EXPIRED_REPORTS = TableSpec("expired_reports", _SETTLED_COLUMNS)
 
 _MATCH_STATE = """
-    CASE WHEN fetched_at <= received_at THEN 'ready'
-         WHEN fetched_at <= deadline THEN 'waited'
-         ELSE 'expired' END
+    CASE WHEN first.fetched_at <= received_at THEN 'ready'
+         WHEN first.fetched_at <= deadline THEN 'waited'
+         WHEN first IS NOT NULL OR deadline < clock THEN 'expired' END
 """
 
 
@@ -50,21 +48,24 @@ def match_reports(
     reports: DataFrame,
     documents: DataFrame,
     patience: timedelta = PATIENCE,
-    document_lateness: timedelta = timedelta(0),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Give each report its title's first document, waiting for it up to ``patience`` after the report came."""
-    feeds = reports.select("row_no", "title", "received_at"), documents.select("doc_no", "title", "fetched_at")
-    events = union_all(feeds).where("title IS NOT NULL").withColumn("title_key", title_key("title")).drop("title")
-    handle = partial(_take_in, patience=patience, document_lateness=document_lateness)
-    return start(first_arrivals(events, key=events.columns), warehouse, "waiting_reports", handle, interval)
+    key = title_key("title").alias("title_key")
+    reports = reports.where("title IS NOT NULL").select("row_no", key, "received_at")
+    fetches = documents.where("title IS NOT NULL").select(key, F.struct("fetched_at", "doc_no").alias("document"))
+    # Every title that a batch mentions, in a report or a document, comes out with its first document so far.
+    titles = union_all([fetches, reports]).groupBy("title_key").agg(F.min("document").alias("first"))
+    events = union_all([reports.dropDuplicates(["row_no"]), fetches, titles])
+    return start(events, warehouse, "waiting_reports", partial(_take_in, patience=patience), interval)
 
 
-def settle_remaining(warehouse: Warehouse, patience: timedelta = PATIENCE) -> None:
-    """Once no more documents will come, decide every report that still waits."""
+def settle_remaining(warehouse: Warehouse) -> None:
+    """Once no more documents are expected, let every report expire that still waits."""
     closing = warehouse.for_delivery(Delivery("closing", warehouse.table(WAITING_REPORTS).version))
-    with short_lived_scratch():
-        _settle(closing, warehouse.read(WAITING_REPORTS), patience, is_decided=F.lit(True))
+    _set_clock(closing, datetime.max)
+    closing.append(EXPIRED_REPORTS, warehouse.read(WAITING_REPORTS).withColumn("match_state", F.lit("expired")))
+    closing.rewrite(WAITING_REPORTS, lambda waiting: waiting.limit(0))
 
 
 def settled_reports(warehouse: Warehouse) -> DataFrame:
@@ -73,31 +74,42 @@ def settled_reports(warehouse: Warehouse) -> DataFrame:
     return settled.select("row_no", "doc_no", "match_state")
 
 
-def _take_in(warehouse: Warehouse, events: DataFrame, patience: timedelta, document_lateness: timedelta) -> None:
+def _take_in(warehouse: Warehouse, events: DataFrame, patience: timedelta) -> None:
     events = materialize(events)
-    fetches = events.where("doc_no IS NOT NULL").groupBy("title_key")
-    fetches = fetches.agg(F.expr("min(struct(fetched_at, doc_no)) AS first"), F.expr("max(fetched_at) AS last"))
-    warehouse.append(FIRST_DOCUMENTS, fetches.selectExpr("title_key", "first.*", "last AS last_fetched_at"))
+    titles = measured(events.where("first IS NOT NULL").select("title_key", "first"))
+    (before,) = warehouse.read(DOCUMENT_CLOCK).first() or [datetime.min]
+    oldest, newest = events.selectExpr("min(document.fetched_at)", "max(document.fetched_at)").first()
+    clock = max(before, newest or before)
+
+    # Only a first document that is not newer than all earlier ones can overturn a verdict.
+    reopened = {spec: warehouse.table(spec).located().limit(0) for spec in (MATCHED_REPORTS, EXPIRED_REPORTS)}
+    if oldest and oldest <= before:
+        late = events.where(f"document.fetched_at <= {_literal(before)}").selectExpr("title_key", "document AS first")
+        overturned = materialize(titles.join(late, ["title_key", "first"], "left_semi"))
+        if not overturned.isEmpty():
+            for spec in reopened:
+                reopened[spec] = lookup(warehouse.table(spec).located(), overturned, "title_key", "left_semi")
+
+    open_reports = [events.where("row_no IS NOT NULL"), warehouse.read(WAITING_REPORTS), *reopened.values()]
+    judged = materialize(
+        lookup(union_all(rows.select(*WAITING_REPORTS.columns) for rows in open_reports), titles, "title_key", "left")
+        .withColumns({"deadline": F.col("received_at") + F.lit(patience), "clock": F.expr(_literal(clock))})
+        .selectExpr(
+            *WAITING_REPORTS.columns,
+            "IF(first.fetched_at <= deadline, first.doc_no, NULL) AS doc_no",
+            f"{_MATCH_STATE} AS match_state",
+        )
+    )
+    # A report only moves to a table that is written before its own, so a retry finds it where it was.
+    warehouse.swap(MATCHED_REPORTS, reopened[MATCHED_REPORTS], judged.where("match_state != 'expired'"))
+    warehouse.swap(EXPIRED_REPORTS, reopened[EXPIRED_REPORTS], judged.where("match_state = 'expired'"))
+    warehouse.rewrite(WAITING_REPORTS, lambda _: judged.where("match_state IS NULL").select(*WAITING_REPORTS.columns))
+    _set_clock(warehouse, clock)
 
-    newest_fetch = warehouse.read(FIRST_DOCUMENTS).agg(F.max("last_fetched_at")).scalar()
-    is_decided = F.least("fetched_at", "deadline") < newest_fetch - F.lit(document_lateness)
-    arrived = events.where("row_no IS NOT NULL").select(*WAITING_REPORTS.columns)
-    _settle(warehouse, warehouse.read(WAITING_REPORTS).union(arrived), patience, is_decided)
 
+def _set_clock(warehouse: Warehouse, time: datetime) -> None:
+    warehouse.rewrite(DOCUMENT_CLOCK, lambda _: warehouse.spark.sql(f"SELECT {_literal(time)} AS fetched_at"))
 
-def _settle(warehouse: Warehouse, reports: DataFrame, patience: timedelta, is_decided: Column) -> None:
-    fetches = warehouse.read(FIRST_DOCUMENTS).drop("last_fetched_at")
-    judged = materialize(
-        lookup(reports, first_per_key(fetches, ["title_key"], ["fetched_at", "doc_no"]), "title_key", "left")
-        .withColumn("deadline", F.col("received_at") + F.lit(patience))
-        .withColumn("match_state", F.when(is_decided, F.expr(_MATCH_STATE)))
-        .withColumn("doc_no", F.expr("IF(fetched_at <= deadline, doc_no, NULL)"))
-        .select(*_SETTLED_COLUMNS)
-    )
-    in_parallel(
-        warehouse.spark,
-        partial(warehouse.append, MATCHED_REPORTS, judged.where("match_state != 'expired'")),
-        partial(warehouse.append, EXPIRED_REPORTS, judged.where("match_state = 'expired'")),
-    )
-    # The waiting list changes last, so a retry starts from the same reports and reaches the same verdicts.
-    warehouse.replace(WAITING_REPORTS, judged.where("match_state IS NULL").select(*WAITING_REPORTS.columns))
+
+def _literal(time: datetime) -> str:
+    return f"TIMESTAMP_NTZ'{time.isoformat()}'"

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from copy import copy
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import model
 from reelmart.functions.days import in_year
-from reelmart.operators.constraints import duplicate_keys, enforce, missing_values, orphans
+from reelmart.operators.constraints import duplicate_keys, enforce, row_findings
+from reelmart.operators.joins import lookup, measured, relevant_to
+from reelmart.operators.reshape import align
 from reelmart.runtime import in_parallel, scratch_folder
 from reelmart.schema import TableSpec
 from reelmart.sources.tables import Delivery, Table
@@ -37,6 +40,11 @@ class Warehouse(Star):
         bound.delivery = delivery
         return bound
 
+    @property
+    def delivery_name(self) -> Column:
+        """The value of the audit column ``delivery`` for the rows that are loaded now."""
+        return F.lit(self.delivery and self.delivery.source).cast("string")
+
     def has_loaded(self, *specs: TableSpec) -> bool:
         """Whether all these tables have taken their write of the current delivery."""
         return self.delivery is not None and all(self.table(spec).holds(self.delivery) for spec in specs)
@@ -56,9 +64,13 @@ class Warehouse(Star):
         """Create the tables of the star schema that are missing."""
         in_parallel(self.spark, *(self.table(spec).create for spec in model.ALL_TABLES))
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, all of them or, if any breaks one of its rules, none. Returns them as stored."""
-        return self.table(spec).append(rows, self.delivery, check=partial(self.validate, spec))
+    def append(self, spec: TableSpec, rows: DataFrame, keys_are_new: bool = False) -> DataFrame:
+        """Add rows to a table, all of them or, if any breaks one of its rules, none. Returns them as stored.
+
+        ``keys_are_new`` is for a load that has just grouped its rows with the stored keys, which is that check.
+        """
+        stored = None if keys_are_new or not spec.key else self.read(spec)
+        return self.table(spec).append(rows, self.delivery, check=partial(self.validate, spec, beside=stored))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return it."""
@@ -70,22 +82,65 @@ class Warehouse(Star):
         """Swap a table's rows, or those of some ``partitions``, for ``change`` of them."""
         self.table(spec).rewrite(change, partitions, self.delivery)
 
+    def swap(self, spec: TableSpec, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Remove some of a table's ``located`` rows and add others, in one write."""
+        self.retire_keys(spec, outgoing)
+        self.table(spec).swap(outgoing, incoming, self.delivery)
+
     def quarantine(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Keep rejected rows: those of a named delivery are added once, others replace the last run's."""
-        return self.append(spec, rows) if self.delivery else self.replace(spec, rows)
+        """Add rejected rows to those of earlier runs, and return the added ones.
+
+        A named delivery is added once. A run without a name may be a repeat, so the rows that are held
+        already, for whatever ``reason``, are left out.
+        """
+        table, rows = self.table(spec), align(rows, spec.columns)
+        if table.version and not self.delivery:
+            content = F.md5(F.to_json(F.struct(*(name for name in spec.columns if name != "reason"))))
+            rows, held = rows.withColumn("_content", content), table.read().select(content.alias("_content"))
+            rows = rows.join(relevant_to(held, rows, ["_content"]), "_content", "left_anti").drop("_content")
+        return self.append(spec, rows.withColumns({"delivery": self.delivery_name, "load_no": F.lit(table.version)}))
+
+    def retire_keys(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Note the highest surrogate key among ``rows`` that leave a dimension, so that it is not given out again."""
+        if len(spec.key) == 1 and spec.columns[spec.key[0]] == "bigint":
+            self._retired(spec).append(rows.select(*spec.key).orderBy(F.desc(spec.key[0])).limit(1))
+
+    def keys_given(self, spec: TableSpec) -> DataFrame:
+        """A dimension's surrogate keys, including the highest that it ever had."""
+        keys, retired = self.read(spec).select(*spec.key), self._retired(spec)
+        return keys.union(retired.read()) if retired.version else keys
 
     def compact_written(self) -> None:
         """Compact the tables that took a write of the current delivery."""
         in_parallel(self.spark, *(table.compact for table in list(self._tables.values()) if table.holds(self.delivery)))
 
-    def validate(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Raise unless the table would keep its required values, keys and foreign keys with ``rows`` added."""
-        checks = {}
-        if spec.key or spec.required:
-            checks[f"{spec.name} rows that lack a value"] = missing_values(rows, (*spec.key, *spec.required))
-        for key in filter(None, (spec.key, spec.unique)):
-            checks[f"repeated ({', '.join(key)}) in {spec.name}"] = duplicate_keys(rows, key, self.read(spec))
-        for parent in spec.parents:
-            unknown = orphans(rows.select(*parent.key), self.read(parent), parent.key)
-            checks[f"{spec.name} rows unknown to {parent.name}"] = unknown
-        enforce(checks)
+    def validate(
+        self, spec: TableSpec, rows: DataFrame, beside: DataFrame | None, columns: Collection[str] | None = None
+    ) -> None:
+        """Raise unless ``rows`` have their required values and parents, and keys that are unique ``beside`` others.
+
+        Values and parents are checked in one pass. With ``columns``, only the rules on these are checked.
+        """
+        checked = set(spec.columns if columns is None else columns)
+        marked, faults = rows, {}
+        if required := [name for name in (*spec.key, *spec.required) if name in checked]:
+            faults[f"{spec.name} rows that lack a value"] = F.expr(" OR ".join(f"`{n}` IS NULL" for n in required))
+        for parent in (parent for parent in spec.parents if checked.intersection(parent.key)):
+            known = self.read(parent).selectExpr(*parent.key, f"true AS _in_{parent.name}")
+            marked = lookup(marked, known, parent.key, "left", keys_from=rows)
+            faults[f"{spec.name} rows unknown to {parent.name}"] = F.isnull(f"_in_{parent.name}")
+        keys = [] if beside is None else filter(checked.intersection, (spec.key, spec.unique))
+        repeats = {f"repeated ({', '.join(key)}) in {spec.name}": duplicate_keys(rows, key, beside) for key in keys}
+        enforce(repeats, [row_findings(marked, faults, list(spec.columns))] if faults else [])
+
+    def validate_removal(self, spec: TableSpec, outgoing: DataFrame, remaining: DataFrame) -> None:
+        """Raise if a table of the star refers to a key that ``outgoing`` rows have and ``remaining`` ones lack."""
+        if children := [child for child in model.ALL_TABLES if spec in child.parents]:
+            key = list(spec.key)
+            lost = measured(outgoing.select(key).join(remaining.select(key), key, "left_anti"))
+            orphaned = {child.name: lookup(self.read(child).select(key), lost, key, "left_semi") for child in children}
+            enforce({f"{name} rows that would lose their {spec.name} row": rows for name, rows in orphaned.items()})
+
+    def _retired(self, spec: TableSpec) -> Table:
+        retired = TableSpec(spec.name, dict.fromkeys(spec.key, "bigint"))
+        return Table(self.spark, f"{self.folder}/retired_keys/{spec.name}", retired)

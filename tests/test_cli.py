@@ -8,7 +8,7 @@ from reelmart import cli
 from reelmart.operators.constraints import ConstraintViolation
 from reelmart.plans.catalog import JOBS
 from reelmart.sources.replay import land_rows
-from tests.support import data_folder, report, reports
+from tests.support import data_folder, report, reports, write_data_folder
 
 CSV = """id,date,title,revenue,theaters,distributor
 00000000-0000-0000-0000-000000000001,2020-03-02,Kiln,100,1,Acme
@@ -38,13 +38,14 @@ def test_from_a_csv_file_to_the_dashboard(run, tmp_path, monkeypatch):
     inputs = ["--csv", tmp_path / "revenue.csv", "--responses", tmp_path / "responses"]
     warehouse = ["--warehouse", tmp_path / "warehouse"]
 
-    assert run("fetch", *inputs, "--url", "https://films.example/") == [["done", "2"]]
+    service = ["--url", "https://films.example/"]
+    assert run("fetch", *inputs, *service, "--allowance", 1) == [["done", "1"], ["not_asked", "1"]]
     with pytest.raises(ConstraintViolation, match="cut off"):
         run("build", *inputs, *warehouse, "--strict")
     with pytest.raises(SystemExit, match="no warehouse"):
         run("filters", *warehouse)
 
-    counts = dict(run("build", *inputs, *warehouse))
+    counts = dict(run("build", *inputs, *service, *warehouse))
     assert (len(counts), counts["fact_revenue"], counts["bridge_movie_genre"], counts["dim_writer"]) == (14, *"140")
     assert run("rank", "movies", *warehouse) == [["1", "Kiln", "200"]]
     assert run("retry", *warehouse, "--forgiving-titles") == [["1", "700"]]
@@ -53,8 +54,8 @@ def test_from_a_csv_file_to_the_dashboard(run, tmp_path, monkeypatch):
     statement = "SELECT movie_id FROM dim_movies WHERE title = :title"
     assert run("sql", statement, *warehouse, "--param", "title=Kiln") == [["2"]]
     assert run("sql", "SELECT line_no, reason FROM rejected_lines", *warehouse) == [["4", "bad_shape"]]
-    insert = ["sql", "SELECT 'Noir' AS genre_name, 9 AS genre_id", *warehouse, "--into", "dim_genre"]
-    assert run(*insert) == [["9", "Noir"]]
+    insert = ["change", "INSERT INTO dim_genre VALUES (9, :name)", *warehouse, "--param", "name=Noir"]
+    assert run(*insert) == [["1"]]
     with pytest.raises(ConstraintViolation):
         run(*insert)
     assert run("report", "top-people", *warehouse) == [["actor", "1", "1", "A", "800", "2"]]
@@ -63,6 +64,26 @@ def test_from_a_csv_file_to_the_dashboard(run, tmp_path, monkeypatch):
     assert len(run("export", *warehouse, "--target", tmp_path / "export")) == 2
 
 
+def test_fetch_asks_for_every_title_by_default(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "FilmService", lambda url: lambda parameters: (200, '{"Response": "False"}'))
+    (tmp_path / "revenue.csv").write_text(CSV + "".join(f",,Film {number},,,\n" for number in range(10)))
+    assert run("fetch", "--csv", tmp_path / "revenue.csv", "--responses", tmp_path / "out") == [["not_found", "12"]]
+
+
+def test_tables_are_filled_from_files_and_a_delivery_is_withdrawn(run, tmp_path):
+    warehouse = ["--warehouse", tmp_path / "warehouse"]
+    for table, text in dict(dim_movies="7;Kiln;;;;", stg_revenues=CSV.replace("2020", "1999")).items():
+        (tmp_path / table).write_text(text)
+        run("replace", table, "--csv", tmp_path / table, *warehouse)
+    assert dict(run("load", *warehouse))["dim_distribution"] == "1"
+    assert run("retry", *warehouse, "--widen-calendar") == [["1", "100"]]
+    data = write_data_folder(tmp_path / "data", revenue_reports=[report(1)])
+    run("refresh", "--data", data, "--delivery", "bad", *warehouse)
+    assert run("withdraw", "bad", *warehouse) == [["removed", "1"]]
+    predict = ["predict", "--model", tmp_path / "model", *warehouse]
+    assert run(*predict, "--train")[0][-1] == run(*predict)[0][-1] == "100.0"
+
+
 def test_a_stored_star_is_adopted_refreshed_and_corrected(run, tmp_path):
     arguments = ["--data", data_folder("sf0.001"), "--warehouse", tmp_path]
     before, after = dict(run("adopt", *arguments)), dict(run("refresh", *arguments))

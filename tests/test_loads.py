@@ -7,7 +7,19 @@ from reelmart.loads import bridges, checks, dimensions, facts
 from reelmart.model import ACTORS, FACT_REVENUE, GENRES, MemberList
 from reelmart.operators.constraints import ConstraintViolation
 from reelmart.sources.snapshot import Snapshot
-from tests.support import document, documents, frame, report, reports, rows_of, write_data_folder
+from reelmart.sources.tables import Delivery
+from tests.support import (
+    Crash,
+    crash_at_next_write,
+    document,
+    documents,
+    frame,
+    report,
+    reports,
+    rows_of,
+    work_of,
+    write_data_folder,
+)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +49,7 @@ def staged(spark, *rows):
         ([("new", 3, 20100101, 4, None, 1)], "lack a value"),
         ([("old", 3, 20100101, 4, 1, 1)], r"repeated \(revenue_id\)"),
         ([("new", 3, 20100101, 4, 1, 1)] * 2, r"repeated \(revenue_id\)"),
-        ([("new", 9, 20100230, 9, 1, 1)], "dim_movies.*dim_date.*dim_distribution"),
+        ([("new", 9, 20100230, 9, 1, 1)], "dim_date.*dim_distribution.*dim_movies"),
     ],
 )
 def test_a_fact_that_breaks_a_rule_keeps_its_whole_batch_out(spark, star, rows, complaint):
@@ -133,6 +145,51 @@ def test_quarantined_reports_are_recovered_once_their_film_is_known(spark, star)
     assert rows_of(star.read(facts.REJECTED_REPORTS), "row_no", "reason") == [(3, "no_revenue")]
 
 
+def test_later_runs_neither_erase_nor_repeat_the_quarantine(spark, star):
+    facts.load_facts(star.for_delivery(Delivery("monday")), staged(spark, report(9, id="a", title="Amber", revenue=9)))
+    tuesday = staged(spark, report(1, id="a", title="Amber"), report(2), report(3, id="r2"), report(4, id=None))
+    for _ in range(2):
+        facts.load_facts(star, tuesday)
+        assert rows_of(star.table(facts.REJECTED_REPORTS).read(audit=True), "row_no", "reason", "delivery") == [
+            (1, "no_film", None),
+            (3, "repeated_id", None),
+            (4, "no_id", None),
+            (9, "no_film", "monday"),
+        ]
+    dimensions.load_films(star, documents(spark, document(1, title="Amber")))
+    assert rows_of(facts.retry_quarantine(star), "revenue_id", "revenue") == [("a", 9)]
+
+
+def test_a_load_scans_the_stored_ids_once(spark, star):
+    star.append(FACT_REVENUE, frame(spark, FACT_REVENUE.ddl, [(str(n), 3, 20100101, 4, 1) for n in range(200_000)]))
+    with work_of(spark) as work:
+        facts.load_facts(star, staged(spark, report(1)))
+    assert 200_000 < work["read"] < 300_000
+
+
+def test_withdrawing_a_delivery_lets_in_the_earliest_report_that_it_kept_out(spark, star, monkeypatch):
+    deliveries = {
+        "bad": [report(1, id="a"), report(2, id="b"), report(3, id="c"), report(4, id="a"), report(5, title="Amber")],
+        "next": [report(8, id="a", revenue=None), report(9, id="a", revenue=9), report(3, id="c")],
+        "last": [report(1, id="a", revenue=1), report(2, id="b", title="Amber"), report(3, id="old")],
+    }
+    for name, rows in deliveries.items():
+        facts.load_facts(star.for_delivery(Delivery(name)), staged(spark, *rows))
+    before = rows_of(star.facts)
+    crash_at_next_write(monkeypatch, star.table(FACT_REVENUE))
+    with pytest.raises(Crash):
+        facts.withdraw_delivery(star, "bad")
+    assert rows_of(star.facts) == before
+
+    changes = [("a", "replaced", 1, 100, 9, 9), ("b", "removed", 2, 100, None, None), ("c", "replaced", 3, 100, 3, 100)]
+    assert rows_of(facts.withdraw_delivery(star, "bad")) == changes
+    assert rows_of(star.facts, "revenue_id", "revenue") == [("a", 9), ("c", 100), ("old", 50)]
+    version = star.table(FACT_REVENUE).version
+    assert facts.withdraw_delivery(star, "bad").isEmpty() and star.table(FACT_REVENUE).version == version
+    dimensions.load_films(star, documents(spark, document(1, title="Amber")))
+    assert rows_of(facts.retry_quarantine(star), "revenue_id") == [("b",)]
+
+
 def test_control_totals_show_a_lost_report(spark):
     loaded = frame(spark, FACT_REVENUE.ddl, [dict(revenue=100)])
     delivery = staged(spark, report(1), report(1), report(2, revenue=7))

@@ -3,11 +3,21 @@ from datetime import datetime
 import pytest
 
 from reelmart import model
-from reelmart.loads import marts, merges
+from reelmart.loads import dimensions, marts, merges
 from reelmart.model import DIM_MOVIES, FACT_REVENUE, GENRES
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Delivery
-from tests.support import Crash, crash_at_next_write, document, documents, report, reports, rows_of, write_data_folder
+from tests.support import (
+    Crash,
+    crash_at_next_write,
+    document,
+    documents,
+    report,
+    reports,
+    rows_of,
+    work_of,
+    write_data_folder,
+)
 
 FACTS = [("a", 1, 20100101, 1, 10, 5), ("b", 1, 20110101, 1, 20, None)]
 
@@ -27,8 +37,8 @@ def stored(spark, tmp_path_factory):
 
 @pytest.fixture
 def star(stored):
-    dimensions = [model.DIM_DATE, DIM_MOVIES, model.DIM_DISTRIBUTION, GENRES.dimension]
-    return stored.copy([*dimensions, GENRES.bridge, FACT_REVENUE])
+    tables = [model.DIM_DATE, DIM_MOVIES, model.DIM_DISTRIBUTION, GENRES.dimension]
+    return stored.copy([*tables, GENRES.bridge, FACT_REVENUE])
 
 
 def test_corrections_are_merged_all_at_once_and_only_into_their_years(spark, star, monkeypatch):
@@ -50,6 +60,18 @@ def test_corrections_are_merged_all_at_once_and_only_into_their_years(spark, sta
     assert fact.version == version
 
 
+def test_a_merge_that_only_inserts_rewrites_nothing(spark, star):
+    before = star.table(FACT_REVENUE).paths()
+    with work_of(spark) as work:
+        merges.merge_revenue_corrections(star, reports(spark, report(3)))
+    assert work["wrote"] == 2 and star.table(FACT_REVENUE).paths()[:-1] == before and star.facts.count() == 3
+
+
+def test_the_key_of_a_purged_member_is_not_given_out_again(spark, star):
+    merges.purge_placeholders(star, GENRES)
+    assert rows_of(dimensions.load_members(star, documents(spark, document(1, genre="Noir")), GENRES)) == [(3, "Noir")]
+
+
 def test_the_newest_document_overwrites_a_film_in_place(spark, star, monkeypatch):
     newest = document(1, runtime="98 min", fetched_at=datetime(2021, 1, 1))
     delivery = documents(spark, newest, document(2, rated="PG"), document(3, title="B.irch"))
@@ -98,13 +120,16 @@ def test_a_delivery_is_added_to_the_mart_once(stored, warehouse):
     assert rows_of(mart.read()) == [("Drama", 2010, 10, 10, 20), ("N/A", 2010, 10, 10, 20)]
 
 
-def test_exporting_one_year_again_replaces_only_that_year(star):
-    export = star.table(marts.WIDE_REVENUE)
-    marts.export_wide_revenue(export, star)
-    assert [path.rpartition("/")[2] for path in export.paths()] == ["revenue_year=2010", "revenue_year=2011"]
+def test_exporting_one_year_again_replaces_only_that_year(spark, star, tmp_path):
+    def exported(*year):
+        marts.export_wide_revenue(str(tmp_path), star, *year)
+        return rows_of(spark.read.parquet(str(tmp_path)), "revenue_id", "revenue_year", "revenue", "genres", "directors")
+
+    (tmp_path / "_notes").write_text("not part of the export")
+    lists = (["Drama", "N/A"], [])
+    assert exported() == [("a", 2010, 10, *lists), ("b", 2011, 20, *lists)]
     star.rewrite(FACT_REVENUE, lambda facts: facts.withColumn("revenue", facts.revenue + 1))
-    exported = marts.export_wide_revenue(export, star, 2011)
-    assert rows_of(exported, "revenue_id", "revenue", "genres", "directors") == [
-        ("a", 10, ["Drama", "N/A"], []),
-        ("b", 21, ["Drama", "N/A"], []),
-    ]
+    assert exported(2011) == [("a", 2010, 10, *lists), ("b", 2011, 21, *lists)]
+    star.rewrite(FACT_REVENUE, lambda facts: facts.where("revenue_id = 'a'"))
+    assert exported(2011) == [("a", 2010, 10, *lists)]
+    assert exported() == [("a", 2010, 11, *lists)] and (tmp_path / "_notes").exists()

@@ -67,7 +67,19 @@ def test_sql_sees_files_and_given_frames_by_name(spark, star):
     assert rows_of(star.sql(statement, picked=spark.range(2))) == [("Kiln",)]
 
 
-def test_sql_cannot_write_past_the_checks(spark, warehouse):
-    warehouse.append(GENRES.dimension, spark.sql("SELECT 1 AS genre_id, 'Drama' AS genre_name"))
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO dim_genre VALUES (1, 'Drama')",
+        "INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT 1",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT * FROM one",
+        "FROM dim_genre INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT *",
+        "EXECUTE IMMEDIATE \"INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT 1\"",
+        "CREATE TABLE copied USING parquet LOCATION '{folder}' AS SELECT 1",
+        "SET spark.sql.ansi.enabled = false",
+    ],
+)
+def test_sql_cannot_write_past_the_checks(warehouse, tmp_path, statement):
     with pytest.raises(AnalysisException):
-        warehouse.sql("INSERT INTO dim_genre VALUES (1, 'Drama')")
+        warehouse.sql(statement.format(folder=tmp_path / "written"))
+    assert not (tmp_path / "written").exists()

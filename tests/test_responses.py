@@ -1,12 +1,18 @@
 """Staging of the film service's answers. All bodies, the damaged ones too, are made up."""
 
 import json
+from contextlib import nullcontext
 from datetime import datetime
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.feeds import FILM_RESPONSES
+from reelmart.functions import json_text
+from reelmart.functions.json_bodies import with_body
 from reelmart.loads import responses
+from reelmart.loads.extraction import request_status
 from reelmart.model import DOCUMENT_KEYS, STG_MOVIES
 from reelmart.operators.constraints import ConstraintViolation
 from reelmart.plans import staging, staging_sql
@@ -26,7 +32,11 @@ def test_only_one_strict_json_object_that_says_true_is_accepted(spark, warehouse
     expected = {
         f" {GOOD}\n": "accepted",
         '{"Response": "False", "Respons\\u0065": "True"}': "accepted",
+        GOOD.replace('"Kiln"', "[" * 50_000 + "]" * 50_000): "accepted",
+        GOOD.replace('"Kiln"', "[" * 50_000 + "]" * 49_999): "not_json",
         f"{GOOD} {GOOD}": "not_json",
+        f"{GOOD}, {GOOD}": "not_json",
+        f'{GOOD}, "x"]': "not_json",
         GOOD.replace('"', "'"): "not_json",
         GOOD.replace("}", ",}"): "not_json",
         GOOD.replace('"Kiln"', "NaN"): "not_json",
@@ -38,8 +48,8 @@ def test_only_one_strict_json_object_that_says_true_is_accepted(spark, warehouse
     }
     judged = responses.triage(warehouse, answers(spark, *expected))
     assert dict(rows_of(judged, "body_text", "outcome")) == expected
-    assert warehouse.read(responses.ACCEPTED_RESPONSES).count() == 2
-    assert warehouse.read(responses.REJECTED_RESPONSES).count() == len(expected) - 2
+    assert warehouse.read(responses.ACCEPTED_RESPONSES).count() == 3
+    assert warehouse.read(responses.REJECTED_RESPONSES).count() == len(expected) - 3
 
 
 def test_staged_values_keep_their_text(spark, warehouse):
@@ -71,14 +81,14 @@ def test_an_unknown_key_fails_a_strict_load_before_staging_changes(spark, wareho
 
 
 def test_leaves_of_any_depth_and_the_later_of_two_with_one_name(spark):
-    deep = '{"d": ' * 300 + "1" + "}" * 300
+    deep = '{"d": ' * 50_000 + "1" + "}" * 50_000
     body = '{"a": {"b": 1, "c": [true, null, [], {}]}, "a_b": "later", "e_0": 1, "e": [-0.10]}'
     assert rows_of(responses.json_leaves(answers(spark, body, deep))) == [
         (0, "a_b", "string", "later"),
         (0, "a_c_0", "boolean", "true"),
         (0, "a_c_1", "null", None),
         (0, "e_0", "number", "-0.10"),
-        (1, "_".join("d" * 300), "number", "1"),
+        (1, "_".join("d" * 50_000), "number", "1"),
     ]
 
 
@@ -86,18 +96,62 @@ def test_the_wide_table_holds_exactly_the_leaves(spark):
     folder = data_folder("sf0.01")
     _, leaves = run_sql(folder, staging_sql.FLATTEN_JSON_LEAVES)
     wide = staging.flatten_documents_wide(spark, folder)
-    cells = {}
-    for row in map(lambda row: row.asDict(), wide.collect()):
-        response_id, others = row.pop("response_id"), json.loads(row.pop("other_keys", None) or "{}")
-        cells |= {(response_id, key): value for key, value in (row | others).items() if value is not None}
-    assert cells == {(response_id, key): value for response_id, key, _, value in leaves if value is not None}
-
-
-def test_keys_that_get_no_column_are_kept_as_json(spark):
-    bodies = ['{"a.b": 1, "Title": "x", "title": "y", "response_id": 9}'] * 2 + ['{"rare": 2}']
-    wide = responses.wide_documents(answers(spark, *bodies), max_columns=4)
-    assert wide.columns == ["response_id", "Title", "a.b", "other_keys"]
-    assert rows_of(wide)[1:] == [(1, "x", "1", '{"title":"y","response_id":"9"}'), (2, None, None, '{"rare":"2"}')]
+    rows = (row.asDict() for row in wide.collect())
+    cells = [(row["response_id"], name.split("~")[0], row[name]) for row in rows for name in wide.columns[1:]]
+    assert {cell for cell in cells if cell[2] is not None} == {(*at, value) for *at, _, value in leaves if value is not None}
+
+
+def test_every_key_gets_a_column_and_a_limit_raises(spark):
+    many = json.dumps({"Ratings": [{"Source": "s", "Value": number} for number in range(1_100)]})
+    bodies = answers(spark, '{"a.b": 1, "Title": "x", "title": "y", "response_id": 9, "": 0}', many)
+    wide = responses.wide_documents(bodies)
+    first, second = (row.asDict() for row in sorted(wide.collect()))
+    named = {"response_id": 0, "~2": "0", "Title": "x", "a.b": "1", "response_id~2": "9", "title~2": "y"}
+    assert {name: value for name, value in first.items() if value is not None} == named
+    assert (len(second), second["Ratings_1099_Value"]) == (2_200 + len(named), "1099")
+    with pytest.raises(ValueError, match="more than 2000"):
+        responses.wide_documents(bodies, max_columns=2_000)
+
+
+def test_well_formed_bodies_never_reach_python(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(json_text, "describe", lambda *_: ("seen by Python", None, None, None))
+    bodies = answers(spark, GOOD, '{"Response": "False", "Error": "\\ud83c\\udf88", "code": 1.0}', "cut off")
+    assert rows_of(responses.triage(warehouse, bodies), "response_id", "outcome", "error_text") == [
+        (0, "accepted", None),
+        (1, "refused", "🎈"),
+        (2, "not_object", None),
+    ]
+    assert rows_of(responses.stage_responses(warehouse, bodies), "title") == [("Kiln",)]
+    assert rows_of(request_status(bodies), "failures", "request_state") == [(1, "done")]
+
+
+def damaged_bodies() -> list[str]:
+    random, marks = Random(1), [*'{}[],:"\\ \t0-.e', "null", '"a"', "\\u00e9", "\\n", ""]
+    sound = '{"Title": "a\\"b", "Year": -1.5e3, "Ratings": [{"Value": true}, [null, {}]], "Response": "True"}'
+    bodies = []
+    for _ in range(5_000):
+        characters = list(sound)
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(characters) + 1)
+            characters[at : at + random.randint(0, 6)] = random.choices(marks, k=random.randint(0, 2))
+        bodies.append("".join(characters))
+    return bodies
+
+
+def test_spark_and_both_decoders_agree_on_damaged_bodies(spark):
+    bodies, paths = damaged_bodies(), [["Title"], ["Ratings", 0, "Value"]]
+    expected = [json_text.describe(body, paths) for body in bodies]
+    described = with_body(answers(spark, *bodies), F.col("body_text"), paths)
+    for (_, body), (root, *rest) in zip(rows_of(described, "response_id", "body"), expected, strict=True):
+        assert body.root == root and (root != "object" or list(body[1:]) == rest)
+    leaves = responses.json_leaves(answers(spark, *bodies)).where("flat_key = 'Title' AND leaf_value IS NOT NULL")
+    titles = [(number, texts[0]) for number, (*_, texts) in enumerate(expected) if texts and texts[0] is not None]
+    assert rows_of(leaves, "response_id", "leaf_value") == titles and 500 < len(titles) < 2_500
+
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode)
+    for body, (root, *_) in zip(bodies, expected):
+        with nullcontext() if root else pytest.raises(ValueError):
+            assert json_text._decode_with_stack(decoder, body) == json_text.decode(body if root else "0")
 
 
 def test_parsed_documents_lose_no_rating_on_the_way_into_staging(spark):

@@ -8,13 +8,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from reelmart.feeds import CSV_LINES
-from reelmart.loads import revenue_files
-from reelmart.model import REPORT_COLUMNS, STG_REVENUES
+from reelmart.loads import csv_tables, revenue_files
+from reelmart.model import GENRES, REPORT_COLUMNS, STG_REVENUES
 from reelmart.operators.constraints import ConstraintViolation
 from reelmart.schema import TableSpec
 from reelmart.sources.landing import read_csv, read_lines
-from reelmart.sources.replay import land_csv_files, with_archived_names
-from tests.support import Crash, crash_at_next_write, frame, rows_of, session_with
+from reelmart.sources.replay import land_csv_files
+from tests.support import Crash, crash_at_next_write, frame, rows_of, session_with, work_of
 
 HEADER = ",".join(revenue_files.HEADER)
 ID = "0000000a-0000-0000-0000-00000000000b"
@@ -50,7 +50,7 @@ def test_separators_quotes_line_ends_and_compression_do_not_matter(spark, wareho
     (folder / "deeper" / "a.csv").write_text(text.replace(",", "\t").rstrip())
     (folder / "d.csv.gz").write_bytes(gzip.compress(text.replace(",", "|").encode()))
     (folder / "unreadable.csv").write_text(text.replace("id,date", "date,id"))
-    staged = revenue_files.stage_lines(warehouse, read_lines(spark, str(folder)))
+    staged = revenue_files.stage_files(warehouse, str(folder))
     assert rows_of(staged, *REPORT_COLUMNS) == [(ID, date(2020, 3, 2), "Kiln", 100, 1, "Acme")] * 4
     ((file_name, *reject),) = rows_of(warehouse.read(revenue_files.REJECTED_LINES))
     assert (Path(file_name).name, *reject) == ("unreadable.csv", 2, "bad_header", GOOD)
@@ -65,24 +65,68 @@ def test_lines_are_numbered_right_when_many_tasks_read_one_file(spark, tmp_path)
     assert numbered == [(line_no, str(line_no)) for line_no in range(1, 600) for _ in "ab"]
 
 
-def test_staging_is_replaced_in_full_or_not_at_all(spark, warehouse, monkeypatch):
-    revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD, GOOD))
+def test_staging_is_replaced_in_full_or_not_at_all(warehouse, tmp_path, monkeypatch):
+    def stage(*lines, strict=False):
+        (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
+        return revenue_files.stage_files(warehouse, str(tmp_path / "a.csv"), strict)
+
+    stage(GOOD, GOOD)
     with pytest.raises(ConstraintViolation, match="bad_shape"):
-        revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD, "cut off"), strict=True)
+        stage(GOOD, "cut off", strict=True)
     crash_at_next_write(monkeypatch, warehouse.table(STG_REVENUES))
     with pytest.raises(Crash):
-        revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD))
+        stage(GOOD)
     assert warehouse.read(STG_REVENUES).count() == 2
-    assert revenue_files.stage_lines(warehouse, lines_of(spark, HEADER, GOOD)).count() == 1
+    assert stage(GOOD).count() == 1
 
 
-def test_a_long_archived_file_lands_in_order_as_pieces_with_headers(spark, tmp_path):
-    records = [f"record {number}\r" for number in range(22)]
-    archive = lines_of(spark, HEADER, *records)
+def test_archived_lines_land_in_pieces_and_read_back_with_their_own_names_and_numbers(spark, tmp_path):
+    places = [(name, number) for name in ("a.csv", "_é/" * 200) for number in (*range(1, 9), 11, 12, 40)]
+    archive = frame(spark, CSV_LINES.ddl, [(*place, f"\N{BYTE ORDER MARK}{place[1]}\r" * (place[1] % 3)) for place in places])
     land_csv_files(archive, str(tmp_path), lines_per_piece=2)
-    landed = read_lines(spark, str(tmp_path))
-    assert [text for _, line_no, text in rows_of(landed) if line_no > 1] == records
-    assert rows_of(with_archived_names(landed.where("line_no = 1"), archive)) == [("a.csv", 1, HEADER)] * 12
+    assert rows_of(read_lines(spark, str(tmp_path))) == rows_of(archive)
+    assert len(list(tmp_path.glob("piece=*"))) == 12
+
+
+def test_a_late_line_of_a_long_file_is_quarantined_in_its_place_and_lines_are_written_twice(spark, warehouse, tmp_path):
+    text = f"CASE id WHEN 1 THEN '{HEADER}' WHEN 100005 THEN 'cut off' ELSE ',,,,,' END AS line_text"
+    land_csv_files(spark.range(1, 100_011).selectExpr("'a.csv' AS file_name", "id AS line_no", text), f"{tmp_path}/csv")
+    with work_of(spark) as work:
+        staged = revenue_files.stage_files(warehouse, f"{tmp_path}/csv")
+    assert rows_of(warehouse.read(revenue_files.REJECTED_LINES)) == [("a.csv", 100_005, "bad_shape", "cut off")]
+    assert staged.count() == 100_008 and work["wrote"] < 2 * 100_020
+
+
+def test_each_file_has_its_own_separator_header_and_order_of_days(warehouse, tmp_path):
+    spec = TableSpec("notes", dict(day="date", stars="int", share="double"), audit=dict(row_no="bigint"))
+    files = {
+        "day first.csv": "when;how,good,is,it;x\n01.02.2020;1;0.5\n13.02.2020;2;\n02.13.2020;3;\n",
+        "month first.csv": '01/02/2020|4|""\n02/13/2020|"5"|1e1\n02/14-2020|6|\n',
+        "iso.csv": "2020-02-03\t7\t\n\t 8\t\n1,2,3\n",
+    }
+    (tmp_path / "csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "csv" / name).write_text(text)
+    csv_tables.load_by_position(warehouse, str(tmp_path / "csv"), spec)
+    assert rows_of(warehouse.table(spec).read(audit=True), "stars", "day", "share", "row_no") == [
+        (1, date(2020, 2, 1), 0.5, 2),
+        (2, date(2020, 2, 13), None, 3),
+        (4, date(2020, 1, 2), None, 1),
+        (5, date(2020, 2, 13), 10.0, 2),
+        (7, date(2020, 2, 3), None, 1),
+    ]
+    rejects = rows_of(warehouse.read(revenue_files.REJECTED_LINES), "line_no", "reason")
+    assert rejects == [(2, "bad_stars"), (3, "bad_day"), (3, "bad_shape"), (4, "bad_day")]
+
+
+def test_a_load_by_position_keeps_the_rules_of_its_table(warehouse, tmp_path):
+    path = tmp_path / "genres.csv"
+    path.write_text("1,Drama\n")
+    csv_tables.load_by_position(warehouse, str(path), GENRES.dimension)
+    path.write_text("1,Drama\n2,Drama\n")
+    with pytest.raises(ConstraintViolation, match="genre_name"):
+        csv_tables.load_by_position(warehouse, str(path), GENRES.dimension)
+    assert rows_of(warehouse.genres) == [(1, "Drama")]
 
 
 def test_a_plain_csv_file_fills_any_table_by_position(spark, warehouse, tmp_path):

@@ -1,5 +1,7 @@
 """The stream jobs across restarts and crashes. The ids and the damaged lines are made up."""
 
+import re
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -8,13 +10,25 @@ from pyspark.errors import StreamingQueryException
 from reelmart import model
 from reelmart.feeds import FILM_DOCUMENTS, REVENUE_REPORTS
 from reelmart.loads import dimensions
-from reelmart.loads.facts import REJECTED_REPORTS, feed_as_staged
+from reelmart.loads.facts import REJECTED_REPORTS, feed_as_staged, load_facts
 from reelmart.loads.revenue_files import HEADER, REJECTED_LINES
 from reelmart.operators.joins import relevant_to
 from reelmart.plans import streams, streams_sql
 from reelmart.sources.replay import land_rows
 from reelmart.streaming import batches, loads, totals, waiting_reports
-from tests.support import crash_at_next_write, data_folder, document, documents, frame, report, rows_of, run_sql
+from reelmart.warehouse import Warehouse
+from tests.support import (
+    crash_at_next_write,
+    data_folder,
+    document,
+    documents,
+    frame,
+    report,
+    reports,
+    rows_of,
+    run_sql,
+    work_of,
+)
 
 MONDAY, NEXT_MONDAY = date(2020, 3, 2), date(2020, 3, 9)
 
@@ -159,6 +173,83 @@ def test_a_report_waits_thirty_days_for_its_document(warehouse, report_feed, doc
     assert warehouse.read(waiting_reports.EXPIRED_REPORTS).count() == 3
 
 
+def test_a_document_that_comes_out_of_order_overturns_verdicts(warehouse, report_feed, document_feed, crash_and_resume):
+    def start():
+        return waiting_reports.match_reports(warehouse, report_feed.stream, document_feed.stream)
+
+    report_feed.land(report(1), report(2, title="Amber"), report(3, title="Never"))
+    in_time = document(2, title="Amber", fetched_at=datetime(2020, 3, 9))
+    document_feed.land(document(1, title="Unrelated", fetched_at=datetime(2024, 1, 1)), in_time)
+    start().awaitTermination()
+    assert rows_of(warehouse.read(waiting_reports.EXPIRED_REPORTS), "row_no") == [(1,), (3,)]
+    document_feed.land(document(3), document(4, title="Amber"))
+    crash_and_resume(start, waiting_reports.EXPIRED_REPORTS)
+    assert rows_of(waiting_reports.settled_reports(warehouse)) == [(1, 3, "ready"), (2, 4, "ready"), (3, None, "expired")]
+    assert rows_of(warehouse.read(waiting_reports.EXPIRED_REPORTS), "row_no") == [(3,)]
+
+
+def test_facts_that_another_job_adds_between_runs_are_not_loaded_again(spark, warehouse, report_feed, monkeypatch):
+    dimensions.load_calendar(warehouse)
+    dimensions.load_films(warehouse, documents(spark, document(1)))
+    report_feed.land(report(1))
+    loads.load_arriving_reports(warehouse, report_feed.stream).awaitTermination()
+    report_feed.land(report(2))
+    crash_at_next_write(monkeypatch, warehouse.table(model.FACT_REVENUE))
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        loads.load_arriving_reports(warehouse, report_feed.stream).awaitTermination()
+    load_facts(warehouse, feed_as_staged(reports(spark, report(2, revenue=2), report(3, revenue=3))))
+    report_feed.land(report(3), report(4))
+    loads.load_arriving_reports(warehouse, report_feed.stream).awaitTermination()
+    assert rows_of(warehouse.facts, "revenue_id", "revenue") == [("r1", 100), ("r2", 2), ("r3", 3), ("r4", 100)]
+
+
+@pytest.mark.parametrize("job", ["facts", "daily totals", "top titles", "waiting reports"])
+def test_a_one_row_batch_reads_no_more_after_ten_times_the_history(spark, warehouse, report_feed, document_feed, job):
+    dimensions.load_calendar(warehouse, date(2019, 1, 1), NEXT_MONDAY)
+    dimensions.load_films(warehouse, documents(spark, document(1)))
+    document_feed.land(document(1))
+    start = {
+        "facts": loads.load_arriving_reports,
+        "daily totals": totals.keep_daily_totals,
+        "top titles": totals.keep_weekly_top_titles,
+        "waiting reports": lambda *given: waiting_reports.match_reports(*given, document_feed.stream),
+    }[job]
+
+    def rows_read(numbers):
+        report_feed.land(*(report(number, report_date=MONDAY - timedelta(number % 400)) for number in numbers))
+        with work_of(spark) as work:
+            start(warehouse, report_feed.stream).awaitTermination()
+        return work["read"]
+
+    _, short_history, _, long_history = map(rows_read, [range(400), [400], range(401, 4_000), [4_000]])
+    assert 0 < long_history <= short_history + 10
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, warehouse, report_feed, tmp_path):
+    report_feed.land(report(1))
+    totals.keep_daily_totals(warehouse, report_feed.stream).awaitTermination()
+    shutil.copytree(warehouse.folder, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    report_feed.land(report(2))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        totals.keep_daily_totals(Warehouse(spark, tmp_path / "copy"), report_feed.stream).awaitTermination()
+
+
+def test_a_repeat_is_recognised_when_the_clock_has_gone_back(warehouse, report_feed, monkeypatch, tmp_path):
+    report_feed.land(report(1))
+    totals.keep_daily_totals(warehouse, report_feed.stream).awaitTermination()
+    report_feed.land(report(2, id="r1"))
+    crash_at_next_write(monkeypatch, warehouse.table(totals.DAILY_TOTALS))
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        totals.keep_daily_totals(warehouse, report_feed.stream).awaitTermination()
+
+    # The planned batch gets a made-up time long ago, and its checksum file then has to go.
+    planned = tmp_path / "warehouse/_streams/daily_totals/offsets/1"
+    planned.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", planned.read_text()))
+    planned.with_name(".1.crc").unlink()
+    totals.keep_daily_totals(warehouse, report_feed.stream).awaitTermination()
+    assert rows_of(warehouse.read(totals.DAILY_TOTALS), "reports") == [(1,)]
+
+
 def test_a_batch_knows_its_size_and_so_can_thin_out_the_stored_history(spark, warehouse, report_feed):
     history, thinned = spark.range(10**9).selectExpr("string(id) AS id"), []
 

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from reelmart.schema import Partitioning, TableSpec
 from reelmart.sources.tables import Delivery, Table
-from tests.support import Crash, crash_at_next_write, rows_of
+from tests.support import Crash, crash_at_next_write, rows_of, work_of
 
 NUMBERS = TableSpec("numbers", dict(id="bigint"))
 BY_TENS = TableSpec("numbers", dict(id="bigint"), partitioning=Partitioning("tens", "id div 10"))
@@ -111,6 +111,20 @@ def test_adopted_files_are_never_changed(table, numbers, tmp_path):
     assert all(Path(path).is_relative_to(table.path) for path in table.paths() + table.unused_paths())
 
 
+def test_a_swap_writes_only_the_files_that_lose_a_row(spark, numbers, tmp_path):
+    source, table = str(tmp_path / "odd name #1%"), Table(spark, str(tmp_path / "a table"), BY_TENS)
+    spark.range(40, numPartitions=4).write.parquet(source)
+    table.adopt(source)
+    stale = table.located().where("id = 11")
+    for gone, written in [(12, 10), (13, 9), (35, 10)]:
+        with work_of(spark) as work:
+            table.swap(table.located().where(f"id = {gone}"), numbers(100 + gone, 101 + gone))
+        assert work["wrote"] == written
+    assert ids(table.read()) == sorted({*range(40), 112, 113, 135} - {12, 13, 35})
+    with pytest.raises(ValueError, match="has changed"):
+        table.swap(stale, numbers(0))
+
+
 def test_a_table_with_other_columns_is_refused(spark, table):
     table.create()
     with pytest.raises(ValueError, match="holds"):

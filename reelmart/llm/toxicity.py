@@ -93,12 +93,12 @@ def _fit(present: SparseRows, toxic: np.ndarray, rank: int, penalties: np.ndarra
     def unpacked(point: np.ndarray) -> tuple[float, np.ndarray]:
         return point[-1] * scales[-1], point[:-1].reshape(rank + 1, n_terms) * scales[:-1]
 
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss(rounding: float, point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, parameters = unpacked(point)
         weights, factors = parameters[0], parameters[1:]
         log_odds, sums = _log_odds(present, bias, weights, factors)
-        lengths = np.sqrt((parameters**2).sum(axis=0) + 1e-4)
-        value = np.logaddexp(0, log_odds).sum() - log_odds @ toxic + penalties @ lengths + (factors**2).sum() / 2
+        lengths = np.sqrt((parameters**2).sum(axis=0) + rounding**2)
+        value = np.logaddexp(0, log_odds).sum() - log_odds[toxic].sum() + penalties @ lengths + (factors**2).sum() / 2
 
         errors = sigmoid(log_odds) - toxic
         gradient = np.stack([present.transposed_times(errors * total, n_terms) for total in (1, *sums)])
@@ -106,9 +106,11 @@ def _fit(present: SparseRows, toxic: np.ndarray, rank: int, penalties: np.ndarra
         gradient += penalties * parameters / lengths
         return value, np.append(gradient * scales[:-1], errors.sum() * scales[-1])
 
-    # Factors that are all zero would have no gradient.
-    start = np.append(np.random.default_rng(0).normal(0, 0.01, (rank + 1) * n_terms), 0.0)
-    return unpacked(minimise(loss, start, steps=200))
+    # Factors near zero have almost no gradient. A rounded penalty lets them grow before the sharp one prunes.
+    point = np.append(np.random.default_rng(0).normal(0, 0.01, (rank + 1) * n_terms), 0.0)
+    for rounding, steps in [(1.0, 50), (0.01, 150)]:
+        point = minimise(partial(loss, rounding), point, steps)
+    return unpacked(point)
 
 
 def _log_odds(

@@ -100,12 +100,12 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
         direction = -_inverse_hessian_times(gradient, history)
         for length in 0.5 ** np.arange(30):
             new_value, new_gradient = loss(point + length * direction)
-            if new_value <= value + 1e-4 * length * (gradient @ direction):
+            if new_value <= value + 1e-4 * length * _dot(gradient, direction):
                 break
         else:
             break
         move, change = length * direction, new_gradient - gradient
-        if move @ change > 1e-12:
+        if _dot(move, change) > 1e-12:
             history.append((move, change))
         point, value, gradient = point + move, new_value, new_gradient
     return point
@@ -113,13 +113,18 @@ def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
 
 def _inverse_hessian_times(vector: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return vector / np.linalg.norm(vector)
+        return vector / np.sqrt(_dot(vector, vector))
     shares = []
     for move, change in reversed(history):
-        shares.append(move @ vector / (move @ change))
+        shares.append(_dot(move, vector) / _dot(move, change))
         vector = vector - shares[-1] * change
     move, change = history[-1]
-    vector = vector * (move @ change) / (change @ change)
+    vector = vector * _dot(move, change) / _dot(change, change)
     for move, change in history:
-        vector = vector + (shares.pop() - change @ vector / (move @ change)) * move
+        vector = vector + (shares.pop() - _dot(change, vector) / _dot(move, change)) * move
     return vector
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Without BLAS, whose threads wait for one another far longer than this takes when the machine is busy."""
+    return (one * other).sum()

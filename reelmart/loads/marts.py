@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,19 +115,18 @@ def wide_revenue(star: Star, year: int | str = ALL) -> DataFrame:
 def export_wide_revenue(target: str, star: Star, year: int | str = ALL) -> DataFrame:
     """Write the wide table as plain Parquet in folders ``revenue_year=...``, and return the whole export.
 
-    Spark overwrites the folders of the exported years, all or one, and touches nothing else in ``target``.
-    A year that no longer has facts is overwritten with no rows.
+    The exported years, all or one, are written in full before they take the place of their old folders,
+    and a year that has no facts any more loses its folder. Nothing is deleted: the old folders go to
+    ``<target>.replaced``, for a retention job to clear.
     """
-
-    def files_by_year() -> dict[str, list[str]]:
-        names = (name for name in Folder(star.spark, target).names() if name.startswith("revenue_year="))
-        chosen = (name for name in names if year == ALL or name == f"revenue_year={int(year)}")
-        return {name: Folder(star.spark, f"{target}/{name}").names() for name in chosen}
-
-    before = files_by_year()
-    writer = wide_revenue(star, year).hint("rebalance", "revenue_year").write.partitionBy("revenue_year")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
-    for name, files in files_by_year().items():
-        if files == before.get(name):
-            WIDE_REVENUE.empty(star.spark).drop("revenue_year").write.mode("overwrite").parquet(f"{target}/{name}")
+    export = Folder(star.spark, target)
+    aside = f"{export.absolute_path}.replaced/{uuid.uuid4().hex}"
+    wide_revenue(star, year).hint("rebalance", "revenue_year").write.partitionBy("revenue_year").parquet(f"{aside}/new")
+    new, replaced = Folder(star.spark, f"{aside}/new"), Folder(star.spark, aside)
+    export.create()
+    years = {*export.names(), *new.names()} if year == ALL else [f"revenue_year={int(year)}"]
+    for name in (name for name in years if name.startswith("revenue_year=")):
+        export.move(name, replaced)
+        new.move(name, export)
+    new.remove()
     return star.spark.read.schema(WIDE_REVENUE.ddl).parquet(target).select(*WIDE_REVENUE.columns)

@@ -58,6 +58,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move(self, name: str, destination: Folder) -> None:
+        """Move an entry, if it is there, into an existing folder on the same file system that lacks the name."""
+        source, target = self._path_of(self._path, name), self._path_of(destination._path, name)
+        if self.has(name) and (destination.has(name) or not self._files.rename(source, target)):
+            raise FileExistsError(target.toString())
+
     def remove(self) -> None:
         """Delete the folder. Only for a uniquely named folder that the caller has just written."""
         self._files.delete(self._path, True)

@@ -122,14 +122,18 @@ def test_a_delivery_is_added_to_the_mart_once(stored, warehouse):
 
 def test_exporting_one_year_again_replaces_only_that_year(spark, star, tmp_path):
     def exported(*year):
-        marts.export_wide_revenue(str(tmp_path), star, *year)
-        return rows_of(spark.read.parquet(str(tmp_path)), "revenue_id", "revenue_year", "revenue", "genres", "directors")
-
-    (tmp_path / "_notes").write_text("not part of the export")
+        marts.export_wide_revenue(str(target), star, *year)
+        plain = spark.read.parquet(str(target))
+        assert len(list(target.rglob("*.parquet"))) == plain.count()
+        return rows_of(plain, "revenue_id", "revenue_year", "revenue", "genres", "directors")
+
+    target = tmp_path / "export"
+    target.mkdir()
+    (target / "_notes").write_text("not part of the export")
     lists = (["Drama", "N/A"], [])
     assert exported() == [("a", 2010, 10, *lists), ("b", 2011, 20, *lists)]
     star.rewrite(FACT_REVENUE, lambda facts: facts.withColumn("revenue", facts.revenue + 1))
     assert exported(2011) == [("a", 2010, 10, *lists), ("b", 2011, 21, *lists)]
     star.rewrite(FACT_REVENUE, lambda facts: facts.where("revenue_id = 'a'"))
     assert exported(2011) == [("a", 2010, 10, *lists)]
-    assert exported() == [("a", 2010, 11, *lists)] and (tmp_path / "_notes").exists()
+    assert exported() == [("a", 2010, 11, *lists)] and (target / "_notes").exists()

@@ -50,7 +50,8 @@ def hops_from(start: DataFrame, memberships: DataFrame, block_vertices: int = BL
         known = lookup(removed, reached.toDF("other", "distance"), "other", "left")
         reached = materialize(reached.union(known.groupBy("block").applyInArrow(_restore, from_arrow_schema(_REACHED))))
 
-    nodes = reached.where("vertex LIKE 'n%'").selectExpr("bigint(substr(vertex, 2)) AS node", "int(distance / 2) AS hops")
+    nodes = reached.where("vertex LIKE 'n%'")
+    nodes = nodes.selectExpr("bigint(substr(vertex, 2)) AS node", "int(distance / 2) AS hops")
     members = lookup(memberships, nodes, "node")
     entries = measured(members.groupBy("group").agg(F.expr("min(struct(hops, node)) AS entry")))
     nearest = lookup(memberships, entries, "group").groupBy("node").agg(F.expr("min(entry).node AS via"))
@@ -69,9 +70,9 @@ def _contract(edges: DataFrame, sources: DataFrame, block_vertices: int, seed: i
 
     removed, shortcuts = changes.where("turn IS NOT NULL"), changes.where("turn IS NULL").select(*_EDGE)
     gone = measured(removed.select("vertex").distinct())
-    staying = lookup(edges, gone, "vertex", "left_anti")
+    staying = lookup(edges.unionByName(shortcuts), gone, "vertex", "left_anti", keys_from=edges)
     staying = lookup(staying, gone.toDF("other"), "other", "left_anti", keys_from=edges)
-    shortest = staying.unionByName(shortcuts).groupBy("vertex", "other").agg(F.min("length").alias("length"))
+    shortest = staying.groupBy("vertex", "other").agg(F.min("length").alias("length"))
     return materialize(shortest), removed
 
 

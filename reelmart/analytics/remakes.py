@@ -35,7 +35,7 @@ def resolve_remakes(reports: DataFrame, films: DataFrame) -> DataFrame:
     return lookup(doubtful, measured(timeline.select("title", "day", film.alias("film"))), ["title", "day"]).selectExpr(
         "row_no",
         "coalesce(film.movie_id, newest_id) AS movie_id",
-        "CASE WHEN film IS NULL THEN 'undated' WHEN film.released_on <= day THEN 'released' ELSE 'preview' END AS basis",
+        "IF(film IS NULL, 'undated', IF(film.released_on <= day, 'released', 'preview')) AS basis",
         "film.released_on",
         "coalesce(film.movie_id != newest_id, false) AS reassigned",
         "revenue",

@@ -34,7 +34,8 @@ def describe(text: str, paths: Sequence[Path]) -> tuple:
         return None, None, None, None
     if not isinstance(root, tuple):
         return "other", None, None, None
-    response, error = (value if isinstance(value, str) else None for value in map(dict(root).get, ("Response", "Error")))
+    verdict = map(dict(root).get, ("Response", "Error"))
+    response, error = (value if isinstance(value, str) else None for value in verdict)
     return "object", response, error, [_text_at(root, path) for path in paths]
 
 

@@ -125,8 +125,8 @@ class _Change:
 
     def _updated(self, rows: DataFrame) -> DataFrame:
         values, columns = self._assignments(), self.spec.stored.columns
-        selected = ", ".join(f"CAST(({values.get(name, name)}\n) AS {kind}) AS {name}" for name, kind in columns.items())
-        return self._select(selected, rows, "true")
+        selected = (f"CAST(({values.get(name, name)}\n) AS {kind}) AS {name}" for name, kind in columns.items())
+        return self._select(", ".join(selected), rows, "true")
 
     def _select(self, columns: str, rows: DataFrame, condition: str) -> DataFrame:
         query = f"SELECT {columns} FROM changed_table AS {self._clauses.get('alias', self.spec.name)}"

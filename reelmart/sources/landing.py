@@ -46,9 +46,8 @@ def place_lines(scanned: DataFrame, folder: str) -> DataFrame:
     if not Folder(spark, listing).exists():
         return lines.selectExpr("path AS file_name", "1L AS first_line", "block", "place", "line_text")
     lines = lines.withColumn("piece", F.expr("substring_index(substring_index(path, '/piece=', -1), '/', 1)"))
-    return lookup(lines, spark.read.schema(PIECES.ddl).parquet(listing), "piece", "left").selectExpr(
-        "coalesce(whole_file, path) AS file_name", "coalesce(first_line, 1) AS first_line", "block", "place", "line_text"
-    )
+    listed = lookup(lines, spark.read.schema(PIECES.ddl).parquet(listing), "piece", "left").fillna({"first_line": 1})
+    return listed.selectExpr("coalesce(whole_file, path) AS file_name", "first_line", "block", "place", "line_text")
 
 
 def first_lines(placed: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def test_the_wide_table_holds_exactly_the_leaves(spark):
     wide = staging.flatten_documents_wide(spark, folder)
     rows = (row.asDict() for row in wide.collect())
     cells = [(row["response_id"], name.split("~")[0], row[name]) for row in rows for name in wide.columns[1:]]
-    assert {cell for cell in cells if cell[2] is not None} == {(*at, value) for *at, _, value in leaves if value is not None}
+    expected = {(response_id, key, value) for response_id, key, _, value in leaves if value is not None}
+    assert {cell for cell in cells if cell[2] is not None} == expected
 
 
 def test_every_key_gets_a_column_and_a_limit_raises(spark):

@@ -82,7 +82,8 @@ def test_staging_is_replaced_in_full_or_not_at_all(warehouse, tmp_path, monkeypa
 
 def test_archived_lines_land_in_pieces_and_read_back_with_their_own_names_and_numbers(spark, tmp_path):
     places = [(name, number) for name in ("a.csv", "_é/" * 200) for number in (*range(1, 9), 11, 12, 40)]
-    archive = frame(spark, CSV_LINES.ddl, [(*place, f"\N{BYTE ORDER MARK}{place[1]}\r" * (place[1] % 3)) for place in places])
+    lines = [(name, number, f"\N{BYTE ORDER MARK}{number}\r" * (number % 3)) for name, number in places]
+    archive = frame(spark, CSV_LINES.ddl, lines)
     land_csv_files(archive, str(tmp_path), lines_per_piece=2)
     assert rows_of(read_lines(spark, str(tmp_path))) == rows_of(archive)
     assert len(list(tmp_path.glob("piece=*"))) == 12

@@ -184,7 +184,8 @@ def test_a_document_that_comes_out_of_order_overturns_verdicts(warehouse, report
     assert rows_of(warehouse.read(waiting_reports.EXPIRED_REPORTS), "row_no") == [(1,), (3,)]
     document_feed.land(document(3), document(4, title="Amber"))
     crash_and_resume(start, waiting_reports.EXPIRED_REPORTS)
-    assert rows_of(waiting_reports.settled_reports(warehouse)) == [(1, 3, "ready"), (2, 4, "ready"), (3, None, "expired")]
+    verdicts = rows_of(waiting_reports.settled_reports(warehouse))
+    assert verdicts == [(1, 3, "ready"), (2, 4, "ready"), (3, None, "expired")]
     assert rows_of(warehouse.read(waiting_reports.EXPIRED_REPORTS), "row_no") == [(3,)]
 
 

@@ -83,8 +83,8 @@ def test_the_trend_fills_empty_months_and_looks_back_exactly_a_year(run):
 
 
 def test_a_report_is_late_from_the_eighth_day_and_quantiles_are_exact(run):
-    delays = enumerate([0, 1, 7, 8])
-    rows = [report(row_no, report_date=january(1), received_at=datetime(2020, 1, 1 + days, 23)) for row_no, days in delays]
+    arrivals = enumerate(datetime(2020, 1, 1 + delay, 23) for delay in (0, 1, 7, 8))
+    rows = [report(row_no, report_date=january(1), received_at=time) for row_no, time in arrivals]
     assert run("feed_timeliness", revenue_reports=rows + rows[-1:]) == [("Acme", 4, 1, 1, 8, 8)]
 
 
@@ -98,7 +98,8 @@ def test_the_stored_spelling_of_a_distributor_wins_and_else_the_most_used(run):
 
 def test_a_gap_is_reported_only_inside_a_run(run):
     takings = facts((1, 20200101, 9), (1, 20200102, 8), (1, 20200104, 4), (1, 20200203, 2), (1, 20200305, 1))
-    assert_same_rows(run("reporting_gaps", stored_revenue=takings), [(1, january(3), 1, 6.0), (1, january(5), 29, 87.0)])
+    expected = [(1, january(3), 1, 6.0), (1, january(5), 29, 87.0)]
+    assert_same_rows(run("reporting_gaps", stored_revenue=takings), expected)
 
 
 def test_takings_are_suspect_beyond_ten_times_the_usual_and_not_at_it(run):
@@ -146,7 +147,8 @@ def test_a_return_to_earlier_values_is_a_new_version(run):
     rows = [document(doc_no, imdb_id="tt1", fetched_at=time, rated=rated) for doc_no, (time, rated) in fetches]
     found = run("film_attribute_history", film_documents=[*rows, rows[2], document(9, imdb_id="N/A")])
     versions = [(row.version_no, row.rated, row.valid_from, row.valid_to, row.is_current) for row in found]
-    assert_same_rows(versions, [(1, None, first, third, False), (2, "R", third, third, False), (3, None, third, None, True)])
+    expected = [(1, None, first, third, False), (2, "R", third, third, False), (3, None, third, None, True)]
+    assert_same_rows(versions, expected)
 
 
 def test_the_profile_counts_repeats_and_code_points(run):
@@ -168,7 +170,8 @@ def test_a_title_is_ambiguous_with_two_different_film_rows(run):
 def test_the_backlog_is_ordered_by_waiting_revenue_then_by_title(run):
     titles = [("B.", 60), (" b", 40), ("A", 100), ("Z", 101), ("C", None), ("KILN", 999), ("amber", 999), (None, 999)]
     feed = [report(row_no, title=title, revenue=revenue) for row_no, (title, revenue) in enumerate(titles)]
-    found = run("enrichment_backlog", revenue_reports=feed * 2, film_documents=[document(1)], stored_films=[(1, "Amber")])
+    known = dict(film_documents=[document(1)], stored_films=[(1, "Amber")])
+    found = run("enrichment_backlog", revenue_reports=feed * 2, **known)
     assert_same_rows(found, [("z", "Z", 1, 101, 1), ("a", "A", 1, 100, 2), ("b", "B.", 2, 100, 3), ("c", "C", 1, 0, 4)])
 
 
@@ -195,7 +198,7 @@ def test_a_partnership_takes_two_films_and_two_real_people(run):
 def test_an_id_breaks_the_key_if_it_is_repeated_or_stored(run):
     feed = [report(1), report(1), report(2, id="0"), report(3), report(5, id="x"), report(4, id="x", revenue=None)]
     feed += [report(6, id=None)] * 2
-    found = run("check_revenue_id_unique", revenue_reports=feed, stored_revenue=facts((1, 20200101, 7), (1, 20200101, 7)))
+    found = run("check_revenue_id_unique", revenue_reports=feed, stored_revenue=facts(*[(1, 20200101, 7)] * 2))
     assert_same_rows(found, [("r1", 2, False, 1, 1), ("0", 1, True, 2, 2), ("x", 2, False, 1, 4)])
 
 

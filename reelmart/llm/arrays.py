@@ -63,7 +63,8 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, which must not be null, and their offsets."""
     _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[strings.offset : strings.offset + len(strings) + 1]
+    width = np.int64 if strings.type in (pa.large_string(), pa.large_binary()) else np.int32
+    offsets = np.frombuffer(offsets, width)[strings.offset : strings.offset + len(strings) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 

@@ -22,9 +22,9 @@ WITH docs AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM docs
 ), runs AS (
-    SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
-    FROM placed QUALIFY place + 7 <= n_words
+    SELECT doc_id, place, string_agg(word, ' ') OVER eight AS run FROM placed
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY place + 7 <= n_words
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
     FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(8) AS steps(step) GROUP BY doc_id

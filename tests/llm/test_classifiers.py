@@ -89,7 +89,8 @@ def test_an_insult_is_toxic_only_beside_a_group_however_long_the_text(spark):
     model = fit_toxicity(corpus(spark, texts), labels(spark, toxic))
     texts, toxic = remarks(Random(2), 200)
     long = prose(Random(3), 3_000)
-    scores = column(score_toxicity(corpus(spark, [*texts, long, f"“SNARF!” {long} Quillfolk", None]), model), "score")
+    texts += [long, f"“SNARF!” {long} Quillfolk", None]
+    scores = column(score_toxicity(corpus(spark, texts), model), "score")
     assert [int(score >= 0.5) for score in scores] == [*toxic, 0, 1, 0]
 
 
@@ -98,7 +99,8 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     docs, toxic = corpus(spark, [f"{pair} n{number}" for number in range(50) for pair in pairs]), [*pairs.values()] * 50
 
     def accuracy(rank):
-        scores = column(score_toxicity(corpus(spark, pairs), fit_toxicity(docs, labels(spark, toxic), rank=rank)), "score")
+        model = fit_toxicity(docs, labels(spark, toxic), rank=rank)
+        scores = column(score_toxicity(corpus(spark, pairs), model), "score")
         return np.mean([abs(score - label) < 0.2 for score, label in zip(scores, toxic)])
 
     assert accuracy(rank=4) == 1 and accuracy(rank=0) <= 0.75
@@ -112,8 +114,8 @@ def languages(spark):
 
 
 def test_only_languages_of_one_family_meet_in_pairs(languages):
-    shape = {family.name: (family.languages, len(family.duels)) for family in languages.families}
-    assert shape == dict(Germanic=(("da", "nb", "sv"), 3), Romance=(("pt-BR",), 0), Slavic=(("ru",), 0), zh=(("zh",), 0))
+    shape = {family.name: (*family.languages, len(family.duels)) for family in languages.families}
+    assert shape == dict(Germanic=("da", "nb", "sv", 3), Romance=("pt-BR", 0), Slavic=("ru", 0), zh=("zh", 0))
 
 
 def test_close_relatives_are_told_apart_in_any_case(spark, languages):

@@ -100,7 +100,7 @@ def test_a_large_group_costs_few_verifications_and_none_twice(spark, monkeypatch
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(5, "same text", "x"), (3, "Same  text", "y"), (3, "Same  text", "y"), (None, "same text"), (7, None), (8, "")]
+    rows = [(5, "same text", "x"), *[(3, "Same  text", "y")] * 2, (None, "same text"), (7, None), (8, "")]
     docs = frame(spark, DOCUMENTS, rows)
     assert [group for *_, group in rows_of(near_duplicate_groups(docs))] == [3, 3, 3, 3, 7, 8]
     assert rows_of(drop_near_duplicates(docs), "doc_id", "text", "lang") == [rows[1], (7, None, None), (8, "", None)]

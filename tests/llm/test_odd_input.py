@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelmart.llm import queries
 from reelmart.llm.columns import word_count
-from reelmart.llm.language_id import identify_languages
+from reelmart.llm.language_id import fit_languages, identify_languages
 from reelmart.llm.licenses import scan_licenses
 from reelmart.llm.line_frequency import remove_frequent_lines
 from reelmart.llm.mixing import cycled_weights, plan_mix
@@ -31,8 +30,8 @@ ROWS = [
 ]
 
 
-def fitted(fit, apply):
-    return lambda docs: apply(docs, fit(docs, labels(docs.sparkSession, [0, 1, None] * 20)))
+def fitted(fit, apply, values=(0, 1, None), kind="int"):
+    return lambda docs: apply(docs, fit(docs, labels(docs.sparkSession, values * 20, kind)))
 
 
 OPERATORS = {
@@ -40,7 +39,7 @@ OPERATORS = {
     "decoded": lambda docs: decode(encode(docs, Vocabulary.read()), Vocabulary.read()),
     "line_scores": fitted(fit_quality, score_quality),
     "score": fitted(fit_toxicity, score_toxicity),
-    "lang_pred": lambda docs: identify_languages(docs, queries.language_model(docs.sparkSession, data_folder("sf0.001"))),
+    "lang_pred": fitted(fit_languages, identify_languages, ["de", "nl", None], "string"),
     "n_words": text_statistics,
     "depleted": remove_frequent_lines,
     "licenses": scan_licenses,

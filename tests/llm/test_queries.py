@@ -67,7 +67,8 @@ def test_a_classifier_is_right_on_held_out_rows_without_reading_their_labels(
     known, rows = by_id(folder, table, truth), sorted(job(spark, folder).collect())
     assert [row[:2] for row in rows] == [(doc_id, held_out(doc_id)) for doc_id in by_id(folder, "documents", "text")]
     assert all(0 <= row.score <= 1 for row in rows)
-    assert np.mean([row[guess] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]) >= accuracy
+    hits = [row[guess] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]
+    assert np.mean(hits) >= accuracy
 
     for name in ("documents", "labels"):
         data = pq.read_table(Path(folder, f"{name}.parquet"))

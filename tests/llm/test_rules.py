@@ -24,7 +24,8 @@ def counts_of(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_equal_a_plain_count(spark):

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +43,32 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
     return lookup(filled, parent.select(*key), key, "left_anti").select(*rows.columns)
 
 
-def row_findings(rows: DataFrame, faults: Mapping[str, Column], shown: Sequence[str]) -> DataFrame:
-    """The ``rule`` and an ``example`` for each fault, given as a description and a condition, of each row."""
-    rules = F.array_compact(F.array(*(F.when(fault, F.lit(rule)) for rule, fault in faults.items())))
-    faulty = rows.where(reduce(or_, faults.values()))
-    return faulty.select(F.explode(rules).alias("rule"), F.to_json(F.struct(*shown)).alias("example"))
+class RowRules(NamedTuple):
+    """Rules that one pass over ``rows`` checks: ``faults`` has a description and a condition for each."""
 
+    rows: DataFrame
+    faults: Mapping[str, Column]
+    shown: Sequence[str]
 
-def enforce(checks: Mapping[str, DataFrame], findings: Sequence[DataFrame] = ()) -> None:
-    """Raise if any check, given as a description and its offending rows, or any ``row_findings`` find something.
+    def findings(self) -> DataFrame:
+        broken = F.array_compact(F.array(*(F.when(fault, F.lit(rule)) for rule, fault in self.faults.items())))
+        faulty = self.rows.where(reduce(or_, self.faults.values()))
+        return faulty.select(F.explode(broken), F.to_json(F.struct(*self.shown)))
+
+
+def enforce(checks: Mapping[str, DataFrame], *row_rules: RowRules) -> None:
+    """Raise if any check, given as a description and its offending rows, or any ``row_rules`` find something.
 
     All run as one query. The error gives a count and one example for each broken rule.
     """
-    labelled = [rows.select(F.lit(rule), F.to_json(F.struct("*"))) for rule, rows in checks.items()]
-    if not labelled and not findings:
+    rules = [*(rule for group in row_rules for rule in group.faults), *checks]
+    if not rules:
         return
-    found = union_all(rows.toDF("rule", "example") for rows in (*findings, *labelled))
+    findings = [group.findings() for group in row_rules if group.faults]
+    findings += [rows.select(F.lit(rule), F.to_json(F.struct("*"))) for rule, rows in checks.items()]
+    found = union_all(rows.toDF("rule", "example") for rows in findings)
     # Sorted, the first finding takes one pass; unsorted, Spark would probe ever more partitions for it.
     if found.select("rule").orderBy("rule").take(1):
-        broken = sorted(found.groupBy("rule").agg(F.count("*"), F.min("example")).collect())
+        broken = found.groupBy("rule").agg(F.count("*"), F.min("example")).collect()
+        broken.sort(key=lambda finding: rules.index(finding.rule))
         raise ConstraintViolation("; ".join(f"{rule}: {count} found, such as {one}" for rule, count, one in broken))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart import model
 from reelmart.functions.days import in_year
-from reelmart.operators.constraints import duplicate_keys, enforce, row_findings
+from reelmart.operators.constraints import RowRules, duplicate_keys, enforce
 from reelmart.operators.joins import lookup, measured, relevant_to
 from reelmart.operators.reshape import align
 from reelmart.runtime import in_parallel, scratch_folder
@@ -131,7 +131,7 @@ class Warehouse(Star):
             faults[f"{spec.name} rows unknown to {parent.name}"] = F.isnull(f"_in_{parent.name}")
         keys = [] if beside is None else filter(checked.intersection, (spec.key, spec.unique))
         repeats = {f"repeated ({', '.join(key)}) in {spec.name}": duplicate_keys(rows, key, beside) for key in keys}
-        enforce(repeats, [row_findings(marked, faults, list(spec.columns))] if faults else [])
+        enforce(repeats, RowRules(marked, faults, list(spec.columns)))
 
     def validate_removal(self, spec: TableSpec, outgoing: DataFrame, remaining: DataFrame) -> None:
         """Raise if a table of the star refers to a key that ``outgoing`` rows have and ``remaining`` ones lack."""

@@ -23,6 +23,7 @@ from reelmart.runtime import iterate, settled
 
 # The most vector components that the neighbourhoods of one block can bring together.
 BLOCK_COMPONENTS = 1 << 24
+BLOCKS_PER_CORE = 2
 # Distances that a task computes at once, and offers that it gathers before it drops the worse ones.
 DISTANCES_AT_ONCE = 1 << 19
 OFFERS_AT_ONCE = 1 << 20
@@ -61,7 +62,8 @@ def build_graph(
     vectors = settled(spark, lambda: rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
     copies = settled(spark, lambda: lookup(rows, vectors, "vector").select("node", "vec_id"))
     n_nodes = vectors.count()
-    n_blocks = max(ceil(n_nodes * 2 * degree * dimension / BLOCK_COMPONENTS), spark.sparkContext.defaultParallelism)
+    fewest_blocks = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_blocks = max(ceil(n_nodes * 2 * degree * dimension / BLOCK_COMPONENTS), fewest_blocks)
 
     def descend(graph: DataFrame, passes: int) -> DataFrame:
         members = _neighbourhoods(graph, degree, passes) if passes else _random_groups(graph, n_nodes, 2 * degree)

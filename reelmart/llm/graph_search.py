@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import from_lists, owners_of
 from reelmart.llm.neighbour_graph import NeighbourGraph, block_of, matrix, usable
-from reelmart.operators.joins import lookup, measured
+from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import top_n
-from reelmart.runtime import iterate, settled
+from reelmart.runtime import iterate, materialize, settled
 
 ENTRY_NODES = 32
 COMPONENTS_AT_ONCE = 1 << 18
@@ -58,24 +58,26 @@ def nearest_neighbours(
             break
         width *= 2
 
-    lowest_ids = top_n(graph.copies, ["vec_id"], k + 1, ["node"]).drop("rank_no")
-    nearest = measured(top_n(beams, NEAREST_FIRST, k + 1, ["query"]).select("query", "node", "distance"))
-    rows = top_n(lookup(nearest, lowest_ids, "node"), ["distance", "vec_id"], k + 1, ["query"]).drop("rank_no")
-    askers = measured(lookup(asked, points, "vector").select("query", F.col("vec_id").alias("query_id")))
-    others = lookup(askers, measured(rows), "query").where("vec_id != query_id")
-    return top_n(others, ["distance", "vec_id"], k, ["query_id"]).select(
+    nearest = materialize(top_n(beams, NEAREST_FIRST, k + 1, ["query"]).select("query", "node", "distance"))
+    lowest_ids = top_n(graph.copies, ["vec_id"], k + 1, ["node"])
+    rows = F.slice(F.sort_array(F.collect_list(F.struct("distance", "vec_id"))), 1, k + 1).alias("rows")
+    answers = materialize(nearest.join(lowest_ids, "node").groupBy("query").agg(rows).join(points, "query"))
+    others = F.slice(F.filter("rows", lambda row: row.vec_id != F.col("vec_id")), 1, k)
+    ranked = lookup(asked, answers, "vector").select(F.col("vec_id").alias("query_id"), F.posexplode(others))
+    return ranked.select(
         "query_id",
-        F.col("rank_no").alias("rank"),
-        "vec_id",
-        F.col("distance").alias("score"),
+        (F.col("pos") + 1).alias("rank"),
+        "col.vec_id",
+        F.col("col.distance").alias("score"),
         F.lit(recall).cast("double").alias("sample_recall"),
     )
 
 
 def _search(graph: NeighbourGraph, points: DataFrame, width: int, n_entries: int) -> DataFrame:
-    """Each query's final beam. It starts from some random nodes, and from its own if the graph has its vector."""
+    """Each query's final beam. It starts from some random nodes, and around its own if the graph has its vector."""
     entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).take(n_entries)]
-    wanted = F.array_union(F.lit(entries).cast("array<bigint>"), F.array_compact(F.array("node")))
+    around = F.coalesce(F.array_append("links", F.col("node")), F.array())
+    wanted = F.array_union(F.lit(entries).cast("array<bigint>"), around)
     start = points.join(graph.nodes, "vector", "left").select(
         "query", wanted.alias("wanted"), F.lit(float("inf")).alias("radius")
     )
@@ -93,7 +95,7 @@ def _search(graph: NeighbourGraph, points: DataFrame, width: int, n_entries: int
 
 def _next_nodes(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
     """Per query, the nodes ``wanted`` next, and the ``radius`` within which they can enter its beam."""
-    expanded = lookup(beams.where("fresh"), graph.nodes.select("node", "links"), "node")
+    expanded = beams.where("fresh").join(graph.nodes.select("node", "links"), "node")
     return (
         expanded.unionByName(beams.where("NOT fresh"), allowMissingColumns=True)
         .groupBy("query")
@@ -106,13 +108,14 @@ def _next_nodes(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFram
 
 def _measure(graph: NeighbourGraph, points: DataFrame, wishes: DataFrame) -> DataFrame:
     """The distances of wanted nodes within the radius. A query's vector goes once to each block concerned."""
+    block = block_of("node", graph.n_blocks).alias("block")
     requests = (
         wishes.select("query", "radius", F.explode("wanted").alias("node"))
-        .groupBy("query", "radius", block_of("node", graph.n_blocks).alias("block"))
+        .groupBy("query", "radius", block)
         .agg(F.collect_list("node").alias("wanted"))
         .join(points, "query")
     )
-    stored = graph.nodes.select("node", F.col("vector").alias("stored"), block_of("node", graph.n_blocks).alias("block"))
+    stored = graph.nodes.select("node", F.col("vector").alias("stored"), block)
     return requests.groupBy("block").cogroup(stored.groupBy("block")).applyInArrow(_distances, FOUND)
 
 

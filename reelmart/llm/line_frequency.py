@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import free_name, unpack
+from reelmart.llm.columns import free_name
 from reelmart.operators.joins import lookup, measured
 from reelmart.runtime import materialize
 
@@ -58,12 +58,13 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     keys = lines.where("pos = 0").select(F.col("document").alias(key))
     judged = lookup(docs.withColumn(key, document), losses, key, "left", keys_from=keys).drop(key)
     removed = F.col(f"{outcome}.lines")
-    result = F.struct(
-        F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed)).alias("clean_text"),
-        F.zeroifnull(F.array_size(removed)).cast("bigint").alias("n_removed_lines"),
-        F.coalesce(f"{outcome}.depleted", F.lit(False)).alias("depleted"),
-    )
-    return unpack(judged.withColumn(outcome, result), outcome)
+    # Separate columns rather than a struct, so that the text is pruned from the join when nothing uses it.
+    results = {
+        "clean_text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), removed)),
+        "n_removed_lines": F.zeroifnull(F.array_size(removed)).cast("bigint"),
+        "depleted": F.coalesce(f"{outcome}.depleted", F.lit(False)),
+    }
+    return judged.drop(*results).withColumns(results).drop(outcome)
 
 
 def _normalised(line: Column) -> Column:

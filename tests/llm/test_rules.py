@@ -77,6 +77,13 @@ def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark):
     assert losers(LineLimits(host_share=0.5, max_documents=5)) == [*range(10, 16), *range(50, 56)]
 
 
+def test_texts_are_not_shuffled_for_verdicts_alone(cluster_like, tmp_path):
+    corpus(cluster_like, ["Menu"] * 3).write.parquet(str(tmp_path / "docs"))
+    judged = remove_frequent_lines(cluster_like.read.parquet(str(tmp_path / "docs")), limits=STRICT)
+    above_the_join, join, _ = physical_plan(judged.select("n_removed_lines", "depleted")).partition("SortMergeJoin")
+    assert join and "text" not in above_the_join
+
+
 def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 

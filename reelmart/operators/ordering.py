@@ -36,13 +36,17 @@ def running_totals(rows: DataFrame, order: Order, **amounts: str) -> DataFrame:
     """Add, under each keyword, the sum of that column over the rows up to and including this one by ``order``.
 
     Each task sums within its own range of the order, and adds the totals of the ranges before it.
+    A null amount counts as 0.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     before = totals.select("_range", F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)))
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(amount).over(within) + F.zeroifnull(f"_before.{name}") for name, amount in amounts.items()}
+    sums = {
+        name: F.zeroifnull(F.sum(amount).over(within)) + F.zeroifnull(f"_before.{name}")
+        for name, amount in amounts.items()
+    }
     joined = ranged.join(F.broadcast(before.toDF("_range", "_before")), "_range")
     return joined.withColumns(sums).drop("_range", "_before")
 

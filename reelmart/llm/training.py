@@ -28,14 +28,16 @@ def sample_features(
     """The ``label`` and the ``features`` of a repeatable random sample of labelled documents, each taken whole.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id, label or text are not drawn, a document
-    with several labels has the highest, and copies of a text count once. A ``balanced`` sample draws from
-    the labels in turn, so that rare ones are not crowded out.
+    with several labels has the highest, and copies of a text count once. A ``balanced`` sample draws about
+    equally from all labels, so that rare ones are not crowded out.
     """
     labelled = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = labelled.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("turn", F.xxhash64("doc_id"))
     if balanced:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("turn"))
-        drawn = _rarefied(drawn, size.documents).withColumn("turn", turn)
+        # A row's turn becomes its expected rank under its label, which takes no window over a large label.
+        counts = drawn.groupBy("label").count().orderBy(F.desc("count"), "label").limit(size.documents)
+        rank = (F.col("turn") / 2.0**64 + 0.5) * F.col("count")
+        drawn = drawn.join(F.broadcast(counts), "label").withColumn("turn", rank).drop("count")
     drawn = drawn.orderBy("turn", "label").limit(size.documents)
 
     with short_lived_scratch():
@@ -47,13 +49,6 @@ def sample_features(
     return table.sort_by([(name, "ascending") for name in ("turn", "label", "digest")])
 
 
-def _rarefied(drawn: DataFrame, needed: int) -> DataFrame:
-    """Each label's rows with the lowest turns, about twice as many as are ``needed``, to keep windows small."""
-    counts = drawn.groupBy("label").count().orderBy(F.desc("count"), "label").limit(needed)
-    quantile = F.col("turn") / 2.0**64 + 0.5
-    return drawn.join(F.broadcast(counts), "label").where(quantile * F.col("count") <= 2 * needed).drop("count")
-
-
 def _within_bytes(sample: DataFrame, text_bytes: int) -> DataFrame:
     distinct = sample.groupBy("digest", "label").agg(
         F.min("turn").alias("turn"), F.max(F.octet_length("text")).alias("bytes")

@@ -21,7 +21,7 @@ from reelmart.llm.arrays import (
     window_hashes,
 )
 from reelmart.llm.columns import valid_text, with_computed
-from reelmart.llm.training import SampleSize, minimise, sample_features, sigmoid
+from reelmart.llm.training import SampleSize, minimise, sample_features
 
 SAMPLE = SampleSize(documents=5_000, text_bytes=24 << 20)
 

@@ -19,7 +19,6 @@ from reelmart.llm.arrays import (
     Texts,
     count_pairs,
     equal_runs,
-    from_lists,
     letter_folding,
     offsets_of,
     owners_of,

@@ -126,13 +126,17 @@ class Vocabulary:
 
 
 class Memo(dict):
-    """The results of a function by argument. When it is full, the later half goes: frequent keys come early."""
+    """The results of a function for small arguments. When it is full the later half goes: frequent ones come early."""
+
+    LARGEST_KEY_BYTES = 256
 
     def __init__(self, function: Callable, capacity: int):
         super().__init__()
         self._function, self._capacity = function, capacity
 
     def __missing__(self, key):
+        if key.__sizeof__() > self.LARGEST_KEY_BYTES:
+            return self._function(key)
         if len(self) >= self._capacity:
             earlier = dict(islice(self.items(), self._capacity // 2))
             self.clear()

@@ -47,6 +47,7 @@ def test_a_memo_stays_within_its_capacity():
     squares = Memo(lambda number: number**2, capacity=10)
     assert [squares[number] for number in range(100)] == [number**2 for number in range(100)]
     assert len(squares) <= 10 and 0 in squares
+    assert squares[10**999] == 10**1998 and 10**999 not in squares
 
 
 def test_the_minimiser_follows_a_curved_valley():

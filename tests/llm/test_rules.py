@@ -63,7 +63,8 @@ def test_a_line_goes_where_too_many_documents_of_its_host_have_it(cluster_like):
 def test_repeated_lines_and_rows_count_as_one_document(spark):
     rows = [(1, "Menu\nMenu\nMenu", "a")] * 3 + [(2, "Menu", "a")]
     assert {removed for *_, removed, _ in cleaned(spark, rows)} == {0}
-    assert cleaned(spark, rows + [(None, "Menu\nFour", "a")] * 2)[:3] == [(None, "Four", 1, True)] * 2 + [(1, "", 3, True)]
+    rows += [(None, "Menu\nFour", "a")] * 2
+    assert cleaned(spark, rows)[:3] == [(None, "Four", 1, True)] * 2 + [(1, "", 3, True)]
 
 
 def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark):

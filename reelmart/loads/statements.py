@@ -14,7 +14,6 @@ from typing import Any, NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.model import TABLES_BY_NAME
 from reelmart.operators.reshape import align

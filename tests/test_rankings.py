@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelmart.analytics import rankings
-from reelmart.model import GENRES
 from reelmart.sources.snapshot import Snapshot
 from tests.support import physical_plan, rows_of, write_data_folder
 

@@ -95,7 +95,11 @@ class BacktrackingEncoder:
     def _search(self, text: str) -> list[int]:
         # Positions count from the last character, since the automaton reads backwards: what it reports
         # first at a position is then the longest piece that starts there.
-        longest_at = dict(reversed(list(self._backwards.iter(text[::-1]))))
+        longest_at, reached = [], -1
+        for position, token in self._backwards.iter(text[::-1]):
+            if position != reached:
+                longest_at.append(token)
+                reached = position
         lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
         failed = bytearray(len(text) // 8 + 1)
         tokens = []

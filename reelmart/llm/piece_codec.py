@@ -48,6 +48,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("ids"), Decoder(vocabulary), "decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task instead of two."""
+    encoder, decoder = BacktrackingEncoder(vocabulary), Decoder(vocabulary)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        return [ids, *decoder(ids)]
+
+    return with_computed(docs, valid_text(), both, "ids array<int>, decoded string")
+
+
 class BacktrackingEncoder:
     def __init__(self, vocabulary: Vocabulary):
         if vocabulary.model_type != BPE:

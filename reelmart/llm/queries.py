@@ -18,7 +18,7 @@ from reelmart.llm.licenses import scan_licenses
 from reelmart.llm.line_frequency import remove_frequent_lines
 from reelmart.llm.mixing import cycled_weights, plan_mix
 from reelmart.llm.neighbour_graph import build_graph
-from reelmart.llm.piece_codec import decode, encode
+from reelmart.llm.piece_codec import round_trip
 from reelmart.llm.quality_crf import QualityModel, fit_quality, score_quality
 from reelmart.llm.text_statistics import text_statistics
 from reelmart.llm.token_counts import count_tokens
@@ -70,8 +70,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, and digests of the ids and of the text they decode to."""
-    vocabulary = Vocabulary.read()
-    return decode(encode(read(spark, folder, "documents"), vocabulary), vocabulary).select(
+    return round_trip(read(spark, folder, "documents"), Vocabulary.read()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ from reelmart.llm.language_id import fit_languages, identify_languages
 from reelmart.llm.licenses import scan_licenses
 from reelmart.llm.line_frequency import remove_frequent_lines
 from reelmart.llm.mixing import cycled_weights, plan_mix
-from reelmart.llm.piece_codec import decode, encode
+from reelmart.llm.piece_codec import round_trip
 from reelmart.llm.quality_crf import fit_quality, score_quality
 from reelmart.llm.text_statistics import text_statistics
 from reelmart.llm.token_counts import count_tokens
@@ -36,7 +36,7 @@ def fitted(fit, apply, values=(0, 1, None), kind="int"):
 
 OPERATORS = {
     "n_tokens": lambda docs: count_tokens(docs, Vocabulary.read()),
-    "decoded": lambda docs: decode(encode(docs, Vocabulary.read()), Vocabulary.read()),
+    "decoded": lambda docs: round_trip(docs, Vocabulary.read()),
     "line_scores": fitted(fit_quality, score_quality),
     "score": fitted(fit_toxicity, score_toxicity),
     "lang_pred": fitted(fit_languages, identify_languages, ["de", "nl", None], "string"),

@@ -32,6 +32,10 @@ from reelmart.llm.training import SampleSize, SparseRows, minimise, sample_featu
 SAMPLE = SampleSize(documents=16_000, text_bytes=48 << 20)
 HASH_BITS = 31
 STEM_LENGTHS = (4, 6)
+# A term's value is log2(1 + occurrences) up to this, so that sheer length cannot make a mild word toxic.
+MAX_TERM_VALUE = 3.0
+
+Lists = pa.Array | pa.ChunkedArray
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class ToxicityModel:
     factors: np.ndarray
 
     def __call__(self, values: pa.Array) -> list[np.ndarray]:
-        present = _presence(_hashed_terms(self.folding, values)[0], self.terms)
+        present = _term_values(*_hashed_terms(self.folding, values), self.terms)
         return [sigmoid(_log_odds(present, self.bias, self.weights, self.factors)[0])]
 
 
@@ -65,29 +69,31 @@ def fit_toxicity(
     long texts gather no noise. Without any labelled text, all texts score 0.
     """
     folding = letter_folding(digits=True)
-    table = sample_features(docs, labels, sample, partial(_hashed_terms, folding), "terms array<int>")
+    fields = "terms array<int>, counts array<tinyint>"
+    table = sample_features(docs, labels, sample, partial(_hashed_terms, folding), fields)
     toxic = np.asarray(table["label"]) > 0
     if not len(toxic):
         return ToxicityModel(folding, np.zeros(0, np.int32), -np.inf, np.zeros(0), np.zeros((rank, 0)))
     terms, strengths = _telling_terms(table["terms"], toxic, n_terms)
-    bias, parameters = _fit(_presence(table["terms"], terms), toxic, rank, penalty / np.maximum(strengths, 0.25))
+    present = _term_values(table["terms"], table["counts"], terms)
+    bias, parameters = _fit(present, toxic, rank, penalty / np.maximum(strengths, 0.25))
     return ToxicityModel(folding, terms, bias, parameters[0], parameters[1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic.
 
-    Null and empty texts score as any text without a telling term does. A term counts once however often
-    it occurs. Each row is scored on its own, without a shuffle.
+    Null and empty texts score as any text without a telling term does. A term weighs more the more
+    often it occurs, up to ``MAX_TERM_VALUE`` times. Each row is scored on its own, without a shuffle.
     """
     return with_computed(docs, valid_text(), model, "score double")
 
 
 def _fit(present: SparseRows, toxic: np.ndarray, rank: int, penalties: np.ndarray) -> tuple[float, np.ndarray]:
     """The bias, and a column per term with its weight and its factors."""
-    n_terms = len(penalties)
+    n_terms, squares = len(penalties), present.squared()
     # Frequent terms move in smaller steps, which evens out the curvature that the minimiser meets.
-    scales = 1 / np.sqrt(1 + np.append(np.bincount(present.columns, minlength=n_terms), present.count) / 20)
+    scales = 1 / np.sqrt(1 + np.append(np.bincount(squares.columns, squares.values, n_terms), present.count) / 20)
 
     def unpacked(point: np.ndarray) -> tuple[float, np.ndarray]:
         return point[-1] * scales[-1], point[:-1].reshape(rank + 1, n_terms) * scales[:-1]
@@ -101,7 +107,7 @@ def _fit(present: SparseRows, toxic: np.ndarray, rank: int, penalties: np.ndarra
 
         errors = sigmoid(log_odds) - toxic
         gradient = np.stack([present.transposed_times(errors * total, n_terms) for total in (1, *sums)])
-        gradient[1:] += factors * (1 - gradient[0])
+        gradient[1:] += factors * (1 - squares.transposed_times(errors, n_terms))
         gradient += penalties * parameters / lengths
         return value, np.append(gradient * scales[:-1], errors.sum() * scales[-1])
 
@@ -117,8 +123,8 @@ def _log_odds(
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each text's log odds, and the sum of each factor over its terms."""
     sums = [present.times(factor) for factor in factors]
-    singles = present.times(weights - (factors**2).sum(axis=0) / 2)
-    return bias + singles + sum(total**2 for total in sums) / 2, sums
+    pairs = (sum(total**2 for total in sums) - present.squared().times((factors**2).sum(axis=0))) / 2
+    return bias + present.times(weights) + pairs, sums
 
 
 def _telling_terms(texts: pa.ChunkedArray, toxic: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,12 +144,13 @@ def _telling_terms(texts: pa.ChunkedArray, toxic: np.ndarray, count: int) -> tup
     return terms[chosen], np.abs(ratios[chosen])
 
 
-def _presence(texts: pa.Array | pa.ChunkedArray, terms: np.ndarray) -> SparseRows:
-    """Which of the ``terms`` each list of hashes holds."""
+def _term_values(texts: Lists, counts: Lists, terms: np.ndarray) -> SparseRows:
+    """The damped ``counts`` of those ``terms`` that each list of hashes holds."""
     places = pc.index_in(pc.list_flatten(texts), pa.array(terms))
     found = np.flatnonzero(places.is_valid())
     rows = np.searchsorted(np.cumsum(pc.list_value_length(texts)), found, "right")
-    return SparseRows(len(texts), rows, np.asarray(places.drop_null(), np.int64), np.ones(len(rows)))
+    values = np.minimum(np.log2(1.0 + np.asarray(pc.list_flatten(counts))[found]), MAX_TERM_VALUE)
+    return SparseRows(len(texts), rows, np.asarray(places.drop_null(), np.int64), values)
 
 
 def _hashed_terms(folding: np.ndarray, values: pa.Array) -> list[pa.Array]:
@@ -156,5 +163,6 @@ def _hashed_terms(folding: np.ndarray, values: pa.Array) -> list[pa.Array]:
         longer = ends - starts > length
         spans.append((owners[longer], starts[longer], starts[longer] + length))
     owners, starts, ends = map(np.concatenate, zip(*spans))
-    owners, hashes, _ = count_pairs(owners, span_hashes(letters, starts, ends) >> (64 - HASH_BITS))
-    return [to_lists(hashes.astype(np.int32), np.bincount(owners, minlength=len(values)))]
+    owners, hashes, counts = count_pairs(owners, span_hashes(letters, starts, ends) >> (64 - HASH_BITS))
+    sizes, counts = np.bincount(owners, minlength=len(values)), np.minimum(counts, np.iinfo(np.int8).max)
+    return [to_lists(hashes.astype(np.int32), sizes), to_lists(counts.astype(np.int8), sizes)]

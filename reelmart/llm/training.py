@@ -74,6 +74,9 @@ class SparseRows(NamedTuple):
         kept, renumbered = chosen[self.rows], np.cumsum(chosen) - 1
         return SparseRows(int(chosen.sum()), renumbered[self.rows[kept]], self.columns[kept], self.values[kept])
 
+    def squared(self) -> SparseRows:
+        return self._replace(values=self.values**2)
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns], self.count).astype(float, copy=False)
 

@@ -94,6 +94,15 @@ def test_an_insult_is_toxic_only_beside_a_group_however_long_the_text(spark):
     assert [int(score >= 0.5) for score in scores] == [*toxic, 0, 1, 0]
 
 
+def test_a_stem_that_is_harmless_once_is_toxic_when_it_keeps_coming(spark):
+    def taunts(random, counts):
+        return [" ".join(words(random, 30) + [f"snarfl{word}" for word in words(random, n)]) for n in counts]
+
+    model = fit_toxicity(corpus(spark, taunts(Random(1), [0, 1, 4, 6] * 100)), labels(spark, [0, 0, 1, 1] * 100))
+    scores = column(score_toxicity(corpus(spark, taunts(Random(2), [0, 1, 5, 1_000] * 5)), model), "score")
+    assert [int(score >= 0.5) for score in scores] == [0, 0, 1, 1] * 5
+
+
 def test_factors_learn_what_no_sum_of_weights_can(spark):
     pairs = {"grubwit quillfolk": 1, "snarf mossling": 1, "grubwit mossling": 0, "snarf quillfolk": 0}
     docs, toxic = corpus(spark, [f"{pair} n{number}" for number in range(50) for pair in pairs]), [*pairs.values()] * 50

@@ -1,14 +1,15 @@
 """Finding licences by the Dice coefficient of word bigrams, in built-in expressions only.
 
-For bigram sets A and T, Dice is 2 |A and T| / (|A| + |T|). The overlap is at most the smaller size, and at
-most the bigrams of A that any template has. These size bounds rule out most passages at once and most
-templates for the rest, so few sets are ever intersected.
+For bigram sets A and T, Dice is 2 |A and T| / (|A| + |T|). The overlap is at most the smaller size, and no
+passage shares more with a template than its whole text does. These size bounds leave most texts without a
+candidate template, so they are never cut into passages, and leave few candidates for each passage of the rest.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from reelmart.llm.license_templates import Template, default_templates
 MAX_TEMPLATE_BYTES = 16 << 20
 # Spellings that mean the same, as a pattern over lower-case text and its replacement.
 BRITISH_SPELLING = ("licenc", "licens")
+# Each pattern cuts a text into passages: paragraphs, lines, sentences, and sentences within a line.
+PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?;|]\s", r"[.!?;|]\s|\n")
 # Guards the size bounds against rounding; the coefficient itself is compared as it is.
 TOLERANCE = 1e-9
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8) -> DataFrame:
-    """Compare the whole text, each paragraph and each line with the ``templates``, ignoring case and punctuation.
+    """Compare the whole text, each paragraph, line and sentence with the ``templates``, ignoring case and punctuation.
 
     A passage matches its most similar template if the coefficient reaches ``threshold``. Adds ``license``
     and ``dice`` of the best match, or nulls, and ``licenses``, the sorted names of all matches. Ties go to
@@ -35,38 +38,52 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     compiled = _compile(docs.sparkSession, default_templates() if templates is None else templates)
-    catalogue = _literal(compiled, "array<struct<license: string, bigrams: array<bigint>>>")
-    known = ", ".join(f"{bigram}L" for bigram in sorted({b for template in compiled for b in template["bigrams"]}))
-
-    def can_reach(overlap: Column, size: Column, other_size: Column) -> Column:
-        return 2 * overlap >= (threshold - TOLERANCE) * (size + other_size)
+    bound = threshold - TOLERANCE
+    catalogue = _literal(
+        [template | {"needed": max(ceil(bound * len(template["bigrams"]) / (2 - bound)), 1)} for template in compiled],
+        "array<struct<license: string, bigrams: array<bigint>, needed: int>>",
+    )
 
-    def best_match(passage: Column) -> Column:
-        def fits(template: Column) -> Column:
-            size = F.size(template.bigrams)
-            return can_reach(F.least(passage.known, size), F.size(passage.bigrams), size)
+    def candidates(known: Column) -> Column:
+        def in_reach(template: Column) -> Column:
+            overlap = F.size(F.array_intersect(template.bigrams, known))
+            return (F.size(known) >= template.needed) & (overlap >= template.needed)
 
-        def match(template: Column) -> Column:
-            size = F.size(template.bigrams)
-            dice = 2 * F.size(F.array_intersect(passage.bigrams, template.bigrams)) / (F.size(passage.bigrams) + size)
-            return F.struct((-dice).alias("minus_dice"), (-size).alias("minus_size"), template.license.alias("license"))
+        return F.filter(catalogue, in_reach)
 
-        return F.array_min(F.transform(F.filter(catalogue, fits), match))
+    def matches(templates: Column) -> Column:
+        def best_match(passage: Column) -> Column:
+            return _let(F.array_distinct(_bigrams(passage)), lambda bigrams: _best_match(bigrams, templates, bound))
 
-    def summary(matches: Column) -> Column:
-        best = F.array_min(matches)
-        names = F.array_sort(F.array_distinct(matches.license))
-        return F.struct(best.license.alias("license"), (-best.minus_dice).alias("dice"), names.alias("licenses"))
+        passages = F.when(F.size(templates) > 0, _passages(F.col("text"))).otherwise(F.array())
+        return F.filter(F.transform(passages, best_match), lambda match: -match.minus_dice >= threshold)
 
     work = free_name(docs, "licenses")
-    passages = F.expr(
-        f"transform({work}, bigrams -> named_struct("
-        f"'bigrams', bigrams, 'known', size(filter(bigrams, bigram -> bigram IN ({known or 'NULL'})))))"
-    )
-    likely = F.filter(passages, lambda p: (p.known > 0) & can_reach(p.known, F.size(p.bigrams), p.known))
-    matches = F.filter(F.transform(likely, best_match), lambda match: -match.minus_dice >= threshold)
-    bigram_sets = F.transform(_let(_normalised(F.col("text")), _passages), _bigrams)
-    return unpack(docs.withColumn(work, bigram_sets).withColumn(work, _let(matches, summary)), work)
+    listed = ", ".join(f"{bigram}L" for bigram in sorted({b for template in compiled for b in template["bigrams"]}))
+    in_templates = F.expr(f"array_distinct(filter({work}, bigram -> bigram IN ({listed or 'NULL'})))")
+    found = _let(_let(_let(in_templates, candidates), matches), _summary)
+    return unpack(docs.withColumn(work, _bigrams(F.col("text"))).withColumn(work, found), work)
+
+
+def _best_match(bigrams: Column, templates: Column, bound: float) -> Column:
+    """The most similar of the ``templates`` whose size allows a coefficient of ``bound``, or null."""
+
+    def fits(template: Column) -> Column:
+        sizes = F.size(bigrams), F.size(template.bigrams)
+        return 2 * F.least(*sizes) >= bound * sum(sizes)
+
+    def match(template: Column) -> Column:
+        size = F.size(template.bigrams)
+        dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + size)
+        return F.struct((-dice).alias("minus_dice"), (-size).alias("minus_size"), template.license.alias("license"))
+
+    return F.array_min(F.transform(F.filter(templates, fits), match))
+
+
+def _summary(matches: Column) -> Column:
+    best = F.array_min(matches)
+    names = F.array_sort(F.array_distinct(matches.license))
+    return F.struct(best.license.alias("license"), (-best.minus_dice).alias("dice"), names.alias("licenses"))
 
 
 def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
@@ -75,30 +92,29 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
         raise ValueError(f"the templates must not exceed {MAX_TEMPLATE_BYTES} bytes together")
     given = _literal([template._asdict() for template in templates], "array<struct<license: string, text: string>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
-    sets = rows.select("license", _bigrams(_normalised(F.col("text"))).alias("bigrams"))
+    sets = rows.select("license", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
     return [row.asDict() for row in sets.collect()]
 
 
 def _normalised(text: Column) -> Column:
-    """Lower-case words of letters and digits, with one space for all between them but line feeds."""
+    """Lower-case words of letters and digits, with one space for all between them."""
     lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), *map(F.lit, BRITISH_SPELLING))
     # Leaving single spaces unmatched saves most of the replacements.
-    return F.regexp_replace(lower, r"[^\p{L}\p{N}\n]{2,}|[^\p{L}\p{N}\n ]", " ")
+    return F.regexp_replace(lower, r"[^\p{L}\p{N}]{2,}|[^\p{L}\p{N} ]", " ")
 
 
 def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n ?\n"), F.split(text, "\n")))
+    return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in PASSAGE_BREAKS)))
 
 
 def _bigrams(passage: Column) -> Column:
-    """The distinct hashes of all neighbouring words of a normalised passage."""
+    """A hash of every two neighbouring words of a passage, once it is normalised."""
 
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
 
-    words = F.array_remove(F.split(F.replace(passage, F.lit("\n"), F.lit(" ")), " "), "")
-    return F.array_distinct(_let(words, pairs))
+    return _let(F.array_remove(F.split(_normalised(passage), " "), ""), pairs)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -98,14 +98,15 @@ def test_size_bounds_lose_no_match_of_comparing_everything(spark, threshold):
 
     def expected(text):
         matches = []
-        for passage in map(bigrams, [text, *text.split("\n\n"), *text.split("\n")]):
+        sentences = [*text.split(". "), *text.replace("\n", ". ").split(". ")]
+        for passage in map(bigrams, [text, *text.split("\n\n"), *text.split("\n"), *sentences]):
             sets = ((name, bigrams(wording)) for name, wording in templates)
             scores = [(-2 * len(passage & t) / (len(passage) + len(t)), -len(t), name) for name, t in sets if t]
             matches += [best for best in [min(scores)] if -best[0] >= threshold]
         return (min(matches)[2], -min(matches)[0], sorted({m[2] for m in matches})) if matches else (None, None, [])
 
     templates = [Template(f"L{number}", phrase()) for number in range(25)]
-    texts = ["".join(phrase() + random.choice(["\n", "\n\n", " x "]) for _ in range(3)) for _ in range(150)]
+    texts = ["".join(phrase() + random.choice(["\n", "\n\n", " x ", ". "]) for _ in range(3)) for _ in range(150)]
     found = rows_of(scan_licenses(corpus(spark, texts), templates, threshold), "doc_id", "license", "dice", "licenses")
     assert [row[1:] for row in found] == list(map(expected, texts)) and any(row[1] for row in found)
 
@@ -120,6 +121,10 @@ def test_notices_headers_and_whole_licences_are_found_in_any_layout(spark):
         f"{apache}\r\n \r\n{filler}": ["Apache-2.0"],
         "Licensed under CC BY-NC 4.0.\nAll rights reserved.": ["All-Rights-Reserved", "CC-BY-NC-4.0"],
         "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        f"Copyright 2031 Kiln Works Ltd. All rights reserved\n{filler}": ["All-Rights-Reserved"],
+        "Home | About us | Licensed under CC BY-SA 4.0 | Write to us": ["CC-BY-SA-4.0"],
+        f"{filler} Distributed under the Apache\nLicense, Version 2.0. {filler}": ["Apache-2.0"],
+        "All rights were kept. The rights reserved for guests were not.": [],
         "This text is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "She was released under the condition that she keeps her license.": [],
         **{text: [] for text in ODD_TEXTS},

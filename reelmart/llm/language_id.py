@@ -27,6 +27,8 @@ HASH_BITS = 16
 LONGEST_NGRAM = 3
 # Turns a machine's margin into a confidence: a text on the margin gets 0.95.
 MARGIN_SLOPE = 3.0
+# An n-gram is usual in a family if at least this share of the examples of one of its languages have it.
+USUAL_SHARE = 0.01
 
 # ISO 639-1 codes by language family.
 FAMILIES = {
@@ -48,12 +50,16 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 @dataclass(frozen=True)
 class Family:
-    """``machine`` is positive for the family; ``duels[a, b]`` is positive for ``languages[a]`` against ``b``."""
+    """``machine`` is positive for the family; ``duels[a, b]`` is positive for ``languages[a]`` against ``b``.
+
+    ``usual`` marks the n-grams that its languages are known to use.
+    """
 
     name: str
     languages: tuple[str, ...]
     machine: np.ndarray
     duels: dict[tuple[int, int], np.ndarray]
+    usual: np.ndarray
 
     def vote(self, ngrams: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's language with the most wins, then with the best narrowest margin; and that margin."""
@@ -75,17 +81,18 @@ class LanguageModel:
 
     def __call__(self, values: pa.Array) -> list[np.ndarray | pa.Array]:
         languages, names = np.full(len(values), UNDETERMINED, object), np.full(len(values), None)
-        scores = np.zeros(len(values))
+        scores, familiarity = np.zeros(len(values)), np.zeros(len(values))
         if self.families:
             ngrams = _ngrams(self.folding, values)
             has_letter = np.array([any(map(str.isalpha, text or "")) for text in values.to_pylist()])
             margins = np.stack([ngrams.times(family.machine) for family in self.families])
             for index, family in enumerate(self.families):
                 chosen = has_letter & (margins.argmax(axis=0) == index)
-                languages[chosen], margin = family.vote(ngrams.where(chosen))
+                own = ngrams.where(chosen)
+                languages[chosen], margin = family.vote(own)
                 scores[chosen] = sigmoid(MARGIN_SLOPE * margins[index, chosen]) * sigmoid(MARGIN_SLOPE * margin)
-                names[chosen] = family.name
-        return [pa.array(languages, pa.string()), scores, pa.array(names, pa.string())]
+                names[chosen], familiarity[chosen] = family.name, own.squared().times(family.usual)
+        return [pa.array(languages, pa.string()), scores, pa.array(names, pa.string()), np.minimum(familiarity, 1)]
 
 
 def fit_languages(
@@ -122,7 +129,8 @@ def fit_languages(
             (a, b): _support_vector_machine(examples[languages[a]], examples[languages[b]], cost)
             for a, b in combinations(range(len(languages)), 2)
         }
-        return Family(name, tuple(languages), _support_vector_machine(inside, outside, cost), duels)
+        usual = np.any([_usual_ngrams(examples[language]) for language in languages], axis=0)
+        return Family(name, tuple(languages), _support_vector_machine(inside, outside, cost), duels, usual)
 
     return LanguageModel(folding, tuple(fit_family(*family) for family in sorted(members.items())))
 
@@ -130,10 +138,19 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's ``lang_pred``, its ``lang_family``, and a ``score`` from 0 to 1 for both decisions.
 
+    The machines only choose among the learned languages, and one of them always wins. So ``familiarity``
+    is added too: the share of the text's n-grams that are usual in the family, which is low for an unknown script.
+
     Texts that are null or have no letter, and all texts if the model saw no example, get ``und``, no
-    family and 0. A full tie goes to the first name. Each row is judged on its own, without a shuffle.
+    family and 0 twice. A full tie goes to the first name. Each row is judged on its own, without a shuffle.
     """
-    return with_computed(docs, valid_text(), model, "lang_pred string, score double, lang_family string")
+    fields = "lang_pred string, score double, lang_family string, familiarity double"
+    return with_computed(docs, valid_text(), model, fields)
+
+
+def _usual_ngrams(examples: list) -> np.ndarray:
+    having = np.bincount(np.concatenate([ngrams for ngrams, _ in examples]), minlength=1 << HASH_BITS)
+    return having >= USUAL_SHARE * len(examples)
 
 
 def _support_vector_machine(positives: list, negatives: list, cost: float, epochs: int = 30) -> np.ndarray:

@@ -90,9 +90,10 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, with a confidence ``score`` and its family."""
+    """Each document's language, with a confidence ``score``, its family and its ``familiarity``."""
     judged = identify_languages(read(spark, folder, "documents"), language_model(spark, folder))
-    return judged.select("doc_id", _language_held_out().alias("held_out"), "lang_pred", "score", "lang_family")
+    held_out = _language_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "lang_pred", "score", "lang_family", "familiarity")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,14 @@ def test_the_bulk_of_a_long_text_decides_and_a_foreign_script_scores_low(spark,
     assert column(judged, "lang_pred")[0] == "sv" and column(judged, "score")[1] < 0.5
 
 
+def test_a_stranger_is_unfamiliar_even_where_a_single_language_wins_unopposed(spark):
+    random = Random(4)
+    texts = [" ".join(words(random, 40, SYLLABLES[name])) for name in ["da"] * 21 + ["ru", "zh"]]
+    model = fit_languages(corpus(spark, texts), labels(spark, ["da"] * 20, "string"))
+    known, *strangers = column(identify_languages(corpus(spark, [*texts[20:], None]), model), "familiarity")
+    assert 0.95 < known <= 1 and max(strangers) < 0.2
+
+
 def test_just_the_texts_without_a_letter_are_undetermined(spark, languages):
     texts = [*ODD_TEXTS, "\N{COMBINING ACUTE ACCENT} ½"]
     judged = rows_of(identify_languages(corpus(spark, texts), languages), "doc_id", "lang_pred", "score", "lang_family")

@@ -21,12 +21,14 @@ from reelmart.llm.vocabulary import Vocabulary
 from reelmart.runtime import settled
 
 MIN_LANGUAGE_SCORE = 0.25
+MIN_FAMILIARITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or resemble none of the languages learned from the folder."""
+    """Drop the documents without letters, in a script not learned from the folder, or that no family claims."""
     judged = identify_languages(_packed(docs), queries.language_model(spark, sf_dir))
-    return _kept(judged, (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    resembles = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    return _kept(judged, (F.col("lang_pred") != UNDETERMINED) & resembles)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

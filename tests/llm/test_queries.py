@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from reelmart.llm import queries, queries_sql
 from reelmart.llm.vocabulary import DEFAULT_MODEL
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, column
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, column, corpus
 from tests.support import arrow_table, assert_same_rows, data_folder, rows_of
 
 
@@ -113,6 +113,14 @@ def test_the_mix_fills_its_budget(spark, folder):
     assert 1.49 < sum(row.taken for row in rows) / sum(row.size for row in rows) <= 1.5
 
 
+def test_the_language_stage_keeps_the_learned_languages_and_drops_strangers(spark, folder):
+    # Made up for the test.
+    strangers = ["Сегодня мы пойдём в лес за грибами.", "今天天气很好我们去公园", "Σήμερα ο καιρός είναι καλός.", "42", None]
+    known = list(by_id(folder, "documents", "text").values())
+    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, known + strangers), folder)
+    assert column(kept, "text") == known
+
+
 def test_the_pipeline_ends_with_good_distinct_documents_as_tokens(spark, folder, library):
     texts, quality = by_id(folder, "documents", "text"), by_id(folder, "labels", "quality")
     rows = corpus_pipeline.run(spark, folder).collect()

@@ -2,13 +2,15 @@
 
 For bigram sets A and T, Dice is 2 |A and T| / (|A| + |T|). The overlap is at most the smaller size, and no
 passage shares more with a template than its whole text does. These size bounds leave most texts without a
-candidate template, so they are never cut into passages, and leave few candidates for each passage of the rest.
+candidate template, so they are never cut into passages. In the rest, a passage grows piece by piece for as
+long as it can still reach the threshold. A piece is the part of a sentence that stands on one line.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,27 +23,33 @@ from reelmart.llm.license_templates import Template, default_templates
 MAX_TEMPLATE_BYTES = 16 << 20
 # Spellings that mean the same, as a pattern over lower-case text and its replacement.
 BRITISH_SPELLING = ("licenc", "licens")
-# Each pattern cuts a text into passages: paragraphs, lines, sentences, and sentences within a line.
-PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?;|]\s", r"[.!?;|]\s|\n")
+SENTENCE_BREAK = r"[.!?;|]\s"
 # Guards the size bounds against rounding; the coefficient itself is compared as it is.
 TOLERANCE = 1e-9
+# Matches sort by their claim to the words from ``first`` to ``last``, the strongest first.
+MATCHES = """array<struct<
+    minus_evidence: int, minus_dice: double, minus_size: int, license: string, span: int, first: int, last: int
+>>"""
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8) -> DataFrame:
-    """Compare the whole text, each paragraph, line and sentence with the ``templates``, ignoring case and punctuation.
+    """Compare every run of consecutive sentences or lines with the ``templates``, ignoring case and punctuation.
 
-    A passage matches its most similar template if the coefficient reaches ``threshold``. Adds ``license``
-    and ``dice`` of the best match, or nulls, and ``licenses``, the sorted names of all matches. Ties go to
-    the longer template, then to the first name. Null, empty and one-word texts match nothing. Each row is
-    scanned on its own, without a shuffle.
+    A passage matches a template if the coefficient reaches ``threshold``. Of overlapping matches, the one with
+    the most evidence stays: shared bigrams, less those that differ and any words beyond the template's length.
+    So the first clauses of a licence are not also taken for a shorter licence.
+
+    Adds ``license`` and ``dice`` of the most similar match, or nulls, and ``licenses``, the sorted names of all
+    matches. Ties go to the longer template, then to the first name. Null, empty and one-word texts match
+    nothing. Each row is scanned on its own, without a shuffle.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     compiled = _compile(docs.sparkSession, default_templates() if templates is None else templates)
     bound = threshold - TOLERANCE
     catalogue = _literal(
-        [template | {"needed": max(ceil(bound * len(template["bigrams"]) / (2 - bound)), 1)} for template in compiled],
-        "array<struct<license: string, bigrams: array<bigint>, needed: int>>",
+        [_entry(template, bound) for template in compiled],
+        "array<struct<license: string, bigrams: array<bigint>, span: int, needed: int, buckets: array<array<bigint>>>>",
     )
 
     def candidates(known: Column) -> Column:
@@ -52,11 +60,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
         return F.filter(catalogue, in_reach)
 
     def matches(templates: Column) -> Column:
-        def best_match(passage: Column) -> Column:
-            return _let(F.array_distinct(_bigrams(passage)), lambda bigrams: _best_match(bigrams, templates, bound))
-
-        passages = F.when(F.size(templates) > 0, _passages(F.col("text"))).otherwise(F.array())
-        return F.filter(F.transform(passages, best_match), lambda match: -match.minus_dice >= threshold)
+        found = _matches(F.col("text"), templates, threshold)
+        return F.when(F.size(templates) > 0, _without_overlaps(found)).otherwise(_no_matches())
 
     work = free_name(docs, "licenses")
     listed = ", ".join(f"{bigram}L" for bigram in sorted({b for template in compiled for b in template["bigrams"]}))
@@ -65,23 +70,101 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     return unpack(docs.withColumn(work, _bigrams(F.col("text"))).withColumn(work, found), work)
 
 
-def _best_match(bigrams: Column, templates: Column, bound: float) -> Column:
-    """The most similar of the ``templates`` whose size allows a coefficient of ``bound``, or null."""
+def _matches(text: Column, templates: Column, threshold: float) -> Column:
+    """The passages of a text that reach the ``threshold`` with one of the ``templates``."""
+
+    def search(words: Column, pairs: Column, pieces: Column) -> Column:
+        def of(template: Column) -> Column:
+            marked = F.transform(pieces, lambda piece: piece.withField("hits", _hits(piece.pairs, template)))
+            return _let(marked, lambda marked: _runs(marked, template, threshold))
+
+        return F.flatten(F.transform(templates, of))
+
+    def with_pairs(words: Column, pairs: Column) -> Column:
+        return _let(_pieces(words, pairs), partial(search, words, pairs))
+
+    return _let(_placed_words(text), lambda words: _let(_placed_bigrams(words.word), partial(with_pairs, words)))
+
+
+def _runs(pieces: Column, template: Column, threshold: float) -> Column:
+    """The matching runs of ``pieces``, except some that match at least as well without their first piece."""
+    twice = 2 * F.size(template.bigrams)
+
+    def starting_at(start: Column) -> Column:
+        first, last = pieces[start].first, pieces[start].last
+
+        def count_new(pairs: Column) -> Column:
+            return F.size(F.filter(pairs, lambda pair: (pair.previous < first) & (pair.place >= first)))
+
+        def extended(run: Column, end: Column) -> Column:
+            def scored(run: Column) -> Column:
+                match = _match(template, run.size, run.shared, first, pieces[end].last)
+                reached = _dice(template, run.size, run.shared) >= threshold
+                return F.when(reached, run.withField("found", F.array_append(run.found, match))).otherwise(run)
+
+            recurring = F.filter(pieces[end].pairs, lambda pair: pair.previous.between(first, last))
+            counts = run.size + count_new(pieces[end].pairs), run.shared + count_new(pieces[end].hits)
+            return _let(state(*counts, run.recurred + F.size(recurring), run.found), scored)
+
+        def is_promising(run: Column) -> Column:
+            # Once all bigrams of the first piece have recurred, the run from the next piece has the same set.
+            in_reach = twice >= (threshold - TOLERANCE) * (twice + run.size - run.shared)
+            return in_reach & (run.recurred <= last - first)
+
+        empty = state(F.lit(0), F.lit(0), F.lit(0), _no_matches())
+        return _fold_while(start, F.size(pieces), empty, extended, is_promising).found
+
+    def state(size: Column, shared: Column, recurred: Column, found: Column) -> Column:
+        return _struct(size=size, shared=shared, recurred=recurred, found=found)
+
+    def may_start(piece: Column, place: Column) -> Column:
+        return (F.size(piece.hits) > 0) | (F.array_size(F.get(pieces, place + 1).hits) > 0)
+
+    return F.flatten(F.transform(_places(pieces, may_start), starting_at))
+
+
+def _hits(pairs: Column, template: Column) -> Column:
+    def in_template(pair: Column) -> Column:
+        bucket = F.pmod(pair.bigram, F.size(template.buckets)).cast("int")
+        return F.array_contains(template.buckets[bucket], pair.bigram)
+
+    return F.filter(pairs, in_template)
+
+
+def _dice(template: Column, size: Column, shared: Column) -> Column:
+    return 2 * shared / (size + F.size(template.bigrams))
+
+
+def _match(template: Column, size: Column, shared: Column, first: Column, last: Column) -> Column:
+    differing = size + F.size(template.bigrams) - 2 * shared
+    return _struct(
+        minus_evidence=differing + F.greatest(last - first - template.span, F.lit(0)) - shared,
+        minus_dice=-_dice(template, size, shared),
+        minus_size=-F.size(template.bigrams),
+        license=template.license,
+        span=last - first,
+        first=first,
+        last=last,
+    )
+
+
+def _no_matches() -> Column:
+    return F.array().cast(MATCHES)
 
-    def fits(template: Column) -> Column:
-        sizes = F.size(bigrams), F.size(template.bigrams)
-        return 2 * F.least(*sizes) >= bound * sum(sizes)
 
-    def match(template: Column) -> Column:
-        size = F.size(template.bigrams)
-        dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + size)
-        return F.struct((-dice).alias("minus_dice"), (-size).alias("minus_size"), template.license.alias("license"))
+def _without_overlaps(matches: Column) -> Column:
+    def admit(kept: Column, match: Column) -> Column:
+        is_taken = F.exists(kept, lambda other: (other.first <= match.last) & (match.first <= other.last))
+        return F.when(is_taken, kept).otherwise(F.array_append(kept, match))
 
-    return F.array_min(F.transform(F.filter(templates, fits), match))
+    return F.aggregate(F.sort_array(matches), _no_matches(), admit)
 
 
 def _summary(matches: Column) -> Column:
-    best = F.array_min(matches)
+    def by_similarity(match: Column) -> Column:
+        return _struct(minus_dice=match.minus_dice, minus_size=match.minus_size, license=match.license)
+
+    best = F.array_min(F.transform(matches, by_similarity))
     names = F.array_sort(F.array_distinct(matches.license))
     return F.struct(best.license.alias("license"), (-best.minus_dice).alias("dice"), names.alias("licenses"))
 
@@ -92,10 +175,20 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
         raise ValueError(f"the templates must not exceed {MAX_TEMPLATE_BYTES} bytes together")
     given = _literal([template._asdict() for template in templates], "array<struct<license: string, text: string>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
-    sets = rows.select("license", F.array_distinct(_bigrams(F.col("text"))).alias("bigrams"))
+    rows = rows.select("license", _bigrams(F.col("text")).alias("in_order"))
+    sets = rows.select("license", F.array_distinct("in_order").alias("bigrams"), F.size("in_order").alias("span"))
     return [row.asDict() for row in sets.collect()]
 
 
+def _entry(template: dict, bound: float) -> dict:
+    """Add the overlap ``needed`` for a coefficient of ``bound``, and hash ``buckets`` to look single bigrams up in."""
+    bigrams = template["bigrams"]
+    buckets = [[] for _ in range(len(bigrams) // 8 + 1)]
+    for bigram in bigrams:
+        buckets[bigram % len(buckets)].append(bigram)
+    return template | {"needed": max(ceil(bound * len(bigrams) / (2 - bound)), 1), "buckets": buckets}
+
+
 def _normalised(text: Column) -> Column:
     """Lower-case words of letters and digits, with one space for all between them."""
     lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), *map(F.lit, BRITISH_SPELLING))
@@ -103,18 +196,88 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(lower, r"[^\p{L}\p{N}]{2,}|[^\p{L}\p{N} ]", " ")
 
 
-def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in PASSAGE_BREAKS)))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(_normalised(text), " "), "")
+
+
+def _bigrams(text: Column) -> Column:
+    """A hash of every two neighbouring words of a text, once it is normalised."""
+    return _let(_words(text), _pair_hashes)
+
+
+def _pair_hashes(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
+
+
+def _placed_words(text: Column) -> Column:
+    """Each ``word``, with the number of its ``sentence`` and whether it ``opens`` a piece."""
+
+    def of_sentence(sentence: Column, number: Column) -> Column:
+        def of_line(line: Column) -> Column:
+            return F.transform(_words(line), lambda word, place: _struct(word=word, sentence=number, opens=place == 0))
+
+        return F.flatten(F.transform(F.split(sentence, "\n"), of_line))
+
+    return F.flatten(F.transform(F.split(text, SENTENCE_BREAK), of_sentence))
+
+
+def _placed_bigrams(words: Column) -> Column:
+    """Each ``bigram``, with the ``place`` of its first word and that of its ``previous`` occurrence, or -1."""
+
+    def linked(ordered: Column) -> Column:
+        def link(pair: Column, rank: Column) -> Column:
+            other = F.get(ordered, rank - 1)
+            previous = F.when(other.bigram == pair.bigram, other.place).otherwise(-1)
+            return _struct(place=pair.place, bigram=pair.bigram, previous=previous)
+
+        return F.sort_array(F.transform(ordered, link))
+
+    placed = F.transform(_let(words, _pair_hashes), lambda bigram, place: _struct(bigram=bigram, place=place))
+    return _let(F.sort_array(placed), linked)
+
+
+def _pieces(words: Column, pairs: Column) -> Column:
+    """Each piece's ``first`` and ``last`` word, and the ``pairs`` that end in it."""
+
+    def between(starts: Column) -> Column:
+        def piece(first: Column, number: Column) -> Column:
+            last = F.coalesce(F.get(starts, number + 1), F.size(words)) - 1
+            ending = F.transform(F.sequence(first, last), lambda place: F.get(pairs, place - 1))
+            return _struct(first=first, last=last, pairs=F.filter(ending, lambda pair: pair.isNotNull()))
+
+        return F.transform(starts, piece)
+
+    return _let(_places(words, lambda word, _: word.opens), between)
+
+
+def _places(items: Column, condition: Callable[[Column, Column], Column]) -> Column:
+    places = F.transform(items, lambda item, place: F.when(condition(item, place), place))
+    return F.filter(places, lambda place: place.isNotNull())
+
+
+def _fold_while(
+    start: Column,
+    stop: Column,
+    initial: Column,
+    step: Callable[[Column, Column], Column],
+    goes_on: Callable[[Column], Column],
+) -> Column:
+    """Fold ``range(start, stop)`` while the state ``goes_on``. Spark's fold cannot stop, so it gets doubling blocks."""
+
+    def guarded(state: Column, place: Column) -> Column:
+        return F.when(goes_on(state), step(state, place)).otherwise(state)
 
+    def block(state: Column, power: Column) -> Column:
+        width = F.pow(2, power).cast("int")
+        places = F.sequence(start + width - 1, F.least(start + 2 * width - 1, stop) - 1)
+        return F.when(goes_on(state), F.aggregate(places, state, guarded)).otherwise(state)
 
-def _bigrams(passage: Column) -> Column:
-    """A hash of every two neighbouring words of a passage, once it is normalised."""
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(stop - start)) - 1), initial, block)
 
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
 
-    return _let(F.array_remove(F.split(_normalised(passage), " "), ""), pairs)
+def _struct(**fields: Column) -> Column:
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise
 from random import Random
 from textwrap import fill
 
@@ -85,8 +85,12 @@ def test_texts_are_not_shuffled_for_verdicts_alone(cluster_like, tmp_path):
     assert join and "text" not in above_the_join
 
 
-def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def cuts_of(text, pattern):
+    return sorted({0, *accumulate(len(words_of(part)) for part in re.split(pattern, text))})
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
@@ -97,12 +101,19 @@ def test_size_bounds_lose_no_match_of_comparing_everything(spark, threshold):
         return " ".join(random.choices("abcd", k=random.randint(1, 12)))
 
     def expected(text):
-        matches = []
-        sentences = [*text.split(". "), *text.replace("\n", ". ").split(". ")]
-        for passage in map(bigrams, [text, *text.split("\n\n"), *text.split("\n"), *sentences]):
-            sets = ((name, bigrams(wording)) for name, wording in templates)
-            scores = [(-2 * len(passage & t) / (len(passage) + len(t)), -len(t), name) for name, t in sets if t]
-            matches += [best for best in [min(scores)] if -best[0] >= threshold]
+        words, scored, matches, taken = words_of(text), [], [], set()
+        for name, wording in templates:
+            wanted, length = set(pairwise(words_of(wording))), len(words_of(wording))
+            spans = [*combinations(cuts_of(text, r"\. |\n"), 2)]
+            for start, stop in spans if wanted else []:
+                passage = set(pairwise(words[start:stop]))
+                if (dice := 2 * len(passage & wanted) / (len(passage) + len(wanted))) >= threshold:
+                    evidence = len(passage & wanted) - len(passage ^ wanted) - max(stop - start - length, 0)
+                    scored.append((-evidence, (-dice, -len(wanted), name), stop - start, start))
+        for _, match, length, start in sorted(scored):
+            if taken.isdisjoint(places := range(start, start + length)):
+                taken.update(places)
+                matches.append(match)
         return (min(matches)[2], -min(matches)[0], sorted({m[2] for m in matches})) if matches else (None, None, [])
 
     templates = [Template(f"L{number}", phrase()) for number in range(25)]
@@ -134,6 +145,31 @@ def test_notices_headers_and_whole_licences_are_found_in_any_layout(spark):
     assert "Python" not in physical_plan(scanned)
 
 
+def in_paragraphs(name, prefix=""):
+    """A wording as it is published: wrapped, with a blank line before each numbered clause and the disclaimer."""
+    parts = [part for half in WORDINGS[name] for part in re.split(r" (?=\d\. )", " ".join(half.split()))]
+    return f"\n{prefix}\n".join(fill(part, 72, initial_indent=prefix, subsequent_indent=prefix) for part in parts)
+
+
+def test_a_licence_of_several_paragraphs_is_found_whole_inside_a_long_text(spark):
+    filler, cases = prose(Random(1), 100), [(name, prefix) for name in WORDINGS for prefix in ("", " * ")]
+    scanned = scan_licenses(corpus(spark, [f"{filler}\n{in_paragraphs(*case)}\n{filler}" for case in cases]))
+    found = rows_of(scanned, "doc_id", "license", "dice", "licenses")
+    assert [row[1:] for row in found] == [(name, 1.0, [name]) for name, _ in cases]
+
+
+def test_a_licence_is_neither_taken_for_a_part_of_itself_nor_hides_its_neighbours(spark):
+    # The copyright holder is made up for the test.
+    adapted = re.sub(r"(?i)the\s+copyright\s+holders?", "Kiln Works", in_paragraphs("BSD-3-Clause"))
+    expected = {
+        f"{adapted}\n\n{prose(Random(1), 100)}": ["BSD-3-Clause"],
+        f"All rights reserved.\n\n{adapted}": ["All-Rights-Reserved", "BSD-3-Clause"],
+        f"{adapted}\n\n{in_paragraphs('BSD-2-Clause')}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "All rights reserved.\n" * 1_000 + in_paragraphs("ISC"): ["All-Rights-Reserved", "ISC"],
+    }
+    assert column(scan_licenses(corpus(spark, expected)), "licenses") == list(expected.values())
+
+
 def test_every_default_template_is_recognised_as_its_own_licence(spark):
     names, texts = zip(*default_templates())
     assert column(scan_licenses(corpus(spark, texts)), "license") == list(names)

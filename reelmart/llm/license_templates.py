@@ -1,7 +1,8 @@
-"""The default licence templates: one-line notices, standard headers, and the shorter licences in full."""
+"""The default licence templates: one-line notices, standard headers, and the licences in full."""
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -108,13 +109,32 @@ SINGLE_LINES = {
     "All-Rights-Reserved": "All rights reserved.",
 }
 
+# The licences whose published text is a file in ``license_texts``.
+PUBLISHED = ("Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+# The heading of section 13 in GPL-3.0, and the clause in its place that sets AGPL-3.0 apart.
+GPL_SECTION_13 = "13. Use with the GNU Affero General Public License."
+AGPL_SECTION_13 = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software. This Corresponding Source shall include the Corresponding Source for any work covered by
+version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph."""
+
 
 def default_templates() -> list[Template]:
-    """Every lead-in with every name, SPDX tags, and each long wording both as its grant alone and in full."""
+    """Every lead-in with every name, SPDX tags, each wording both as its grant alone and in full, and the bodies.
+
+    The bodies of AGPL-3.0 and of five Creative Commons licences are approximate: a close relative's text with
+    the clause or title that tells them apart. Without them, they would be taken for that relative.
+    """
     names, wordings = dict(NAMES), dict(WORDINGS)
+    bodies = {spdx: (files(__package__) / "license_texts" / f"{spdx}.txt").read_text("utf-8") for spdx in PUBLISHED}
+    bodies["AGPL-3.0"] = bodies["GPL-3.0"].replace(GPL_SECTION_13, AGPL_SECTION_13)
     for kind in CC_KINDS:
         spelled = "-".join(CC_ELEMENTS[element] for element in kind.split("-"))
         names[f"CC-{kind}-4.0"] = [f"CC {kind} 4.0", f"a Creative Commons {spelled} 4.0 International License"]
+        bodies[f"CC-{kind}-4.0"] = bodies["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", spelled)
     for spdx, (name, version) in GNU_LICENSES.items():
         wordings[spdx] = (GNU_HEADER.format(name=name, version=version), GNU_DISCLAIMER.format(name=name))
     return [
@@ -122,4 +142,5 @@ def default_templates() -> list[Template]:
         *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in names),
         *(Template(spdx, text) for spdx, (grant, rest) in wordings.items() for text in (grant, f"{grant} {rest}")),
         *(Template(*entry) for entry in SINGLE_LINES.items()),
+        *(Template(*entry) for entry in bodies.items()),
     ]

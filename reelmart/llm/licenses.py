@@ -33,8 +33,9 @@ MATCHES = """array<struct<
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8) -> DataFrame:
-    """Compare every run of consecutive sentences or lines with the ``templates``, ignoring case and punctuation.
+    """Compare the passages of each text with the ``templates``, ignoring case and punctuation.
 
+    Passages are all runs of consecutive sentences or lines, and all windows of a template's length in a sentence.
     A passage matches a template if the coefficient reaches ``threshold``. Of overlapping matches, the one with
     the most evidence stays: shared bigrams, less those that differ and any words beyond the template's length.
     So the first clauses of a licence are not also taken for a shorter licence.
@@ -76,7 +77,11 @@ def _matches(text: Column, templates: Column, threshold: float) -> Column:
     def search(words: Column, pairs: Column, pieces: Column) -> Column:
         def of(template: Column) -> Column:
             marked = F.transform(pieces, lambda piece: piece.withField("hits", _hits(piece.pairs, template)))
-            return _let(marked, lambda marked: _runs(marked, template, threshold))
+            return _let(marked, partial(passages, template))
+
+        def passages(template: Column, marked: Column) -> Column:
+            windows = _windows(words, pairs, F.flatten(marked.hits), template, threshold)
+            return F.concat(_runs(marked, template, threshold), windows)
 
         return F.flatten(F.transform(templates, of))
 
@@ -123,6 +128,32 @@ def _runs(pieces: Column, template: Column, threshold: float) -> Column:
     return F.flatten(F.transform(_places(pieces, may_start), starting_at))
 
 
+def _windows(words: Column, pairs: Column, hits: Column, template: Column, threshold: float) -> Column:
+    """The matching stretches of one sentence that have as many words as the template."""
+
+    def starts(hits: Column) -> Column:
+        # The windows in which this hit comes first, and early enough to leave room for the others needed.
+        def leading_to(hit: Column, rank: Column) -> Column:
+            earliest = hit.place - (template.span - template.needed)
+            return F.sequence(F.greatest(earliest, F.get(hits, rank - 1).place + 1, F.lit(0)), hit.place)
+
+        return F.flatten(F.transform(hits, leading_to))
+
+    def in_one_sentence(first: Column) -> Column:
+        return words[first].sentence == F.get(words, first + template.span).sentence
+
+    def scored(first: Column) -> Column:
+        def match(distinct: Column) -> Column:
+            shared = F.size(_hits(distinct, template))
+            return _let(shared, lambda shared: _match(template, F.size(distinct), shared, first, first + template.span))
+
+        inside = F.transform(F.sequence(first, first + template.span - 1), lambda place: pairs[place])
+        return _let(F.filter(inside, lambda pair: pair.previous < first), match)
+
+    windows = F.transform(F.filter(_let(hits, starts), in_one_sentence), scored)
+    return F.filter(windows, lambda match: -match.minus_dice >= threshold)
+
+
 def _hits(pairs: Column, template: Column) -> Column:
     def in_template(pair: Column) -> Column:
         bucket = F.pmod(pair.bigram, F.size(template.buckets)).cast("int")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from importlib.resources import files
 from itertools import accumulate, combinations, pairwise
 from random import Random
 from textwrap import fill
@@ -105,6 +106,8 @@ def test_size_bounds_lose_no_match_of_comparing_everything(spark, threshold):
         for name, wording in templates:
             wanted, length = set(pairwise(words_of(wording))), len(words_of(wording))
             spans = [*combinations(cuts_of(text, r"\. |\n"), 2)]
+            for start, stop in pairwise(cuts_of(text, r"\. ")):
+                spans += [(first, first + length) for first in range(start, stop - length + 1)]
             for start, stop in spans if wanted else []:
                 passage = set(pairwise(words[start:stop]))
                 if (dice := 2 * len(passage & wanted) / (len(passage) + len(wanted))) >= threshold:
@@ -170,6 +173,26 @@ def test_a_licence_is_neither_taken_for_a_part_of_itself_nor_hides_its_neighbour
     assert column(scan_licenses(corpus(spark, expected)), "licenses") == list(expected.values())
 
 
+def test_a_licence_notice_is_found_inside_a_longer_sentence(spark):
+    # The copyright holder is made up for the test.
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved.": ["All-Rights-Reserved"],
+        "All of our code is released under the GNU General Public License, version 3, so do share it": ["GPL-3.0"],
+        "Unless noted, the pictures here are licensed under\nCC BY-NC-SA 4.0 by their makers": ["CC-BY-NC-SA-4.0"],
+        "They gave up all rights. Reserved seats stayed empty.": [],
+    }
+    assert column(scan_licenses(corpus(spark, expected)), "licenses") == list(expected.values())
+
+
+def test_the_body_of_a_long_licence_is_found_inside_a_long_text(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    filler, folder = prose(Random(1), 100), files("reelmart.llm") / "license_texts"
+    texts = ["\n".join([filler, (folder / f"{name}.txt").read_text("utf-8"), filler]) for name in names]
+    found = rows_of(scan_licenses(corpus(spark, texts)), "doc_id", "dice", "licenses")
+    assert [row[1:] for row in found] == [(1.0, [name]) for name in names]
+
+
 def test_every_default_template_is_recognised_as_its_own_licence(spark):
     names, texts = zip(*default_templates())
     assert column(scan_licenses(corpus(spark, texts)), "license") == list(names)

@@ -7,8 +7,10 @@ no sum of weights can express. The sum over all pairs takes time linear in the t
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ HASH_BITS = 31
 STEM_LENGTHS = (4, 6)
 # A term's value is log2(1 + occurrences) up to this, so that sheer length cannot make a mild word toxic.
 MAX_TERM_VALUE = 3.0
+# Terms with shorter parameters enter the sharp fit at zero, and stay there unless the loss gains by moving them.
+FAINT_LENGTH = 0.1
+# Matrix entries that are multiplied at once, so that the work stays in the processor's cache.
+BLOCK_ENTRIES = 1 << 17
 
 Lists = pa.Array | pa.ChunkedArray
 
@@ -50,7 +56,7 @@ class ToxicityModel:
 
     def __call__(self, values: pa.Array) -> list[np.ndarray]:
         present = _term_values(*_hashed_terms(self.folding, values), self.terms)
-        return [sigmoid(_log_odds(present, self.bias, self.weights, self.factors)[0])]
+        return [sigmoid(_log_odds(present, self.bias, self.weights, self.factors))]
 
 
 def fit_toxicity(
@@ -58,13 +64,12 @@ def fit_toxicity(
     labels: DataFrame,
     sample: SampleSize = SAMPLE,
     rank: int = 4,
-    n_terms: int = 2_048,
     penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit the machine by logistic loss to ``labels`` (``doc_id``, ``label``; 1 is toxic, 0 is not).
 
-    Terms are lower-case runs of letters and digits, and their stems, which inflected forms share. Those
-    ``n_terms`` that go most with either label get a weight and ``rank`` factors. The ``penalty`` on the length
+    Terms are lower-case runs of letters and digits, and their stems, which inflected forms share. Every term
+    of more than one sampled text is fitted with a weight and ``rank`` factors. The ``penalty`` on the length
     of a term's parameters is higher the less the term tells, and drives most of them to nothing, so that
     long texts gather no noise. Without any labelled text, all texts score 0.
     """
@@ -74,10 +79,11 @@ def fit_toxicity(
     toxic = np.asarray(table["label"]) > 0
     if not len(toxic):
         return ToxicityModel(folding, np.zeros(0, np.int32), -np.inf, np.zeros(0), np.zeros((rank, 0)))
-    terms, strengths = _telling_terms(table["terms"], toxic, n_terms)
+    terms, strengths = _shared_terms(table["terms"], toxic)
     present = _term_values(table["terms"], table["counts"], terms)
     bias, parameters = _fit(present, toxic, rank, penalty / np.maximum(strengths, 0.25))
-    return ToxicityModel(folding, terms, bias, parameters[0], parameters[1:])
+    used = parameters.any(axis=0)
+    return ToxicityModel(folding, terms[used], bias, parameters[0, used], parameters[1:, used])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,44 +97,99 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _fit(present: SparseRows, toxic: np.ndarray, rank: int, penalties: np.ndarray) -> tuple[float, np.ndarray]:
     """The bias, and a column per term with its weight and its factors."""
-    n_terms, squares = len(penalties), present.squared()
-    # Frequent terms move in smaller steps, which evens out the curvature that the minimiser meets.
-    scales = 1 / np.sqrt(1 + np.append(np.bincount(squares.columns, squares.values, n_terms), present.count) / 20)
-
-    def unpacked(point: np.ndarray) -> tuple[float, np.ndarray]:
-        return point[-1] * scales[-1], point[:-1].reshape(rank + 1, n_terms) * scales[:-1]
-
-    def loss(rounding: float, point: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, parameters = unpacked(point)
-        weights, factors = parameters[0], parameters[1:]
-        log_odds, sums = _log_odds(present, bias, weights, factors)
-        lengths = np.sqrt((parameters**2).sum(axis=0) + rounding**2)
-        value = np.logaddexp(0, log_odds).sum() - log_odds[toxic].sum() + penalties @ lengths + (factors**2).sum() / 2
-
-        errors = sigmoid(log_odds) - toxic
-        gradient = np.stack([present.transposed_times(errors * total, n_terms) for total in (1, *sums)])
-        gradient[1:] += factors * (1 - squares.transposed_times(errors, n_terms))
-        gradient += penalties * parameters / lengths
-        return value, np.append(gradient * scales[:-1], errors.sum() * scales[-1])
-
     # Factors near zero have almost no gradient. A rounded penalty lets them grow before the sharp one prunes.
-    point = np.append(np.random.default_rng(0).normal(0, 0.01, (rank + 1) * n_terms), 0.0)
-    for rounding, steps in [(1.0, 50), (0.01, 150)]:
-        point = minimise(partial(loss, rounding), point, steps)
-    return unpacked(point)
-
-
-def _log_odds(
-    present: SparseRows, bias: float, weights: np.ndarray, factors: np.ndarray
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each text's log odds, and the sum of each factor over its terms."""
+    whole = _Objective(present, toxic, penalties.astype(np.float32))
+    start = np.random.default_rng(0).normal(0, 0.01, (rank + 1, len(penalties))).astype(np.float32)
+    bias, parameters = whole.minimised(0.0, start * whole.scales, rounding=1.0, steps=50)
+
+    # The sharp penalty holds a term at zero unless its gradient is the stronger, so only the others need steps.
+    parameters, moving = parameters.astype(float), np.linalg.norm(parameters, axis=0) > FAINT_LENGTH
+    parameters[:, ~moving] = 0
+    while True:
+        kept, renumbered = moving[present.columns], np.cumsum(moving) - 1
+        entries = SparseRows(present.count, present.rows[kept], renumbered[present.columns[kept]], present.values[kept])
+        part = _Objective(entries, toxic, penalties[moving])
+        bias, parameters[:, moving] = part.minimised(bias, parameters[:, moving], rounding=0.01, steps=150)
+        pulled = ~moving & (np.linalg.norm(whole.misfit(bias, parameters)[2], axis=0) > penalties)
+        if not pulled.any():
+            return bias, parameters
+        moving |= pulled
+
+
+class _Objective:
+    """The penalised logistic loss of the machine, in the precision of the parameters that it is given."""
+
+    def __init__(self, present: SparseRows, toxic: np.ndarray, penalties: np.ndarray):
+        self._toxic, self._penalties = toxic, penalties
+        order = np.argsort(present.columns)
+        texts_having = np.bincount(present.columns, minlength=len(penalties))
+        self._by_text = _BlockedMatrix(present.lengths(), present.columns, present.values)
+        self._by_term = _BlockedMatrix(texts_having, present.rows[order], present.values[order])
+        # Frequent terms move in smaller steps, which evens out the curvature that the minimiser meets.
+        self.scales = 1 / np.sqrt(1 + self._by_term.times(np.ones(present.count, penalties.dtype), 2) / 20)
+        self._bias_scale = (1 + present.count / 20) ** -0.5
+
+    def misfit(self, bias: float, parameters: np.ndarray) -> tuple[float, float, np.ndarray]:
+        """The loss without its penalties, and its gradients for the bias and for the parameters."""
+        factors = parameters[1:]
+        sums, own = self._by_text.products(parameters, (factors**2).sum(axis=0))
+        log_odds = (bias + sums[0] + ((sums[1:] ** 2).sum(axis=0) - own) / 2).astype(float)
+        errors = (sigmoid(log_odds) - self._toxic).astype(parameters.dtype)
+        gradient, own = self._by_term.products(np.vstack([errors, errors * sums[1:]]), errors)
+        gradient[1:] -= factors * own
+        return np.logaddexp(0, log_odds).sum() - log_odds[self._toxic].sum(), errors.sum(), gradient
+
+    def minimised(self, bias: float, start: np.ndarray, rounding: float, steps: int) -> tuple[float, np.ndarray]:
+        def unpacked(point: np.ndarray) -> tuple[float, np.ndarray]:
+            return float(point[-1]) * self._bias_scale, point[:-1].reshape(start.shape) * self.scales
+
+        def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+            bias, parameters = unpacked(point)
+            value, bias_gradient, gradient = self.misfit(bias, parameters)
+            lengths = np.sqrt((parameters**2).sum(axis=0) + rounding**2)
+            value += (self._penalties * lengths).sum(dtype=float) + (parameters[1:] ** 2).sum(dtype=float) / 2
+            gradient[1:] += parameters[1:]
+            gradient += self._penalties / lengths * parameters
+            return value, np.append(gradient * self.scales, bias_gradient * self._bias_scale)
+
+        point = np.append(start / self.scales, bias / self._bias_scale).astype(start.dtype)
+        return unpacked(minimise(loss, point, steps))
+
+
+class _BlockedMatrix:
+    """A sparse matrix for many products, given by the ``lengths`` of its rows and its entries in row order."""
+
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray):
+        self._count, self._blocks = len(lengths), []
+        rows = np.flatnonzero(lengths)
+        offsets = offsets_of(lengths[rows])
+        for first, stop in pairwise([*equal_runs(offsets[:-1] // BLOCK_ENTRIES)[0], len(rows)]):
+            entries, starts = slice(offsets[first], offsets[stop]), offsets[first:stop] - offsets[first]
+            self._blocks.append((rows[first:stop], starts, columns[entries], values[entries]))
+
+    def times(self, vector: np.ndarray, power: int) -> np.ndarray:
+        """The product with ``vector``, once each entry is raised to ``power``."""
+        product = np.zeros(self._count, vector.dtype)
+        for rows, starts, columns, values in self._blocks:
+            product[rows] = np.add.reduceat(vector.take(columns) * values**power, starts)
+        return product
+
+    def products(self, vectors: np.ndarray, for_squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The products with all ``vectors``, and that of the squared entries with ``for_squares``."""
+        with ThreadPoolExecutor() as pool:
+            each = pool.map if len(self._blocks) > 1 else map
+            *plain, squared = each(self.times, [*vectors, for_squares], [1] * len(vectors) + [2])
+        return np.stack(plain), squared
+
+
+def _log_odds(present: SparseRows, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
     sums = [present.times(factor) for factor in factors]
     pairs = (sum(total**2 for total in sums) - present.squared().times((factors**2).sum(axis=0))) / 2
-    return bias + present.times(weights) + pairs, sums
+    return bias + present.times(weights) + pairs
 
 
-def _telling_terms(texts: pa.ChunkedArray, toxic: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of several texts with the highest chi-squared, and the size of their smoothed log odds ratios."""
+def _shared_terms(texts: pa.ChunkedArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of several texts, and the size of their smoothed log odds ratios."""
     in_toxic, in_any = (np.sort(pc.list_flatten(part)) for part in (texts.filter(toxic), texts))
     repeats = in_any[1:][in_any[1:] == in_any[:-1]]
     starts, lengths = equal_runs(repeats)
@@ -140,17 +201,16 @@ def _telling_terms(texts: pa.ChunkedArray, toxic: np.ndarray, count: int) -> tup
         return np.log((n_toxic + share) / (n_all - n_toxic + 1 - share))
 
     ratios = log_odds(toxic_having, having) - log_odds(toxic.sum() - toxic_having, len(toxic) - having)
-    chosen = np.argsort(-((toxic_having - share * having) ** 2) / having, kind="stable")[:count]
-    return terms[chosen], np.abs(ratios[chosen])
+    return terms, np.abs(ratios)
 
 
 def _term_values(texts: Lists, counts: Lists, terms: np.ndarray) -> SparseRows:
     """The damped ``counts`` of those ``terms`` that each list of hashes holds."""
     places = pc.index_in(pc.list_flatten(texts), pa.array(terms))
-    found = np.flatnonzero(places.is_valid())
-    rows = np.searchsorted(np.cumsum(pc.list_value_length(texts)), found, "right")
-    values = np.minimum(np.log2(1.0 + np.asarray(pc.list_flatten(counts))[found]), MAX_TERM_VALUE)
-    return SparseRows(len(texts), rows, np.asarray(places.drop_null(), np.int64), values)
+    found = np.asarray(places.is_valid(), bool)
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), pc.list_value_length(texts))[found]
+    values = np.minimum(np.log2(np.asarray(pc.list_flatten(counts))[found] + np.float32(1)), MAX_TERM_VALUE)
+    return SparseRows(len(texts), rows, np.asarray(places.drop_null(), np.int32), values)
 
 
 def _hashed_terms(folding: np.ndarray, values: pa.Array) -> list[pa.Array]:

@@ -115,6 +115,16 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     assert accuracy(rank=4) == 1 and accuracy(rank=0) <= 0.75
 
 
+def test_terms_that_are_toxic_only_in_pairs_are_learned_among_thousands_of_others(spark):
+    pairs = {"grubwit quillfolk": 1, "snarf mossling": 1, "grubwit mossling": 0, "snarf quillfolk": 0}
+    random, toxic = Random(1), [*pairs.values()] * 550
+    texts = [" ".join([pair, *words(random, 30)]) for pair in [*pairs] * 550]
+    assert len({word for text in texts[:2_000] for word in text.split()}) > 8_000
+    model = fit_toxicity(corpus(spark, texts[:2_000]), labels(spark, toxic[:2_000]))
+    scores = column(score_toxicity(corpus(spark, texts[2_000:]), model), "score")
+    assert [int(score >= 0.5) for score in scores] == toxic[2_000:]
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     random, names = Random(1), [*SYLLABLES] * 40

@@ -16,12 +16,12 @@ from reelmart.runtime import materialize
 class LineLimits:
     """When a line is too frequent on its host, and when a document has lost too much.
 
-    A line may be in ``host_share`` of its host's documents, but always in ``min_documents`` and never in
-    more than ``max_documents``. A document that loses a line must keep ``min_chars`` letters and digits
-    and ``min_share`` of those it had.
+    A line may be in ``min_documents`` of its host's documents, however large the host is. If a ``host_share``
+    is given, it may also be in that share of them, up to ``max_documents``. A document that loses a line must
+    keep ``min_chars`` letters and digits and ``min_share`` of those it had.
     """
 
-    host_share: float = 0.01
+    host_share: float = 0.0
     min_documents: int = 5
     max_documents: int = 1_000
     min_chars: int = 50
@@ -74,11 +74,12 @@ def _normalised(line: Column) -> Column:
 def _frequent(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """The ``host`` and ``line`` pairs above their limit. Distinct counts are partial first, so hot ones spread."""
     documents = F.count_distinct("document.content", F.xxhash64("document.id"))
-    host_sizes = lines.where("pos = 0").groupBy("host").agg(documents.alias("host_documents"))
     counts = lines.where("chars > 0").groupBy("host", "line").agg(documents.alias("documents"))
-    repeated = measured(counts.where(F.col("documents") > limits.min_documents))
-    limit = F.least(limits.host_share * F.col("host_documents"), F.lit(limits.max_documents))
-    frequent = lookup(repeated, measured(host_sizes), "host").where(F.col("documents") > limit)
+    frequent = counts.where(F.col("documents") > limits.min_documents)
+    if limits.host_share:
+        host_sizes = lines.where("pos = 0").groupBy("host").agg(documents.alias("host_documents"))
+        limit = F.least(limits.host_share * F.col("host_documents"), F.lit(limits.max_documents))
+        frequent = lookup(measured(frequent), measured(host_sizes), "host").where(F.col("documents") > limit)
     return frequent.select("host", "line", F.lit(True).alias("frequent"))
 
 

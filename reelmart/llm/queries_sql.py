@@ -7,12 +7,9 @@ WITH docs AS (
     SELECT doc_id, source, line,
            regexp_replace(regexp_replace(lower(line), '[^\p{L}\p{M}\p{N}]+', '', 'g'), '\p{N}+', '0', 'g') AS plain
     FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM docs)
-), hosts AS (
-    SELECT source, count(DISTINCT doc_id) AS documents FROM lines GROUP BY source
 ), frequent AS (
-    SELECT l.source, l.plain, true AS removed
-    FROM lines l JOIN hosts h ON l.source IS NOT DISTINCT FROM h.source WHERE plain != ''
-    GROUP BY l.source, l.plain, h.documents HAVING count(DISTINCT doc_id) > greatest(5, least(h.documents / 100, 1000))
+    SELECT source, plain, true AS removed FROM lines WHERE plain != ''
+    GROUP BY source, plain HAVING count(DISTINCT doc_id) > 5
 ), by_line AS (
     SELECT doc_id, count(removed) AS n_removed_lines, sum(length(l.plain)) AS chars,
            coalesce(sum(length(l.plain)) FILTER (removed IS NULL), 0) AS chars_left,

@@ -68,6 +68,13 @@ def test_repeated_lines_and_rows_count_as_one_document(spark):
     assert cleaned(spark, rows)[:3] == [(None, "Four", 1, True)] * 2 + [(1, "", 3, True)]
 
 
+def test_the_default_limit_is_the_same_on_hosts_of_any_size(spark):
+    hosts = [(size, sharing) for size in (10, 2_000) for sharing in (5, 6)]
+    rows = [(text, str(host)) for host in hosts for text in ["Shared"] * host[1] + [""] * (host[0] - host[1])]
+    judged = cleaned(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)], LineLimits())
+    assert Counter(rows[doc_id][1] for doc_id, _, removed, _ in judged if removed) == {"(10, 6)": 6, "(2000, 6)": 6}
+
+
 def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark):
     sizes = dict(small=10, large=50)
     rows = [(size + n, "Shared" if n < 6 else "", host) for host, size in sizes.items() for n in range(size)]

@@ -53,7 +53,8 @@ def enrichment_backlog(reports: DataFrame, documents: DataFrame, films: DataFram
 def suggest_matches(reports: DataFrame, documents: DataFrame, films: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unknown title key, the known key that it is most likely a typo of."""
     known = materialize(known_title_keys(documents, films))
-    unknown = unknown_titles(reports, known).select("title_key").distinct()
+    # In a broadcast the keys would take over ten times the size of their files.
+    unknown = unknown_titles(reports, known.hint("merge")).select("title_key").distinct()
     return nearest_texts(unknown.toDF("text"), known.toDF("text"), max_edits).toDF(
         "title_key", "suggested_key", "distance"
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import expand, lookup, measured
+from reelmart.operators.joins import JoinKind, expand, hot_keys, lookup, salted_join
 from reelmart.operators.ordering import first_per_key, number_within
 from reelmart.runtime import materialize, shuffle_partitions
 
@@ -25,25 +26,36 @@ def nearest_texts(queries: DataFrame, known: DataFrame, max_edits: int = 2) -> D
     Cut two texts within k edits into windows at the same positions. Every pair of windows then
     becomes equal after deleting k characters from each. So any one window finds all partners, and
     each query uses the window that the fewest known texts share: common words are never joined on.
+
+    Every join here is a sort-merge join. A text gives hundreds of signatures, but the planner takes them
+    to be no larger than the texts, and left to itself would gather them on the driver to broadcast them.
     """
+    # Each piece gives dozens of signatures, so the pieces deserve more tasks than their size would get them.
+    tasks = shuffle_partitions(known.sparkSession)
     queries = materialize(queries.select("text", F.monotonically_increasing_id().alias("id")))
-    probes = materialize(_signatures(_windows(queries), max_edits).select("id", "window_no", "signature"))
+    query_windows = _windows(queries).repartition(tasks, "piece")
+    probes = materialize(_signatures(query_windows, max_edits).select("id", "window_no", "signature"))
     known_windows = _windows(known, slack=max_edits)
-    pieces = known_windows.groupBy(*_WINDOW).agg(F.expr("count(*) AS texts"))
-    # Each piece gives dozens of signatures, so the pieces deserve more tasks than their size would get them.
-    pieces = pieces.repartition(shuffle_partitions(known.sparkSession), "piece")
-    index = materialize(_signatures(pieces, max_edits).join(probes.select("signature").distinct(), "signature"))
+    pieces = known_windows.groupBy(*_WINDOW).agg(F.expr("count(*) AS texts")).repartition(tasks, "piece")
+    probed = probes.select("signature").distinct()
+    index = materialize(_signatures(pieces, max_edits).join(probed.hint("merge"), "signature"))
 
     crowds = index.groupBy("signature").agg(F.expr("sum(texts) AS texts"))
-    costs = lookup(probes, crowds, "signature", "left").groupBy("id", "window_no")
+    costs = _merge_lookup(probes, crowds, ["signature"], "left").groupBy("id", "window_no")
     cheapest = first_per_key(costs.agg(F.expr("coalesce(sum(texts), 0) AS cost")), ["id"], ["cost", "window_no"])
-    near_pieces = probes.join(cheapest, ["id", "window_no"]).join(index, ["signature", "window_no"])
-    wanted = measured(near_pieces.select("id", *_WINDOW).distinct().join(queries, "id"))
+    chosen = probes.join(cheapest.hint("merge"), ["id", "window_no"])
+    near_pieces = chosen.join(index.hint("merge"), ["signature", "window_no"])
+    wanted = near_pieces.select("id", *_WINDOW).distinct().join(queries.hint("merge"), "id")
 
-    compared = lookup(known_windows.withColumnRenamed("text", "nearest"), wanted, _WINDOW)
+    compared = _merge_lookup(known_windows.withColumnRenamed("text", "nearest"), wanted, _WINDOW)
     close = compared.select("text", "nearest", F.levenshtein("text", "nearest", max_edits).alias("distance"))
     best = first_per_key(close.where("distance >= 0"), ["text"], ["distance", "nearest"])
-    return queries.join(best, "text", "left").select("text", "nearest", "distance")
+    return queries.join(best.hint("merge"), "text", "left").select("text", "nearest", "distance")
+
+
+def _merge_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """A ``lookup`` that broadcasts neither side, however small it seems."""
+    return salted_join(rows, table.hint("merge"), on, hot_keys(rows, on), how)
 
 
 def _windows(texts: DataFrame, slack: int = 0) -> DataFrame:

@@ -6,8 +6,9 @@ from itertools import combinations
 
 import pytest
 
+from reelmart.analytics.titles import suggest_matches
 from reelmart.operators.similarity import nearest_texts, similar_sets
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, session_with
 
 LETTERS = "ab 🎈"
 
@@ -42,6 +43,17 @@ def test_no_close_text_is_missed(spark, max_edits):
     assert_same_rows(nearest_texts(*frames, max_edits).collect(), expected)
 
 
+def test_titles_are_matched_without_room_on_the_driver_for_their_signatures(spark):
+    session = session_with(spark, {"spark.sql.maxBroadcastTableSize": "1m"})
+    draw = random.Random(3)
+    # The titles and their typos are made up for the test.
+    known = ["the tale of " + "".join(draw.choices("abcdefghijklmnop", k=20)) for _ in range(600)]
+    expected = [(title[:-2] + "zz", title, 2) for title in known[:100]] + [("the tale of nobody", None, None)]
+    reported = frame(session, "title string", [(title,) for title, _, _ in expected])
+    films = frame(session, "title string", [(title,) for title in known])
+    assert_same_rows(suggest_matches(reported, films, films).collect(), expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(1)])
 def test_exactly_the_similar_sets_are_found(spark, threshold):
     draw = random.Random(7)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import title_key
 from reelmart.loads.dimensions import described_films
 from reelmart.model import FACT_REVENUE, REPORT_ORDER, STG_REVENUES
-from reelmart.operators.joins import hot_keys, lookup, measured, relevant_to, salted_join, unmatched
+from reelmart.operators.joins import hot_keys, lookup, measured, relevant_to, salted_join, split_lone_keys, unmatched
 from reelmart.operators.ordering import first_per_key, mark_first
 from reelmart.runtime import in_parallel, materialize, short_lived_scratch
 from reelmart.schema import quarantine_table
@@ -63,11 +63,15 @@ class KeyTables(NamedTuple):
         newest = self.films.groupBy(title_key("title").alias("title_key")).agg(F.expr("max(movie_id) AS movie_id"))
         return self._replace(films=measured(titles.join(newest, "title_key").drop("title_key")))
 
-    def resolve(self, reports: DataFrame) -> DataFrame:
-        """Add the three keys, null where unknown, and the report's ``defect``."""
+    def resolve(self, reports: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """Add the three keys, null where unknown, and the report's ``defect``.
+
+        ``keys_from`` has at least these reports and is cheaper to scan for hot titles and distributors.
+        """
+        keys_from = reports if keys_from is None else keys_from
         keyed = lookup(reports, self.days, "report_date", "left")
-        keyed = lookup(keyed, self.distributors, "distributor", "left", keys_from=reports)
-        keyed = lookup(keyed, self.films, "title", "left", keys_from=reports)
+        keyed = lookup(keyed, self.distributors, "distributor", "left", keys_from)
+        keyed = lookup(keyed, self.films, "title", "left", keys_from)
         return keyed.withColumn("defect", F.expr(_DEFECT))
 
 
@@ -81,6 +85,7 @@ def judge_reports(reports: DataFrame, keys: KeyTables, stored_facts: DataFrame)
 
     The first sound report of each id that isn't stored yet is a new fact. Copies of a row count once.
     One shuffle by id serves both the choice among repeats and the comparison with the stored ids.
+    In a large delivery, reports whose id is neither repeated nor stored are spared that shuffle.
     ``is_loaded`` marks the very report that a stored fact was made from, going by its ``report_hash``.
     """
     order = [name for name in ("load_no", *REPORT_ORDER) if name in reports.columns]
@@ -89,20 +94,21 @@ def judge_reports(reports: DataFrame, keys: KeyTables, stored_facts: DataFrame)
     # Reports without an id are rejected wherever they end up, so their row numbers may spread them out.
     spread = reports.selectExpr("*", "coalesce(id, string(row_no)) AS revenue_id")
     key = ["revenue_id"]
-    hot = hot_keys(spread, key)
-    keyed = keys.resolve(spread).drop("id").selectExpr("*", "defect IS NOT NULL AS is_defective")
+    lone, contested, stored = split_lone_keys(spread, stored, key)
+    hot = hot_keys(contested, key)
+    keyed = keys.resolve(contested).drop("id").selectExpr("*", "defect IS NOT NULL AS is_defective")
     marked = mark_first(keyed, key, ["is_defective", *order], hot)
+    compared = salted_join(marked, stored, key, hot, "left")
+    if lone is not None:
+        firsts = keys.resolve(lone, keys_from=reports).drop("id").withColumn("is_first", F.lit(True))
+        compared = compared.unionByName(firsts, allowMissingColumns=True)
     report_hash = f"xxhash64({', '.join(STG_REVENUES.columns)})"
-    return (
-        salted_join(marked, relevant_to(stored, spread, key), key, hot, "left")
-        .withColumn("id", F.expr("IF(defect = 'no_id', NULL, revenue_id)"))
-        .selectExpr(
-            *reports.columns,
-            f"{_REASON} AS reason",
-            *(parent.key[0] for parent in FACT_REVENUE.parents),
-            f"{report_hash} AS report_hash",
-            f"made_from <=> {report_hash} AS is_loaded",
-        )
+    return compared.withColumn("id", F.expr("IF(defect = 'no_id', NULL, revenue_id)")).selectExpr(
+        *reports.columns,
+        f"{_REASON} AS reason",
+        *(parent.key[0] for parent in FACT_REVENUE.parents),
+        f"{report_hash} AS report_hash",
+        f"made_from <=> {report_hash} AS is_loaded",
     )
 
 
@@ -153,12 +159,13 @@ def retry_quarantine(
     Staging holds one delivery only, so without this a report that came before its film would be lost.
     Of several waiting reports with one id, that of the earliest delivery wins, then the first in it.
     """
+    is_waiting = F.col("reason").isin(*reasons)
     with short_lived_scratch():
-        waiting = warehouse.table(REJECTED_REPORTS).located().where(F.col("reason").isin(*reasons))
+        waiting = warehouse.table(REJECTED_REPORTS).located().where(is_waiting)
         judged = _judge_again(warehouse, waiting, stored_origins(warehouse), forgiving_titles)
         # Facts go first: a stop in between then leaves a report in both tables rather than in neither.
         recovered = warehouse.append(FACT_REVENUE, accepted(judged, *FACT_REVENUE.audit), keys_are_new=True)
-        warehouse.swap(REJECTED_REPORTS, waiting, rejected(judged, *REJECTED_REPORTS.audit))
+        warehouse.swap(REJECTED_REPORTS, waiting, rejected(judged, *REJECTED_REPORTS.audit), chosen_by=is_waiting)
     return recovered
 
 
@@ -171,15 +178,16 @@ def withdraw_delivery(warehouse: Warehouse, delivery: str, forgiving_titles: boo
     """
     is_withdrawn = F.col("delivery").eqNullSafe(delivery)
     quarantine = warehouse.table(REJECTED_REPORTS)
-    own = quarantine.located().where(is_withdrawn & (F.col("reason") != "withdrawn"))
-    warehouse.swap(REJECTED_REPORTS, own, own.drop(PLACE).withColumn("reason", F.lit("withdrawn")))
+    is_own = is_withdrawn & (F.col("reason") != "withdrawn")
+    own = quarantine.located().where(is_own)
+    warehouse.swap(REJECTED_REPORTS, own, own.drop(PLACE).withColumn("reason", F.lit("withdrawn")), chosen_by=is_own)
 
     gone = materialize(warehouse.table(FACT_REVENUE).located().where(is_withdrawn))
     outranked = quarantine.located().where(F.col("reason").isin(*OUTRANKED))
     kept_out = measured(lookup(outranked, gone.selectExpr("revenue_id AS id"), "id", "left_semi"))
     judged = _judge_again(warehouse, kept_out, FACT_REVENUE.empty(warehouse.spark), forgiving_titles)
     successors = accepted(judged, *FACT_REVENUE.audit)
-    warehouse.swap(FACT_REVENUE, gone, successors)
+    warehouse.swap(FACT_REVENUE, gone, successors, chosen_by=is_withdrawn)
     warehouse.swap(REJECTED_REPORTS, kept_out, rejected(judged, *REJECTED_REPORTS.audit))
 
     new = successors.selectExpr("revenue_id", "row_no AS new_row_no", "revenue AS new_revenue")

@@ -133,11 +133,45 @@ def relevant_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     limit, table_size = broadcast_limit(table.sparkSession), estimated_bytes(table)
     if table_size <= limit or estimated_bytes(rows.select(*on)) >= min(table_size / 2, BLOOM_REACH * limit):
         return table
+    words, passes = _bloom_filter(rows, _key_hash(table, on), _key_hash(table, on))
+    return table.join(F.broadcast(words), passes, "left_semi")
+
+
+def split_lone_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+    """Set aside ``rows`` whose key is in no other row and not in ``table``, so that they need no shuffle by key.
+
+    Returns those, all other ``rows``, and at least the ``table`` rows that share a key with the others.
+    Only the keys' hashes are shuffled, and those that repeat form a Bloom filter of bounded size. A lone key
+    that passes it by chance stays with the others, which costs time and changes no result.
+
+    The first frame is None where a second scan would not pay: ``rows`` are few, or much smaller than ``table``.
+    """
+    relevant = relevant_to(table, rows, on)
+    is_small = fits_broadcast(rows.select(*on)) or estimated_bytes(rows) < estimated_bytes(table) / 2
+    if is_small or broadcast_limit(rows.sparkSession) <= 0:
+        return None, rows, relevant
     spot = _key_hash(table, on)
-    word = f"pmod(shiftright({spot}, 18), {max(limit // 16, 1)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({spot}, {shift}) & 63))" for shift in (0, 6, 12))
-    words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return table.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "left_semi")
+    hashes = rows.selectExpr(f"{spot} AS _hash").union(relevant.selectExpr(spot))
+    words, passes = _bloom_filter(hashes.groupBy("_hash").count().where("count > 1"), "_hash", spot)
+    words = F.broadcast(materialize(words))
+    lone, others = (rows.join(words, passes, how) for how in ("left_anti", "left_semi"))
+    return lone, others, relevant.join(words, passes, "left_semi")
+
+
+def _bloom_filter(keys: DataFrame, held: str, asked: str) -> tuple[DataFrame, Column]:
+    """The words of a filter of the hashes ``held`` by ``keys``, and the join condition that an ``asked`` one passes."""
+    size = max(broadcast_limit(keys.sparkSession) // 16, 1)
+
+    def word(spot: str) -> str:
+        return f"pmod(shiftright({spot}, 18), {size})"
+
+    def bits(spot: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(shiftright({spot}, {shift}) & 63))" for shift in (0, 6, 12))
+
+    words = keys.groupBy(F.expr(f"{word(held)} AS _word")).agg(F.expr(f"bit_or({bits(held)}) AS _bits"))
+    return words, F.expr(f"_word = {word(asked)} AND (~_bits & ({bits(asked)})) = 0")
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.reshape import align
@@ -183,8 +183,18 @@ class Table:
         untouched = sorted(set(current.folders) - set(touched))
         self._publish(current.written_by(delivery, adopted=[], folders=untouched + written))
 
-    def swap(self, outgoing: DataFrame, incoming: DataFrame, delivery: Delivery | None = None) -> None:
-        """In one write, remove some ``located`` rows and add others. Only files that lose a row are written again."""
+    def swap(
+        self,
+        outgoing: DataFrame,
+        incoming: DataFrame,
+        delivery: Delivery | None = None,
+        chosen_by: Column | None = None,
+    ) -> None:
+        """In one write, remove some ``located`` rows and add others. Only files that lose a row are written again.
+
+        If ``outgoing`` is exactly the rows that meet a condition, pass it as ``chosen_by``. A filter then
+        finds the rows that stay, where a join would shuffle the files whole.
+        """
         current = self._current()
         if current.holds(delivery):
             return
@@ -196,8 +206,12 @@ class Table:
         if not files:
             self.append(incoming, delivery)
             return
-        rows = self._scan(touched, touched_adopted).withColumn(PLACE, F.expr(_FILE_AND_ROW))
-        staying = rows.join(outgoing.select(PLACE), PLACE, "left_anti").drop(PLACE)
+        rows = self._scan(touched, touched_adopted)
+        if chosen_by is None:
+            placed = rows.withColumn(PLACE, F.expr(_FILE_AND_ROW))
+            staying = placed.join(outgoing.select(PLACE), PLACE, "left_anti").drop(PLACE)
+        else:
+            staying = rows.where(~chosen_by.eqNullSafe(True))
         written = self._write(staying.unionByName(align(incoming, self.spec.stored.columns)))
         self._publish(current.written_by(delivery, adopted=adopted, folders=folders + written))
 

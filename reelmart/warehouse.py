@@ -82,10 +82,10 @@ class Warehouse(Star):
         """Swap a table's rows, or those of some ``partitions``, for ``change`` of them."""
         self.table(spec).rewrite(change, partitions, self.delivery)
 
-    def swap(self, spec: TableSpec, outgoing: DataFrame, incoming: DataFrame) -> None:
-        """Remove some of a table's ``located`` rows and add others, in one write."""
+    def swap(self, spec: TableSpec, outgoing: DataFrame, incoming: DataFrame, chosen_by: Column | None = None) -> None:
+        """Remove some of a table's ``located`` rows and add others, in one write. See ``Table.swap``."""
         self.retire_keys(spec, outgoing)
-        self.table(spec).swap(outgoing, incoming, self.delivery)
+        self.table(spec).swap(outgoing, incoming, self.delivery, chosen_by)
 
     def quarantine(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rejected rows to those of earlier runs, and return the added ones.
@@ -124,7 +124,9 @@ class Warehouse(Star):
         checked = set(spec.columns if columns is None else columns)
         marked, faults = rows, {}
         if required := [name for name in (*spec.key, *spec.required) if name in checked]:
-            faults[f"{spec.name} rows that lack a value"] = F.expr(" OR ".join(f"`{n}` IS NULL" for n in required))
+            # Marked before the lookups, so that they shuffle one flag instead of the values.
+            marked = rows.withColumn("_incomplete", F.expr(" OR ".join(f"`{n}` IS NULL" for n in required)))
+            faults[f"{spec.name} rows that lack a value"] = F.col("_incomplete")
         for parent in (parent for parent in spec.parents if checked.intersection(parent.key)):
             known = self.read(parent).selectExpr(*parent.key, f"true AS _in_{parent.name}")
             marked = lookup(marked, known, parent.key, "left", keys_from=rows)

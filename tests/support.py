@@ -168,7 +168,7 @@ def work_of(spark: SparkSession) -> Iterator[Counter]:
     yield work
     for stage in takewhile(lambda stage: stage.stageId() > last, newest_stages_first()):
         work.update(stages=1, read=stage.inputRecords(), wrote=stage.outputRecords())
-        work.update(shuffled=stage.shuffleWriteRecords())
+        work.update(shuffled=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
 
 
 class Crash(Exception):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import expand, fits_broadcast, hot_keys, lookup, relevant_to, salted_join
+from reelmart.operators.joins import expand, fits_broadcast, hot_keys, lookup, relevant_to, salted_join, split_lone_keys
 from reelmart.runtime import setting
 from tests.support import physical_plan, rows_of, session_with, work_of
 
@@ -69,3 +69,15 @@ def test_a_delivery_too_large_to_broadcast_still_thins_out_a_table(spark):
     kept = set(rows_of(relevant_to(table, delivery, ["key"])))
     assert set(rows_of(delivery)) <= kept and len(kept) < 5_000
     assert relevant_to(table, table, ["key"]) is table
+
+
+@pytest.mark.parametrize(("filter_bytes", "least_lone"), [(16, 0), (2000, 3000)])
+def test_only_lone_keys_are_set_aside_however_full_the_filter_is(spark, filter_bytes, least_lone):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": str(filter_bytes)})
+    rows = session.range(4000).selectExpr("id", "int(IF(id < 400, nullif(id % 100, 0), id)) AS key")
+    table = session.range(3900, 5000).selectExpr("id AS key")
+    lone, others, partners = split_lone_keys(rows, table, ["key"])
+    assert rows_of(lone.union(others)) == rows_of(rows)
+    set_aside = {number for (number,) in rows_of(lone, "id")}
+    assert set_aside <= set(range(400, 3900)) and len(set_aside) >= least_lone
+    assert {key for (key,) in rows_of(partners)} >= set(range(3900, 4000))

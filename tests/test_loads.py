@@ -8,6 +8,7 @@ from reelmart.model import ACTORS, FACT_REVENUE, GENRES, MemberList
 from reelmart.operators.constraints import ConstraintViolation
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Delivery
+from reelmart.warehouse import Warehouse
 from tests.support import (
     Crash,
     crash_at_next_write,
@@ -17,6 +18,7 @@ from tests.support import (
     report,
     reports,
     rows_of,
+    session_with,
     work_of,
     write_data_folder,
 )
@@ -145,6 +147,39 @@ def test_quarantined_reports_are_recovered_once_their_film_is_known(spark, star)
     assert rows_of(star.read(facts.REJECTED_REPORTS), "row_no", "reason") == [(3, "no_revenue")]
 
 
+def test_a_large_load_and_its_retry_do_not_shuffle_every_report(spark, star):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    warehouse, count = Warehouse(session, star.folder), 10_000
+    odd = [report(1, id="a", title="Amber"), report(2, id="a", title="Amber", revenue=2), report(3, id="old")]
+    odd += [report(4, id=None), report(5, id="b", title="Amber"), report(6, id="b"), report(7, id="b")]
+    # The long titles are made up for the test: they match no film and don't compress.
+    title = "concat_ws(' ', transform(sequence(1, 16), n -> md5(concat(id, '/', n))))"
+    waiting = session.range(100, 100 + count).selectExpr(
+        "''", "id", "sha2(string(id), 256)", "DATE'2020-03-02'", title, "100L", "1", "'Acme'"
+    )
+    rows = staged(session, *odd, *odd, report(8), report(9, title="Amber"), report(10, id=None)).union(waiting)
+    delivery = warehouse.replace(model.STG_REVENUES, rows)
+
+    with work_of(session) as load:
+        facts.load_facts(warehouse, delivery)
+    dimensions.load_films(warehouse, documents(session, document(1, title="Amber")))
+    with work_of(session) as retry:
+        recovered = facts.retry_quarantine(warehouse)
+
+    assert rows_of(recovered, "revenue_id", "revenue") == [("a", 100), ("r9", 100)]
+    assert rows_of(warehouse.facts, "revenue_id") == [("a",), ("b",), ("old",), ("r8",), ("r9",)]
+    assert rows_of(warehouse.read(facts.REJECTED_REPORTS), "row_no", "reason") == [
+        (2, "repeated_id"),
+        (3, "already_stored"),
+        (4, "no_id"),
+        (5, "already_stored"),
+        (7, "repeated_id"),
+        (10, "no_id"),
+        *((row_no, "no_film") for row_no in range(100, 100 + count)),
+    ]
+    assert load["shuffled_bytes"] < 100 * count and retry["shuffled_bytes"] < 100 * count
+
+
 def test_later_runs_neither_erase_nor_repeat_the_quarantine(spark, star):
     facts.load_facts(star.for_delivery(Delivery("monday")), staged(spark, report(9, id="a", title="Amber", revenue=9)))
     tuesday = staged(spark, report(1, id="a", title="Amber"), report(2), report(3, id="r2"), report(4, id=None))

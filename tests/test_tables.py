@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelmart.schema import Partitioning, TableSpec
 from reelmart.sources.tables import Delivery, Table
@@ -125,6 +126,17 @@ def test_a_swap_writes_only_the_files_that_lose_a_row(spark, numbers, tmp_path):
         table.swap(stale, numbers(0))
 
 
+def test_a_swap_by_condition_keeps_unknowns_and_later_rows_without_shuffling_them(spark, table, numbers):
+    table.append(numbers(1000))
+    is_large = F.expr("nullif(id, 0) > 2")
+    outgoing = table.located().where(is_large)
+    table.append(numbers(5000, 5001))
+    with work_of(spark) as work:
+        table.swap(outgoing, numbers(7, 8), chosen_by=is_large)
+    assert ids(table.read()) == [0, 1, 2, 7, 5000]
+    assert work["shuffled"] < 10
+
+
 def test_a_table_with_other_columns_is_refused(spark, table):
     table.create()
     with pytest.raises(ValueError, match="holds"):
